@@ -45,3 +45,18 @@ def hostile_dir(tmp_path_factory, small_dir):
     folder = tmp_path_factory.mktemp("hostile")
     write_hostile_tables(folder, model_dir=small_dir)
     return str(folder)
+
+
+@pytest.fixture
+def configured(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)

@@ -83,6 +83,7 @@ def fit_kernel_svm(
     cost: float = 1.0,
     landmarks: int = 256,
     dimensions: int = 128,
+    iterations: int = 30,
     seed: int = DEFAULT_SEED,
 ) -> KernelSvm:
     """Fit with hinge loss, the penalty ``cost`` and balanced class weights on all training rows.
@@ -99,7 +100,7 @@ def fit_kernel_svm(
 
     subsets = [mapped, *[mapped.where(F.col("fold_no") != fold) for fold in range(_FOLDS)]]
     plane, *fold_planes = run_together(
-        training.sparkSession, [partial(_fit_plane, rows, cost) for rows in subsets]
+        training.sparkSession, [partial(_fit_plane, rows, cost, iterations) for rows in subsets]
     )
 
     def held_out_margins(points: np.ndarray, folds: np.ndarray) -> pa.Array:
@@ -136,7 +137,7 @@ def _draw_landmarks(training: DataFrame, count: int, seed: int) -> np.ndarray:
     return to_matrix(legit.union(frauds).toArrow()["features"])
 
 
-def _fit_plane(mapped: DataFrame, cost: float) -> np.ndarray:
+def _fit_plane(mapped: DataFrame, cost: float, iterations: int) -> np.ndarray:
     counts = count_classes(mapped)
     examples = mapped.select(
         F.col(LABEL).alias("label"),
@@ -144,7 +145,8 @@ def _fit_plane(mapped: DataFrame, cost: float) -> np.ndarray:
         class_weight(BALANCED, counts).alias("weight"),
     )
     # Spark ML averages the loss over the weights, which add up to the number of rows.
+    penalty = 1 / (cost * sum(counts.values()))
     model = LinearSVC(
-        weightCol="weight", regParam=1 / (cost * sum(counts.values())), standardization=False, tol=1e-4
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=iterations
     ).fit(examples)
     return np.append(model.coefficients.toArray(), model.intercept)

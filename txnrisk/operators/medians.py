@@ -1,94 +1,114 @@
 """Medians of many columns at once, estimated or exact, without sorting the table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.metrics import clamp
 from txnrisk.operators.ordering import running_totals
+from txnrisk.session import shuffle_width
 from txnrisk.sources.tables import local_table
 
-# Rank error of the quantile sketches, as a share of the values.
-_RANK_ERROR = 0.0005
+# A sketch misplaces the median by at most 1 / _ACCURACY of the values.
+_ACCURACY = 2_000
 
-# Quantiles this far from the middle enclose the middle pair whatever the sketch's error.
-_BRACKET = 3 * _RANK_ERROR
+# Brackets are read off a sample of at most about this many rows, this many standard errors wide.
+_MOST_SAMPLE_ROWS = 100_000
+_STANDARD_ERRORS = 4.0
 
-# The most distinct values that one aggregation buffer may be asked to hold.
-BUFFER_VALUES = 200_000
+# Up to this many rows, the values in a column's bracket safely fit into one aggregation buffer.
+ONE_BUFFER_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
 class ColumnSummary:
-    """The non-null values of one column; ``variance`` is exactly 0 if they are all equal."""
+    """How many values one column has and lacks, and where those that it has lie."""
 
     present: int
     missing: int
+    lowest: float
     median: float
-    mean: float
-    variance: float
+    highest: float
 
 
 def estimate_medians(rows: DataFrame) -> DataFrame:
     """``feature, value_rows, fill_value`` for every column, within 0.05 % of the middle rank."""
-    names = rows.columns
-    counts = rows.selectExpr(*[f"count({name})" for name in names]).first()
-    estimates = rows.approxQuantile(names, [0.5], _RANK_ERROR)
-    medians = [estimate[0] if estimate else None for estimate in estimates]
-    return local_table(
-        rows.sparkSession,
-        zip(names, counts, medians, strict=True),
-        "feature string, value_rows bigint, fill_value double",
+    # Every task leaves one sketch per column to be merged, so their number is kept bounded.
+    sketched = (
+        _cells(rows.coalesce(shuffle_width(rows.sparkSession)))
+        .groupBy("column_no")
+        .agg(
+            F.count("value").alias("value_rows"),
+            F.percentile_approx("value", 0.5, _ACCURACY).alias("fill_value"),
+        )
+    )
+    names = local_table(rows.sparkSession, enumerate(rows.columns), "column_no int, feature string")
+    return names.join(sketched, "column_no", "left").select(
+        "feature", F.zeroifnull("value_rows").alias("value_rows"), "fill_value"
     )
 
 
 def summarise_columns(
-    rows: DataFrame, buffer_values: int = BUFFER_VALUES
+    rows: DataFrame,
+    one_buffer_rows: int = ONE_BUFFER_ROWS,
+    standard_errors: float = _STANDARD_ERRORS,
 ) -> dict[str, ColumnSummary]:
-    """Exact medians and moments of double columns; a column without values is left out.
+    """Exact medians of finite double columns; a column without values is left out.
 
-    A first pass sketches a narrow bracket around each median. Pulling all other values in to the
-    bracket's ends leaves the median where it is but few distinct values, which the second pass
-    counts. If even those could overflow a buffer, they are ordered across the cluster instead.
+    A small sample suggests a narrow bracket around each median (Floyd and Rivest, 1975). One pass
+    over all rows then counts the values below and above it, and each distinct value inside it,
+    which is all that is shuffled. In the rare case that the counts put a median outside its
+    bracket, that column is done again with a wider one, so the result never depends on the sample.
     """
     row_count = rows.count()
-    brackets = rows.approxQuantile(rows.columns, [0.5 - _BRACKET, 0.5 + _BRACKET], _RANK_ERROR)
-    low, high = (
-        _by_column([bracket[end] if bracket else 0.0 for bracket in brackets]) for end in (0, 1)
-    )
-    values = (
-        rows.select(F.posexplode(F.array(*rows.columns)).alias("column_no", "value"))
-        .where(F.col("value").isNotNull())
-        .withColumn("pulled_in", clamp(F.col("value"), low, high))
+    low, high = map(_by_column, zip(*_brackets(rows, row_count, standard_errors), strict=True))
+    value = F.col("value")
+    place = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
+    tally = (
+        _cells(rows)
+        .groupBy("column_no", place.alias("place"))
+        .agg(F.count("*").alias("n"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
     )
-    moments = [
-        F.count("*").alias("present"),
-        F.avg("value").alias("mean"),
-        F.when(F.min("value") < F.max("value"), F.var_pop("value")).otherwise(0.0).alias("variance"),
-    ]
-    if 2 * (_BRACKET + _RANK_ERROR) * row_count <= buffer_values:
-        summary = values.groupBy("column_no").agg(*moments, F.median("pulled_in").alias("median"))
+    if row_count <= one_buffer_rows:
+        median = F.percentile("place", 0.5, F.col("n"))
     else:
-        summary = values.groupBy("column_no").agg(*moments).join(_middle(values), "column_no")
-    return {
-        rows.columns[row.column_no]: ColumnSummary(
-            row.present, row_count - row.present, row.median, row.mean, row.variance
-        )
-        for row in summary.collect()
+        tally = running_totals(tally, ["column_no"], "place", ["n"])
+        lower = F.expr("min(place) FILTER (WHERE 2 * n_so_far >= n_total)")
+        upper = F.expr("min(place) FILTER (WHERE 2 * n_so_far > n_total)")
+        median = lower / 2 + upper / 2
+    totals = tally.groupBy("column_no").agg(F.sum("n"), F.min("lowest"), median, F.max("highest"))
+    summaries = {
+        rows.columns[column_no]: ColumnSummary(present, row_count - present, *positions)
+        for column_no, present, *positions in totals.collect()
     }
+    missed = [name for name, summary in summaries.items() if not math.isfinite(summary.median)]
+    if missed:
+        summaries |= summarise_columns(rows.select(missed), one_buffer_rows, 4 * standard_errors)
+    return summaries
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """One row of ``column_no, value`` for every value that is not null."""
+    cells = rows.selectExpr(f"posexplode(array({', '.join(rows.columns)})) AS (column_no, value)")
+    return cells.where("value IS NOT NULL")
+
+
+def _brackets(
+    rows: DataFrame, row_count: int, standard_errors: float
+) -> Iterator[tuple[float, float]]:
+    """For each column, two values that very likely enclose its median."""
+    size = min(2 * row_count ** (2 / 3), _MOST_SAMPLE_ROWS)
+    sample = rows.sample(min(size / max(row_count, 1), 1.0), seed=0).toArrow()
+    for column in sample.columns:
+        ladder = np.concatenate([[-np.inf], np.sort(column.drop_null()), [np.inf]])
+        reach = math.ceil(standard_errors * math.sqrt(len(ladder)) / 2)
+        low, high = ladder.take([len(ladder) // 2 - reach, len(ladder) // 2 + reach], mode="clip")
+        yield float(low), float(high)
 
 
 def _by_column(numbers: Sequence[float]) -> Column:
     literals = ", ".join(f"double('{number!r}')" for number in numbers)
     return F.expr(f"array({literals})[column_no]")
-
-
-def _middle(values: DataFrame) -> DataFrame:
-    """Each column's median, read off the running counts of its distinct values."""
-    tally = values.groupBy("column_no", "pulled_in").agg(F.count("*").alias("n"))
-    counted = running_totals(tally, ["column_no"], "pulled_in", ["n"])
-    lower = F.min(F.when(F.expr("2 * n_so_far >= n_total"), F.col("pulled_in")))
-    upper = F.min(F.when(F.expr("2 * n_so_far > n_total"), F.col("pulled_in")))
-    return counted.groupBy("column_no").agg((lower / 2 + upper / 2).alias("median"))

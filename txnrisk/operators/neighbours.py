@@ -40,6 +40,9 @@ _MOST_CELLS = 32_768
 # Cells per square root of the corpus size. Exact search visits many cells, so it uses larger ones.
 _EXACT_FINENESS, _APPROXIMATE_FINENESS = 1 / 16, 1 / 2
 
+# Smaller or fewer cells than this cost more to set up than they save.
+_FEWEST_CELL_ROWS, _FEWEST_CELLS = 400, 4
+
 _SAMPLE_ROWS_PER_CELL = 50
 _PILOT_QUERIES = 400
 
@@ -85,14 +88,13 @@ class _Cells:
 
     @classmethod
     def divide(cls, corpus: DataFrame, k: int, fineness: float, block_rows: int) -> _Cells:
-        # Of identical rows only the k lowest ids can ever be chosen, so a flood of copies is
-        # thinned before it can crowd a cell.
         rows = corpus.select(F.col(ID).alias("neighbour_id"), "features")
-        rows = first_per_group(rows, ["features"], ["neighbour_id"], k, "copy").drop("copy")
-        rows = materialize(rows)
-        centres = _fit_centres(rows, min(int(fineness * math.sqrt(rows.count())), _MOST_CELLS))
-        home = _route(rows, centres, _nearest_cell)
-        members = materialize(rows.withColumn("cell", home[0]))
+        centres = _fit_centres(rows, fineness)
+        # Of identical rows only the k lowest ids can ever be chosen, so a flood of copies is
+        # thinned before it can crowd a cell. Two hashes are far quicker to sort than the features.
+        hashed = rows.withColumns({"a": F.xxhash64("features"), "b": F.xxhash64(F.lit(1), "features")})
+        thinned = first_per_group(hashed, ["a", "b"], ["neighbour_id"], k, "copy").select(rows.columns)
+        members = materialize(thinned.withColumn("cell", _route(rows, centres, _nearest_cell)[0]))
         sizes = np.zeros(len(centres), dtype=np.int64)
         for cell, count in members.groupBy("cell").count().collect():
             sizes[cell] = count
@@ -208,9 +210,11 @@ class _Cells:
         return first_per_group(matches, ["query_id"], order, self.k, "neighbour_rank")
 
 
-def _fit_centres(rows: DataFrame, cells: int) -> np.ndarray:
+def _fit_centres(rows: DataFrame, fineness: float) -> np.ndarray:
     """Centres decide only how the work is divided, so a rough fit to a sample will do."""
-    if cells < 2:
+    count = rows.count()
+    cells = min(int(fineness * math.sqrt(count)), count // _FEWEST_CELL_ROWS, _MOST_CELLS)
+    if cells < _FEWEST_CELLS:
         return np.zeros((1, 0))
     sample = draw_rows(rows, _SAMPLE_ROWS_PER_CELL * cells, DEFAULT_SEED, "centres", "neighbour_id")
     sample = sample.repartition(math.ceil(cells / 100), "neighbour_id")

@@ -24,7 +24,7 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<amount>_so_far`` and ``<amount>_total`` within each group of ``keys``.
 
-    ``order`` is a finite numeric column that is unique within a group. Its values are cut into
+    ``order`` is a numeric column that is unique within a group. Its values are cut into
     ranges of about equal row counts. Each range of a group is summed in its own window and then
     raised by the subtotals of the ranges before it. The cuts affect only the balance of the work.
     """
@@ -79,7 +79,8 @@ def rank_features(report: DataFrame, strength: Column, rank: str = "feature_rank
 def _with_range_no(rows: DataFrame, order: str) -> DataFrame:
     ranges = min(_RANGES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_RANGES)
     shares = [number / ranges for number in range(1, ranges)]
-    cuts = sorted(set(rows.approxQuantile(order, shares, 0.25 / ranges))) or [0.0]
+    quantiles = rows.approxQuantile(order, shares, 0.25 / ranges)
+    cuts = sorted(set(filter(math.isfinite, quantiles))) or [0.0]
     bucketizer = Bucketizer(
         splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_range_no"
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from txnrisk.errors import TrainingDataError
 from txnrisk.functions.features import raw_feature, raw_features
 from txnrisk.operators.medians import ColumnSummary, summarise_columns
 from txnrisk.schema import FEATURES, HOUR, SCALED_FEATURES, require_columns
-from txnrisk.sources.tables import local_table, publish_tables, read_published, spread
+from txnrisk.sources.tables import local_table, publish_tables, read_published
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,16 @@ class Preparation:
     ) -> Preparation:
         """Fit exact medians for all features, and a mean and deviation for the scaled ones."""
         require_columns(training, _source_columns(features))
-        summaries = summarise_columns(spread(training.select(*raw_features(features))))
+        summaries = summarise_columns(training.select(*raw_features(features)))
         empty = [name for name in features if name not in summaries]
         if empty:
             raise TrainingDataError(f"No training row has a value for {', '.join(empty)}")
-        return cls(tuple(_fit_rule(name, summaries[name], name in scaled) for name in features))
+        scaling = _fit_scaling(training, {name: summaries[name] for name in scaled})
+        rules = [
+            FeatureRule(name, summaries[name].median, *scaling.get(name, (0.0, 1.0)), summaries[name].missing)
+            for name in features
+        ]
+        return cls(tuple(rules))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Preparation:
@@ -101,14 +106,41 @@ def _source_columns(features: Sequence[str]) -> list[str]:
     return list(dict.fromkeys("time_s" if name == HOUR else name for name in features))
 
 
-def _fit_rule(name: str, summary: ColumnSummary, scale: bool) -> FeatureRule:
-    """Pool the moments of the present values with those of the filled ones, saving a pass."""
-    if not scale:
-        return FeatureRule(name, summary.median, missing_rows=summary.missing)
-    if summary.variance == 0:
-        return FeatureRule(name, summary.median, summary.median, 1.0, summary.missing)
-    filled_share = summary.missing / (summary.present + summary.missing)
-    shift = summary.median - summary.mean
-    center = summary.mean + filled_share * shift
-    variance = (1 - filled_share) * (summary.variance + filled_share * shift * shift)
-    return FeatureRule(name, summary.median, center, math.sqrt(variance), summary.missing)
+def _fit_scaling(
+    training: DataFrame, summaries: Mapping[str, ColumnSummary]
+) -> dict[str, tuple[float, float]]:
+    """The mean and population deviation of each filled feature; 1 stands in for no deviation.
+
+    Values are summed as offsets from their median, which loses no precision and lets the filled
+    ones count as zero.
+    """
+    fits = []
+    for name, summary in summaries.items():
+        rows = summary.present + summary.missing
+        unit = _power_of_two_above(summary.highest - summary.lowest)
+        offset = (raw_feature(name) - summary.median) / unit
+        mean, mean_square = (_repeatable_sum(it, rows) / rows for it in (offset, offset * offset))
+        deviation = F.sqrt(mean_square - mean * mean)
+        fits.append(F.array(summary.median + unit * mean, unit * deviation).alias(name))
+    fitted = training.agg(*fits).first().asDict() if fits else {}
+    return {name: (center, spread or 1.0) for name, (center, spread) in fitted.items()}
+
+
+def _repeatable_sum(value: Column, rows: int) -> Column:
+    """Aggregate: the sum of values within ±1, the same to the last bit in any row order.
+
+    Each value is cut into parts on ever finer grids, and parts on one grid add up without
+    rounding (Demmel and Nguyen, 2013). Otherwise the last digits of the scaling would vary from
+    run to run, and with them tied distances and whole models.
+    """
+    step = _power_of_two_above(rows) * 2.0**-52
+    total, grid = F.lit(0.0), 1.0
+    while grid * rows > 2.0**-52:
+        grid *= step
+        part = F.rint(value / grid) * grid
+        total, value = total + F.sum(part), value - part
+    return total
+
+
+def _power_of_two_above(number: float) -> float:
+    return math.ldexp(1.0, math.frexp(number)[1])

@@ -8,10 +8,10 @@ from txnrisk.functions.metrics import COUNTS
 from txnrisk.functions.verdicts import class_name, reaches
 from txnrisk.models.bundle import Bundle
 from txnrisk.operators import curves
-from txnrisk.schema import ID, PAYMENT_COLUMNS
+from txnrisk.schema import CSV_NAMES, ID, PAYMENT_COLUMNS
 from txnrisk.sources.csv_files import publish_export, read_export
 from txnrisk.sources.storage import run_folder
-from txnrisk.sources.tables import read_labelled, read_table, spread
+from txnrisk.sources.tables import read_labelled, read_table, require_path, spread
 
 MERCHANT = "merchant_id"
 
@@ -21,21 +21,29 @@ _SCORE_PLACES = 9
 
 def predict_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every raw payment its fraud probability and a decision."""
-    return _decided(spark, data_dir).select(ID, "fraud_probability", "prediction")
+    bundle = Bundle.from_tables(spark, data_dir)
+    decided = bundle.decide(spread(read_table(spark, data_dir, "card_txns")))
+    return decided.select(ID, F.col("score").alias("fraud_probability"), "prediction")
 
 
-def scored_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scored_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the scored payments as headed CSV files, and return them as they read back."""
-    export = _decided(spark, data_dir).select(
-        ID,
-        MERCHANT,
-        *raw_features(PAYMENT_COLUMNS),
-        "fraud_probability",
-        "prediction",
-        class_name("prediction").alias("verdict"),
-    )
-    path = publish_export(export, run_folder(spark, "scored_csv_export", output_dir))
-    return read_export(spark, path, export.schema)
+    bundle = Bundle.from_tables(spark, data_dir)
+    payments = read_table(spark, data_dir, "card_txns")
+    output_dir = run_folder(spark, "scored_csv_export", output_dir)
+    return _export(bundle, payments, [ID, MERCHANT], output_dir)
+
+
+def score_with_bundle(
+    spark: SparkSession, table_path: str, bundle_dir: str, output_dir: str
+) -> DataFrame:
+    """Score a Parquet table of raw payments with a saved bundle, and export it as CSV files."""
+    bundle = Bundle.load(spark, bundle_dir)
+    payments = spark.read.parquet(require_path(spark, table_path))
+    others = [name for name in payments.columns if name not in CSV_NAMES]
+    return _export(bundle, payments, others, output_dir)
 
 
 def stored_forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +70,15 @@ def best_threshold_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle = Bundle.from_tables(spark, data_dir)
-    decided = bundle.decide(spread(read_table(spark, data_dir, "card_txns")))
-    return decided.withColumnRenamed("score", "fraud_probability")
+def _export(bundle: Bundle, payments: DataFrame, leading: list[str], folder: str) -> DataFrame:
+    export = bundle.decide(spread(payments)).select(
+        *leading,
+        *raw_features(PAYMENT_COLUMNS),
+        F.col("score").alias("fraud_probability"),
+        "prediction",
+        class_name("prediction").alias("verdict"),
+    )
+    return read_export(payments.sparkSession, publish_export(export, folder), export.schema)
 
 
 def _backtest_scores(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
