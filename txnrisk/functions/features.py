@@ -1,5 +1,6 @@
 """Raw model inputs, derived from the payment columns."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -36,9 +37,19 @@ def raw_features(names: Sequence[str] = FEATURES) -> list[Column]:
     return [raw_feature(name).alias(name) for name in names]
 
 
+def feature_values(names: Sequence[str]) -> Column:
+    """The raw features as one array in which NaN and infinite values are left as they are."""
+    return F.array(*[hour_of_day() if name == HOUR else name for name in names]).cast("array<double>")
+
+
+def count_missing(names: Sequence[str]) -> Column:
+    """How many of the named features a row lacks."""
+    return len(names) - F.size(F.filter(feature_values(names), lambda it: F.abs(it) < math.inf))
+
+
 def unpack_features(names: Sequence[str] = FEATURES) -> list[Column]:
     """The entries of the ``features`` array as named columns."""
-    return [F.expr(f"features[{place}] AS {name}") for place, name in enumerate(names)]
+    return [F.expr(f"get(features, {place}) AS {name}") for place, name in enumerate(names)]
 
 
 def is_labelled() -> Column:

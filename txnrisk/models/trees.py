@@ -70,14 +70,13 @@ class Trees(NamedTuple):
 
     def leaves(self, points: np.ndarray) -> Iterator[np.ndarray]:
         """For one tree after another, the leaf in which each row of ``points`` ends."""
-        cells, steps = points.ravel(), self.children.ravel()
-        row_starts = np.arange(len(points)) * points.shape[1]
-        for root, height in zip(self.roots, self.heights, strict=True):
-            node = np.full(len(points), root)
-            for _ in range(height):
-                goes_right = cells.take(row_starts + self.feature.take(node)) > self.cut.take(node)
-                node = steps.take(2 * node + goes_right)
-            yield node
+        columns = np.ascontiguousarray(points.T)
+        sizes = np.diff(self.roots, append=len(self.cut))
+        for root, size, height in zip(self.roots, sizes, self.heights, strict=True):
+            if size <= 256:
+                yield root + self._test_all_splits(columns, root, root)
+            else:
+                yield self._descend(points, root, height)
 
     def score_sums(self, points: np.ndarray) -> np.ndarray:
         """Each row's fraud shares added up over the trees, as a matrix of one column."""
@@ -91,3 +90,26 @@ class Trees(NamedTuple):
             parents = np.flatnonzero(stopped & (self.depth == depth))
             shares[self.children[parents]] = shares[parents, None]
         return shares
+
+    def _descend(self, points: np.ndarray, root: int, height: int) -> np.ndarray:
+        """Move all rows down a tree together, one level at a time."""
+        cells, steps = points.ravel(), self.children.ravel()
+        row_starts = np.arange(len(points)) * points.shape[1]
+        node = np.full(len(points), root)
+        for _ in range(height):
+            goes_right = cells.take(row_starts + self.feature.take(node)) > self.cut.take(node)
+            node = steps.take(2 * node + goes_right)
+        return node
+
+    def _test_all_splits(self, columns: np.ndarray, root: int, node: int) -> np.ndarray:
+        """Each row's leaf under ``node``, as a byte that counts from the root.
+
+        In a small tree, comparing whole columns at every split is several times quicker than
+        looking up a different split for each row.
+        """
+        left, right = self.children[node].tolist()
+        if left == node:
+            return np.full(columns.shape[1], node - root, dtype=np.uint8)
+        leaf = self._test_all_splits(columns, root, left)
+        goes_right = (columns[self.feature[node]] > self.cut[node]).view(np.uint8)
+        return leaf + goes_right * (self._test_all_splits(columns, root, right) - leaf)

@@ -111,7 +111,7 @@ def number_rows(rows: DataFrame, stratum: str, name: str) -> DataFrame:
         .count()
         .select(stratum, "_range_no", (rows_so_far - F.col("count")).alias("_offset"))
     )
-    place = F.row_number().over(Window.partitionBy(stratum, "_range_no").orderBy(hashed))
+    place = F.row_number().over(Window.partitionBy("_range_no", stratum).orderBy(hashed))
     return ranged.join(F.broadcast(offsets), [stratum, "_range_no"]).select(
         *rows.columns, (F.col("_offset") + place - 1).alias(name)
     )

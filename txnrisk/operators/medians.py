@@ -1,4 +1,4 @@
-"""Medians of many columns at once, estimated or exact, without sorting the table."""
+"""Medians of many features at once, exact or estimated, without sorting the table."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -8,24 +8,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.features import feature_values, raw_features
 from txnrisk.operators.ordering import running_totals
-from txnrisk.session import shuffle_width
 from txnrisk.sources.tables import local_table
 
-# A sketch misplaces the median by at most 1 / _ACCURACY of the values.
-_ACCURACY = 2_000
-
 # Brackets are read off a sample of at most about this many rows, this many standard errors wide.
-_MOST_SAMPLE_ROWS = 100_000
+_MOST_BRACKET_ROWS = 100_000
 _STANDARD_ERRORS = 4.0
 
-# Up to this many rows, the values in a column's bracket safely fit into one aggregation buffer.
-ONE_BUFFER_ROWS = 5_000_000
+# Up to this many rows, the values in a feature's bracket safely fit into one aggregation buffer.
+ONE_BUFFER_ROWS = 20_000_000
+
+# With this many values drawn, a rank error of 0.1 % is more than six standard errors.
+ESTIMATE_VALUES = 10_000_000
 
 
 @dataclass(frozen=True)
-class ColumnSummary:
-    """How many values one column has and lacks, and where those that it has lie."""
+class FeatureSummary:
+    """How many values one feature has and lacks, and where those that it has lie."""
 
     present: int
     missing: int
@@ -34,81 +34,85 @@ class ColumnSummary:
     highest: float
 
 
-def estimate_medians(rows: DataFrame) -> DataFrame:
-    """``feature, value_rows, fill_value`` for every column, within 0.05 % of the middle rank."""
-    # Every task leaves one sketch per column to be merged, so their number is kept bounded.
-    sketched = (
-        _cells(rows.coalesce(shuffle_width(rows.sparkSession)))
-        .groupBy("column_no")
-        .agg(
-            F.count("value").alias("value_rows"),
-            F.percentile_approx("value", 0.5, _ACCURACY).alias("fill_value"),
-        )
-    )
-    names = local_table(rows.sparkSession, enumerate(rows.columns), "column_no int, feature string")
-    return names.join(sketched, "column_no", "left").select(
-        "feature", F.zeroifnull("value_rows").alias("value_rows"), "fill_value"
-    )
-
-
-def summarise_columns(
+def summarise_features(
     rows: DataFrame,
+    features: Sequence[str],
     one_buffer_rows: int = ONE_BUFFER_ROWS,
     standard_errors: float = _STANDARD_ERRORS,
-) -> dict[str, ColumnSummary]:
-    """Exact medians of finite double columns; a column without values is left out.
+) -> dict[str, FeatureSummary]:
+    """The exact median of each feature's finite values; a feature without any is left out.
 
     A small sample suggests a narrow bracket around each median (Floyd and Rivest, 1975). One pass
     over all rows then counts the values below and above it, and each distinct value inside it,
     which is all that is shuffled. In the rare case that the counts put a median outside its
-    bracket, that column is done again with a wider one, so the result never depends on the sample.
+    bracket, that feature is done again with a wider one, so no result depends on the sample.
     """
     row_count = rows.count()
-    low, high = map(_by_column, zip(*_brackets(rows, row_count, standard_errors), strict=True))
+    brackets = _brackets(rows, features, row_count, standard_errors)
+    low, high = map(_by_feature, zip(*brackets, strict=True))
     value = F.col("value")
     place = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
     tally = (
-        _cells(rows)
-        .groupBy("column_no", place.alias("place"))
+        finite_cells(rows, features)
+        .groupBy("feature_no", place.alias("place"))
         .agg(F.count("*").alias("n"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
     )
     if row_count <= one_buffer_rows:
         median = F.percentile("place", 0.5, F.col("n"))
     else:
-        tally = running_totals(tally, ["column_no"], "place", ["n"])
+        tally = running_totals(tally, ["feature_no"], "place", ["n"])
         lower = F.expr("min(place) FILTER (WHERE 2 * n_so_far >= n_total)")
         upper = F.expr("min(place) FILTER (WHERE 2 * n_so_far > n_total)")
         median = lower / 2 + upper / 2
-    totals = tally.groupBy("column_no").agg(F.sum("n"), F.min("lowest"), median, F.max("highest"))
+    totals = tally.groupBy("feature_no").agg(F.sum("n"), F.min("lowest"), median, F.max("highest"))
     summaries = {
-        rows.columns[column_no]: ColumnSummary(present, row_count - present, *positions)
-        for column_no, present, *positions in totals.collect()
+        features[feature_no]: FeatureSummary(present, row_count - present, *positions)
+        for feature_no, present, *positions in totals.collect()
     }
     missed = [name for name, summary in summaries.items() if not math.isfinite(summary.median)]
     if missed:
-        summaries |= summarise_columns(rows.select(missed), one_buffer_rows, 4 * standard_errors)
+        summaries |= summarise_features(rows, missed, one_buffer_rows, 4 * standard_errors)
     return summaries
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """One row of ``column_no, value`` for every value that is not null."""
-    cells = rows.selectExpr(f"posexplode(array({', '.join(rows.columns)})) AS (column_no, value)")
-    return cells.where("value IS NOT NULL")
+def estimate_medians(
+    rows: DataFrame, features: Sequence[str], drawn_values: int = ESTIMATE_VALUES
+) -> DataFrame:
+    """``feature, value_rows, fill_value``, with exact counts and the medians of a random sample.
+
+    The sample is sized for the feature with the fewest values, so what is shuffled and ordered
+    stops growing with the table.
+    """
+    counts = dict(finite_cells(rows, features).groupBy("feature_no").count().collect())
+    fraction = drawn_values / min(counts.values(), default=1)
+    drawn = rows.sample(fraction, seed=1) if fraction < 1 else rows
+    medians = {name: it.median for name, it in summarise_features(drawn, features).items()}
+    return local_table(
+        rows.sparkSession,
+        [(name, counts.get(no, 0), medians.get(name)) for no, name in enumerate(features)],
+        "feature string, value_rows bigint, fill_value double",
+    )
+
+
+def finite_cells(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """One row of ``feature_no, value`` for every value that is not missing."""
+    cells = rows.select(*keep, F.posexplode(feature_values(features)).alias("feature_no", "value"))
+    return cells.where(F.abs("value") < math.inf)
 
 
 def _brackets(
-    rows: DataFrame, row_count: int, standard_errors: float
+    rows: DataFrame, features: Sequence[str], row_count: int, standard_errors: float
 ) -> Iterator[tuple[float, float]]:
-    """For each column, two values that very likely enclose its median."""
-    size = min(2 * row_count ** (2 / 3), _MOST_SAMPLE_ROWS)
-    sample = rows.sample(min(size / max(row_count, 1), 1.0), seed=0).toArrow()
-    for column in sample.columns:
+    """For each feature, two values that very likely enclose its median."""
+    size = min(2 * row_count ** (2 / 3), _MOST_BRACKET_ROWS)
+    sample = rows.sample(min(size / max(row_count, 1), 1.0), seed=0)
+    for column in sample.select(*raw_features(features)).toArrow().columns:
         ladder = np.concatenate([[-np.inf], np.sort(column.drop_null()), [np.inf]])
         reach = math.ceil(standard_errors * math.sqrt(len(ladder)) / 2)
         low, high = ladder.take([len(ladder) // 2 - reach, len(ladder) // 2 + reach], mode="clip")
         yield float(low), float(high)
 
 
-def _by_column(numbers: Sequence[float]) -> Column:
+def _by_feature(numbers: Sequence[float]) -> Column:
     literals = ", ".join(f"double('{number!r}')" for number in numbers)
-    return F.expr(f"array({literals})[column_no]")
+    return F.expr(f"array({literals})[feature_no]")

@@ -48,7 +48,7 @@ def running_totals(
         )
     )
     within_range = (
-        Window.partitionBy("_group", "_range_no")
+        Window.partitionBy("_range_no", "_group")
         .orderBy(ordered(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -57,7 +57,7 @@ def running_totals(
         for name in amounts
     ]
     totals = [f"{name}_total" for name in amounts]
-    return ranged.join(offsets, ["_group", "_range_no"]).select(*rows.columns, *so_far, *totals)
+    return ranged.join(offsets, ["_range_no", "_group"]).select(*rows.columns, *so_far, *totals)
 
 
 def first_per_group(

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import TrainingDataError
-from txnrisk.functions.features import raw_feature, raw_features
-from txnrisk.operators.medians import ColumnSummary, summarise_columns
+from txnrisk.functions.features import raw_feature
+from txnrisk.operators.medians import FeatureSummary, summarise_features
 from txnrisk.schema import FEATURES, HOUR, SCALED_FEATURES, require_columns
 from txnrisk.sources.tables import local_table, publish_tables, read_published
 
@@ -52,7 +52,7 @@ class Preparation:
     ) -> Preparation:
         """Fit exact medians for all features, and a mean and deviation for the scaled ones."""
         require_columns(training, _source_columns(features))
-        summaries = summarise_columns(training.select(*raw_features(features)))
+        summaries = summarise_features(training, features)
         empty = [name for name in features if name not in summaries]
         if empty:
             raise TrainingDataError(f"No training row has a value for {', '.join(empty)}")
@@ -96,6 +96,10 @@ class Preparation:
         """The feature names, in order."""
         return tuple(rule.feature for rule in self.rules)
 
+    def columns(self) -> list[Column]:
+        """The prepared features, each under its own name."""
+        return [rule.prepared().alias(rule.feature) for rule in self.rules]
+
     def apply(self, payments: DataFrame) -> DataFrame:
         """Add the array ``features`` to raw payments, whose columns are bound by name."""
         require_columns(payments, _source_columns(self.features))
@@ -107,7 +111,7 @@ def _source_columns(features: Sequence[str]) -> list[str]:
 
 
 def _fit_scaling(
-    training: DataFrame, summaries: Mapping[str, ColumnSummary]
+    training: DataFrame, summaries: Mapping[str, FeatureSummary]
 ) -> dict[str, tuple[float, float]]:
     """The mean and population deviation of each filled feature; 1 stands in for no deviation.
 

@@ -98,7 +98,7 @@ def balanced_bags(labelled: DataFrame, bags: int = 100, seed: int = DEFAULT_SEED
         .withColumn("row_no", random_index(class_size, seed, "bags", "id"))
     )
     numbered = number_rows(labelled.select(ID, LABEL), LABEL, "row_no")
-    return draws.join(numbered, [LABEL, "row_no"]).select("bag_no", LABEL, "draw_no", ID)
+    return draws.join(numbered, ["row_no", LABEL]).select("bag_no", LABEL, "draw_no", ID)
 
 
 def _exactly(share: float) -> Fraction:

@@ -20,7 +20,7 @@ _FEWEST_ROWS, _MOST_ROWS = 8_000, 400_000
 
 @dataclass(frozen=True)
 class Splits:
-    """``rows`` holds ``txn_id, is_fraud, split_name, features``."""
+    """``rows`` holds the payments with their ``split_name`` and prepared ``features``."""
 
     rows: DataFrame
     preparation: Preparation
@@ -30,11 +30,12 @@ class Splits:
         """Split 64 : 16 : 20, fit the preparation on the first part and apply it to all."""
         split = with_split(labelled, seed=seed)
         preparation = Preparation.fit(only(split, TRAIN))
-        return cls(preparation.apply(split).select(ID, LABEL, "split_name", "features"), preparation)
+        return cls(preparation.apply(split), preparation)
 
     def stored(self) -> Splits:
-        """The same splits, stored for the many passes that training makes."""
-        return replace(self, rows=store_for_fitting(self.rows))
+        """The same splits without the raw columns, stored for the many passes of training."""
+        essentials = self.rows.select(ID, LABEL, "split_name", "features")
+        return replace(self, rows=store_for_fitting(essentials))
 
     @property
     def training(self) -> DataFrame:

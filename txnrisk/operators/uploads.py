@@ -15,7 +15,7 @@ from txnrisk.operators.csv_lines import unpack_numbers, with_layout, with_number
 from txnrisk.operators.joins import lookup_join
 from txnrisk.schema import CSV_NAMES, LABEL, PAYMENT_COLUMNS
 from txnrisk.session import shuffle_width
-from txnrisk.sources.tables import materialize
+from txnrisk.sources.tables import materialize, spread
 
 OK = "ok"
 RESULT_COLUMNS = ("fraud_probability", "prediction", "verdict")
@@ -33,7 +33,7 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
     )
     result_names = [F.lit(CSV_NAMES[name]) for name in RESULT_COLUMNS]
     return materialize(
-        with_layout(uploads, "header_text", PAYMENT_COLUMNS)
+        with_layout(spread(uploads), "header_text", PAYMENT_COLUMNS)
         .withColumn("label_places", label_places)
         .select(
             "upload_id",

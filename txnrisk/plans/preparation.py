@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.features import raw_features, unpack_features
+from txnrisk.functions.features import count_missing, raw_features
 from txnrisk.operators import requests
 from txnrisk.operators.medians import estimate_medians
 from txnrisk.operators.preparation import Preparation
 from txnrisk.operators.splits import Splits
 from txnrisk.schema import FEATURES, ID, LABEL, PAYMENT_COLUMNS, SCALED_FEATURES, require_columns
 from txnrisk.sources.storage import run_folder
-from txnrisk.sources.tables import read_labelled, read_table, spread
+from txnrisk.sources.tables import read_labelled, read_table
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,16 +28,15 @@ def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the filling medians from sketches, where exact ones are not worth a second pass."""
-    return estimate_medians(spread(read_labelled(spark, data_dir).select(*raw_features())))
+    """Estimate the filling medians to within 0.1 % of the middle rank."""
+    return estimate_medians(read_labelled(spark, data_dir), FEATURES)
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every payment's gaps with the medians of the labelled payments, and count the gaps."""
     preparation = Preparation.fit(read_labelled(spark, data_dir), scaled=())
-    filled_cells = len(FEATURES) - F.size(F.array_compact(F.array(*raw_features())))
-    return preparation.apply(read_table(spark, data_dir, "card_txns")).select(
-        ID, *unpack_features(), filled_cells.alias("filled_cells")
+    return read_table(spark, data_dir, "card_txns").select(
+        ID, *preparation.columns(), count_missing(FEATURES).alias("filled_cells")
     )
 
 
@@ -58,14 +57,14 @@ def split_and_preprocess(
     """Split the labelled payments, prepare all by the training rows, and save the statistics."""
     splits = Splits.prepare(read_labelled(spark, data_dir))
     splits.preparation.save(spark, run_folder(spark, "split_and_preprocess", output_dir))
-    return splits.rows.select(ID, LABEL, "split_name", *unpack_features())
+    return splits.rows.select(ID, LABEL, "split_name", *splits.preparation.columns())
 
 
 def preprocess_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare unseen requests with statistics frozen on the labelled payments."""
     preparation = Preparation.fit(read_labelled(spark, data_dir))
     records = requests.once_each(read_table(spark, data_dir, "score_requests"))
-    return preparation.apply(records).select("request_id", *unpack_features())
+    return records.select("request_id", *preparation.columns())
 
 
 def complete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
