@@ -2,11 +2,11 @@
 
 import numpy as np
 
-# Generously bounds the rounding error of a squared distance, relative to the squared lengths.
-_ROUNDING = 1e-13
+# Generous bounds on the rounding error of a squared distance, relative to the squared lengths.
+_DOUBLE_ERROR, _SINGLE_ERROR = 1e-13, 2e-5
 
 # Distances are worked out in tiles of about this many, to stay in the processor's cache.
-_TILE = 2**18
+_TILE = 2**19
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -14,22 +14,17 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return _squared_lengths(points)[:, None] - 2 * points @ others.T + _squared_lengths(others)
 
 
-def cells_within(
-    points: np.ndarray, centres: np.ndarray, homes: np.ndarray, radii: np.ndarray
-) -> np.ndarray:
-    """Mark for each point the cells, other than its home, that may reach within its radius.
+def border_distances(points: np.ndarray, centres: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """For each point and cell, a distance within which none of the cell's rows can lie.
 
-    A cell lies wholly beyond the plane halfway between its centre and the home centre, so it is
-    out of reach if that plane is.
+    Every row is in the cell of its nearest centre. A cell therefore lies wholly beyond the plane
+    halfway between its centre and that of the point's home cell.
     """
     squared = squared_distances(points, centres)
-    places = np.arange(len(points))
-    slack = _ROUNDING * (_squared_lengths(points) + _squared_lengths(centres).max())[:, None]
+    slack = _DOUBLE_ERROR * (_squared_lengths(points) + _squared_lengths(centres).max())[:, None]
+    lead = squared - np.take_along_axis(squared, homes[:, None], axis=1) - slack
     apart = np.sqrt(squared_distances(centres[homes], centres) + slack)
-    lead = squared - squared[places, homes][:, None] - slack
-    reachable = ~(lead > 2 * apart * radii[:, None])
-    reachable[places, homes] = False
-    return reachable
+    return np.fmax(lead / (2 * apart), 0.0)
 
 
 def closest_pairs(
@@ -37,27 +32,31 @@ def closest_pairs(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Point numbers, member numbers and distances of each point's ``k`` nearest members.
 
-    Members beyond a point's radius are ignored. A matrix product shortlists every member that
-    could qualify given its rounding error. The shortlist's distances are then summed from plain
-    differences, so that equal rows tie exactly whichever task they meet in.
+    Members beyond a point's radius are ignored. A single-precision matrix product shortlists every
+    member that could qualify given its rounding error. The shortlist's distances are then summed
+    from plain differences, so that equal rows tie exactly whichever task they meet in.
     """
-    lengths = _squared_lengths(members)
-    # A point extended by a 1, times this, is a lower bound of its squared distances less its
-    # own squared length.
-    extended = np.vstack([-2 * members.T, lengths * (1 - _ROUNDING)])
-    chunk = max(_TILE // len(members), 32)
+    origin = np.median(members[:: len(members) // 100 + 1], axis=0)
+    unit = max(np.abs(members - origin).max(), np.abs(points - origin).max()) or 1.0
+    placed = (members - origin) / unit
+    # A placed point with a 1 appended, times this, is at most its squared distance from each
+    # member less its own squared length.
+    terms = np.vstack([-2 * placed.T, _least_lengths(placed)], dtype=np.float32)
+
     found = []
+    chunk = max(_TILE // len(members), 32)
     for start in range(0, len(points), chunk):
         block, radius = points[start : start + chunk], radii[start : start + chunk]
-        lower = np.column_stack([block, np.ones(len(block))]) @ extended
-        reach = radius**2
-        if len(members) > k and np.isinf(reach).any():
+        placed = (block - origin) / unit
+        lower = np.hstack([placed, np.ones((len(block), 1))], dtype=np.float32) @ terms
+        if len(members) > k and np.isinf(radius).any():
             likely = members[np.argpartition(lower, k - 1, axis=1)[:, :k]]
-            reach = np.minimum(reach, ((likely - block[:, None]) ** 2).sum(axis=2).max(axis=1))
-        limit = reach * (1 + _ROUNDING) - _squared_lengths(block) * (1 - _ROUNDING)
-        point, member = np.divmod(np.flatnonzero(~(lower > limit[:, None])), len(members))
+            radius = np.minimum(radius, _distances(likely, block[:, None]).max(axis=1))
+        limit = (radius / unit) ** 2 * (1 + _SINGLE_ERROR) - _least_lengths(placed)
+        shortlist = np.flatnonzero(lower <= limit[:, None].astype(np.float32))
+        point, member = np.divmod(shortlist, len(members))
 
-        distance = np.sqrt(sum(((block[point] - members[member]) ** 2).T))
+        distance = _distances(members[member], block[point])
         order = np.lexsort((member_ids[member], distance, point))
         place = np.arange(len(order)) - np.searchsorted(point, point)
         kept = order[(place < k) & (distance[order] <= radius[point])]
@@ -65,5 +64,15 @@ def closest_pairs(
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
+def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Distances between matching rows, with the features added up strictly in order."""
+    return np.sqrt(((points - others) ** 2).cumsum(axis=-1)[..., -1])
+
+
 def _squared_lengths(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
+
+
+def _least_lengths(points: np.ndarray) -> np.ndarray:
+    """Squared lengths, less all that single precision can lose by rounding or underflow."""
+    return _squared_lengths(points) * (1 - _SINGLE_ERROR) - 1e-35

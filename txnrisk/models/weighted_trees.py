@@ -1,14 +1,22 @@
-"""Class-weighted decision trees and random forests, grown by Spark ML."""
+"""Class-weighted decision trees and random forests, grown by Spark ML.
+
+A forest is grown in batches of trees, each a distributed fit over all training rows that is stored
+as soon as it ends. That bounds the memory for unfinished trees, and it is faster than one large
+fit because each task keeps fewer histograms.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from threading import BoundedSemaphore
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import TrainingDataError
@@ -16,15 +24,23 @@ from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.models.forest import Forest
 from txnrisk.operators.sampling import BALANCED, class_weight, count_classes
 from txnrisk.schema import FEATURES, LABEL
+from txnrisk.session import run_together
 from txnrisk.sources import storage
 
 # The deepest tree that Spark ML grows; it stands in for unlimited depth.
 DEPTH_LIMIT = 30
 
-# A model has to fit in memory whatever the size of its training data. Beyond this many rows,
+# A tree has to fit in memory whatever the size of its training data. Beyond this many rows,
 # leaves must hold proportionally more than one row. All rows still enter the fit.
 MOST_LEAVES = 500_000
 
+# A batch has this many trees, or more if it would otherwise be too little work to pay for a fit.
+_BATCH_TREES = 25
+_BATCH_ROW_VISITS = 1_600_000
+
+# However many forests are being grown side by side, only this many batches are at once.
+_batch_slots = BoundedSemaphore(8)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -41,9 +57,12 @@ class ForestSettings:
         return DEPTH_LIMIT if self.max_depth is None else min(self.max_depth, DEPTH_LIMIT)
 
 
+DEFAULT_FOREST = ForestSettings()
+
+
 def fit_forest(
     training: DataFrame,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = DEFAULT_FOREST,
     seed: int = DEFAULT_SEED,
     features: Sequence[str] = FEATURES,
     bootstrap: bool = True,
@@ -54,6 +73,7 @@ def fit_forest(
     By default each tree has its own bootstrap sample, and each split tries as many random
     features as the square root of their number.
     """
+    spark = training.sparkSession
     counts = count_classes(training)
     rows = sum(counts.values())
     if not rows:
@@ -66,17 +86,28 @@ def fit_forest(
         ),
         class_weight(settings.class_weight, counts).alias("weight"),
     )
-    model = RandomForestClassifier(
-        weightCol="weight",
-        numTrees=settings.n_trees,
-        maxDepth=settings.depth_limit,
-        minInstancesPerNode=math.ceil(rows / MOST_LEAVES),
-        featureSubsetStrategy=str(features_per_split or math.isqrt(len(features))),
-        bootstrap=bootstrap,
-        cacheNodeIds=True,
-        seed=seed,
-    ).fit(examples)
-    forest = Forest(_node_table(model, training, features), tuple(features))
+    folder = storage.run_folder(spark, "forest")
+
+    def grow(first_tree: int, trees: int) -> DataFrame:
+        classifier = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=trees,
+            maxDepth=settings.depth_limit,
+            minInstancesPerNode=math.ceil(rows / MOST_LEAVES),
+            featureSubsetStrategy=str(features_per_split or math.isqrt(len(features))),
+            bootstrap=bootstrap,
+            cacheNodeIds=True,
+            # Spark ML adds the partition number to its seed, so neighbouring seeds would overlap.
+            seed=int(np.random.default_rng([abs(seed), first_tree]).integers(2**62)),
+        )
+        with _batch_slots:
+            classifier.fit(examples).write().save(f"{folder}/{first_tree}")
+        return _read_nodes(spark, f"{folder}/{first_tree}", first_tree, features)
+
+    batch_count = math.ceil(settings.n_trees / max(_BATCH_ROW_VISITS / rows, _BATCH_TREES))
+    batches = np.array_split(range(settings.n_trees), batch_count)
+    steps = [partial(grow, int(batch[0]), len(batch)) for batch in batches]
+    forest = Forest(reduce(DataFrame.union, run_together(spark, steps)), tuple(features))
     return forest.without_splits_below(settings.min_split) if settings.min_split > 2 else forest
 
 
@@ -93,16 +124,13 @@ def fit_tree(
     )
 
 
-def _node_table(
-    model: RandomForestClassificationModel, training: DataFrame, features: Sequence[str]
+def _read_nodes(
+    spark: SparkSession, saved_model: str, first_tree: int, features: Sequence[str]
 ) -> DataFrame:
-    """A model's nodes, read from its saved form, which is the only one open to Python."""
-    spark = training.sparkSession
-    saved = storage.run_folder(spark, "forest")
-    model.write().save(saved)
+    """A Spark ML forest's nodes, read from its saved form, the only one open to Python."""
     names = ", ".join(f"'{name}'" for name in features)
-    return spark.read.parquet(f"{saved}/data").selectExpr(
-        "bigint(treeID) AS tree_id",
+    return spark.read.parquet(f"{saved_model}/data").selectExpr(
+        f"bigint(treeID) + {first_tree} AS tree_id",
         "bigint(nodeData.id) AS node_no",
         "bigint(nodeData.leftChild) AS left_no",
         "bigint(nodeData.rightChild) AS right_no",

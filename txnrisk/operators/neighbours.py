@@ -1,12 +1,14 @@
 """Nearest-neighbour joins by Euclidean distance over the ``features`` array.
 
-The corpus is divided into cells around k-means centres. Each query is sent to the cells that can
-matter for it, meets their rows in a grouped equi-join, and only its best few matches leave a task.
+The corpus is divided into cells around k-means centres. A query meets the rows of a cell in a
+grouped equi-join, and only its best few matches leave the task. There are two such joins:
 
-* An exact search first tries the query's own cell. The distance found there rules out every cell
-  whose border is farther away, and the remaining cells are searched in a second join.
-* An approximate search tries a fixed number of the nearest cells. That number is measured on a
-  pilot sample of the queries, so the recall does not rest on assumptions about the data.
+1. Each query searches its home cell. Its last neighbour there sets its radius.
+2. It searches the other cells whose borders lie within that radius. No other cell can hold a
+   nearer row, so the result is exact.
+
+An approximate search visits only the cells within some share of the radius. That share is measured
+on a pilot sample of the queries, so the recall does not rest on assumptions about the data.
 """
 
 from __future__ import annotations
@@ -17,13 +19,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import map_features, to_matrix, true_positions
-from txnrisk.functions.distances import cells_within, closest_pairs, squared_distances
+from txnrisk.functions.distances import border_distances, closest_pairs, squared_distances
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.operators.lottery import draw_rows
 from txnrisk.operators.ordering import first_per_group
@@ -32,16 +36,16 @@ from txnrisk.session import shuffle_width
 from txnrisk.sources.tables import local_table, materialize
 
 # One task holds at most about this many corpus rows, and as many queries.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 50_000
 
 # Bounds the centres that are broadcast and the per-cell counts that are collected.
 _MOST_CELLS = 32_768
 
-# Cells per square root of the corpus size. Exact search visits many cells, so it uses larger ones.
-_EXACT_FINENESS, _APPROXIMATE_FINENESS = 1 / 16, 1 / 2
-
 # Smaller or fewer cells than this cost more to set up than they save.
-_FEWEST_CELL_ROWS, _FEWEST_CELLS = 400, 4
+_FEWEST_CELL_ROWS, _FEWEST_CELLS = 1_000, 4
+
+# Cells per square root of the corpus size. Exact search visits many cells, so it uses larger ones.
+_EXACT_FINENESS, _APPROXIMATE_FINENESS = 1 / 20, 1 / 8
 
 _SAMPLE_ROWS_PER_CELL = 50
 _PILOT_QUERIES = 400
@@ -57,21 +61,18 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``key, neighbour_rank, neighbour_id, distance``: the ``k`` corpus rows nearest each query.
 
-    ``key`` identifies a query and ``txn_id`` a corpus row; the lower id wins a tie. With
-    ``recall``, about that share of the neighbours are the true ones. Distances are always exact.
+    The bigint ``key`` identifies a query and ``txn_id`` a corpus row; the lower id wins a tie.
+    With ``recall``, about that share of the neighbours are the true ones. Distances are exact.
     """
-    queries = queries.select(F.col(key).alias("query_id"), "features")
     fineness = _EXACT_FINENESS if recall is None else _APPROXIMATE_FINENESS
     cells = _Cells.divide(corpus, k, fineness, block_rows)
-    found = cells.exact(queries) if recall is None else cells.approximate(queries, recall)
-    return found.select(F.col("query_id").alias(key), "neighbour_rank", "neighbour_id", "distance")
+    found = cells.search(queries.selectExpr(f"{key} AS query_id", "features"), recall)
+    return found.selectExpr(f"query_id AS {key}", "neighbour_rank", "neighbour_id", "distance")
 
 
-def nearest_others(
-    rows: DataFrame, k: int = 5, recall: float | None = None, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def nearest_others(rows: DataFrame, k: int = 5, recall: float | None = None) -> DataFrame:
     """Each row's ``k`` nearest other rows. A copy under another id is one, at distance 0."""
-    found = nearest_neighbours(rows, rows, ID, k + 1, recall, block_rows)
+    found = nearest_neighbours(rows, rows, ID, k + 1, recall)
     others = found.where(F.col("neighbour_id") != F.col(ID))
     return first_per_group(others, [ID], ["neighbour_rank"], k, "neighbour_rank")
 
@@ -81,170 +82,170 @@ class _Cells:
     """A corpus as ``neighbour_id, features, cell``, with each cell's centre and row count."""
 
     members: DataFrame
-    centres: np.ndarray
-    sizes: np.ndarray
+    centres: Broadcast
+    sizes: dict[int, int]
     k: int
     block_rows: int
 
     @classmethod
     def divide(cls, corpus: DataFrame, k: int, fineness: float, block_rows: int) -> _Cells:
-        rows = corpus.select(F.col(ID).alias("neighbour_id"), "features")
-        centres = _fit_centres(rows, fineness)
+        rows = corpus.selectExpr(f"{ID} AS neighbour_id", "features")
+        centres = corpus.sparkSession.sparkContext.broadcast(_fit_centres(rows, fineness))
         # Of identical rows only the k lowest ids can ever be chosen, so a flood of copies is
-        # thinned before it can crowd a cell. Two hashes are far quicker to sort than the features.
-        hashed = rows.withColumns({"a": F.xxhash64("features"), "b": F.xxhash64(F.lit(1), "features")})
-        thinned = first_per_group(hashed, ["a", "b"], ["neighbour_id"], k, "copy").select(rows.columns)
-        members = materialize(thinned.withColumn("cell", _route(rows, centres, _nearest_cell)[0]))
-        sizes = np.zeros(len(centres), dtype=np.int64)
-        for cell, count in members.groupBy("cell").count().collect():
-            sizes[cell] = count
-        return cls(members, centres, sizes, k, block_rows)
-
-    def exact(self, queries: DataFrame) -> DataFrame:
-        home = _route(queries, self.centres, _nearest_cell)
-        queries = materialize(queries.withColumn("home", home[0]))
-        at_home = self._best(self._search(queries.withColumn("cells", F.array("home"))))
-        if len(self.centres) == 1:
+        # thinned before it can crowd a cell. 128 bits of hash sort far faster than the features.
+        identity = [F.xxhash64("features"), F.xxhash64(F.lit(1), "features")]
+        thinned = first_per_group(rows, identity, ["neighbour_id"], k, "copy").drop("copy")
+        members = materialize(thinned.withColumn("cell", _home_cell(centres)))
+        return cls(members, centres, dict(members.groupBy("cell").count().collect()), k, block_rows)
+
+    def search(self, queries: DataFrame, recall: float | None) -> DataFrame:
+        """The ranked neighbours of rows of ``query_id, features``."""
+        queries = materialize(queries.withColumn("cell", _home_cell(self.centres)))
+        at_home = self._best(self._match(queries.withColumn("radius", F.lit(math.inf))))
+        if len(self.centres.value) == 1:
             return at_home
+
         at_home = materialize(at_home)
-        radii = at_home.where(F.col("neighbour_rank") == self.k).select(
-            "query_id", F.col("distance").alias("radius")
-        )
-        bounded = queries.join(radii, "query_id", "left").fillna(math.inf, "radius")
-        others = _route(queries, self.centres, cells_within, "home", "radius")
-        elsewhere = self._search(materialize(bounded.withColumn("cells", others)))
+        last = at_home.where(F.col("neighbour_rank") == self.k)
+        radii = last.selectExpr("query_id", "distance AS radius")
+        queries = queries.join(radii, "query_id", "left").fillna(math.inf, "radius")
+        reach = 1.0 if recall is None else self._reach_for(queries, recall)
+        routed = materialize(queries.withColumn("cell", _other_cells(self.centres, reach)))
+        elsewhere = self._match(routed.withColumn("cell", F.explode("cell")))
         return self._best(at_home.drop("neighbour_rank").unionByName(elsewhere))
 
-    def approximate(self, queries: DataFrame, recall: float) -> DataFrame:
-        queries = materialize(queries)
-        probes, sizes, k = self._probes_for(queries, recall), self.sizes, self.k
-
-        def nearest_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-            order = squared_distances(points, centres).argsort(axis=1)
-            rows_before = sizes[order].cumsum(axis=1) - sizes[order]
-            chosen = np.empty(order.shape, dtype=bool)
-            np.put_along_axis(chosen, order, (np.arange(len(sizes)) < probes) | (rows_before < k), 1)
-            return chosen
-
-        routed = queries.withColumn("cells", _route(queries, self.centres, nearest_cells))
-        return self._best(self._search(materialize(routed)))
-
-    def _probes_for(self, queries: DataFrame, recall: float) -> int:
-        """How many of their nearest cells hold the share ``recall`` of the pilots' neighbours."""
-        pilots = draw_rows(queries, _PILOT_QUERIES, DEFAULT_SEED, "pilots", "query_id").toArrow()
-        if len(self.centres) == 1 or not pilots.num_rows:
-            return 1
-        points, k = to_matrix(pilots["features"]), self.k
-
-        def match_pilots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            radii = np.full(len(points), np.inf)
-            for batch in batches:
-                ids, features = batch["neighbour_id"].to_numpy(), to_matrix(batch["features"])
-                pilot, member, distance = closest_pairs(points, radii, features, ids, k)
-                yield pa.record_batch(
-                    [pilot, ids[member], distance, batch["cell"].take(member)],
-                    ["query_id", "neighbour_id", "distance", "cell"],
-                )
-
-        matches = self.members.mapInArrow(
-            match_pilots, "query_id bigint, neighbour_id bigint, distance double, cell int"
-        )
-        truth = self._best(matches).toArrow()
-        cell_ranks = squared_distances(points, self.centres).argsort(axis=1).argsort(axis=1)
-        needed = cell_ranks[truth["query_id"].to_numpy(), truth["cell"].to_numpy()] + 1
-        return int(np.quantile(needed, recall, method="higher"))
-
-    def _search(self, routed: DataFrame) -> DataFrame:
-        """Match queries with the members of their ``cells``, no farther than their ``radius``.
+    def _match(self, visits: DataFrame) -> DataFrame:
+        """Match each visit with its nearest members of the ``cell``, within its ``radius``.
 
-        A cell with too many members is cut into shards and one with too many queries into lanes.
+        A cell with too many members is cut into shards and one with too many visits into lanes.
         Every shard meets every lane of its cell, so no task grows with a cell's popularity.
         """
-        spark, k = routed.sparkSession, self.k
-        if "radius" not in routed.columns:
-            routed = routed.withColumn("radius", F.lit(math.inf))
-        visits = routed.selectExpr("query_id", "features AS point", "radius", "explode(cells) AS cell")
+        spark, k = visits.sparkSession, self.k
         blocks = [
-            (cell, math.ceil(self.sizes[cell] / self.block_rows), math.ceil(count / self.block_rows))
-            for cell, count in visits.groupBy("cell").count().collect()
-            if self.sizes[cell]
+            (cell, *[math.ceil(rows / self.block_rows) for rows in (self.sizes[cell], visitors)])
+            for cell, visitors in visits.groupBy("cell").count().collect()
+            if cell in self.sizes
         ]
         layout = F.broadcast(local_table(spark, blocks, "cell int, shards int, lanes int"))
         pairings = sum(shards * lanes for _, shards, lanes in blocks)
         tasks = max(min(pairings, 2 * shuffle_width(spark)), 1)
 
-        def grouped(rows: DataFrame, id_column: str, own: str, other: str):
+        def in_blocks(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
             placed = rows.join(layout, "cell").selectExpr(
                 *rows.columns,
-                f"int(pmod(xxhash64({id_column}), {own}s)) AS {own}",
+                f"int(pmod(xxhash64({key}), {own}s)) AS {own}",
                 f"explode(sequence(0, {other}s - 1)) AS {other}",
             )
             block = ("cell", "shard", "lane")
             return placed.repartition(tasks, *block).groupBy(*block)
 
-        def match(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            visitor = member = np.empty(0, dtype=np.int64)
-            distance = np.empty(0)
-            if visitors.num_rows and members.num_rows:
-                visitor, member, distance = closest_pairs(
-                    to_matrix(visitors["point"]),
-                    visitors["radius"].to_numpy(),
-                    to_matrix(members["features"]),
-                    members["neighbour_id"].to_numpy(),
-                    k,
-                )
-            return pa.table(
-                [visitors["query_id"].take(visitor), members["neighbour_id"].take(member), distance],
-                ["query_id", "neighbour_id", "distance"],
-            )
+        def match_block(visitors: pa.Table, members: pa.Table) -> pa.Table:
+            return _closest(visitors, members, k).drop_columns("cell")
 
-        id_type = routed.schema["query_id"].dataType.simpleString()
         return (
-            grouped(visits, "query_id", "lane", "shard")
-            .cogroup(grouped(self.members, "neighbour_id", "shard", "lane"))
-            .applyInArrow(match, f"query_id {id_type}, neighbour_id bigint, distance double")
+            in_blocks(visits.withColumnRenamed("features", "point"), "query_id", "lane", "shard")
+            .cogroup(in_blocks(self.members, "neighbour_id", "shard", "lane"))
+            .applyInArrow(match_block, "query_id bigint, neighbour_id bigint, distance double")
+        )
+
+    def _reach_for(self, queries: DataFrame, recall: float) -> float:
+        """The share of their radius within which pilots find ``recall`` of their neighbours.
+
+        The pilots' true neighbours take one pass over the corpus.
+        """
+        drawn = draw_rows(queries, _PILOT_QUERIES, DEFAULT_SEED, "pilots", "query_id")
+        pilots, k = drawn.withColumnRenamed("features", "point").toArrow(), self.k
+        if not pilots.num_rows:
+            return 1.0
+
+        def match_pilots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _closest(pilots, pa.table(batch), k).to_batches()
+
+        matches = self.members.mapInArrow(
+            match_pilots, "query_id bigint, neighbour_id bigint, distance double, cell int"
         )
+        truth = self._best(matches).toArrow()
+        pilot = pc.index_in(truth["query_id"], pilots["query_id"]).to_numpy()
+        borders = border_distances(
+            to_matrix(pilots["point"]), self.centres.value, pilots["cell"].to_numpy()
+        )[pilot, truth["cell"].to_numpy()]
+        radii = pilots["radius"].to_numpy()[pilot]
+        needed = np.divide(borders, radii, out=np.zeros(len(pilot)), where=borders > 0)
+        return float(np.quantile(needed, recall, method="higher")) * (1 + 1e-9)
 
     def _best(self, matches: DataFrame) -> DataFrame:
         order = ["distance", "neighbour_id"]
         return first_per_group(matches, ["query_id"], order, self.k, "neighbour_rank")
 
 
+def _closest(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Each visitor's ``k`` nearest members within its radius, and the cells that they are in."""
+    visitor = member = np.empty(0, dtype=np.int64)
+    distance = np.empty(0)
+    if visitors.num_rows and members.num_rows:
+        visitor, member, distance = closest_pairs(
+            to_matrix(visitors["point"]),
+            visitors["radius"].to_numpy(),
+            to_matrix(members["features"]),
+            members["neighbour_id"].to_numpy(),
+            k,
+        )
+    return pa.table(
+        {
+            "query_id": visitors["query_id"].take(visitor),
+            "neighbour_id": members["neighbour_id"].take(member),
+            "distance": distance,
+            "cell": members["cell"].take(member),
+        }
+    )
+
+
 def _fit_centres(rows: DataFrame, fineness: float) -> np.ndarray:
     """Centres decide only how the work is divided, so a rough fit to a sample will do."""
     count = rows.count()
     cells = min(int(fineness * math.sqrt(count)), count // _FEWEST_CELL_ROWS, _MOST_CELLS)
     if cells < _FEWEST_CELLS:
         return np.zeros((1, 0))
-    sample = draw_rows(rows, _SAMPLE_ROWS_PER_CELL * cells, DEFAULT_SEED, "centres", "neighbour_id")
-    sample = sample.repartition(math.ceil(cells / 100), "neighbour_id")
-    kmeans = KMeans(k=cells, initMode="random", maxIter=4, seed=DEFAULT_SEED)
-    vectors = sample.sortWithinPartitions("neighbour_id").select(
-        array_to_vector(F.col("features")).alias("features")
+    sample = (
+        draw_rows(rows, _SAMPLE_ROWS_PER_CELL * cells, DEFAULT_SEED, "centres", "neighbour_id")
+        .repartition(math.ceil(cells / 100), "neighbour_id")
+        .sortWithinPartitions("neighbour_id")
+        .select(array_to_vector(F.col("features")).alias("features"))
     )
-    model = kmeans.fit(materialize(vectors))
-    return np.unique(model.clusterCenters(), axis=0)
+    kmeans = KMeans(k=cells, initMode="random", maxIter=4, seed=DEFAULT_SEED)
+    return np.unique(kmeans.fit(materialize(sample)).clusterCenters(), axis=0)
 
 
-def _route(
-    rows: DataFrame, centres: np.ndarray, choose: Callable[..., np.ndarray], *others: str
-) -> Column:
-    """The list of cells that ``choose(points, centres, *others)`` marks for each row."""
-    if len(centres) == 1:
-        return F.array(F.lit(0))
-    shared = rows.sparkSession.sparkContext.broadcast(centres)
-    chunk = max(2**20 // len(centres), 1)
-
-    def cell_lists(points: np.ndarray, *vectors: np.ndarray) -> pa.Array:
-        parts = (slice(start, start + chunk) for start in range(0, len(points), chunk))
-        marks = (
-            choose(points[part], shared.value, *[vector[part] for vector in vectors])
-            for part in parts
-        )
-        return pa.concat_arrays([true_positions(marked) for marked in marks])
+def _home_cell(centres: Broadcast) -> Column:
+    """The number of the centre that is nearest to a row."""
+
+    def nearest(points: np.ndarray) -> pa.Array:
+        return pa.array(squared_distances(points, centres.value).argmin(axis=1), pa.int32())
+
+    return _against_centres(centres, nearest, "int") if len(centres.value) > 1 else F.lit(0)
 
-    return map_features(cell_lists, "array<int>", *others)
 
+def _other_cells(centres: Broadcast, reach: float) -> Column:
+    """The cells, besides its own ``cell``, that come within ``reach`` of a query's ``radius``."""
+
+    def within_reach(points: np.ndarray, homes: np.ndarray, radii: np.ndarray) -> pa.Array:
+        limits = np.multiply(reach, radii, out=radii.copy(), where=np.isfinite(radii))
+        wanted = border_distances(points, centres.value, homes) <= limits[:, None]
+        wanted[np.arange(len(points)), homes] = False
+        return true_positions(wanted)
+
+    return _against_centres(centres, within_reach, "array<int>", "cell", "radius")
+
+
+def _against_centres(
+    centres: Broadcast, kernel: Callable[..., pa.Array], result_type: str, *others: str
+) -> Column:
+    """Apply a kernel to so few rows at a time that their distances to all centres stay small."""
+    step = max(2**20 // len(centres.value), 1)
+
+    def in_steps(*arrays: np.ndarray) -> pa.Array:
+        parts = (slice(start, start + step) for start in range(0, len(arrays[0]), step))
+        return pa.concat_arrays([kernel(*[array[part] for array in arrays]) for part in parts])
 
-def _nearest_cell(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return squared_distances(points, centres).argmin(axis=1)[:, None] == np.arange(len(centres))
+    return map_features(in_steps, result_type, *others)

@@ -61,7 +61,11 @@ def running_totals(
 
 
 def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, rank: str
+    rows: DataFrame,
+    keys: Sequence[str | Column],
+    order: Sequence[str | Column],
+    count: int,
+    rank: str,
 ) -> DataFrame:
     """Keep each group's first ``count`` rows and number them from 1 in the column ``rank``.
 

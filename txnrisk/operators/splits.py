@@ -15,7 +15,7 @@ from txnrisk.schema import ID, LABEL
 from txnrisk.sources.tables import materialize
 
 # Rows per partition for iterative fits: enough to pay for a task, few enough to cache.
-_FEWEST_ROWS, _MOST_ROWS = 8_000, 400_000
+_FEWEST_ROWS, _MOST_ROWS = 16_000, 400_000
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from txnrisk.models.bundle import Bundle
 from txnrisk.models.comparison import fit_oversampled_forest, with_own_prediction
 from txnrisk.models.kernel_svm import fit_kernel_svm
 from txnrisk.models.tuning import cross_validate
-from txnrisk.models.weighted_trees import ForestSettings, fit_forest, fit_tree
+from txnrisk.models.weighted_trees import DEFAULT_FOREST, ForestSettings, fit_forest, fit_tree
 from txnrisk.operators.curves import best_threshold_of, threshold_curve
 from txnrisk.operators.evaluation import decision_measures
 from txnrisk.operators.preparation import Preparation
@@ -102,7 +102,7 @@ def read_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
 
 def train_bundle(
     splits: Splits,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = DEFAULT_FOREST,
     seed: int = DEFAULT_SEED,
     curve_dir: str | None = None,
 ) -> Bundle:
