@@ -6,10 +6,10 @@ import io
 import numpy as np
 import pyarrow as pa
 
+from txnrisk.frames import local_table
 from txnrisk.functions.arrays import to_lists
 from txnrisk.models.forest import Forest
 from txnrisk.models.trees import NODE_SCHEMA
-from txnrisk.sources.tables import local_table
 
 
 def prepared_rows(spark, points, labels=None, ids=None):
@@ -23,10 +23,10 @@ def prepared_rows(spark, points, labels=None, ids=None):
     return spark.createDataFrame(pa.table(columns))
 
 
-def scored_rows(spark, frauds, legit, model_name="m"):
-    """Rows of ``model_name, is_fraud, score`` from the scores of each class."""
-    rows = [(model_name, 1, score) for score in frauds] + [(model_name, 0, score) for score in legit]
-    return local_table(spark, rows, "model_name string, is_fraud int, score double")
+def scored_rows(spark, frauds, legit):
+    """Rows of ``is_fraud, score`` from the scores of each class."""
+    rows = [(1, score) for score in frauds] + [(0, score) for score in legit]
+    return local_table(spark, rows, "is_fraud int, score double")
 
 
 def forest_of(spark, features, *trees, **options) -> Forest:

@@ -20,27 +20,27 @@ from txnrisk.streaming import serving
 
 @pytest.fixture(scope="module")
 def bundle(spark, small_dir):
-    return Bundle.from_tables(spark, small_dir)
+    return Bundle.load(spark, small_dir)
 
 
 def test_a_saved_bundle_replaces_the_earlier_one_only_once_it_is_whole(spark, bundle, tmp_path):
     folder = str(tmp_path)
-    replace(bundle, threshold=0.2).save(folder)
-    replace(bundle, threshold=0.3).save(folder)
+    replace(bundle, threshold=0.2).save(spark, folder)
+    replace(bundle, threshold=0.3).save(spark, folder)
     with pytest.raises(InterruptedError), storage.new_version(spark, folder) as unfinished:
-        bundle.forest.nodes.write.parquet(f"{unfinished}/forest_nodes.parquet")
+        bundle.model.nodes.write.parquet(f"{unfinished}/forest_nodes.parquet")
         raise InterruptedError
     loaded = Bundle.load(spark, folder)
     assert (loaded.threshold, loaded.preparation) == (0.3, bundle.preparation)
 
-    replace(loaded, threshold=0.4).save(folder)
+    replace(loaded, threshold=0.4).save(spark, folder)
     assert Bundle.load(spark, folder).threshold == 0.4
 
 
 def test_an_absent_or_incomplete_bundle_is_an_error(spark, bundle, tmp_path):
-    with pytest.raises(ModelNotFoundError, match="No complete bundle"):
+    with pytest.raises(ModelNotFoundError, match="absent"):
         Bundle.load(spark, str(tmp_path / "absent"))
-    publish_tables(str(tmp_path), forest_nodes=bundle.forest.nodes)
+    publish_tables(str(tmp_path), forest_nodes=bundle.model.nodes)
     with pytest.raises(ModelNotFoundError, match="incomplete"):
         Bundle.load(spark, str(tmp_path))
 
@@ -61,18 +61,18 @@ def test_scoring_stops_without_the_stored_model(spark, tmp_path, job):
 
 def test_payment_columns_bind_by_name(spark, small_dir, bundle):
     payments = read_table(spark, small_dir, "card_txns")
-    rearranged = payments.selectExpr(*payments.columns[::-1], "'text' AS hour_of_day").drop("is_fraud")
-    scores = [bundle.score(rows).select("txn_id", "score").collect() for rows in (payments, rearranged)]
+    other = payments.selectExpr(*payments.columns[::-1], "'text' AS hour_of_day").drop("is_fraud")
+    scores = [bundle.score(rows).select("txn_id", "score").collect() for rows in (payments, other)]
     assert scores[0] == scores[1]
     with pytest.raises(MissingColumnsError, match="v7"):
         bundle.score(payments.drop("v7"))
 
 
 def test_a_new_process_scores_from_the_bundle_alone(spark, small_dir, bundle, tmp_path):
-    bundle.save(str(tmp_path / "bundle"))
+    bundle.save(spark, str(tmp_path / "bundle"))
     command = [sys.executable, "-m", "txnrisk", "--master", "local[2]", "score"]
-    command += ["--bundle", tmp_path / "bundle", "--output", tmp_path / "scored"]
-    command += ["--data", f"{small_dir}/card_txns.parquet"]
+    command += ["--model", tmp_path / "bundle", "--output", tmp_path / "scored"]
+    command += ["--data", small_dir]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
 
     expected = scoring.scored_csv_export(spark, small_dir)

@@ -138,7 +138,8 @@ def test_calibration_covers_unlabelled_attempts_too(spark, hostile_dir):
     assert len(result) == logged.margin.count()
     assert result[result.model_name == "flat"].probability.isna().all()
     svm = result[result.model_name == "SVM"]
-    np.testing.assert_allclose(svm.probability, 1 / (1 + np.exp(-svm.slope * svm.margin - svm.intercept)))
+    expected = 1 / (1 + np.exp(-svm.slope * svm.margin - svm.intercept))
+    np.testing.assert_allclose(svm.probability, expected)
     labelled = svm[svm.is_fraud.isin([0, 1])]
     assert len(labelled) < len(svm)
     assert_is_optimal(labelled.is_fraud, labelled.margin, svm.slope.max(), svm.intercept.max())

@@ -3,12 +3,14 @@
 import csv
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support import tables
 from txnrisk.errors import InputNotFoundError
 from txnrisk.plans import evaluation, files, scoring
+from txnrisk.schema import CSV_NAMES
 from txnrisk.sources.csv_files import read_lines
 from txnrisk.sources.storage import current_version
 from txnrisk.sources.tables import read_published
@@ -17,7 +19,7 @@ RESULT_NAMES = ["Fraud_Probability", "Prediction", "Label"]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path, configured):
-    configured({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    configured({"spark.sql.files.maxPartitionBytes": "2000"})
     for name, count in (("long.csv", 5_000), ("short.csv", 3)):
         (tmp_path / name).write_text("".join(f"{no}\r\n" for no in range(count)))
     lines = read_lines(spark, str(tmp_path)).toPandas()
@@ -32,8 +34,9 @@ def test_files_are_loaded_by_their_own_headers(spark, tmp_path):
     (tmp_path / "b.csv").write_text(f"\ufeff{','.join(names[::-1])}\n\n{','.join(cells[::-1])}")
     output = str(tmp_path / "output")
     files.ingest_csv_files(spark, str(tmp_path / "*.csv"), output)
-    loaded = read_published(spark, output, "card_txns").select("line_no", "v3", "amount", "is_fraud")
-    assert sorted(loaded.collect()) == [(1, 3.0, 29.0, 1), (2, 3.0, 29.0, 1)]
+    loaded = read_published(spark, output, "card_txns")
+    values = loaded.select("line_no", "v3", "amount", "is_fraud")
+    assert sorted(values.collect()) == [(1, 3.0, 29.0, 1), (2, 3.0, 29.0, 1)]
     assert read_published(spark, output, "quarantine").first()[1:] == (2, "bad_number", "broken")
 
 
@@ -57,7 +60,9 @@ def test_a_second_load_keeps_ids_and_doubles_nothing(spark, hostile_dir, tmp_pat
 
 @pytest.mark.parametrize("lines_per_file", [1_000, 40], ids=["whole", "in parts"])
 def test_uploads_come_back_with_their_own_columns(spark, hostile_dir, tmp_path, lines_per_file):
-    scored = files.batch_score_uploads(spark, hostile_dir, str(tmp_path), lines_per_file).toPandas()
+    scored = files.batch_score_uploads(
+        spark, hostile_dir, str(tmp_path), lines_per_file=lines_per_file
+    ).toPandas()
     headers = tables.read(hostile_dir, "uploads").to_pandas().set_index("upload_id").header_text
     sent = tables.read(hostile_dir, "upload_lines").to_pandas().drop_duplicates()
     folder = Path(current_version(spark, str(tmp_path))) / "scored"
@@ -83,6 +88,21 @@ def test_uploads_come_back_with_their_own_columns(spark, hostile_dir, tmp_path,
     assert set(report.status) == {"ok", "empty", "missing_columns", "bad_threshold", "bad_line"}
 
 
+def test_files_on_disk_are_scored_like_uploads(spark, small_dir, tmp_path):
+    raw = tables.read(small_dir, "card_txns").to_pandas().replace([-np.inf, np.inf], np.nan)
+    raw.rename(columns=CSV_NAMES).to_csv(tmp_path / "sound.csv", index=False)
+    raw.to_csv(tmp_path / "misnamed.csv")
+    output = str(tmp_path / "output")
+    report = files.score_csv_files(spark, str(tmp_path / "*.csv"), output, small_dir).collect()
+    statuses = {Path(row.file_name).name: (row.status, row.scored_rows) for row in report}
+    assert statuses == {"sound.csv": ("ok", len(raw)), "misnamed.csv": ("missing_columns", 0)}
+
+    (path,) = Path(current_version(spark, output)).glob("scored/*/*/part-*")
+    returned = pd.read_csv(path).merge(scoring.predict_fraud(spark, small_dir).toPandas())
+    assert returned.txn_id.equals(raw.txn_id)
+    np.testing.assert_allclose(returned.Fraud_Probability, returned.fraud_probability)
+
+
 def test_an_export_has_a_header_in_every_file_and_replaces_the_last(spark, small_dir, tmp_path):
     output = str(tmp_path / "export")
     scoring.scored_csv_export(spark, small_dir, output)
@@ -90,12 +110,12 @@ def test_an_export_has_a_header_in_every_file_and_replaces_the_last(spark, small
     expected = ",".join(["txn_id", "merchant_id", *tables.HEADER, *RESULT_NAMES])
     assert {path.read_text().splitlines()[0] for path in paths} == {expected}
 
-    empty = tables.write(tables.copy_model(small_dir, tmp_path / "data"), card_txns=tables.payments([]))
-    assert scoring.scored_csv_export(spark, empty, output).count() == 0
+    empty = tables.write(tmp_path / "data", card_txns=tables.payments([]))
+    assert scoring.scored_csv_export(spark, empty, output, model_dir=small_dir).count() == 0
 
 
 def test_a_report_is_one_file_that_the_next_run_replaces(spark, small_dir, hostile_dir, tmp_path):
     evaluation.evaluate_at_threshold(spark, small_dir, str(tmp_path))
-    report = evaluation.evaluate_at_threshold(spark, hostile_dir, str(tmp_path)).orderBy("model_name")
+    report = evaluation.evaluate_at_threshold(spark, hostile_dir, str(tmp_path))
     written = pd.read_csv(tmp_path / "model_comparison.csv").fillna({"model_name": ""})
-    pd.testing.assert_frame_equal(written, report.toPandas())
+    pd.testing.assert_frame_equal(written, report.orderBy("model_name").toPandas())

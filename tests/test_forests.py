@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 
 from tests.support import brute_force
 from tests.support.frames import forest_of, prepared_rows, random_tree
 from txnrisk.errors import ModelNotFoundError, TrainingDataError
+from txnrisk.models import weighted_trees
 from txnrisk.models.balanced_forest import fit_balanced_forest
 from txnrisk.models.forest import Forest
 from txnrisk.models.weighted_trees import ForestSettings, fit_forest, fit_tree
@@ -28,8 +31,9 @@ def training(spark, examples):
 @pytest.mark.parametrize("shard_nodes", [10_000, 60], ids=["one broadcast", "in shards"])
 def test_scores_equal_a_walk_down_every_tree(spark, shard_nodes):
     random = np.random.default_rng(1)
-    trees = [random_tree(random, NAMES, depth) for depth in (0, 3, 5, 5, 6)]
+    trees = [random_tree(random, NAMES, depth) for depth in (0, 3, 5, 6, 10, 10)]
     forest = forest_of(spark, NAMES, *trees, shard_nodes=shard_nodes)
+    assert max(forest.tree_sizes.values()) > 256
     points = random.integers(-3, 4, size=(200, 4))
     scores = forest.score(prepared_rows(spark, points)).orderBy("txn_id").toPandas().score
     expected = brute_force.forest_scores(forest.nodes.toPandas(), points, NAMES)
@@ -48,7 +52,8 @@ def test_importances_skip_trees_that_gain_nothing(spark):
     useful = [("a", 0.0, (4, 0), (0, 4)), ("a", 0.0, (4, 0), ("b", 0.0, (2, 0), (0, 2)))]
     importances = dict(forest_of(spark, NAMES, *useless, *useful).importances().collect())
     assert importances == pytest.approx({"a": 2 / 3, "b": 1 / 3, "c": 0, "d": 0})
-    assert dict(forest_of(spark, NAMES, *useless).importances().collect()) == dict.fromkeys(NAMES, 0)
+    importances = dict(forest_of(spark, NAMES, *useless).importances().collect())
+    assert importances == dict.fromkeys(NAMES, 0)
 
 
 def test_a_leaf_scores_the_weighted_fraud_share_of_its_training_rows(training):
@@ -59,6 +64,27 @@ def test_a_leaf_scores_the_weighted_fraud_share_of_its_training_rows(training):
         assert score == pytest.approx(np.average(leaf.is_fraud, weights=weights[leaf.index]))
 
 
+def test_the_node_table_scores_as_the_spark_ml_models_that_it_came_from(training, monkeypatch):
+    models = []
+
+    class Recording(RandomForestClassifier):
+        def _fit(self, dataset):
+            model = super()._fit(dataset)
+            models.append(model)
+            return model
+
+    monkeypatch.setattr(weighted_trees, "RandomForestClassifier", Recording)
+    monkeypatch.setattr(weighted_trees, "_BATCH_ROW_VISITS", 0)
+    forest = fit_forest(training, ForestSettings(n_trees=50, max_depth=6), features=NAMES)
+    assert len(models) == 2 and list(forest.tree_sizes) == list(range(50))
+
+    vectors = training.orderBy("txn_id").select(array_to_vector("features").alias("features"))
+    halves = [[row.probability[1] for row in it.transform(vectors).collect()] for it in models]
+    assert halves[0] != halves[1]
+    scores = forest.score(training).orderBy("txn_id").toPandas().score
+    np.testing.assert_allclose(scores, np.mean(halves, axis=0), atol=1e-13)
+
+
 def test_no_node_below_the_minimum_is_split(training, examples):
     full = fit_forest(training, ForestSettings(n_trees=4), features=NAMES).nodes.toPandas()
     trimmed = fit_forest(training, ForestSettings(n_trees=4, min_split=25), features=NAMES)

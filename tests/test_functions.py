@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from txnrisk.frames import local_table
 from txnrisk.functions import csv_text
 from txnrisk.functions.draws import random_fraction
 from txnrisk.functions.features import finite, hour_of_day
 from txnrisk.functions.verdicts import fixed_point, majority, reaches
-from txnrisk.sources.tables import local_table
 
 
 def evaluate(spark, expression, column: str, values) -> list:
@@ -46,8 +46,8 @@ def test_fixed_point_rounds_every_apparent_half_by_its_binary_value(spark):
 
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
-    draws = spark.range(20_000).select(*[random_fraction(1, name, "id").alias(name) for name in "ab"])
-    a, b = draws.toPandas().to_numpy().T
+    draws = [random_fraction(1, purpose, "id").alias(purpose) for purpose in "ab"]
+    a, b = spark.range(20_000).select(*draws).toPandas().to_numpy().T
     assert 0 <= a.min() and a.max() < 1
     assert np.abs(np.sort(a) - np.linspace(0, 1, len(a))).max() < 0.015
     assert abs(np.corrcoef(a, b)[0, 1]) < 0.03

@@ -54,6 +54,7 @@ JOBS_AND_SQL = [
     (evaluation.roc_auc, evaluation_sql.ROC_AUC),
     (evaluation.metrics_by_hour, evaluation_sql.METRICS_BY_HOUR),
     (scoring.predict_fraud, scoring_sql.PREDICT_FRAUD),
+    (scoring.batch_summary, scoring_sql.BATCH_SUMMARY),
     (scoring.scored_csv_export, scoring_sql.SCORED_CSV_EXPORT),
     (scoring.stored_forest_backtest, scoring_sql.STORED_FOREST_BACKTEST),
     (scoring.metrics_by_merchant, scoring_sql.METRICS_BY_MERCHANT),
@@ -83,5 +84,7 @@ def test_on_the_sample_tables(spark, medium_dir, job, sql):
 
 
 @every_job
-def test_on_hostile_tables(spark, hostile_dir, job, sql):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"], ids=["broadcast", "salted"])
+def test_on_hostile_tables(spark, hostile_dir, configured, job, sql, broadcast_bytes):
+    configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     assert_matches_sql(job(spark, hostile_dir), sql, hostile_dir)

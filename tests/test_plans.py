@@ -11,7 +11,7 @@ from txnrisk.sources.tables import read_table
 
 
 def test_scoring_needs_no_shuffle_and_runs_its_kernel_once(spark, small_dir):
-    scored = Bundle.from_tables(spark, small_dir).decide(read_table(spark, small_dir, "card_txns"))
+    scored = Bundle.load(spark, small_dir).decide(read_table(spark, small_dir, "card_txns"))
     plan = plan_of(scored.where("prediction = 1"))
     assert "Exchange" not in plan
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
@@ -40,6 +40,7 @@ def test_a_profile_reads_only_its_columns_and_pushes_its_filter_down(spark, smal
     ],
 )
 def test_scores_are_ordered_only_within_ranges(spark, small_dir, job):
-    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of(job(spark, small_dir)))
+    plan = plan_of(job(spark, small_dir))
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
     over_scores = [window for window in windows if "score#" in window]
     assert over_scores and all("_range_no" in window for window in over_scores)

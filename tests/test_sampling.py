@@ -15,7 +15,8 @@ CLASS_SIZES = [(0, 0), (1, 0), (0, 3), (12, 3), (5, 5), (483, 15), (38_801, 1_20
 
 
 def labels(spark, legit: int, frauds: int):
-    return spark.range(legit + frauds).selectExpr("id * 5 AS txn_id", f"int(id < {frauds}) is_fraud")
+    rows = spark.range(legit + frauds)
+    return rows.selectExpr("id * 5 AS txn_id", f"int(id < {frauds}) AS is_fraud")
 
 
 def frauds_in(size: int, frauds: int, rows: int) -> int:
@@ -53,7 +54,8 @@ def test_a_fraction_of_one_keeps_every_row(spark):
 
 
 def test_selections_are_unrelated_to_ids_and_to_each_other(spark):
-    rows = sampling.with_folds(sampling.with_subsample(sampling.with_split(labels(spark, 20_000, 0))))
+    rows = labels(spark, 20_000, 0)
+    rows = sampling.with_folds(sampling.with_subsample(sampling.with_split(rows)))
     columns = rows.selectExpr("txn_id", "int(split_name = 'test')", "int(sampled)", "fold_no")
     correlations = columns.toPandas().corr().to_numpy()
     assert np.abs(correlations - np.eye(4)).max() < 0.03
@@ -104,11 +106,17 @@ def test_a_draw_has_the_wanted_size_if_it_can(spark, rows, drawn):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.stratified_split, jobs.uniform_subsample, jobs.stratified_subsample, jobs.stratified_folds],
+    [
+        jobs.stratified_split,
+        jobs.uniform_subsample,
+        jobs.stratified_subsample,
+        jobs.stratified_folds,
+    ],
 )
 def test_jobs_cover_exactly_the_labelled_payments(spark, hostile_dir, job):
     expected = jobs.class_weights(spark, hostile_dir).select("txn_id", "is_fraud").collect()
-    assert sorted(job(spark, hostile_dir).select("txn_id", "is_fraud").collect()) == sorted(expected)
+    covered = job(spark, hostile_dir).select("txn_id", "is_fraud").collect()
+    assert sorted(covered) == sorted(expected)
 
 
 def test_the_bootstrap_job_draws_only_labelled_payments(spark, hostile_dir):

@@ -7,10 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import tables
 from tests.support.comparing import assert_matches_sql, run_sql
+from txnrisk.frames import local_table
 from txnrisk.plans.preparation_sql import COMPLETE_REQUESTS
 from txnrisk.sources.keyed_table import KeyedTable
 from txnrisk.sources.storage import current_version
-from txnrisk.sources.tables import local_table
 from txnrisk.streaming import monitoring, monitoring_sql, serving, serving_sql
 
 UPSERTING_STREAMS = [

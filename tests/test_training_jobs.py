@@ -10,7 +10,7 @@ from txnrisk.models.bundle import Bundle
 from txnrisk.models.tuning import NARROW_GRID, WIDE_GRID
 from txnrisk.plans import explanation, preparation, sampling, selection, training
 from txnrisk.schema import CSV_NAMES, FEATURES
-from txnrisk.sources.tables import read_published
+from txnrisk.sources.tables import read_published, read_table
 
 
 @pytest.fixture(scope="module")
@@ -30,11 +30,19 @@ def check_scores(result, prepared, least_area: float) -> pd.DataFrame:
     return rows
 
 
+def check_threshold(rows: pd.DataFrame) -> None:
+    """All rows are decided at the threshold that is best on the validation rows."""
+    held_out = rows[rows.split_name == "validation"]
+    assert set(rows.threshold) == {brute_force.best_threshold(held_out.is_fraud, held_out.score)}
+    assert (rows.prediction == (rows.score >= rows.threshold)).all()
+
+
 def check_report(report: pd.DataFrame, prepared) -> None:
     """Counts cover the test rows, and the measures follow from the counts."""
     test = prepared[prepared.split_name == "test"]
     assert (report.eval("tp + fp + fn + tn") == len(test)).all()
-    assert (report.test_rows == len(test)).all() and (report.test_frauds == test.is_fraud.sum()).all()
+    assert (report.test_rows == len(test)).all()
+    assert (report.test_frauds == test.is_fraud.sum()).all()
     np.testing.assert_allclose(report.recall, report.eval("tp / test_frauds"))
     np.testing.assert_allclose(report.precision, report.eval("tp / (tp + fp)").fillna(0))
     np.testing.assert_allclose(report.f1, report.eval("2 * tp / (2 * tp + fp + fn)"))
@@ -81,9 +89,7 @@ def test_a_reloaded_bundle_scores_all_raw_payments_alike(spark, hostile_dir, tmp
     assert len(rows) == tables.read(hostile_dir, "card_txns").num_rows
     assert rows.split_name.isna().equals(~rows.is_fraud.isin([0, 1]))
     assert rows.score.between(0, 1).all() and rows.score.equals(rows.score_before)
-    validation = rows[rows.split_name == "validation"]
-    assert set(rows.threshold) == {brute_force.best_threshold(validation.is_fraud, validation.score)}
-    assert (rows.prediction == (rows.score >= rows.threshold)).all()
+    check_threshold(rows)
 
 
 def test_the_baseline_comparison(spark, medium_dir, prepared, tmp_path):
@@ -93,7 +99,16 @@ def test_the_baseline_comparison(spark, medium_dir, prepared, tmp_path):
     assert (report.roc_auc > [0.6, 0.85, 0.6, 0.85]).all()
     assert report.index[report.is_best].tolist() == [report.recall.idxmax()]
     assert len(pd.read_csv(tmp_path / "baseline_comparison.csv")) == 4
-    assert read_published(spark, str(tmp_path / "baselines"), "class_reports").count() == 20
+    assert read_published(spark, str(tmp_path / "results"), "class_reports").count() == 20
+
+    test_scores = read_published(spark, str(tmp_path / "results"), "test_scores")
+    payments = read_table(spark, medium_dir, "card_txns")
+    for name in report.index:
+        own = test_scores.where(f"algorithm = '{name}'").selectExpr("txn_id", "score AS reported")
+        saved = Bundle.load(spark, str(tmp_path / "models" / name))
+        rescored = saved.score(payments.join(own, "txn_id")).toPandas()
+        assert len(rescored) == report.test_rows[name]
+        np.testing.assert_allclose(rescored.score, rescored.reported, atol=1e-9)
 
     known, test = (prepared[prepared.split_name == name] for name in ("train", "test"))
     apart = brute_force.distances(test[list(FEATURES)].to_numpy(), known[list(FEATURES)].to_numpy())
@@ -118,10 +133,9 @@ def test_tuning_refits_the_winner_and_picks_its_threshold(spark, small_dir, tmp_
     search = pd.read_csv(tmp_path / "grid_search.csv")
     assert len(search) == len(WIDE_GRID if rows.baseline[0] == "RF" else NARROW_GRID)
     assert len(rows.merge(search[search.is_best])) == len(rows)
-    validation = rows[rows.split_name == "validation"]
-    assert set(rows.threshold) == {brute_force.best_threshold(validation.is_fraud, validation.score)}
+    check_threshold(rows)
     curve = read_published(spark, str(tmp_path / "validation"), "threshold_curve")
-    assert curve.count() == validation.score.nunique()
+    assert curve.count() == rows[rows.split_name == "validation"].score.nunique()
 
 
 def test_a_trained_forest_is_explained_by_the_features_that_carry_the_signal(spark, tmp_path):

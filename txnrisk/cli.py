@@ -5,43 +5,50 @@ import logging
 from collections.abc import Sequence
 
 from txnrisk.errors import TxnRiskError
+from txnrisk.functions.verdicts import DEFAULT_THRESHOLD
 from txnrisk.plans import files, profiling, scoring, selection
 from txnrisk.session import build_session
 from txnrisk.streaming import serving
 
-_OPTIONS = {
-    "data": "where the input lies",
-    "bundle": "the folder to which a bundle was saved",
-    "output": "the folder for the results",
+# Each command's job, and what it takes as its data.
+_BUILDING_COMMANDS = {
+    "ingest": (files.ingest_csv_files, "labelled CSV files"),
+    "profile": (profiling.profile_report, "a data folder"),
+    "train": (selection.train_and_publish, "a data folder, a Parquet table or labelled CSV files"),
 }
-
-# Each command's job, and the options that become the job's arguments, in order.
-_COMMANDS = {
-    "ingest": (files.ingest_csv_files, ("data", "output")),
-    "profile": (profiling.profile_report, ("data", "output")),
-    "train": (selection.train_and_publish, ("data", "output")),
-    "score": (scoring.score_with_bundle, ("data", "bundle", "output")),
-    "score-uploads": (files.batch_score_uploads, ("data", "output")),
-    "score-requests": (serving.stream_with_bundle, ("data", "bundle", "output")),
+_SCORING_COMMANDS = {
+    "score": (scoring.scored_csv_export, "a data folder"),
+    "score-files": (files.score_csv_files, "CSV files of payments"),
+    "score-uploads": (files.batch_score_uploads, "a data folder"),
+    "score-requests": (serving.stream_score_requests, "a data folder"),
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
-    parser = argparse.ArgumentParser(prog="txnrisk", description="Fraud detection with Spark.")
-    parser.add_argument("--master", help="a Spark master URL; by default Spark's own choice")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (job, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        for option in options:
-            command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
-    chosen = parser.parse_args(arguments)
-
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("txnrisk").setLevel(logging.INFO)
-    job, options = _COMMANDS[chosen.command]
-    spark = build_session(chosen.master)
+    job, data, master = (options.pop(name) for name in ("job", "data", "master"))
     try:
-        job(spark, *[getattr(chosen, option) for option in options]).show()
+        job(build_session(master), data, **options).show()
     except TxnRiskError as error:
         parser.exit(1, f"txnrisk: {error}\n")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="txnrisk", description="Fraud detection with Spark.")
+    parser.add_argument("--master", help="a Spark master URL; by default Spark's own choice")
+    commands = parser.add_subparsers(metavar="command", required=True)
+    for name, (job, data) in (_BUILDING_COMMANDS | _SCORING_COMMANDS).items():
+        purpose = job.__doc__.splitlines()[0]
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(job=job)
+        command.add_argument("--data", required=True, help=data)
+        command.add_argument("--output", dest="output_dir", required=True, help="where to write")
+        if name in _SCORING_COMMANDS:
+            command.add_argument("--model", dest="model_dir", required=True, help="a saved bundle")
+        if job is files.score_csv_files:
+            command.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
+    return parser

@@ -39,7 +39,8 @@ def raw_features(names: Sequence[str] = FEATURES) -> list[Column]:
 
 def feature_values(names: Sequence[str]) -> Column:
     """The raw features as one array in which NaN and infinite values are left as they are."""
-    return F.array(*[hour_of_day() if name == HOUR else name for name in names]).cast("array<double>")
+    values = [hour_of_day() if name == HOUR else name for name in names]
+    return F.array(*values).cast("array<double>")
 
 
 def count_missing(names: Sequence[str]) -> Column:

@@ -26,6 +26,11 @@ def majority(score: str = "score") -> Column:
     return (F.col(score) > 0.5).cast("int")
 
 
+def positive_margin() -> Column:
+    """A margin classifier's own rule: 1 on the fraud side of its boundary, else 0."""
+    return (F.col("margin") > 0).cast("int")
+
+
 def is_selectable(threshold: Column) -> Column:
     """Whether a sender's threshold is within the limits; NaN is not."""
     return threshold.between(LOWEST_THRESHOLD, HIGHEST_THRESHOLD)

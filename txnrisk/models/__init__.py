@@ -1,12 +1,24 @@
 """Classifiers, and the means to tune, explain and store them."""
 
-from typing import Protocol
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import ClassVar, Protocol
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Model(Protocol):
-    """Anything that can tell how likely prepared payments are to be frauds."""
+    """Anything that can tell how likely payments are to be frauds, and be stored as a table."""
+
+    TABLE: ClassVar[str]
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, to rows with a ``features`` array."""
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Everything that was fitted, to be stored under the name ``TABLE``."""
+
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str]) -> Model:
+        """Restore the model that was fitted on the named features."""

@@ -1,7 +1,7 @@
 """Everything needed to score raw payments, and how it is saved and loaded.
 
-A saved bundle is a folder of ordinary tables, laid out like the model in service, so any trained
-forest can be put into service, evaluated and explained by the same jobs.
+A saved bundle is a folder of ordinary tables, laid out like the model in service, so a newly
+trained model can take that one's place in any job.
 """
 
 from __future__ import annotations
@@ -11,63 +11,63 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.errors import ModelNotFoundError
+from txnrisk.frames import local_table
 from txnrisk.functions.verdicts import DEFAULT_THRESHOLD, reaches
+from txnrisk.models import Model
 from txnrisk.models.forest import Forest
+from txnrisk.models.kernel_svm import KernelSvm
+from txnrisk.models.neighbour_vote import NeighbourVote
 from txnrisk.operators.preparation import Preparation
 from txnrisk.sources import storage
-from txnrisk.sources.tables import local_table, publish_tables, table_path
+from txnrisk.sources.tables import publish_tables, table_path
+
+_PREPARATION_TABLE = "forest_features"
+_DECISION_TABLE = "decision"
+_MODELS_BY_TABLE = {kind.TABLE: kind for kind in (Forest, KernelSvm, NeighbourVote)}
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A forest with the preparation it was trained under and its decision threshold."""
+    """A model with the preparation it was trained under and its decision threshold."""
 
     preparation: Preparation
-    forest: Forest
+    model: Model
     threshold: float = DEFAULT_THRESHOLD
 
     @classmethod
-    def from_tables(
-        cls, spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD
-    ) -> Bundle:
-        """Open the model held by the tables ``forest_features`` and ``forest_nodes`` of a folder."""
-        preparation = Preparation.from_table(_model_table(spark, folder, "forest_features"))
+    def load(cls, spark: SparkSession, folder: str) -> Bundle:
+        """Open the bundle last saved to ``folder``, or else the forest whose tables lie in it."""
+        model_table, threshold = Forest.TABLE, DEFAULT_THRESHOLD
+        if version := storage.current_version(spark, folder):
+            folder = version
+            model_table, threshold = _part(spark, folder, _DECISION_TABLE).first()
+        preparation = Preparation.from_table(_part(spark, folder, _PREPARATION_TABLE))
         if not preparation.rules:
             raise ModelNotFoundError(f"The model in {folder} is incomplete: it has no features")
-        forest = Forest(_model_table(spark, folder, "forest_nodes"), preparation.features)
-        return cls(preparation, forest, threshold)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Bundle:
-        """Open the bundle that was last saved to ``folder``."""
-        version = storage.current_version(spark, folder)
-        if version is None:
-            raise ModelNotFoundError(f"No complete bundle has been saved to {folder}")
-        decision = _model_table(spark, version, "decision").first()
-        if decision is None:
-            raise ModelNotFoundError(f"The model in {version} is incomplete: it has no threshold")
-        return cls.from_tables(spark, version, decision.threshold)
+        kind = _MODELS_BY_TABLE[model_table]
+        model = kind.from_table(_part(spark, folder, model_table), preparation.features)
+        return cls(preparation, model, threshold)
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Publish this bundle in ``folder``, where it takes the place of any earlier one."""
-        spark = self.forest.nodes.sparkSession
-        publish_tables(
-            folder,
-            forest_features=self.preparation.to_table(spark).coalesce(1),
-            forest_nodes=self.forest.nodes,
-            decision=local_table(spark, [(self.threshold,)], "threshold double"),
-        )
+        decision = [(self.model.TABLE, self.threshold)]
+        tables = {
+            _PREPARATION_TABLE: self.preparation.to_table(spark).coalesce(1),
+            _DECISION_TABLE: local_table(spark, decision, "model_table string, threshold double"),
+            self.model.TABLE: self.model.to_table(spark),
+        }
+        publish_tables(folder, **tables)
 
     def score(self, payments: DataFrame) -> DataFrame:
-        """Add the prepared ``features`` and the ``score`` to raw payments, at rest or streaming."""
-        return self.forest.score(self.preparation.apply(payments))
+        """Add the prepared ``features`` and the ``score`` to raw payments."""
+        return self.model.score(self.preparation.apply(payments))
 
     def decide(self, payments: DataFrame) -> DataFrame:
         """Score raw payments and add their ``prediction`` at the bundle's threshold."""
         return self.score(payments).withColumn("prediction", reaches("score", self.threshold))
 
 
-def _model_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _part(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     if not storage.exists(spark, path):
         raise ModelNotFoundError(f"The model in {folder} is absent or incomplete: no table {name}")

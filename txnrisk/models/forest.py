@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.errors import ModelNotFoundError
+from txnrisk.frames import local_table, materialize
 from txnrisk.functions.arrays import map_features, to_lists
 from txnrisk.functions.metrics import ratio
 from txnrisk.models.trees import LEAF, Trees
 from txnrisk.schema import FEATURES
-from txnrisk.sources.tables import local_table, materialize
 
 # The most nodes that are collected and broadcast at a time: about 100 MB.
 SHARD_NODES = 2_000_000
@@ -28,10 +29,21 @@ TreeKernel = Callable[[Trees, np.ndarray], np.ndarray]
 class Forest:
     """Trees whose score for a payment is the mean fraud share of the leaves that it reaches."""
 
+    TABLE: ClassVar[str] = "forest_nodes"
+
     nodes: DataFrame
     features: tuple[str, ...] = FEATURES
     shard_nodes: int = SHARD_NODES
 
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str]) -> Forest:
+        """The forest whose nodes are the rows of ``table``."""
+        return cls(table, tuple(features))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per node."""
+        return self.nodes
+
     @cached_property
     def tree_sizes(self) -> dict[int, int]:
         """The number of nodes in each tree, by rising ``tree_id``."""
@@ -73,7 +85,10 @@ class Forest:
         )
         # Each child of a split answers for half of its parent's impurity, less its own.
         halves = nodes.where(F.col("left_no") != LEAF).selectExpr(
-            "tree_id", "feature", "impurity / 2 AS half", "explode(array(left_no, right_no)) AS node_no"
+            "tree_id",
+            "explode(array(left_no, right_no)) AS node_no",
+            "feature",
+            "impurity / 2 AS half",
         )
         credits = (
             halves.join(nodes.select("tree_id", "node_no", "impurity"), ["tree_id", "node_no"])
@@ -82,9 +97,8 @@ class Forest:
         )
         tree_total = F.sum("credit").over(Window.partitionBy("tree_id"))
         shares = credits.select("feature", ratio(F.col("credit"), tree_total).alias("share"))
-        unused = local_table(
-            self.nodes.sparkSession, [(name, 0.0) for name in self.features], "feature string, share double"
-        )
+        zeros = [(name, 0.0) for name in self.features]
+        unused = local_table(self.nodes.sparkSession, zeros, "feature string, share double")
         summed = shares.union(unused).groupBy("feature").agg(F.sum("share").alias("share"))
         # The shares of a tree add up to 1, or to 0 if none of its splits helps.
         useful_trees = F.rint(F.sum("share").over(Window.partitionBy()))
@@ -130,8 +144,11 @@ class Forest:
 
     def _broadcast(self, nodes: DataFrame) -> Broadcast:
         trees = Trees.from_nodes(nodes.toArrow(), self.features)
+        # As a plain tuple, the arrays can be unpickled where this package is not installed.
         return nodes.sparkSession.sparkContext.broadcast(tuple(trees))
 
 
 def _apply(kernel: TreeKernel, shard: Broadcast) -> Column:
-    return map_features(lambda points: to_lists(kernel(Trees(*shard.value), points)), "array<double>")
+    return map_features(
+        lambda points: to_lists(kernel(Trees(*shard.value), points)), "array<double>"
+    )

@@ -7,17 +7,20 @@ distributed linear SVM can stand in for a solver that needs all pairs of rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import TrainingDataError
+from txnrisk.frames import local_table, materialize
 from txnrisk.functions.arrays import map_features, to_lists, to_matrix
 from txnrisk.functions.distances import squared_distances
 from txnrisk.functions.draws import DEFAULT_SEED
@@ -26,7 +29,6 @@ from txnrisk.operators.lottery import draw_rows
 from txnrisk.operators.sampling import BALANCED, class_weight, count_classes, with_folds
 from txnrisk.schema import FRAUD, ID, LABEL, LEGIT
 from txnrisk.session import run_together
-from txnrisk.sources.tables import materialize
 
 _FOLDS = 3
 
@@ -63,11 +65,30 @@ class KernelMap:
 class KernelSvm:
     """A separating plane in the kernel's space, and the sigmoid that calibrates its margins."""
 
+    TABLE: ClassVar[str] = "kernel_machine"
+
     kernel: KernelMap
     plane: np.ndarray
     slope: float
     intercept: float
 
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str]) -> KernelSvm:
+        """Restore the machine from its one row."""
+        row = table.first()
+        kernel = KernelMap(row.gamma, np.array(row.landmarks), np.array(row.projection))
+        return cls(kernel, np.array(row.plane), row.slope, row.intercept)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """All fitted numbers in one row, whose size does not depend on the training data."""
+        arrays = [it.tolist() for it in (self.kernel.landmarks, self.kernel.projection, self.plane)]
+        return local_table(
+            spark,
+            [(self.kernel.gamma, *arrays, self.slope, self.intercept)],
+            "gamma double, landmarks array<array<double>>, projection array<array<double>>, "
+            "plane array<double>, slope double, intercept double",
+        )
+
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add the signed ``margin``, positive towards fraud, and its probability ``score``."""
         margin = map_features(
@@ -93,7 +114,8 @@ def fit_kernel_svm(
     """
     if not all(count_classes(training).values()):
         raise TrainingDataError("A support vector machine needs training rows of both classes")
-    kernel = KernelMap.around(_draw_landmarks(training, landmarks, seed), _gamma(training), dimensions)
+    chosen = _draw_landmarks(training, landmarks, seed)
+    kernel = KernelMap.around(chosen, _gamma(training), dimensions)
     folded = with_folds(training.select(ID, LABEL, "features"), _FOLDS, seed)
     coordinates = map_features(lambda points: to_lists(kernel.coordinates(points)), "array<double>")
     mapped = materialize(folded.select(LABEL, "fold_no", coordinates.alias("features")))

@@ -1,24 +1,40 @@
 """Classification by the vote of the nearest labelled payments."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize
 from txnrisk.operators.joins import lookup_join
 from txnrisk.operators.neighbours import nearest_neighbours
 from txnrisk.schema import ID, LABEL
-from txnrisk.sources.tables import materialize
 
 
 @dataclass(frozen=True)
 class NeighbourVote:
     """There is nothing to fit: the model is the labelled ``corpus`` itself."""
 
+    TABLE: ClassVar[str] = "neighbour_corpus"
+
     corpus: DataFrame
     k: int = 5
     recall: float | None = None
 
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str]) -> NeighbourVote:
+        """Restore the corpus and the settings that were stored with it."""
+        return cls(table.drop("k", "recall"), *table.select("k", "recall").first())
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The corpus, with the settings as constant columns."""
+        settings = {"k": F.lit(self.k), "recall": F.lit(self.recall).cast("double")}
+        return self.corpus.select(ID, LABEL, "features").withColumns(settings)
+
     def neighbours(self, prepared: DataFrame, key: str) -> DataFrame:
         """Each row's ``k`` nearest corpus rows, with their label as ``neighbour_is_fraud``."""
         found = nearest_neighbours(prepared, self.corpus, key, self.k, self.recall)

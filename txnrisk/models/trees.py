@@ -43,7 +43,8 @@ class Trees(NamedTuple):
         keys = tree_no * stride + column["node_no"]
         is_leaf = column["left_no"] == LEAF
         child_nos = np.column_stack([column["left_no"], column["right_no"]])
-        child_keys = np.where(is_leaf[:, None], keys[:, None], tree_no[:, None] * stride + child_nos)
+        child_nos[is_leaf] = column["node_no"][is_leaf, None]
+        child_keys = tree_no[:, None] * stride + child_nos
         roots = np.flatnonzero(column["node_no"] == 0)
         feature = pc.index_in(nodes["feature"], pa.array(features)).fill_null(-1).to_numpy()
         linked = child_nos.max() < stride and np.isin(child_keys, keys).all()

@@ -7,10 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize
 from txnrisk.functions.metrics import EPSILON, class_counts
 from txnrisk.operators.joins import lookup_join
 from txnrisk.schema import LABEL
-from txnrisk.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 

@@ -18,18 +18,23 @@ def lookup_join(
     key: str,
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each fact the one ``lookup`` row with its key, as an inner or a left join.
 
-    A lookup that is counted and found small is broadcast. Otherwise both sides are shuffled, and
-    every key with more than a task's fair share of the facts is salted: its facts are dealt out
-    over many tasks, and its lookup row is copied to each of them.
+    A lookup that is counted and found small is broadcast, unless the session has switched
+    broadcasts off. Otherwise both sides are shuffled, and every key with more than a task's fair
+    share of the facts is salted: its facts are dealt out over many tasks, and its lookup row is
+    copied to each of them. Those keys are looked for in ``keyed_like``, if the facts come from a
+    table with the same keys that is cheaper to scan.
     """
-    if lookup.count() <= broadcast_rows:
+    may_broadcast = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if may_broadcast and lookup.count() <= broadcast_rows:
         return facts.join(F.broadcast(lookup), key, how)
 
     tasks = shuffle_width(facts.sparkSession)
-    hot_keys = facts.stat.freqItems([key], max(0.5 / tasks, _FINEST_SHARE)).first()[0]
+    scanned = facts if keyed_like is None else keyed_like
+    hot_keys = scanned.stat.freqItems([key], max(0.5 / tasks, _FINEST_SHARE)).first()[0]
     is_hot = F.col(key).isNull() | F.col(key).isin([hot for hot in hot_keys if hot is not None])
     salts = F.when(is_hot, tasks).otherwise(1)
     # Salting by partition separates even identical rows, and a retried task salts them alike.

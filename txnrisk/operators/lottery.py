@@ -46,7 +46,9 @@ class _Boundary:
             self.number = (bucket + 1) << shift
 
 
-def deal(rows: DataFrame, stratum: Column, part_sizes: PartSizes, seed: int, purpose: str) -> Column:
+def deal(
+    rows: DataFrame, stratum: Column, part_sizes: PartSizes, seed: int, purpose: str
+) -> Column:
     """A column that numbers each row's part, counting from 0.
 
     ``part_sizes`` is given the row count of each of a few strata and returns, for each, the sizes

@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import local_table
 from txnrisk.functions.features import feature_values, raw_features
 from txnrisk.operators.ordering import running_totals
-from txnrisk.sources.tables import local_table
 
 # Brackets are read off a sample of at most about this many rows, this many standard errors wide.
 _MOST_BRACKET_ROWS = 100_000

@@ -26,6 +26,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from txnrisk.frames import local_table, materialize
 from txnrisk.functions.arrays import map_features, to_matrix, true_positions
 from txnrisk.functions.distances import border_distances, closest_pairs, squared_distances
 from txnrisk.functions.draws import DEFAULT_SEED
@@ -33,7 +34,6 @@ from txnrisk.operators.lottery import draw_rows
 from txnrisk.operators.ordering import first_per_group
 from txnrisk.schema import ID
 from txnrisk.session import shuffle_width
-from txnrisk.sources.tables import local_table, materialize
 
 # One task holds at most about this many corpus rows, and as many queries.
 BLOCK_ROWS = 50_000

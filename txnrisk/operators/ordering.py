@@ -7,8 +7,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize
 from txnrisk.session import shuffle_width
-from txnrisk.sources.tables import materialize
 
 # Several ranges per task even out the hash partitioner's collisions.
 _RANGES_PER_TASK = 4

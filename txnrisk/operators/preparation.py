@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import TrainingDataError
+from txnrisk.frames import local_table
 from txnrisk.functions.features import raw_feature
 from txnrisk.operators.medians import FeatureSummary, summarise_features
 from txnrisk.schema import FEATURES, HOUR, SCALED_FEATURES, require_columns
-from txnrisk.sources.tables import local_table, publish_tables, read_published
+from txnrisk.sources.tables import publish_tables, read_published
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,10 @@ class Preparation:
         if empty:
             raise TrainingDataError(f"No training row has a value for {', '.join(empty)}")
         scaling = _fit_scaling(training, {name: summaries[name] for name in scaled})
-        rules = [
-            FeatureRule(name, summaries[name].median, *scaling.get(name, (0.0, 1.0)), summaries[name].missing)
-            for name in features
-        ]
+        rules = []
+        for name in features:
+            summary, (center, spread) = summaries[name], scaling.get(name, (0.0, 1.0))
+            rules.append(FeatureRule(name, summary.median, center, spread, summary.missing))
         return cls(tuple(rules))
 
     @classmethod

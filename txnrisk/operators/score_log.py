@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize
 from txnrisk.functions.features import finite, is_labelled
-from txnrisk.functions.verdicts import logged_score, majority
+from txnrisk.functions.verdicts import logged_score, majority, positive_margin
 from txnrisk.operators.calibration import margin_position
 from txnrisk.operators.joins import lookup_join
 from txnrisk.schema import ID, LABEL
-from txnrisk.sources.tables import materialize
 
 
 def attempts(score_log: DataFrame) -> DataFrame:
     """Every logged attempt with its ``score`` and ``margin``, each null unless it is finite."""
-    return score_log.withColumns({"score": logged_score(), "margin": finite("margin")}).drop("proba")
+    cleaned = {"score": logged_score(), "margin": finite("margin")}
+    return score_log.withColumns(cleaned).drop("proba")
 
 
 def attach_payments(logged: DataFrame, payments: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def with_labels(logged: DataFrame, payments: DataFrame, *details: str) -> DataFr
 
 def with_own_decision(logged: DataFrame) -> DataFrame:
     """Add the ``prediction`` that the model itself made, and drop failed attempts."""
-    decision = F.coalesce(majority(), (F.col("margin") > 0).cast("int"))
+    decision = F.coalesce(majority(), positive_margin())
     return logged.withColumn("prediction", decision).where(F.col("prediction").isNotNull())
 
 

@@ -7,12 +7,12 @@ The error bounds are in ranks, so they hold however the scores crowd or tie.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize
 from txnrisk.functions.metrics import class_counts, ratio
 from txnrisk.operators.curves import roc_area
 from txnrisk.operators.joins import lookup_join
 from txnrisk.operators.ordering import first_per_group
 from txnrisk.schema import FRAUD, LABEL, LEGIT
-from txnrisk.sources.tables import materialize
 
 # A sketch misplaces a quantile by at most 1 / _ACCURACY of the rows.
 _ACCURACY = 10_000
@@ -64,7 +64,9 @@ def estimate_best_threshold(scored: DataFrame, key: str) -> DataFrame:
     rising = F.array_union(F.array(F.min("score")), F.coalesce(fraud_scores, F.array()))
     candidates = materialize(scored.groupBy(key).agg(rising.alias("candidates")))
 
-    searched = lookup_join(scored, candidates, key, broadcast_rows=5_000).withColumn("place", F.lit(0))
+    # A binary search, one step per projection. Each group's candidates take up 8 kB.
+    searched = lookup_join(scored, candidates, key, broadcast_rows=5_000)
+    searched = searched.withColumn("place", F.lit(0))
     for step in (2**bit for bit in reversed(range(_SEARCH_STEPS))):
         further = F.expr(f"IF(get(candidates, place + {step}) <= score, place + {step}, place)")
         searched = searched.withColumn("place", further)

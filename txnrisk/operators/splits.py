@@ -8,11 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.operators.preparation import Preparation
 from txnrisk.operators.sampling import TEST, TRAIN, VALIDATION, with_split
 from txnrisk.schema import ID, LABEL
-from txnrisk.sources.tables import materialize
 
 # Rows per partition for iterative fits: enough to pay for a task, few enough to cache.
 _FEWEST_ROWS, _MOST_ROWS = 16_000, 400_000

@@ -7,15 +7,16 @@ upload, so a single huge upload is no harder than many small ones.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize, spread
 from txnrisk.functions.csv_text import is_blank
 from txnrisk.functions.metrics import percentage
 from txnrisk.functions.verdicts import DEFAULT_THRESHOLD, class_name, is_selectable, reaches
 from txnrisk.models.bundle import Bundle
+from txnrisk.operators.copies import without_copies
 from txnrisk.operators.csv_lines import unpack_numbers, with_layout, with_numbers
 from txnrisk.operators.joins import lookup_join
 from txnrisk.schema import CSV_NAMES, LABEL, PAYMENT_COLUMNS
 from txnrisk.session import shuffle_width
-from txnrisk.sources.tables import materialize, spread
 
 OK = "ok"
 RESULT_COLUMNS = ("fraud_probability", "prediction", "verdict")
@@ -37,6 +38,7 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
         .withColumn("label_places", label_places)
         .select(
             "upload_id",
+            "file_name",
             F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
             "width",
             "positions",
@@ -48,15 +50,19 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
 
 def data_lines(upload_lines: DataFrame) -> DataFrame:
     """The lines that are not blank, each once however often it was delivered."""
-    lines = upload_lines.where(~is_blank(F.col("line_text")))
-    # A stream remembers only the key of each line. At rest, comparing whole rows avoids a sort.
-    return lines.dropDuplicates(["upload_id", "line_no"]) if lines.isStreaming else lines.distinct()
+    filled = upload_lines.where(~is_blank(F.col("line_text")))
+    return without_copies(filled, ["upload_id", "line_no"])
 
 
-def parse_lines(lines: DataFrame, described: DataFrame) -> DataFrame:
-    """Read the lines of known uploads into the payment columns, and mark those that are ``bad``."""
-    layouts = described.drop("result_header")
-    joined = lookup_join(lines, layouts, "upload_id", broadcast_rows=_BROADCAST_UPLOADS)
+def parse_lines(
+    lines: DataFrame, described: DataFrame, delivered: DataFrame | None = None
+) -> DataFrame:
+    """Read the lines of known uploads into the payment columns, and mark those that are ``bad``.
+
+    ``delivered`` is the stored table that the lines came from, if there is one.
+    """
+    layouts = described.drop("file_name", "result_header")
+    joined = lookup_join(lines, layouts, "upload_id", "inner", _BROADCAST_UPLOADS, delivered)
     return with_numbers(joined).select(
         "upload_id",
         "line_no",
@@ -80,7 +86,10 @@ def score_lines(parsed: DataFrame, bundle: Bundle) -> DataFrame:
 
 def tally_lines(lines: DataFrame) -> DataFrame:
     """Per upload: ``data_lines``, ``first_bad_line`` and, for scored lines, ``flagged_lines``."""
-    tallies = [F.expr("count(*) AS data_lines"), F.expr("min(IF(bad, line_no, NULL)) AS first_bad_line")]
+    tallies = [
+        F.count("*").alias("data_lines"),
+        F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
+    ]
     if "prediction" in lines.columns:
         tallies.append(F.sum("prediction").alias("flagged_lines"))
     return lines.groupBy("upload_id").agg(*tallies)
@@ -122,7 +131,8 @@ def summary_columns() -> list[Column]:
 
 def accepted_lines(lines: DataFrame, statuses: DataFrame) -> DataFrame:
     """The lines of the uploads that have no fault anywhere."""
-    return lookup_join(lines, statuses.where(F.col("status") == OK).select("upload_id"), "upload_id")
+    accepted = statuses.where(F.col("status") == OK).select("upload_id")
+    return lookup_join(lines, accepted, "upload_id")
 
 
 def write_scored_files(

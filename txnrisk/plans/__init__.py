@@ -2,5 +2,8 @@
 
 Each job takes ``(spark, data_dir)``, reads its tables from that folder and returns a DataFrame.
 Jobs that also write files take an ``output_dir``; by default it is a fresh folder inside
-``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain DuckDB SQL.
+``spark.checkpoint.dir``. Jobs that score take a ``model_dir``; by default they use the model in
+service, whose tables lie in the data folder.
+
+The ``*_sql`` modules state the same results in plain DuckDB SQL.
 """

@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize
 from txnrisk.functions.features import hour_of_day
 from txnrisk.functions.metrics import COUNTS
-from txnrisk.functions.verdicts import (
-    DEFAULT_THRESHOLD,
-    class_name,
-    fixed_point,
-    majority,
-    reaches,
-)
+from txnrisk.functions.verdicts import DEFAULT_THRESHOLD, class_name, fixed_point, majority, reaches
 from txnrisk.operators import calibration, curves, evaluation, score_log, sketched_curves
 from txnrisk.operators.joins import lookup_join
 from txnrisk.schema import HOUR, ID, LABEL
 from txnrisk.sources.csv_files import write_report
 from txnrisk.sources.storage import run_folder
-from txnrisk.sources.tables import materialize, read_table
+from txnrisk.sources.tables import read_table
 
 MODEL = "model_name"
 

@@ -6,7 +6,9 @@ from txnrisk.schema import CSV_NAMES, PAYMENT_COLUMNS
 _FIELD = '("([^"]|"")*"|[^",]*)'
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _PAYMENT_NAMES = [CSV_NAMES[name] for name in PAYMENT_COLUMNS]
-_PAYMENT_VALUES = ", ".join(f"numbers[{no}] AS {name}" for no, name in enumerate(PAYMENT_COLUMNS, 1))
+_PAYMENT_VALUES = ", ".join(
+    f"numbers[{place}] AS {name}" for place, name in enumerate(PAYMENT_COLUMNS, 1)
+)
 
 
 def _cells(line: str) -> str:

@@ -1,7 +1,6 @@
 """Jobs that turn raw payments and requests into model inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.functions.features import count_missing, raw_features
 from txnrisk.operators import requests
@@ -20,7 +19,9 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.select(ID, *raw_features())
 
 
-def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_preprocessor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit exact medians and scaling on the labelled payments, and save them for new rows."""
     preparation = Preparation.fit(read_labelled(spark, data_dir))
     preparation.save(spark, run_folder(spark, "fit_preprocessor", output_dir))

@@ -1,91 +1,96 @@
-"""Jobs that apply the model in service to the payment table, and test how well it does."""
+"""Jobs that apply a stored model to the payment table, and test how well it does."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.features import raw_features
-from txnrisk.functions.metrics import COUNTS
+from txnrisk.frames import spread
+from txnrisk.functions.features import is_labelled, raw_features
+from txnrisk.functions.metrics import COUNTS, percentage
 from txnrisk.functions.verdicts import class_name, reaches
 from txnrisk.models.bundle import Bundle
 from txnrisk.operators import curves
-from txnrisk.schema import CSV_NAMES, ID, PAYMENT_COLUMNS
+from txnrisk.schema import ID, MERCHANT, PAYMENT_COLUMNS
 from txnrisk.sources.csv_files import publish_export, read_export
 from txnrisk.sources.storage import run_folder
-from txnrisk.sources.tables import read_labelled, read_table, require_path, spread
-
-MERCHANT = "merchant_id"
+from txnrisk.sources.tables import read_table
 
 # Scores that agree to this many decimals are one threshold, whatever order their trees took.
 _SCORE_PLACES = 9
 
 
-def predict_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_fraud(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every raw payment its fraud probability and a decision."""
-    bundle = Bundle.from_tables(spark, data_dir)
-    decided = bundle.decide(spread(read_table(spark, data_dir, "card_txns")))
-    return decided.select(ID, F.col("score").alias("fraud_probability"), "prediction")
+    return _decided(spark, data_dir, model_dir).select(ID, "fraud_probability", "prediction")
+
+
+def batch_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Tell how many of all payments the model flags, which is the workload that it causes."""
+    scored_rows, flagged = F.count("*"), F.count_if(F.col("prediction") == 1)
+    return _decided(spark, data_dir, model_dir).agg(
+        scored_rows.alias("scored_rows"),
+        flagged.alias("flagged"),
+        percentage(flagged, scored_rows).alias("flagged_pct"),
+    )
 
 
 def scored_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Export the scored payments as headed CSV files, and return them as they read back."""
-    bundle = Bundle.from_tables(spark, data_dir)
-    payments = read_table(spark, data_dir, "card_txns")
-    output_dir = run_folder(spark, "scored_csv_export", output_dir)
-    return _export(bundle, payments, [ID, MERCHANT], output_dir)
+    decided = _decided(spark, data_dir, model_dir)
+    export = decided.select(
+        *[name for name in (ID, MERCHANT) if name in decided.columns],
+        *raw_features(PAYMENT_COLUMNS),
+        "fraud_probability",
+        "prediction",
+        class_name("prediction").alias("verdict"),
+    )
+    path = publish_export(export, run_folder(spark, "scored_csv_export", output_dir))
+    return read_export(spark, path, export.schema)
 
 
-def score_with_bundle(
-    spark: SparkSession, table_path: str, bundle_dir: str, output_dir: str
+def stored_forest_backtest(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Score a Parquet table of raw payments with a saved bundle, and export it as CSV files."""
-    bundle = Bundle.load(spark, bundle_dir)
-    payments = spark.read.parquet(require_path(spark, table_path))
-    others = [name for name in payments.columns if name not in CSV_NAMES]
-    return _export(bundle, payments, others, output_dir)
-
-
-def stored_forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the model on today's labelled payments, at the default threshold and at the best."""
-    scored = _backtest_scores(spark, data_dir, read_labelled(spark, data_dir))
+    scored = _rounded_scores(spark, data_dir, model_dir, is_labelled())
     return curves.compare_default_and_best(scored).select(
         "rule_name", "threshold", "recall", "precision", "f1", "roc_auc", *COUNTS
     )
 
 
-def metrics_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the model for every merchant, large or small."""
-    decided = _merchant_scores(spark, data_dir).withColumn("prediction", reaches("score"))
-    return curves.evaluate(decided, [MERCHANT]).select(
+def metrics_by_merchant(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Evaluate the model at the default threshold for every merchant, large or small."""
+    scored = _rounded_scores(spark, data_dir, model_dir, _has_label_and_merchant())
+    return curves.evaluate(scored.withColumn("prediction", reaches("score")), [MERCHANT]).select(
         MERCHANT, *COUNTS, "flagged_pct", "precision", "recall", "f1", "roc_auc"
     )
 
 
-def best_threshold_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_threshold_by_merchant(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Choose the threshold with the highest F1 for every merchant that has met a fraud."""
-    best = curves.best_thresholds(_merchant_scores(spark, data_dir), [MERCHANT])
-    return best.where("fraud > 0").select(
-        MERCHANT, "fraud", "legit", "threshold", "precision", "recall", "f1"
-    )
+    scored = _rounded_scores(spark, data_dir, model_dir, _has_label_and_merchant())
+    best = curves.best_thresholds(scored, [MERCHANT]).where("fraud > 0")
+    return best.select(MERCHANT, "fraud", "legit", "threshold", "precision", "recall", "f1")
 
 
-def _export(bundle: Bundle, payments: DataFrame, leading: list[str], folder: str) -> DataFrame:
-    export = bundle.decide(spread(payments)).select(
-        *leading,
-        *raw_features(PAYMENT_COLUMNS),
-        F.col("score").alias("fraud_probability"),
-        "prediction",
-        class_name("prediction").alias("verdict"),
-    )
-    return read_export(payments.sparkSession, publish_export(export, folder), export.schema)
+def _decided(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    bundle = Bundle.load(spark, model_dir or data_dir)
+    decided = bundle.decide(spread(read_table(spark, data_dir, "card_txns")))
+    return decided.withColumnRenamed("score", "fraud_probability")
 
 
-def _backtest_scores(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
-    scored = Bundle.from_tables(spark, data_dir).score(spread(labelled))
+def _rounded_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None, wanted: Column
+) -> DataFrame:
+    bundle = Bundle.load(spark, model_dir or data_dir)
+    scored = bundle.score(spread(read_table(spark, data_dir, "card_txns").where(wanted)))
     return scored.withColumn("score", F.round("score", _SCORE_PLACES))
 
 
-def _merchant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = read_labelled(spark, data_dir).where(F.col(MERCHANT).isNotNull())
-    return _backtest_scores(spark, data_dir, labelled)
+def _has_label_and_merchant() -> Column:
+    return is_labelled() & F.col(MERCHANT).isNotNull()

@@ -7,6 +7,12 @@ PREDICT_FRAUD = f"""
 SELECT *, (fraud_probability >= 0.5)::INT AS prediction FROM {forest_scores("card_txns", "txn_id")}
 """
 
+BATCH_SUMMARY = f"""
+SELECT count(*) AS scored_rows, count(*) FILTER (prediction = 1) AS flagged,
+       100 * flagged / nullif(scored_rows, 0) AS flagged_pct
+FROM ({PREDICT_FRAUD})
+"""
+
 SCORED_CSV_EXPORT = f"""
 SELECT txn_id, merchant_id, {each("{0}", PAYMENT_COLUMNS)}, fraud_probability, prediction,
        if(prediction = 1, 'Fraud', 'Legit') AS verdict

@@ -5,22 +5,23 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize, spread
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.models import Model
 from txnrisk.models.balanced_forest import fit_balanced_forest
 from txnrisk.models.bundle import Bundle
-from txnrisk.models.comparison import fit_oversampled_forest, with_own_prediction
+from txnrisk.models.comparison import fit_oversampled_forest
 from txnrisk.models.kernel_svm import fit_kernel_svm
 from txnrisk.models.tuning import cross_validate
 from txnrisk.models.weighted_trees import DEFAULT_FOREST, ForestSettings, fit_forest, fit_tree
 from txnrisk.operators.curves import best_threshold_of, threshold_curve
-from txnrisk.operators.evaluation import decision_measures
+from txnrisk.operators.evaluation import decision_measures, with_own_prediction
 from txnrisk.operators.preparation import Preparation
 from txnrisk.operators.sampling import TEST
 from txnrisk.operators.splits import Splits, only
 from txnrisk.schema import FRAUD, ID, LABEL, LEGIT
 from txnrisk.sources.storage import run_folder
-from txnrisk.sources.tables import materialize, publish_tables, read_labelled, read_table, spread
+from txnrisk.sources.tables import publish_tables, read_labelled, read_table
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,9 @@ def rbf_svm(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Dat
     )
 
 
-def balanced_random_forest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def balanced_random_forest(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Score with 100 trees that each saw as many frauds as legitimate payments."""
     splits = read_splits(spark, data_dir, seed)
     forest = fit_balanced_forest(splits.training, seed=seed)
@@ -66,7 +69,9 @@ def smote_retrain(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     )
 
 
-def cross_validated_scores(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def cross_validated_scores(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Score every labelled payment with a forest of depth 10 that never saw its fold."""
     labelled = read_labelled(spark, data_dir)
     prepared = Preparation.fit(labelled).apply(labelled).select(ID, LABEL, "features")
@@ -75,7 +80,8 @@ def cross_validated_scores(spark: SparkSession, data_dir: str, seed: int = DEFAU
     three_recalls = decision_measures(decided, ["fold_no"]).selectExpr(
         "fold_no", "recall AS fold_recall"
     )
-    return decided.join(F.broadcast(three_recalls), "fold_no").select(*decided.columns, "fold_recall")
+    joined = decided.join(F.broadcast(three_recalls), "fold_no")
+    return joined.select(*decided.columns, "fold_recall")
 
 
 def bundle_save_and_reload(
@@ -85,13 +91,15 @@ def bundle_save_and_reload(
     output_dir = run_folder(spark, "bundle", output_dir)
     splits = read_splits(spark, data_dir, seed)
     trained = train_bundle(splits)
-    trained.save(output_dir)
+    trained.save(spark, output_dir)
     loaded = Bundle.load(spark, output_dir)
 
     before = trained.score(spread(read_table(spark, data_dir, "card_txns")))
     after = loaded.decide(before.withColumnRenamed("score", "score_before").drop("features"))
-    return after.join(splits.rows.select(ID, "split_name"), ID, "left").select(
-        *ROW_COLUMNS, "score_before", "score", F.lit(loaded.threshold).alias("threshold"), "prediction"
+    return (
+        after.join(splits.rows.select(ID, "split_name"), ID, "left")
+        .withColumn("threshold", F.lit(loaded.threshold))
+        .select(*ROW_COLUMNS, "score_before", "score", "threshold", "prediction")
     )
 
 
@@ -126,6 +134,6 @@ def _score_all(model: Model, splits: Splits) -> DataFrame:
 def _report_test_quality(title: str, decided: DataFrame) -> DataFrame:
     """Log how the model did on the test rows, and return all rows without scoring them again."""
     decided = materialize(decided)
-    test = decision_measures(only(decided, TEST)).first()
-    log.info("%s: test recall %.4f, precision %.4f, F1 %.4f", title, test.recall, test.precision, test.f1)
+    quality = decision_measures(only(decided, TEST)).select("recall", "precision", "f1").first()
+    log.info("%s: test recall %.4f, precision %.4f, F1 %.4f", title, *quality)
     return decided

@@ -49,12 +49,10 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.exists(path) or file_system.globStatus(path))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(path))
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -85,7 +83,7 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 
 
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
-    matches = map(_VERSION.fullmatch, list_names(spark, folder))
+    matches = map(_VERSION.fullmatch, list_names(spark, folder, "version-*"))
     return [int(match.group(1)) for match in matches if match]
 
 

@@ -1,19 +1,14 @@
-"""Parquet tables: inputs, published outputs and intermediate results."""
+"""Parquet tables: the inputs in a data folder, and published outputs."""
 
-from collections.abc import Iterable, Sequence
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from txnrisk.errors import InputNotFoundError
 from txnrisk.functions.features import is_labelled
+from txnrisk.session import run_together
 from txnrisk.sources import storage
 
-# Below this many bytes per core, Spark's file splits would leave cores without work.
-_SMALL_BYTES_PER_CORE = 32 << 20
-
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder, as one file or as a folder of files."""
@@ -41,12 +36,9 @@ def publish_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write the tables as one new version of ``folder`` and return them as written."""
     spark = next(iter(tables.values())).sparkSession
     with storage.new_version(spark, folder) as version:
-        for name, table in tables.items():
-            table.write.parquet(table_path(version, name))
-    return {
-        name: spark.read.schema(table.schema).parquet(table_path(version, name))
-        for name, table in tables.items()
-    }
+        paths = {name: table_path(version, name) for name in tables}
+        run_together(spark, [partial(tables[name].write.parquet, paths[name]) for name in tables])
+    return {name: spark.read.schema(tables[name].schema).parquet(paths[name]) for name in tables}
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,23 +47,3 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if version is None:
         raise InputNotFoundError(f"Nothing has been published in {folder}")
     return read_table(spark, version, name)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    storage.shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly row work; leave a large one alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of fitted values or settings as a DataFrame that needs no task to read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

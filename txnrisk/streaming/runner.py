@@ -42,8 +42,8 @@ def append_results(stream: DataFrame, output_dir: str) -> DataFrame:
 
 def upsert_results(aggregated: DataFrame, keys: tuple[str, ...], output_dir: str) -> DataFrame:
     """Keep the latest row per key of a streaming aggregation in a result table, and return it."""
-    schema = f"{aggregated.schema.toDDL()}, batch_id bigint"
-    table = KeyedTable(aggregated.sparkSession, results_path(output_dir), schema, keys, ("batch_id",))
+    spark, schema = aggregated.sparkSession, f"{aggregated.schema.toDDL()}, batch_id bigint"
+    table = KeyedTable(spark, results_path(output_dir), schema, keys, ("batch_id",))
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
@@ -65,7 +65,10 @@ def results_path(output_dir: str) -> str:
 
 
 def add_to_totals(
-    totals: KeyedTable, tallies: DataFrame, batch_id: int, combine: Mapping[str, Callable[[str], Column]]
+    totals: KeyedTable,
+    tallies: DataFrame,
+    batch_id: int,
+    combine: Mapping[str, Callable[[str], Column]],
 ) -> DataFrame:
     """Combine one batch's tallies with the stored totals of the same keys.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize
 from txnrisk.functions.features import SECONDS_PER_HOUR
 from txnrisk.functions.metrics import percentage
 from txnrisk.models.bundle import Bundle
@@ -22,22 +23,24 @@ from txnrisk.streaming.runner import (
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Complete, validate and score arriving records, giving each request one verdict."""
-    verdicts = _verdict_stream(spark, data_dir).select(
+    verdicts = _verdict_stream(spark, data_dir, model_dir).select(
         "request_id", "threshold", "fraud_probability", "prediction", "verdict"
     )
     return append_results(verdicts, run_folder(spark, "stream_score_requests", output_dir))
 
 
-def stream_flag_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_flag_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Count the requests scored, flagged and rejected in each UTC hour in which they were sent."""
     output_dir = run_folder(spark, "stream_flag_rate", output_dir)
     sent = F.unix_micros(F.coalesce("sent_at", "received_at"))
     hour_start = F.timestamp_micros(sent - F.pmod(sent, F.lit(SECONDS_PER_HOUR * 10**6)))
     hours = (
-        _verdict_stream(spark, data_dir)
+        _verdict_stream(spark, data_dir, model_dir)
         .groupBy(hour_start.alias("hour_start"))
         .agg(
             F.count("prediction").alias("scored_rows"),
@@ -50,11 +53,11 @@ def stream_flag_rate(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_upload_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Keep each upload's status and flagged share current; a late bad line withdraws its counts."""
     output_dir = run_folder(spark, "stream_upload_summary", output_dir)
-    bundle = Bundle.from_tables(spark, data_dir)
+    bundle = Bundle.load(spark, model_dir or data_dir)
     described = uploads.describe_uploads(read_table(spark, data_dir, "uploads"))
     combine = {"data_lines": F.sum, "first_bad_line": F.min, "flagged_lines": F.sum}
     summaries = KeyedTable(
@@ -67,7 +70,7 @@ def stream_upload_summary(
     )
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        scored = uploads.score_lines(uploads.parse_lines(lines, described), bundle)
+        scored = uploads.score_lines(uploads.parse_lines(materialize(lines), described), bundle)
         totals = add_to_totals(summaries, uploads.tally_lines(scored), batch_id, combine)
         changed = uploads.with_status(described, totals).where("batch_id IS NOT NULL")
         summaries.upsert(
@@ -101,7 +104,7 @@ def stream_score_new_bundle(
     output_dir = run_folder(spark, "stream_score_new_bundle", output_dir)
     bundle_dir = f"{output_dir}/bundle"
     if current_version(spark, bundle_dir) is None:
-        train_bundle(read_splits(spark, data_dir)).save(bundle_dir)
+        train_bundle(read_splits(spark, data_dir)).save(spark, bundle_dir)
     streamed = stream_with_bundle(spark, data_dir, bundle_dir, output_dir)
 
     at_rest = requests.accepted(requests.once_each(read_table(spark, data_dir, "score_requests")))
@@ -111,7 +114,7 @@ def stream_score_new_bundle(
     ).select("request_id", "score", "batch_score", "threshold", "prediction")
 
 
-def _verdict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle = Bundle.from_tables(spark, data_dir)
+def _verdict_stream(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    bundle = Bundle.load(spark, model_dir or data_dir)
     arriving = requests.once_each(read_stream(spark, data_dir, "score_requests"))
     return requests.with_verdicts(arriving, bundle)
