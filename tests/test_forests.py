@@ -79,7 +79,7 @@ def test_the_node_table_scores_as_the_spark_ml_models_that_it_came_from(training
     assert len(models) == 2 and list(forest.tree_sizes) == list(range(50))
 
     vectors = training.orderBy("txn_id").select(array_to_vector("features").alias("features"))
-    halves = [[row.probability[1] for row in it.transform(vectors).collect()] for it in models]
+    halves = [[row.probability[1] for row in half.transform(vectors).collect()] for half in models]
     assert halves[0] != halves[1]
     scores = forest.score(training).orderBy("txn_id").toPandas().score
     np.testing.assert_allclose(scores, np.mean(halves, axis=0), atol=1e-13)

@@ -26,6 +26,7 @@ from txnrisk.streaming import monitoring, monitoring_sql, serving, serving_sql
 JOBS_AND_SQL = [
     (profiling.dataset_shape, profiling_sql.DATASET_SHAPE),
     (profiling.class_distribution, profiling_sql.CLASS_DISTRIBUTION),
+    (profiling.class_filter, profiling_sql.FRAUD_AMOUNTS),
     (profiling.amount_histogram, profiling_sql.AMOUNT_HISTOGRAM),
     (profiling.correlation_matrix, profiling_sql.CORRELATION_MATRIX),
     (profiling.top_label_correlations, profiling_sql.TOP_LABEL_CORRELATIONS),

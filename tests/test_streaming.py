@@ -1,5 +1,8 @@
 """Streams end in the same result whatever the arrival order, the batches and the restarts."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -23,14 +26,17 @@ UPSERTING_STREAMS = [
 
 
 def deliveries(source_dir, folder, streamed: str):
-    """Fill a data folder, and let the streamed table arrive in three shuffled files."""
+    """Fill a data folder, and let the streamed table arrive in three shuffled, ever older files."""
     at_rest = {"card_txns", "uploads", *tables.MODEL_TABLES} - {streamed}
     tables.write(folder, **{name: tables.read(source_dir, name) for name in at_rest})
     rows = tables.read(source_dir, streamed)
     (folder / f"{streamed}.parquet").mkdir()
     order = np.random.default_rng(0).permutation(rows.num_rows)
     for number, part in enumerate(np.array_split(order, 3)):
-        pq.write_table(rows.take(part), folder / f"{streamed}.parquet" / f"{number}.parquet")
+        path = folder / f"{streamed}.parquet" / f"{number}.parquet"
+        pq.write_table(rows.take(part), path)
+        written = time.time() - number * 365 * 86400
+        os.utime(path, (written, written))
         yield number
 
 

@@ -1,4 +1,4 @@
-"""Jobs that train models are judged on rows that their fits never saw."""
+"""Jobs that train models are measured on rows that their fits never saw."""
 
 import numpy as np
 import pandas as pd

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from txnrisk.sources.storage import shared_folder
 
-# Below this many bytes per core, Spark's file splits would leave cores without work.
-_SMALL_BYTES_PER_CORE = 32 << 20
+# Less input than the first per task is not worth a shuffle. With more than the second per core,
+# Spark's file splits already keep all cores busy.
+_FEWEST_BYTES, _AMPLE_BYTES = 32 << 10, 32 << 20
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly row work; leave a large one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+    tasks = min(estimated_bytes // _FEWEST_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _AMPLE_BYTES else rows
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Raw model inputs, derived from the payment columns."""
+"""Raw model inputs, derived from the payment columns.
+
+These expressions are repeated for every feature, so each is handed to Spark as one piece of SQL.
+Building them from ``Column`` operations would take hundreds of calls into the JVM per job.
+"""
 
 import math
 from collections.abc import Sequence
@@ -11,25 +15,28 @@ from txnrisk.schema import FEATURES, FRAUD, HOUR, LABEL, LEGIT
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
+# The remainder of an infinite time is NaN, like that of a NaN.
+_HOUR_SQL = f"pmod(floor(nanvl(time_s % {SECONDS_PER_DAY}D, NULL) / {SECONDS_PER_HOUR}), 24)"
+
 
-def finite(expression: str) -> Column:
-    """A column or SQL expression as a double, null where it is NaN or infinite.
+def finite(expression: str, otherwise: float | None = None) -> Column:
+    """A column or SQL expression as a double, or ``otherwise`` where it is null, NaN or infinite.
 
-    Spark orders NaN above infinity, so one comparison rules out both.
+    Spark orders NaN above infinity, so one comparison rules out all three.
     """
     value = f"double({expression})"
-    return F.expr(f"IF(abs({value}) < double('inf'), {value}, NULL)")
+    fallback = "NULL" if otherwise is None else f"double('{float(otherwise)!r}')"
+    return F.expr(f"IF(abs({value}) < double('inf'), {value}, {fallback})")
 
 
 def hour_of_day() -> Column:
     """The hour, 0 to 23, that ``time_s`` reaches in the daily cycle; negative times wrap."""
-    signed_hour = F.floor(finite("time_s") % SECONDS_PER_DAY / SECONDS_PER_HOUR)
-    return F.pmod(signed_hour, F.lit(24)).cast("int")
+    return F.expr(_HOUR_SQL).cast("int")
 
 
-def raw_feature(name: str) -> Column:
-    """One feature before filling and scaling, null where it is missing."""
-    return hour_of_day().cast("double") if name == HOUR else finite(name)
+def raw_feature(name: str, otherwise: float | None = None) -> Column:
+    """One feature before scaling, or ``otherwise`` where it is missing."""
+    return finite(_source(name), otherwise)
 
 
 def raw_features(names: Sequence[str] = FEATURES) -> list[Column]:
@@ -39,13 +46,13 @@ def raw_features(names: Sequence[str] = FEATURES) -> list[Column]:
 
 def feature_values(names: Sequence[str]) -> Column:
     """The raw features as one array in which NaN and infinite values are left as they are."""
-    values = [hour_of_day() if name == HOUR else name for name in names]
-    return F.array(*values).cast("array<double>")
+    return F.expr(f"array({', '.join(f'double({_source(name)})' for name in names)})")
 
 
 def count_missing(names: Sequence[str]) -> Column:
     """How many of the named features a row lacks."""
-    return len(names) - F.size(F.filter(feature_values(names), lambda it: F.abs(it) < math.inf))
+    usable = F.filter(feature_values(names), lambda value: F.abs(value) < math.inf)
+    return len(names) - F.size(usable)
 
 
 def unpack_features(names: Sequence[str] = FEATURES) -> list[Column]:
@@ -56,3 +63,7 @@ def unpack_features(names: Sequence[str] = FEATURES) -> list[Column]:
 def is_labelled() -> Column:
     """Whether a payment has been settled as legitimate or fraudulent."""
     return F.col(LABEL).isin(LEGIT, FRAUD)
+
+
+def _source(name: str) -> str:
+    return _HOUR_SQL if name == HOUR else f"`{name}`"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.errors import ModelNotFoundError
@@ -71,4 +72,7 @@ def _part(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     if not storage.exists(spark, path):
         raise ModelNotFoundError(f"The model in {folder} is absent or incomplete: no table {name}")
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        raise ModelNotFoundError(f"The model in {folder} is incomplete: {name} is empty") from error

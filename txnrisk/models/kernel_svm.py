@@ -81,7 +81,7 @@ class KernelSvm:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """All fitted numbers in one row, whose size does not depend on the training data."""
-        arrays = [it.tolist() for it in (self.kernel.landmarks, self.kernel.projection, self.plane)]
+        arrays = map(np.ndarray.tolist, (self.kernel.landmarks, self.kernel.projection, self.plane))
         return local_table(
             spark,
             [(self.kernel.gamma, *arrays, self.slope, self.intercept)],

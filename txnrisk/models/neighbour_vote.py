@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.frames import materialize
 from txnrisk.operators.joins import lookup_join
-from txnrisk.operators.neighbours import nearest_neighbours
+from txnrisk.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from txnrisk.schema import ID, LABEL
 
 
@@ -22,7 +22,7 @@ class NeighbourVote:
     TABLE: ClassVar[str] = "neighbour_corpus"
 
     corpus: DataFrame
-    k: int = 5
+    k: int = NEIGHBOURS
     recall: float | None = None
 
     @classmethod

@@ -21,11 +21,10 @@ NODE_SCHEMA = (
 
 
 class Trees(NamedTuple):
-    """Whole trees. The first three arrays have an entry per tree and the others one per node."""
+    """Whole trees. The first two arrays have an entry per tree and the others one per node."""
 
     tree_ids: np.ndarray
     roots: np.ndarray
-    heights: np.ndarray
     children: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
@@ -60,7 +59,6 @@ class Trees(NamedTuple):
         return cls(
             tree_ids,
             roots,
-            np.maximum.reduceat(depth, roots),
             children,
             np.maximum(feature, 0).astype(np.intp),
             column["cut"],
@@ -73,11 +71,11 @@ class Trees(NamedTuple):
         """For one tree after another, the leaf in which each row of ``points`` ends."""
         columns = np.ascontiguousarray(points.T)
         sizes = np.diff(self.roots, append=len(self.cut))
-        for root, size, height in zip(self.roots, sizes, self.heights, strict=True):
+        for root, size in zip(self.roots, sizes, strict=True):
             if size <= 256:
                 yield root + self._test_all_splits(columns, root, root)
             else:
-                yield self._descend(points, root, height)
+                yield self._descend(points, root)
 
     def score_sums(self, points: np.ndarray) -> np.ndarray:
         """Each row's fraud shares added up over the trees, as a matrix of one column."""
@@ -87,20 +85,23 @@ class Trees(NamedTuple):
         """The fraud share that each node's rows would get had growing stopped at these limits."""
         shares = self.fraud_share.copy()
         stopped = (self.depth >= max_depth) | (self.row_count < min_split)
-        for depth in range(self.heights.max()):
+        for depth in range(self.depth.max()):
             parents = np.flatnonzero(stopped & (self.depth == depth))
             shares[self.children[parents]] = shares[parents, None]
         return shares
 
-    def _descend(self, points: np.ndarray, root: int, height: int) -> np.ndarray:
-        """Move all rows down a tree together, one level at a time."""
+    def _descend(self, points: np.ndarray, root: int) -> np.ndarray:
+        """Move all rows down a tree together, now and then leaving behind those that arrived."""
         cells, steps = points.ravel(), self.children.ravel()
-        row_starts = np.arange(len(points)) * points.shape[1]
-        node = np.full(len(points), root)
-        for _ in range(height):
-            goes_right = cells.take(row_starts + self.feature.take(node)) > self.cut.take(node)
-            node = steps.take(2 * node + goes_right)
-        return node
+        leaf, moving = np.full(len(points), root), np.arange(len(points))
+        while len(moving):
+            node, row_starts = leaf.take(moving), moving * points.shape[1]
+            for _ in range(4):
+                goes_right = cells.take(row_starts + self.feature.take(node)) > self.cut.take(node)
+                node = steps.take(2 * node + goes_right)
+            leaf[moving] = node
+            moving = moving[steps.take(2 * node) != node]
+        return leaf
 
     def _test_all_splits(self, columns: np.ndarray, root: int, node: int) -> np.ndarray:
         """Each row's leaf under ``node``, as a byte that counts from the root.

@@ -5,15 +5,17 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from txnrisk.operators.ordering import first_per_group
+
 
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one of the rows that are equal in ``keys``, which must be exact copies of each other.
 
-    A flood of copies is thinned where it is read, before it can meet in one task. At rest Spark's
-    partial aggregation does that. A stream has no such step, so each batch is thinned first.
+    A flood of copies is thinned where it is read, before it can meet in one task. At rest Spark
+    does that by itself. A stream has no such step, so each batch is thinned first.
     """
     if not rows.isStreaming:
-        return rows.distinct()
+        return first_per_group(rows, keys, keys, 1, "_copy").drop("_copy")
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

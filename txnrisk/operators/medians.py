@@ -86,7 +86,8 @@ def estimate_medians(
     counts = dict(finite_cells(rows, features).groupBy("feature_no").count().collect())
     fraction = drawn_values / min(counts.values(), default=1)
     drawn = rows.sample(fraction, seed=1) if fraction < 1 else rows
-    medians = {name: it.median for name, it in summarise_features(drawn, features).items()}
+    summaries = summarise_features(drawn, features)
+    medians = {name: summary.median for name, summary in summaries.items()}
     return local_table(
         rows.sparkSession,
         [(name, counts.get(no, 0), medians.get(name)) for no, name in enumerate(features)],

@@ -35,6 +35,8 @@ from txnrisk.operators.ordering import first_per_group
 from txnrisk.schema import ID
 from txnrisk.session import shuffle_width
 
+NEIGHBOURS = 5
+
 # One task holds at most about this many corpus rows, and as many queries.
 BLOCK_ROWS = 50_000
 
@@ -55,7 +57,7 @@ def nearest_neighbours(
     queries: DataFrame,
     corpus: DataFrame,
     key: str,
-    k: int = 5,
+    k: int = NEIGHBOURS,
     recall: float | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
@@ -70,7 +72,7 @@ def nearest_neighbours(
     return found.selectExpr(f"query_id AS {key}", "neighbour_rank", "neighbour_id", "distance")
 
 
-def nearest_others(rows: DataFrame, k: int = 5, recall: float | None = None) -> DataFrame:
+def nearest_others(rows: DataFrame, k: int = NEIGHBOURS, recall: float | None = None) -> DataFrame:
     """Each row's ``k`` nearest other rows. A copy under another id is one, at distance 0."""
     found = nearest_neighbours(rows, rows, ID, k + 1, recall)
     others = found.where(F.col("neighbour_id") != F.col(ID))

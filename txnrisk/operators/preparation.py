@@ -27,15 +27,11 @@ class FeatureRule:
     spread: float = 1.0
     missing_rows: int | None = None
 
-    def filled(self) -> Column:
-        """The feature without gaps, in its original unit."""
-        return F.coalesce(raw_feature(self.feature), F.lit(self.fill_value))
-
     def prepared(self) -> Column:
         """The feature as a model sees it."""
-        if (self.center, self.spread) == (0.0, 1.0):
-            return self.filled()
-        return (self.filled() - self.center) / self.spread
+        filled = raw_feature(self.feature, self.fill_value)
+        is_scaled = (self.center, self.spread) != (0.0, 1.0)
+        return (filled - self.center) / self.spread if is_scaled else filled
 
 
 @dataclass(frozen=True)
@@ -124,8 +120,8 @@ def _fit_scaling(
         rows = summary.present + summary.missing
         unit = _power_of_two_above(summary.highest - summary.lowest)
         offset = (raw_feature(name) - summary.median) / unit
-        mean, mean_square = (_repeatable_sum(it, rows) / rows for it in (offset, offset * offset))
-        deviation = F.sqrt(mean_square - mean * mean)
+        mean = _repeatable_sum(offset, rows) / rows
+        deviation = F.sqrt(_repeatable_sum(offset * offset, rows) / rows - mean * mean)
         fits.append(F.array(summary.median + unit * mean, unit * deviation).alias(name))
     fitted = training.agg(*fits).first().asDict() if fits else {}
     return {name: (center, spread or 1.0) for name, (center, spread) in fitted.items()}

@@ -22,7 +22,7 @@ OK = "ok"
 RESULT_COLUMNS = ("fraud_probability", "prediction", "verdict")
 
 # A longer upload is handed back in several headed files, written by different tasks.
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 100_000
 
 _BROADCAST_UPLOADS = 200_000
 

@@ -1,4 +1,4 @@
-"""Jobs that judge models by the scores that they logged for audited payments."""
+"""Jobs that assess models by the scores that they logged for audited payments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -21,6 +21,8 @@ WHERE is_fraud IS NOT NULL
 GROUP BY is_fraud
 """
 
+FRAUD_AMOUNTS = "SELECT txn_id, amount FROM card_txns WHERE is_fraud = 1 AND isfinite(amount)"
+
 AMOUNT_HISTOGRAM = f"""
 WITH ranges AS (
     SELECT is_fraud, if(min(amount) = max(amount), 0.5, 0) AS padding,

@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes 31-feature plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

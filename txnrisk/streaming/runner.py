@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from txnrisk.frames import materialize
 from txnrisk.schema import STREAM_SCHEMAS
 from txnrisk.sources.keyed_table import KeyedTable
 from txnrisk.sources.tables import require_path, table_path
@@ -17,6 +18,9 @@ from txnrisk.sources.tables import require_path, table_path
 # A backlog is worked off in batches of this many bytes per core, so that a stop loses little.
 _BATCH_BYTES_PER_CORE = 512 << 20
 
+# By default Spark would skip a file that is dated more than a week before the newest one.
+_OLDEST_FILE = "36500d"
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,6 +33,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (
         spark.readStream.schema(STREAM_SCHEMAS[name])
         .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFileAge", _OLDEST_FILE)
         .parquet(table_path(data_dir, f"{{{name}}}"))
     )
 
@@ -75,8 +80,8 @@ def add_to_totals(
     Every total records the last batch that went into it. A key that already includes this batch
     is left out, so a batch that is replayed after a failure is not counted twice.
     """
-    keys = list(totals.keys)
-    earlier = totals.read().select(*keys, *combine, F.col("batch_id").alias("last_batch"))
+    keys, tallies = totals.keys, materialize(tallies)
+    earlier = totals.read(tallies).select(*keys, *combine, F.col("batch_id").alias("last_batch"))
     return (
         tallies.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .unionByName(earlier, allowMissingColumns=True)
