@@ -21,8 +21,14 @@ _BATCH_BYTES_PER_CORE = 512 << 20
 # By default Spark would skip a file that is dated more than a week before the newest one.
 _OLDEST_FILE = "36500d"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Ids seen so far are remembered for good, so they are kept off the heap, and a batch stores only
+# what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,7 +104,7 @@ def add_to_totals(
 
 def _drain(stream: DataFrame, writer: DataStreamWriter, output_dir: str) -> None:
     writer = writer.option("checkpointLocation", f"{output_dir}/progress")
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -107,13 +113,13 @@ def _drain(stream: DataFrame, writer: DataStreamWriter, output_dir: str) -> None
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Ids seen so far are remembered for good, so keep them off the heap unless told otherwise."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query starts."""
+    left_open = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in left_open:
+            spark.conf.unset(name)
