@@ -36,7 +36,7 @@ MOST_LEAVES = 500_000
 
 # A batch has this many trees, or more if it would otherwise be too little work to pay for a fit.
 _BATCH_TREES = 25
-_BATCH_ROW_VISITS = 1_600_000
+_BATCH_ROW_VISITS = 2_000_000
 
 # However many forests are being grown side by side, only this many batches are at once.
 _batch_slots = BoundedSemaphore(8)
