@@ -69,11 +69,11 @@ class Trees(NamedTuple):
 
     def leaves(self, points: np.ndarray) -> Iterator[np.ndarray]:
         """For one tree after another, the leaf in which each row of ``points`` ends."""
-        columns = np.ascontiguousarray(points.T)
+        columns = list(np.ascontiguousarray(points.T))
         sizes = np.diff(self.roots, append=len(self.cut))
         for root, size in zip(self.roots, sizes, strict=True):
-            if size <= 256:
-                yield root + self._test_all_splits(columns, root, root)
+            if 1 < size <= 256:
+                yield self._test_all_splits(columns, root, size)
             else:
                 yield self._descend(points, root)
 
@@ -103,15 +103,22 @@ class Trees(NamedTuple):
             moving = moving[steps.take(2 * node) != node]
         return leaf
 
-    def _test_all_splits(self, columns: np.ndarray, root: int, node: int) -> np.ndarray:
-        """Each row's leaf under ``node``, as a byte that counts from the root.
+    def _test_all_splits(self, columns: list[np.ndarray], root: int, size: int) -> np.ndarray:
+        """Settle a small tree from its leaves upwards, with one byte per row and node.
 
-        In a small tree, comparing whole columns at every split is several times quicker than
-        looking up a different split for each row.
+        Comparing whole columns at every split is several times quicker here than looking up a
+        different split for each row.
         """
-        left, right = self.children[node].tolist()
-        if left == node:
-            return np.full(columns.shape[1], node - root, dtype=np.uint8)
-        leaf = self._test_all_splits(columns, root, left)
-        goes_right = (columns[self.feature[node]] > self.cut[node]).view(np.uint8)
-        return leaf + goes_right * (self._test_all_splits(columns, root, right) - leaf)
+        own = slice(root, root + size)
+        children, feature = (self.children[own] - root).tolist(), self.feature[own].tolist()
+        cut = self.cut[own].tolist()
+
+        def leaf_under(node: int) -> np.ndarray | np.uint8:
+            left, right = children[node]
+            if left == node:
+                return np.uint8(node)
+            goes_right = (columns[feature[node]] > cut[node]).view(np.uint8)
+            if_left = leaf_under(left)
+            return if_left ^ (goes_right * (if_left ^ leaf_under(right)))
+
+        return root + leaf_under(0)
