@@ -44,16 +44,17 @@ def prepared_for_forest(table: str) -> str:
 def forest_scores(table: str, key: str) -> str:
     """The columns ``key`` and the stored forest's ``fraud_probability`` for a table's rows."""
     return f"""(
-        WITH RECURSIVE cells AS MATERIALIZED (
-            SELECT {key}, unnest({list(FEATURES)}) AS feature, unnest(x) AS value
-            FROM {prepared_for_forest(table)}
+        WITH RECURSIVE records AS MATERIALIZED (
+            SELECT {key}, x FROM {prepared_for_forest(table)}
+        ), splits AS MATERIALIZED (
+            SELECT * FROM forest_nodes JOIN forest_features USING (feature)
         ), walk AS (
             SELECT {key}, unnest((SELECT list(DISTINCT tree_id) FROM forest_nodes)) AS tree_id,
                    0::BIGINT AS node_no
             FROM {table}
             UNION ALL
-            SELECT {key}, tree_id, if(value <= cut, left_no, right_no)
-            FROM walk JOIN forest_nodes USING (tree_id, node_no) JOIN cells USING ({key}, feature)
+            SELECT {key}, tree_id, if(x[feature_no + 1] <= cut, left_no, right_no)
+            FROM walk JOIN splits USING (tree_id, node_no) JOIN records USING ({key})
         )
         SELECT {key}, avg(fraud_weight / (legit_weight + fraud_weight)) AS fraud_probability
         FROM walk JOIN forest_nodes USING (tree_id, node_no)
