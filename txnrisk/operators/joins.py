@@ -10,6 +10,8 @@ BROADCAST_ROWS = 1_000_000
 
 # The smallest share of the rows that Spark's frequent-items sketch can single out.
 _FINEST_SHARE = 1e-4
+# Any key that could overload a task has thousands of rows, and so shows in this sample.
+_SAMPLED_SHARE = 0.01
 
 
 def lookup_join(
@@ -19,22 +21,27 @@ def lookup_join(
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
     keyed_like: DataFrame | None = None,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Attach to each fact the one ``lookup`` row with its key, as an inner or a left join.
+    """Attach to each fact the ``lookup`` rows with its key, as an inner or a left join.
 
     A lookup that is counted and found small is broadcast, unless the session has switched
-    broadcasts off. Otherwise both sides are shuffled, and every key with more than a task's fair
-    share of the facts is salted: its facts are dealt out over many tasks, and its lookup row is
-    copied to each of them. Those keys are looked for in ``keyed_like``, if the facts come from a
-    table with the same keys that is cheaper to scan.
+    broadcasts off. A caller that knows a bound on its size passes that as ``lookup_rows``.
+
+    Otherwise both sides are shuffled, and every key with more than a task's fair share of the
+    facts is salted: its facts are dealt out over many tasks, and its lookup rows are copied to
+    each of them. Those keys are looked for in a sample of the facts, or of ``keyed_like`` if they
+    come from a table with the same keys that is cheaper to scan.
     """
-    may_broadcast = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    if may_broadcast and lookup.count() <= broadcast_rows:
-        return facts.join(F.broadcast(lookup), key, how)
+    if facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        if lookup_rows is None:
+            lookup_rows = lookup.limit(broadcast_rows + 1).count()
+        if lookup_rows <= broadcast_rows:
+            return facts.join(F.broadcast(lookup), key, how)
 
     tasks = shuffle_width(facts.sparkSession)
-    scanned = facts if keyed_like is None else keyed_like
-    hot_keys = scanned.stat.freqItems([key], max(0.5 / tasks, _FINEST_SHARE)).first()[0]
+    sample = (facts if keyed_like is None else keyed_like).select(key).sample(_SAMPLED_SHARE, 0)
+    hot_keys = sample.stat.freqItems([key], max(0.5 / tasks, _FINEST_SHARE)).first()[0]
     is_hot = F.col(key).isNull() | F.col(key).isin([hot for hot in hot_keys if hot is not None])
     salts = F.when(is_hot, tasks).otherwise(1)
     # Salting by partition separates even identical rows, and a retried task salts them alike.
