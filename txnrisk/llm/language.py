@@ -64,7 +64,7 @@ def identify_languages(
     dictionaries: Mapping[str, bytes],
     min_score: float = 0.02,
     min_margin: int = 3,
-    level: int = 3,
+    level: int = 5,
 ) -> DataFrame:
     """Compress each whole text against every dictionary, and choose the smallest result.
 
