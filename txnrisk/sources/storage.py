@@ -2,7 +2,7 @@
 
 An output that replaces an earlier one is written as a new numbered version and marked once it is
 whole. Readers follow the newest marked version, so they never see a half-written output, a failed
-run leaves the previous one in force, and nothing is ever deleted.
+run leaves the previous one in force, and no output is ever deleted.
 """
 
 import re
@@ -43,6 +43,23 @@ def run_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/txnrisk/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Yield a fresh path in the shared folder, and remove what was written there afterwards."""
+    folder = run_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
+def uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path, so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern matches anything."""
     file_system, path = _locate(spark, pattern)
