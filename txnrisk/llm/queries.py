@@ -1,11 +1,39 @@
-"""Each operator applied to all documents of a data folder, with a compact result per document."""
+"""Each operator applied to all documents of a data folder, with a compact result per document.
 
+Tokenizer files are looked for in ``tokenizer_dir``, by default the folder that the environment
+variable ``TOKENIZER_DIR`` names.
+"""
+
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import language, repeats, simhash
+from txnrisk.errors import ConfigurationError
+from txnrisk.llm import (
+    byte_pairs,
+    decontamination,
+    identifiers,
+    language,
+    licenses,
+    personal_data,
+    quality,
+    repeats,
+    simhash,
+    token_files,
+    toxicity,
+)
+from txnrisk.llm.documents import map_batches
+from txnrisk.llm.ragged import flat_lists
+from txnrisk.sources.storage import run_folder
 from txnrisk.sources.tables import read_table
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
+
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id among its near duplicates."""
@@ -13,6 +41,25 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def byte_bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's token count, a digest of its ids, and one of the bytes that they decode to."""
+    return encode_and_digest(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def encode_and_digest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The result of ``byte_bpe_round_trip`` for any documents, followed by their ``ids``."""
+    vocabulary = byte_pairs.Vocabulary.load(_tokenizer_path(tokenizer_dir, RANK_FILE))
+    return byte_pairs.encode(documents, vocabulary).select(
+        "doc_id",
+        _count("ids").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -24,10 +71,37 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity by the grades in ``labels.toxic``, and whether it is toxic."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels"))
+    scores = toxicity.score_toxicity(documents, model)
+    return scores.withColumn("toxic", F.col("toxic_probability") > 0.5)
+
+
+def token_id_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as token files, and read back each one's start, length and checksum."""
+    folder = run_folder(spark, "token-files", output_dir)
+    tokenizer_file = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
+    documents = read_table(spark, data_dir, "documents")
+    token_files.write_token_files(documents, folder, tokenizer_file, END_ID)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id",
+        "start",
+        _count("ids").alias("n_tokens"),
+        map_batches(lambda: _checksums, "long", F.col("ids")).alias("ids_crc32"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from four fifths of them; the others are ``held_out``.
 
-    ``lang_pred`` is the closest language, and ``rejected`` says that it won too narrowly to trust.
+    ``lang_pred`` is the closest language, and ``is_confident`` says that it won by a clear margin.
     """
     documents = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
@@ -37,9 +111,66 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         F.col("closest").alias("lang_pred"),
         "score",
-        (F.col("language") == language.UNDETERMINED).alias("rejected"),
+        (F.col("language") != language.UNDETERMINED).alias("is_confident"),
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best-covered licence or null, and all its notices as licence:start:end."""
+    best = F.array_max(F.transform("notices", lambda one: F.struct(one.coverage, one.license)))
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        best.license.alias("license"),
+        F.coalesce(best.coverage, F.lit(0.0)).alias("coverage"),
+        _count("notices").alias("n_notices"),
+        _listed(F.col("notices"), "license").alias("notices"),
+    )
+
+
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers counted by kind, a digest of their spans, and all its spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return personal_data.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in identifiers.KINDS),
+        F.sha2(_listed(of_kinds(*identifiers.KINDS), "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base counts, and whether it passes the base rules and the certified ones."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    verdicts = quality.assess_quality(documents, labels)
+    return verdicts.select("doc_id", *quality.BASE_COUNTS, "base_failed", "kept")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document overlaps a benchmark item, in how many words, and with which."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_overlaps(documents, benchmark)
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ConfigurationError("Pass tokenizer_dir, or set the variable TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
 def _count(items: str | Column) -> Column:
     return F.size(items).cast("long")
+
+
+def _listed(spans: Column, label: str) -> Column:
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    return F.concat_ws(",", texts)
+
+
+def _checksums(lists: pa.ListArray) -> pa.Array:
+    offsets, ids = flat_lists(lists)
+    ids, offsets = ids.astype("<u4"), offsets.tolist()
+    return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(offsets, offsets[1:])], pa.int64())
