@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ _REPORTS = f"{_ADDRESS}, anchor array<int>, weight array<int>"
 _ANSWERS = f"{_ADDRESS}, anchor array<int>, is_crowded array<boolean>"
 _FRAGMENTS = (
     f"{_ADDRESS}, anchor array<int>, doc_id array<long>, start array<int>, length array<int>,"
-    " content array<binary>"
+    " packed_contents binary"
 )
 _SPANS = f"{_ADDRESS}, start array<int>, length array<int>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -157,24 +158,32 @@ class _Search:
 
         sent, copies = (Fragments(*map(np.concatenate, zip(*some))) for some in (outgoing, settled))
         # Later copies of a fragment are repeats whatever the index finds. They pass through one
-        # shard as spans without content.
+        # shard as spans without an id or content.
         starts, ends = ragged.merge_spans(copies.starts, copies.starts + copies.lengths)
         routes = np.concatenate([self._routes(sent), np.full(len(starts), key[0].as_py() << 32)])
-        all_starts = np.concatenate([sent.starts, starts])
-        return _parcels(
+        doc_ids = [pa.array(block.doc_id_at(sent.starts)), pa.nulls(len(starts), pa.int64())]
+        parcels = _parcels(
             routes >> 32,
             key,
             anchor=_int32(routes),
-            doc_id=block.doc_id_at(all_starts),
-            start=_int32(all_starts),
+            doc_id=pa.concat_arrays(doc_ids),
+            start=_int32(np.concatenate([sent.starts, starts])),
             length=_int32(np.concatenate([sent.lengths, ends - starts])),
-            content=pa.concat_arrays([block.contents(sent), pa.nulls(len(starts), pa.binary())]),
+            content=pa.concat_arrays([block.contents(sent), pa.repeat(b"", len(starts))]),
         )
+        compress = zstandard.ZstdCompressor().compress
+        packed = [compress(ragged.flat_bytes(some.values)[1]) for some in parcels["content"]]
+        parcels = parcels.append_column("packed_contents", pa.array(packed, pa.binary()))
+        return parcels.drop_columns("content")
 
     def find_repeats(self, key: tuple, parcels: pa.Table) -> pa.Table:
-        records = _records(parcels)
-        spans = [records.select(["sender", "start", "length"]).filter(records["content"].is_null())]
-        fragments = records.drop_null().sort_by("anchor")
+        records = _records(parcels.drop_columns("packed_contents"))
+        spans = [records.select(["sender", "start", "length"]).filter(records["doc_id"].is_null())]
+        fragments = records.drop_null()
+        decompress = zstandard.ZstdDecompressor().decompress
+        data = b"".join(map(decompress, parcels["packed_contents"].to_pylist()))
+        contents = ragged.as_binary(ragged.offsets_of(fragments["length"]), data)
+        fragments = fragments.append_column("content", contents).sort_by("anchor")
         bounds = np.flatnonzero(np.append(ragged.starts_run(fragments["anchor"].to_numpy()), True))
         anchor_bytes = np.diff(ragged.offsets_of(fragments["length"])[bounds])
         for some in ragged.portions(anchor_bytes, _INDEX_BYTES):
