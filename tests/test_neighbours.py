@@ -8,7 +8,7 @@ from tests.support.comparing import run_sql
 from tests.support.frames import plan_of, prepared_rows
 from txnrisk.errors import TrainingDataError
 from txnrisk.models.neighbour_vote import NeighbourVote
-from txnrisk.operators.neighbours import nearest_neighbours, nearest_others
+from txnrisk.operators.neighbours import SearchSizes, nearest_neighbours, nearest_others
 from txnrisk.operators.oversampling import synthetic_frauds
 from txnrisk.plans import similarity, similarity_sql
 from txnrisk.schema import FEATURES
@@ -35,8 +35,9 @@ def clouds() -> dict[str, np.ndarray]:
 def test_exact_search_equals_brute_force_with_sharded_cells(spark, name):
     points = clouds()[name]
     queries, corpus = points[:1_500], points[1_500:]
+    sizes = SearchSizes(region_rows=1_500, cell_rows=40, block_rows=300)
     found = nearest_neighbours(
-        prepared_rows(spark, queries), prepared_rows(spark, corpus), "txn_id", block_rows=300
+        prepared_rows(spark, queries), prepared_rows(spark, corpus), "txn_id", sizes=sizes
     )
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
     ids, distances = as_matrices(found, 5)
@@ -115,6 +116,12 @@ def test_synthetic_frauds_lie_between_neighbours(spark, medium_dir, exact):
     assert matched.neighbour_rank.value_counts().min() > len(made) / 8
 
 
+def test_approximate_oversampling_really_approximates_within_its_promise(spark, large_dir):
+    made = similarity.approx_smote_oversample(spark, large_dir).toPandas()
+    truth = run_sql(similarity_sql.FRAUD_NEIGHBOURS, large_dir).to_pandas()
+    assert 0.9 <= len(made.merge(truth.rename(columns={"txn_id": "parent_id"}))) / len(made) < 1
+
+
 def test_synthetic_frauds_ignore_the_row_order(spark):
     rows = prepared_rows(spark, np.random.default_rng(0).random((300, 2)), [1] * 8 + [0] * 292)
     shuffled = rows.orderBy("features").repartition(5)

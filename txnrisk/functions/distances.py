@@ -8,6 +8,8 @@ _DOUBLE_ERROR, _SINGLE_ERROR = 1e-13, 2e-5
 # Distances are worked out in tiles of about this many, to stay in the processor's cache.
 _TILE = 2**19
 
+_KMEANS_STEPS = 3
+
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """All squared distances by one matrix product; fast, but subject to rounding."""
@@ -27,8 +29,62 @@ def border_distances(points: np.ndarray, centres: np.ndarray, homes: np.ndarray)
     return np.fmax(lead / (2 * apart), 0.0)
 
 
+def form_cells(members: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rough k-means centres for cells of about ``cell_rows``, and each member's nearest one."""
+    centres = np.unique(members[::cell_rows], axis=0)
+    for _ in range(_KMEANS_STEPS):
+        cells = squared_distances(members, centres).argmin(axis=1)
+        centres = np.unique([members[cells == cell].mean(axis=0) for cell in set(cells)], axis=0)
+    return centres, squared_distances(members, centres).argmin(axis=1)
+
+
+def search_cells(
+    points: np.ndarray, radii: np.ndarray, members: np.ndarray, k: int, cell_rows: int, reach: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Point numbers, member numbers and distances of each point's ``k`` nearest members.
+
+    A point searches its own cell first, and then those whose border is within ``reach`` of its
+    radius. The radius shrinks whenever nearer members turn up. With a reach of 1 the result is
+    exact, and the earlier member wins a tie. Equal points are searched once.
+    """
+    rows = np.ascontiguousarray(np.column_stack([points, radii]))
+    whole_rows = rows.view(f"V{rows[0].nbytes}").ravel()
+    _, firsts, copies = np.unique(whole_rows, return_index=True, return_inverse=True)
+    points, radii = points[firsts], radii[firsts]
+    centres, cells = form_cells(members, cell_rows)
+    homes = squared_distances(points, centres).argmin(axis=1)
+    borders = border_distances(points, centres, homes).T.copy()
+    distances, found = np.full((len(points), k), np.inf), np.zeros((len(points), k), np.int64)
+
+    def visit(cell: int, is_visitor: np.ndarray) -> None:
+        visitors, inside = np.flatnonzero(is_visitor), np.flatnonzero(cells == cell)
+        if not len(visitors) or not len(inside):
+            return
+        point, member, distance = closest_pairs(points[visitors], radii[visitors], members[inside], k)
+        lucky, row = np.unique(visitors[point], return_inverse=True)
+        place = k + np.arange(len(point)) - np.searchsorted(point, point)
+        all_distances = np.hstack([distances[lucky], np.full((len(lucky), k), np.inf)])
+        all_found = np.tile(found[lucky], 2)
+        all_distances[row, place], all_found[row, place] = distance, inside[member]
+        best = np.arange(len(lucky))[:, None], np.lexsort((all_found, all_distances))[:, :k]
+        distances[lucky], found[lucky] = all_distances[best], all_found[best]
+        radii[lucky] = np.minimum(radii[lucky], distances[lucky, -1])
+
+    for cell in range(len(centres)):
+        visit(cell, homes == cell)
+    for cell in range(len(centres)):
+        visit(cell, (homes != cell) & (borders[cell] <= within_reach(radii, reach)))
+    point, place = np.nonzero(np.isfinite(distances[copies]))
+    return point, found[copies[point], place], distances[copies[point], place]
+
+
+def within_reach(radii: np.ndarray, reach: float) -> np.ndarray:
+    """The share ``reach`` of each radius. An infinite radius stays so even for a share of 0."""
+    return np.multiply(reach, radii, out=radii.copy(), where=np.isfinite(radii))
+
+
 def closest_pairs(
-    points: np.ndarray, radii: np.ndarray, members: np.ndarray, member_ids: np.ndarray, k: int
+    points: np.ndarray, radii: np.ndarray, members: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Point numbers, member numbers and distances of each point's ``k`` nearest members.
 
@@ -57,7 +113,7 @@ def closest_pairs(
         point, member = np.divmod(shortlist, len(members))
 
         distance = _distances(members[member], block[point])
-        order = np.lexsort((member_ids[member], distance, point))
+        order = np.lexsort((member, distance, point))
         place = np.arange(len(order)) - np.searchsorted(point, point)
         kept = order[(place < k) & (distance[order] <= radius[point])]
         found.append((point[kept] + start, member[kept], distance[kept]))

@@ -19,8 +19,8 @@ _STANDARD_ERRORS = 4.0
 # Up to this many rows, the values in a feature's bracket safely fit into one aggregation buffer.
 ONE_BUFFER_ROWS = 20_000_000
 
-# With this many values drawn, a rank error of 0.1 % is more than six standard errors.
-ESTIMATE_VALUES = 10_000_000
+# A sketch errs by at most one rank in this many.
+_SKETCH_ACCURACY = 2_000
 
 
 @dataclass(frozen=True)
@@ -75,23 +75,22 @@ def summarise_features(
     return summaries
 
 
-def estimate_medians(
-    rows: DataFrame, features: Sequence[str], drawn_values: int = ESTIMATE_VALUES
-) -> DataFrame:
-    """``feature, value_rows, fill_value``, with exact counts and the medians of a random sample.
+def estimate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``feature, value_rows, fill_value``: exact counts, and medians within 0.1 % of their rank.
 
-    The sample is sized for the feature with the fewest values, so what is shuffled and ordered
-    stops growing with the table.
+    This takes one pass, in which each task sends on one sketch of bounded size per feature.
     """
-    counts = dict(finite_cells(rows, features).groupBy("feature_no").count().collect())
-    fraction = drawn_values / min(counts.values(), default=1)
-    drawn = rows.sample(fraction, seed=1) if fraction < 1 else rows
-    summaries = summarise_features(drawn, features)
-    medians = {name: summary.median for name, summary in summaries.items()}
-    return local_table(
-        rows.sparkSession,
-        [(name, counts.get(no, 0), medians.get(name)) for no, name in enumerate(features)],
-        "feature string, value_rows bigint, fill_value double",
+    unseen = [(feature_no, None) for feature_no in range(len(features))]
+    cells = local_table(rows.sparkSession, unseen, "feature_no int, value double")
+    return (
+        cells.union(finite_cells(rows, features))
+        .groupBy("feature_no")
+        .agg(
+            F.count("value").alias("value_rows"),
+            F.percentile_approx("value", 0.5, _SKETCH_ACCURACY).alias("fill_value"),
+        )
+        .withColumn("feature_no", F.lit(list(features))[F.col("feature_no")])
+        .withColumnRenamed("feature_no", "feature")
     )
 
 

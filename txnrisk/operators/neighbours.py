@@ -1,20 +1,21 @@
 """Nearest-neighbour joins by Euclidean distance over the ``features`` array.
 
-The corpus is divided into cells around k-means centres. A query meets the rows of a cell in a
-grouped equi-join, and only its best few matches leave the task. There are two such joins:
+The corpus is divided around k-means centres on two levels, both of fixed size: into regions, which
+Spark shares out, and within a task into cells. A query meets a region in a grouped equi-join, and
+only its best few matches leave the task. There are two such joins:
 
-1. Each query searches its home cell. Its last neighbour there sets its radius.
-2. It searches the other cells whose borders lie within that radius. No other cell can hold a
-   nearer row, so the result is exact.
+1. Each query searches its home region. Its last neighbour there sets its radius.
+2. It searches the other regions whose borders lie within that radius.
 
-An approximate search visits only the cells within some share of the radius. That share is measured
-on a pilot sample of the queries, so the recall does not rest on assumptions about the data.
+The same rule picks the cells within a region. No other can hold a nearer row, so the result is
+exact. An approximate search visits only what lies within some share of the radius. That share is
+measured on a pilot sample of the queries, so the recall does not rest on assumptions about the data.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +24,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from txnrisk.frames import local_table, materialize
+from txnrisk.functions import distances
 from txnrisk.functions.arrays import map_features, to_matrix, true_positions
-from txnrisk.functions.distances import border_distances, closest_pairs, squared_distances
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.operators.lottery import draw_rows
 from txnrisk.operators.ordering import first_per_group
@@ -37,20 +38,22 @@ from txnrisk.session import shuffle_width
 
 NEIGHBOURS = 5
 
-# One task holds at most about this many corpus rows, and as many queries.
-BLOCK_ROWS = 50_000
+# Bounds the centres that are broadcast and the counts that are collected. Beyond it regions grow,
+# and are cut into blocks like any crowded region.
+_MOST_REGIONS = 32_768
 
-# Bounds the centres that are broadcast and the per-cell counts that are collected.
-_MOST_CELLS = 32_768
+_SAMPLE_ROWS_PER_REGION = 50
+_PILOT_QUERIES = 500
 
-# Smaller or fewer cells than this cost more to set up than they save.
-_FEWEST_CELL_ROWS, _FEWEST_CELLS = 1_000, 4
 
-# Cells per square root of the corpus size. Exact search visits many cells, so it uses larger ones.
-_EXACT_FINENESS, _APPROXIMATE_FINENESS = 1 / 20, 1 / 8
+@dataclass(frozen=True)
+class SearchSizes:
+    """How the work is divided, which never changes an exact result."""
 
-_SAMPLE_ROWS_PER_CELL = 50
-_PILOT_QUERIES = 400
+    region_rows: int = 8_192
+    cell_rows: int = 256
+    block_rows: int = 50_000
+    """One task holds at most about this many corpus rows, and as many queries."""
 
 
 def nearest_neighbours(
@@ -59,51 +62,53 @@ def nearest_neighbours(
     key: str,
     k: int = NEIGHBOURS,
     recall: float | None = None,
-    block_rows: int = BLOCK_ROWS,
+    sizes: SearchSizes = SearchSizes(),
 ) -> DataFrame:
     """``key, neighbour_rank, neighbour_id, distance``: the ``k`` corpus rows nearest each query.
 
     The bigint ``key`` identifies a query and ``txn_id`` a corpus row; the lower id wins a tie.
     With ``recall``, about that share of the neighbours are the true ones. Distances are exact.
     """
-    fineness = _EXACT_FINENESS if recall is None else _APPROXIMATE_FINENESS
-    cells = _Cells.divide(corpus, k, fineness, block_rows)
-    found = cells.search(queries.selectExpr(f"{key} AS query_id", "features"), recall)
+    regions = _Regions.divide(corpus, k, sizes)
+    found = regions.search(queries.selectExpr(f"{key} AS query_id", "features"), recall)
     return found.selectExpr(f"query_id AS {key}", "neighbour_rank", "neighbour_id", "distance")
 
 
 def nearest_others(rows: DataFrame, k: int = NEIGHBOURS, recall: float | None = None) -> DataFrame:
     """Each row's ``k`` nearest other rows. A copy under another id is one, at distance 0."""
-    found = nearest_neighbours(rows, rows, ID, k + 1, recall)
+    # Every row finds itself, which must not count towards the recall.
+    with_itself = None if recall is None else (k * recall + 1) / (k + 1)
+    found = nearest_neighbours(rows, rows, ID, k + 1, with_itself)
     others = found.where(F.col("neighbour_id") != F.col(ID))
     return first_per_group(others, [ID], ["neighbour_rank"], k, "neighbour_rank")
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """A corpus as ``neighbour_id, features, cell``, with each cell's centre and row count."""
+class _Regions:
+    """A corpus as ``neighbour_id, features, region``, with each region's centre and row count."""
 
     members: DataFrame
     centres: Broadcast
-    sizes: dict[int, int]
+    counts: dict[int, int]
     k: int
-    block_rows: int
+    sizes: SearchSizes
 
     @classmethod
-    def divide(cls, corpus: DataFrame, k: int, fineness: float, block_rows: int) -> _Cells:
+    def divide(cls, corpus: DataFrame, k: int, sizes: SearchSizes) -> _Regions:
         rows = corpus.selectExpr(f"{ID} AS neighbour_id", "features")
-        centres = corpus.sparkSession.sparkContext.broadcast(_fit_centres(rows, fineness))
+        centres = corpus.sparkSession.sparkContext.broadcast(_fit_centres(rows, sizes.region_rows))
         # Of identical rows only the k lowest ids can ever be chosen, so a flood of copies is
         # thinned before it can crowd a cell. 128 bits of hash sort far faster than the features.
         identity = [F.xxhash64("features"), F.xxhash64(F.lit(1), "features")]
         thinned = first_per_group(rows, identity, ["neighbour_id"], k, "copy").drop("copy")
-        members = materialize(thinned.withColumn("cell", _home_cell(centres)))
-        return cls(members, centres, dict(members.groupBy("cell").count().collect()), k, block_rows)
+        members = materialize(thinned.withColumn("region", _home_region(centres)))
+        return cls(members, centres, dict(members.groupBy("region").count().collect()), k, sizes)
 
     def search(self, queries: DataFrame, recall: float | None) -> DataFrame:
         """The ranked neighbours of rows of ``query_id, features``."""
-        queries = materialize(queries.withColumn("cell", _home_cell(self.centres)))
-        at_home = self._best(self._match(queries.withColumn("radius", F.lit(math.inf))))
+        queries = materialize(queries.withColumn("region", _home_region(self.centres)))
+        reach = 1.0 if recall is None else self._reach_for(queries, recall)
+        at_home = self._best(self._match(queries.withColumn("radius", F.lit(math.inf)), reach))
         if len(self.centres.value) == 1:
             return at_home
 
@@ -111,69 +116,92 @@ class _Cells:
         last = at_home.where(F.col("neighbour_rank") == self.k)
         radii = last.selectExpr("query_id", "distance AS radius")
         queries = queries.join(radii, "query_id", "left").fillna(math.inf, "radius")
-        reach = 1.0 if recall is None else self._reach_for(queries, recall)
-        routed = materialize(queries.withColumn("cell", _other_cells(self.centres, reach)))
-        elsewhere = self._match(routed.withColumn("cell", F.explode("cell")))
+        routed = materialize(queries.withColumn("region", _other_regions(self.centres, reach)))
+        elsewhere = self._match(routed.withColumn("region", F.explode("region")), reach)
         return self._best(at_home.drop("neighbour_rank").unionByName(elsewhere))
 
-    def _match(self, visits: DataFrame) -> DataFrame:
-        """Match each visit with its nearest members of the ``cell``, within its ``radius``.
+    def _match(self, visits: DataFrame, reach: float) -> DataFrame:
+        """Match each visit with its nearest members of the ``region``, within its ``radius``."""
+        k, cell_rows = self.k, self.sizes.cell_rows
+        in_blocks = self._blocking(dict(visits.groupBy("region").count().collect()))
+
+        def match_block(visitors: pa.Table, members: pa.Table) -> pa.Table:
+            members = members.sort_by("neighbour_id")
+            found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+            if visitors.num_rows and members.num_rows:
+                points, others = to_matrix(visitors["point"]), to_matrix(members["features"])
+                radii = visitors["radius"].to_numpy()
+                found = distances.search_cells(points, radii, others, k, cell_rows, reach)
+            return _named_pairs(visitors, members, *found)
+
+        return (
+            in_blocks(visits.withColumnRenamed("features", "point"), "query_id", "lane", "shard")
+            .cogroup(in_blocks(self.members, "neighbour_id", "shard", "lane"))
+            .applyInArrow(match_block, "query_id bigint, neighbour_id bigint, distance double")
+        )
+
+    def _blocking(self, visitors: dict[int, int]) -> Callable[..., GroupedData]:
+        """A function that groups members or visits into blocks, given the visits per region.
 
-        A cell with too many members is cut into shards and one with too many visits into lanes.
-        Every shard meets every lane of its cell, so no task grows with a cell's popularity.
+        A region with too many members is cut into shards and one with too many visits into lanes.
+        Every shard meets every lane of its region, so no task grows with a region's popularity.
         """
-        spark, k = visits.sparkSession, self.k
+        spark, most = self.members.sparkSession, self.sizes.block_rows
         blocks = [
-            (cell, *[math.ceil(rows / self.block_rows) for rows in (self.sizes[cell], visitors)])
-            for cell, visitors in visits.groupBy("cell").count().collect()
-            if cell in self.sizes
+            (region, math.ceil(self.counts[region] / most), math.ceil(visitors[region] / most))
+            for region in self.counts.keys() & visitors.keys()
         ]
-        layout = F.broadcast(local_table(spark, blocks, "cell int, shards int, lanes int"))
+        layout = F.broadcast(local_table(spark, blocks, "region int, shards int, lanes int"))
         pairings = sum(shards * lanes for _, shards, lanes in blocks)
-        tasks = max(min(pairings, 2 * shuffle_width(spark)), 1)
+        tasks = 2 * max(min(pairings, shuffle_width(spark)), 1)
 
         def in_blocks(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-            placed = rows.join(layout, "cell").selectExpr(
+            placed = rows.join(layout, "region").selectExpr(
                 *rows.columns,
                 f"int(pmod(xxhash64({key}), {own}s)) AS {own}",
                 f"explode(sequence(0, {other}s - 1)) AS {other}",
             )
-            block = ("cell", "shard", "lane")
+            block = ("region", "shard", "lane")
             return placed.repartition(tasks, *block).groupBy(*block)
 
-        def match_block(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return _closest(visitors, members, k).drop_columns("cell")
-
-        return (
-            in_blocks(visits.withColumnRenamed("features", "point"), "query_id", "lane", "shard")
-            .cogroup(in_blocks(self.members, "neighbour_id", "shard", "lane"))
-            .applyInArrow(match_block, "query_id bigint, neighbour_id bigint, distance double")
-        )
+        return in_blocks
 
     def _reach_for(self, queries: DataFrame, recall: float) -> float:
-        """The share of their radius within which pilots find ``recall`` of their neighbours.
+        """The share of their final radius within which pilots find ``recall`` of their neighbours.
 
-        The pilots' true neighbours take one pass over the corpus.
+        The pilots' true neighbours take one pass over the corpus. A radius only ever shrinks
+        towards its final value, so a search visits at least the cells that this foresees.
         """
-        drawn = draw_rows(queries, _PILOT_QUERIES, DEFAULT_SEED, "pilots", "query_id")
-        pilots, k = drawn.withColumnRenamed("features", "point").toArrow(), self.k
-        if not pilots.num_rows:
+        pilots = draw_rows(queries, _PILOT_QUERIES, DEFAULT_SEED, "pilots", "query_id").toArrow()
+        if not pilots.num_rows or not self.counts:
             return 1.0
-
-        def match_pilots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _closest(pilots, pa.table(batch), k).to_batches()
-
-        matches = self.members.mapInArrow(
-            match_pilots, "query_id bigint, neighbour_id bigint, distance double, cell int"
+        points, k, cell_rows = to_matrix(pilots["features"]), self.k, self.sizes.cell_rows
+
+        def match_pilots(members: pa.Table) -> pa.Table:
+            members = members.sort_by("neighbour_id")
+            others, radii = to_matrix(members["features"]), np.full(len(points), np.inf)
+            pilot, member, distance = distances.closest_pairs(points, radii, others, k)
+            centres, cells = distances.form_cells(others, cell_rows)
+            homes = distances.squared_distances(points, centres).argmin(axis=1)
+            borders = distances.border_distances(points, centres, homes)[pilot, cells[member]]
+            pairs = _named_pairs(pilots, members, pilot, member, distance)
+            pairs = pairs.append_column("region", members["region"].take(member))
+            return pairs.append_column("border", [borders])
+
+        shards = self._blocking(dict.fromkeys(self.counts, 1))
+        matches = shards(self.members, "neighbour_id", "shard", "lane").applyInArrow(
+            match_pilots,
+            "query_id bigint, neighbour_id bigint, distance double, region int, border double",
         )
-        truth = self._best(matches).toArrow()
-        pilot = pc.index_in(truth["query_id"], pilots["query_id"]).to_numpy()
-        borders = border_distances(
-            to_matrix(pilots["point"]), self.centres.value, pilots["cell"].to_numpy()
-        )[pilot, truth["cell"].to_numpy()]
-        radii = pilots["radius"].to_numpy()[pilot]
-        needed = np.divide(borders, radii, out=np.zeros(len(pilot)), where=borders > 0)
+        radius = F.max("distance").over(Window.partitionBy("query_id"))
+        truth = self._best(matches).withColumn("radius", radius).toArrow()
+        borders, radii = truth["border"].to_numpy(), truth["radius"].to_numpy()
+        if len(self.centres.value) > 1:
+            pilot = pc.index_in(truth["query_id"], pilots["query_id"]).to_numpy()
+            homes = pilots["region"].to_numpy()
+            to_regions = distances.border_distances(points, self.centres.value, homes)
+            borders = np.maximum(borders, to_regions[pilot, truth["region"].to_numpy()])
+        needed = np.divide(borders, radii, out=np.zeros(len(radii)), where=borders > 0)
         return float(np.quantile(needed, recall, method="higher")) * (1 + 1e-9)
 
     def _best(self, matches: DataFrame) -> DataFrame:
@@ -181,63 +209,53 @@ class _Cells:
         return first_per_group(matches, ["query_id"], order, self.k, "neighbour_rank")
 
 
-def _closest(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each visitor's ``k`` nearest members within its radius, and the cells that they are in."""
-    visitor = member = np.empty(0, dtype=np.int64)
-    distance = np.empty(0)
-    if visitors.num_rows and members.num_rows:
-        visitor, member, distance = closest_pairs(
-            to_matrix(visitors["point"]),
-            visitors["radius"].to_numpy(),
-            to_matrix(members["features"]),
-            members["neighbour_id"].to_numpy(),
-            k,
-        )
+def _named_pairs(
+    queries: pa.Table, members: pa.Table, query: np.ndarray, member: np.ndarray, distance: np.ndarray
+) -> pa.Table:
     return pa.table(
         {
-            "query_id": visitors["query_id"].take(visitor),
+            "query_id": queries["query_id"].take(query),
             "neighbour_id": members["neighbour_id"].take(member),
             "distance": distance,
-            "cell": members["cell"].take(member),
         }
     )
 
 
-def _fit_centres(rows: DataFrame, fineness: float) -> np.ndarray:
+def _fit_centres(rows: DataFrame, region_rows: int) -> np.ndarray:
     """Centres decide only how the work is divided, so a rough fit to a sample will do."""
-    count = rows.count()
-    cells = min(int(fineness * math.sqrt(count)), count // _FEWEST_CELL_ROWS, _MOST_CELLS)
-    if cells < _FEWEST_CELLS:
+    regions = min(math.ceil(rows.count() / region_rows), _MOST_REGIONS)
+    if regions <= 1:
         return np.zeros((1, 0))
     sample = (
-        draw_rows(rows, _SAMPLE_ROWS_PER_CELL * cells, DEFAULT_SEED, "centres", "neighbour_id")
-        .repartition(math.ceil(cells / 100), "neighbour_id")
+        draw_rows(rows, _SAMPLE_ROWS_PER_REGION * regions, DEFAULT_SEED, "centres", "neighbour_id")
+        .repartition(math.ceil(regions / 100), "neighbour_id")
         .sortWithinPartitions("neighbour_id")
         .select(array_to_vector(F.col("features")).alias("features"))
     )
-    kmeans = KMeans(k=cells, initMode="random", maxIter=4, seed=DEFAULT_SEED)
+    kmeans = KMeans(k=regions, initMode="random", maxIter=4, seed=DEFAULT_SEED)
     return np.unique(kmeans.fit(materialize(sample)).clusterCenters(), axis=0)
 
 
-def _home_cell(centres: Broadcast) -> Column:
+def _home_region(centres: Broadcast) -> Column:
     """The number of the centre that is nearest to a row."""
 
     def nearest(points: np.ndarray) -> pa.Array:
-        return pa.array(squared_distances(points, centres.value).argmin(axis=1), pa.int32())
+        squared = distances.squared_distances(points, centres.value)
+        return pa.array(squared.argmin(axis=1), pa.int32())
 
     return _against_centres(centres, nearest, "int") if len(centres.value) > 1 else F.lit(0)
 
 
-def _other_cells(centres: Broadcast, reach: float) -> Column:
-    """The cells, besides its own ``cell``, that come within ``reach`` of a query's ``radius``."""
+def _other_regions(centres: Broadcast, reach: float) -> Column:
+    """The regions, besides its own, that come within ``reach`` of a query's ``radius``."""
 
-    def within_reach(points: np.ndarray, homes: np.ndarray, radii: np.ndarray) -> pa.Array:
-        limits = np.multiply(reach, radii, out=radii.copy(), where=np.isfinite(radii))
-        wanted = border_distances(points, centres.value, homes) <= limits[:, None]
+    def near_enough(points: np.ndarray, homes: np.ndarray, radii: np.ndarray) -> pa.Array:
+        limits = distances.within_reach(radii, reach)
+        wanted = distances.border_distances(points, centres.value, homes) <= limits[:, None]
         wanted[np.arange(len(points)), homes] = False
         return true_positions(wanted)
 
-    return _against_centres(centres, within_reach, "array<int>", "cell", "radius")
+    return _against_centres(centres, near_enough, "array<int>", "region", "radius")
 
 
 def _against_centres(
