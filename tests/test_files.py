@@ -92,10 +92,15 @@ def test_files_on_disk_are_scored_like_uploads(spark, small_dir, tmp_path):
     raw = tables.read(small_dir, "card_txns").to_pandas().replace([-np.inf, np.inf], np.nan)
     raw.rename(columns=CSV_NAMES).to_csv(tmp_path / "sound.csv", index=False)
     raw.to_csv(tmp_path / "misnamed.csv")
+    (tmp_path / "no bytes.csv").touch()
     output = str(tmp_path / "output")
     report = files.score_csv_files(spark, str(tmp_path / "*.csv"), output, small_dir).collect()
     statuses = {Path(row.file_name).name: (row.status, row.scored_rows) for row in report}
-    assert statuses == {"sound.csv": ("ok", len(raw)), "misnamed.csv": ("missing_columns", 0)}
+    assert statuses == {
+        "sound.csv": ("ok", len(raw)),
+        "misnamed.csv": ("missing_columns", 0),
+        "no%20bytes.csv": ("empty", 0),
+    }
 
     (path,) = Path(current_version(spark, output)).glob("scored/*/*/part-*")
     returned = pd.read_csv(path).merge(scoring.predict_fraud(spark, small_dir).toPandas())
@@ -110,6 +115,10 @@ def test_an_export_has_a_header_in_every_file_and_replaces_the_last(spark, small
     expected = ",".join(["txn_id", "merchant_id", *tables.HEADER, *RESULT_NAMES])
     assert {path.read_text().splitlines()[0] for path in paths} == {expected}
 
+    scoring.scored_csv_export(spark, small_dir, output)
+    everything = spark.read.csv(output, header=True, recursiveFileLookup=True)
+    assert everything.count() == everything.select("txn_id").distinct().count() == 500
+
     empty = tables.write(tmp_path / "data", card_txns=tables.payments([]))
     assert scoring.scored_csv_export(spark, empty, output, model_dir=small_dir).count() == 0
 

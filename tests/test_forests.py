@@ -1,5 +1,7 @@
 """Applying, trimming and growing forests."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -8,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from tests.support import brute_force
 from tests.support.frames import forest_of, prepared_rows, random_tree
 from txnrisk.errors import ModelNotFoundError, TrainingDataError
+from txnrisk.models import forest as forests
 from txnrisk.models import weighted_trees
 from txnrisk.models.balanced_forest import fit_balanced_forest
 from txnrisk.models.forest import Forest
@@ -74,7 +77,6 @@ def test_the_node_table_scores_as_the_spark_ml_models_that_it_came_from(training
             return model
 
     monkeypatch.setattr(weighted_trees, "RandomForestClassifier", Recording)
-    monkeypatch.setattr(weighted_trees, "_BATCH_ROW_VISITS", 0)
     forest = fit_forest(training, ForestSettings(n_trees=50, max_depth=6), features=NAMES)
     assert len(models) == 2 and list(forest.tree_sizes) == list(range(50))
 
@@ -96,9 +98,27 @@ def test_no_node_below_the_minimum_is_split(training, examples):
     np.testing.assert_allclose(trimmed.score(training).orderBy("txn_id").toPandas().score, expected)
 
 
-@pytest.mark.parametrize("group_rows", [10_000, 0], ids=["bags as groups", "bags spread out"])
-def test_every_balanced_tree_sees_equally_many_of_each_class(training, examples, group_rows):
-    forest = fit_balanced_forest(training, n_trees=6, features=NAMES, group_rows=group_rows)
+def test_leaves_of_one_row_grow_however_many_rows_there_are(spark):
+    rows = spark.range(0, 600_000, numPartitions=8).selectExpr(
+        "int(id = 0) AS is_fraud", "array(double(id % 2), double(id % 3)) AS features"
+    )
+    # One cell of the grid is emptied but for its only fraud.
+    rows = rows.where("is_fraud = 1 OR features != array(0D, 0D)")
+    nodes = fit_tree(rows, features="ab").nodes.toPandas()
+    assert nodes.row_count.max() > 500_000 and nodes.row_count.min() == 1
+
+
+def test_shards_store_the_wide_rows_only_once(spark, training, monkeypatch):
+    stored, materialize = [], forests.materialize
+    monkeypatch.setattr(forests, "materialize", lambda r: stored.append(r.columns) or materialize(r))
+    stumps = [("a", float(cut), (1, 0), (0, 1)) for cut in range(4)]
+    scored = forest_of(spark, NAMES, *stumps, shard_nodes=3).score(training)
+    assert ["features" in columns for columns in stored] == [True] + [False] * 4
+    assert sorted(scored.collect()) == sorted(forest_of(spark, NAMES, *stumps).score(training).collect())
+
+
+def test_every_balanced_tree_sees_equally_many_of_each_class(training, examples):
+    forest = fit_balanced_forest(training, n_trees=6, features=NAMES)
     nodes = forest.nodes.toPandas()
     roots = nodes[nodes.node_no == 0]
     assert sorted(roots.tree_id) == list(range(6))
@@ -115,5 +135,5 @@ def test_a_balanced_forest_needs_both_classes(training):
 
 def test_rows_that_cannot_be_told_apart_stay_in_one_leaf(spark):
     alike = prepared_rows(spark, np.ones((20, 4)), [0, 0, 0, 1] * 5)
-    for fit in (fit_tree, fit_balanced_forest):
+    for fit in (fit_tree, partial(fit_balanced_forest, n_trees=8)):
         assert fit(alike, features=NAMES).score(alike).first().score == pytest.approx(0.5)

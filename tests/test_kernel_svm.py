@@ -5,8 +5,9 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.frames import prepared_rows
-from txnrisk.errors import TrainingDataError
+from txnrisk.errors import NotConvergedError, TrainingDataError
 from txnrisk.models.kernel_svm import KernelMap, fit_kernel_svm
+from txnrisk.models.spark_classifier import SVM_ITERATION_LIMIT
 
 
 def test_products_of_coordinates_approximate_the_kernel():
@@ -29,6 +30,24 @@ def test_a_ring_of_frauds_is_separated_from_its_centre(spark):
     assert unseen.score.mean() == pytest.approx(unseen.is_fraud.mean(), abs=0.02)
 
 
+def test_the_fit_ends_at_its_tolerance_and_never_at_its_limit(spark):
+    random = np.random.default_rng(2)
+    labels = (random.random(600) < 0.2).astype(int)
+    rows = prepared_rows(spark, random.normal(size=(600, 3)) + labels[:, None], labels).coalesce(1)
+    usual, patient = (
+        fit_kernel_svm(rows, iteration_limit=limit, calibrate=False)
+        for limit in (SVM_ITERATION_LIMIT, 10 * SVM_ITERATION_LIMIT)
+    )
+    np.testing.assert_array_equal(usual.plane, patient.plane)
+    with pytest.raises(NotConvergedError):
+        fit_kernel_svm(rows, iteration_limit=3)
+
+
+def test_without_a_signal_all_scores_are_the_share_of_frauds(spark):
+    rows = prepared_rows(spark, np.ones((60, 2)), [0, 0, 0, 1] * 15).coalesce(1)
+    assert fit_kernel_svm(rows).score(rows).first().score == pytest.approx(0.25, abs=0.01)
+
+
 def test_both_classes_are_needed(spark):
     with pytest.raises(TrainingDataError, match="both classes"):
         fit_kernel_svm(prepared_rows(spark, np.eye(3)))

@@ -1,7 +1,10 @@
 """Streams end in the same result whatever the arrival order, the batches and the restarts."""
 
 import os
+import re
 import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,11 +13,17 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import tables
 from tests.support.comparing import assert_matches_sql, run_sql
-from txnrisk.frames import local_table
+from tests.support.frames import plan_of
+from txnrisk.frames import local_table, materialize
+from txnrisk.models.bundle import Bundle
+from txnrisk.operators.score_log import labels_for
 from txnrisk.plans.preparation_sql import COMPLETE_REQUESTS
 from txnrisk.sources.keyed_table import KeyedTable
 from txnrisk.sources.storage import current_version
+from txnrisk.sources.tables import read_table
 from txnrisk.streaming import monitoring, monitoring_sql, serving, serving_sql
+from txnrisk.streaming.folder_watch import FolderScorer
+from txnrisk.streaming.runner import BatchLog, catch_up
 
 UPSERTING_STREAMS = [
     (serving.stream_flag_rate, "score_requests", serving_sql.HOURLY_FLAG_RATE),
@@ -33,10 +42,11 @@ def deliveries(source_dir, folder, streamed: str):
     (folder / f"{streamed}.parquet").mkdir()
     order = np.random.default_rng(0).permutation(rows.num_rows)
     for number, part in enumerate(np.array_split(order, 3)):
-        path = folder / f"{streamed}.parquet" / f"{number}.parquet"
+        path = folder / f"{number}.part"
         pq.write_table(rows.take(part), path)
         written = time.time() - number * 365 * 86400
         os.utime(path, (written, written))
+        path.rename(folder / f"{streamed}.parquet" / f"{number}.parquet")
         yield number
 
 
@@ -93,4 +103,78 @@ def test_a_keyed_table_keeps_the_highest_row_through_merges(spark, tmp_path):
             expected[key] = max(expected.get(key, age), age)
         stored = sorted(table.read().collect())
         assert stored == [(key, age, f"{key}@{age}") for key, age in sorted(expected.items())]
-    assert current_version(spark, str(tmp_path)).endswith("000003")
+
+
+def test_a_keyed_table_rewrites_each_row_only_a_few_times(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int", ("key",), ("key",), merge_every=2)
+    for key in range(16):
+        table.upsert(local_table(spark, [(key,)], "key int"))
+    assert table.read().count() == 16
+    assert spark.read.parquet(f"{tmp_path}/upsert-*").count() == 3 * 16
+
+
+def test_a_batch_gets_its_labels_without_shuffling_the_payments(spark, medium_dir):
+    payments, log = (read_table(spark, medium_dir, name) for name in ("card_txns", "score_log"))
+    for part in range(3):
+        batch = materialize(log.where(f"score_id % 3 = {part}"))
+        labels = labels_for(batch, payments)
+        assert re.search(r"BroadcastHashJoin.*\n.*Filter.*\n.*Scan parquet", plan_of(labels))
+        assert "GreaterThanOrEqual(txn_id" in plan_of(labels)
+        assert labels.count() == payments.join(batch, "txn_id", "left_semi").count()
+
+
+def test_a_stream_is_scored_by_a_forest_in_shards(spark, hostile_dir, monkeypatch):
+    bundle = Bundle.load(spark, hostile_dir)
+    in_shards = replace(bundle, model=replace(bundle.model, shard_nodes=3_000))
+    monkeypatch.setattr(Bundle, "load", lambda *_: in_shards)
+    verdicts = serving.stream_score_requests(spark, hostile_dir)
+    assert_matches_sql(verdicts, serving_sql.SCORED_REQUESTS, hostile_dir)
+
+
+def test_a_stream_with_an_interval_stays_up_until_it_is_stopped(spark, hostile_dir, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    arrivals = deliveries(hostile_dir, data, "score_requests")
+    next(arrivals)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(serving.stream_score_requests, spark, str(data), output, every="0 seconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for _ in arrivals:
+                catch_up(query)
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), serving_sql.SCORED_REQUESTS, data)
+
+
+def test_a_watched_folder_is_scored_once_across_a_crash(spark, small_dir, tmp_path, monkeypatch):
+    incoming, output = tmp_path / "incoming", str(tmp_path / "output")
+    incoming.mkdir()
+
+    def arrive(name, *lines):
+        # These files are made up for the test.
+        (tmp_path / name).write_text("\r".join([",".join(tables.HEADER), *lines]) if lines else "")
+        (tmp_path / name).rename(incoming / name)
+
+    def append_and_crash(log, batch_id, **rows):
+        append(log, batch_id, **rows)
+        raise InterruptedError
+
+    append = BatchLog.append
+    with FolderScorer(spark, str(incoming), output, small_dir) as scorer:
+        arrive("a.csv", "1,2", "", "1,2")
+        scorer.catch_up()
+        assert scorer.verdicts().count() == 2
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(BatchLog, "append", append_and_crash)
+            arrive("b.csv", "3")
+            scorer.catch_up()
+    arrive("c.csv", "1", "broken")
+    arrive("d.csv")
+    with FolderScorer(spark, str(incoming), output, small_dir) as scorer:
+        scorer.catch_up()
+    lines = sorted((row.file_name[-5], row.line_no) for row in scorer.verdicts().collect())
+    assert lines == [("a", 1), ("a", 3), ("b", 1)]
+    statuses = [row.status for row in sorted(scorer.report().collect())]
+    assert statuses == ["ok", "ok", "bad_line", "empty"]

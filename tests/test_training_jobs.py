@@ -165,6 +165,12 @@ def test_the_whole_run_from_a_csv_file(spark, tmp_path):
     assert read_published(spark, str(output / "profile"), "amount_histogram").count() == 200
     bundle = Bundle.load(spark, str(output / "bundle"))
     assert bundle.threshold == report.threshold["tuned_rf_best"]
+    assert read_published(spark, str(output / "attributions"), "shap_values").count() == 200 * 31
+
+    new = tables.payments([1] * 20, seed=1).rename_columns({"txn_id": "request_id"})
+    folder = tables.write(tmp_path / "new", score_requests=new)
+    reasons = explanation.flagged_request_reasons(spark, folder, str(output / "bundle"))
+    assert {row.feature for row in reasons.where("reason_rank = 1").collect()} == {"v4", "v14"}
 
 
 def test_the_whole_run_needs_its_data(spark, tmp_path):

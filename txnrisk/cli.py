@@ -5,10 +5,9 @@ import logging
 from collections.abc import Sequence
 
 from txnrisk.errors import TxnRiskError
-from txnrisk.functions.verdicts import DEFAULT_THRESHOLD
-from txnrisk.plans import files, profiling, scoring, selection
+from txnrisk.plans import explanation, files, profiling, scoring, selection
 from txnrisk.session import build_session
-from txnrisk.streaming import serving
+from txnrisk.streaming import folder_watch, serving
 
 # Each command's job, and what it takes as its data.
 _BUILDING_COMMANDS = {
@@ -21,6 +20,8 @@ _SCORING_COMMANDS = {
     "score-files": (files.score_csv_files, "CSV files of payments"),
     "score-uploads": (files.batch_score_uploads, "a data folder"),
     "score-requests": (serving.stream_score_requests, "a data folder"),
+    "watch": (folder_watch.watch_folder, "the folder in which CSV files arrive"),
+    "explain": (explanation.explain_bundle, "a data folder"),
 }
 
 
@@ -50,5 +51,5 @@ def _parser() -> argparse.ArgumentParser:
         if name in _SCORING_COMMANDS:
             command.add_argument("--model", dest="model_dir", required=True, help="a saved bundle")
         if job is files.score_csv_files:
-            command.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
+            command.add_argument("--threshold", type=float, help="by default the bundle's own")
     return parser

@@ -21,5 +21,13 @@ class TrainingDataError(TxnRiskError, ValueError):
     """The training rows cannot support the requested fit."""
 
 
+class ColumnTypeError(TxnRiskError, TypeError):
+    """A column that the job takes as a feature is not numeric."""
+
+
+class NotConvergedError(TxnRiskError, ArithmeticError):
+    """An iterative fit or estimate reached its safety limit before its tolerance."""
+
+
 class ConfigurationError(TxnRiskError, RuntimeError):
     """The Spark session lacks a setting that the job needs."""

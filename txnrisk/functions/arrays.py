@@ -28,11 +28,19 @@ def true_positions(mask: np.ndarray) -> pa.ListArray:
 
 
 def map_features(kernel: Callable[..., pa.Array], result_type: str, *others: str) -> Column:
-    """Call ``kernel`` with each batch's ``features`` as a matrix and ``others`` as vectors."""
+    """Call ``kernel`` with each batch's ``features`` as a matrix and ``others`` as vectors.
+
+    Rows whose ``features`` are null are kept from the kernel, and their result is null.
+    """
 
     def apply(features: pa.Array, *columns: pa.Array) -> pa.Array:
-        vectors = [column.to_numpy(zero_copy_only=False) for column in columns]
-        return kernel(to_matrix(features), *vectors)
+        given = features.is_valid().to_numpy(zero_copy_only=False)
+        if not given.any():
+            return pa.nulls(len(given))
+        vectors = [column.to_numpy(zero_copy_only=False)[given] for column in columns]
+        return kernel(to_matrix(features.drop_null()), *vectors).take(
+            pa.array(given.cumsum() - 1, mask=~given)
+        )
 
     # Declared non-deterministic only so that a later filter does not run the kernel again.
     return F.arrow_udf(apply, result_type).asNondeterministic()("features", *others)

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Model(Protocol):
-    """Anything that can tell how likely payments are to be frauds, and be stored as a table."""
+    """Anything that can tell how likely payments are to be frauds, and be stored in a folder."""
 
     TABLE: ClassVar[str]
 
     def score(self, prepared: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1, to rows with a ``features`` array."""
+        """Add ``score``, from 0 to 1, to rows with a ``features`` array; null where that is null."""
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """Everything that was fitted, to be stored under the name ``TABLE``."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write everything that was fitted to ``folder``, which includes the table ``TABLE``."""
 
     @classmethod
-    def from_table(cls, table: DataFrame, features: Sequence[str]) -> Model:
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> Model:
         """Restore the model that was fitted on the named features."""

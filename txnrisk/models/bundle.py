@@ -1,15 +1,17 @@
-"""Everything needed to score raw payments, and how it is saved and loaded.
+"""Everything needed to score and explain raw payments, and how it is saved and loaded.
 
 A saved bundle is a folder of ordinary tables, laid out like the model in service, so a newly
-trained model can take that one's place in any job.
+trained model can take that one's place in any job that has a ``model_dir``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.errors import ModelNotFoundError
 from txnrisk.frames import local_table
@@ -18,61 +20,70 @@ from txnrisk.models import Model
 from txnrisk.models.forest import Forest
 from txnrisk.models.kernel_svm import KernelSvm
 from txnrisk.models.neighbour_vote import NeighbourVote
+from txnrisk.models.spark_classifier import SparkClassifier
 from txnrisk.operators.preparation import Preparation
+from txnrisk.session import run_together
 from txnrisk.sources import storage
-from txnrisk.sources.tables import publish_tables, table_path
+from txnrisk.sources.tables import read_model_table, write_table
 
 _PREPARATION_TABLE = "forest_features"
 _DECISION_TABLE = "decision"
-_MODELS_BY_TABLE = {kind.TABLE: kind for kind in (Forest, KernelSvm, NeighbourVote)}
+_MODELS_BY_TABLE = {
+    kind.TABLE: kind for kind in (Forest, KernelSvm, NeighbourVote, SparkClassifier)
+}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Bundle:
-    """A model with the preparation it was trained under and its decision threshold."""
+    """A model with the preparation it was trained under and its decision threshold.
+
+    The ``background`` holds the prepared rows that explanations compare against.
+    """
 
     preparation: Preparation
     model: Model
     threshold: float = DEFAULT_THRESHOLD
+    background: np.ndarray | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Bundle:
         """Open the bundle last saved to ``folder``, or else the forest whose tables lie in it."""
-        model_table, threshold = Forest.TABLE, DEFAULT_THRESHOLD
+        decision = {"model_table": Forest.TABLE, "threshold": DEFAULT_THRESHOLD}
         if version := storage.current_version(spark, folder):
             folder = version
-            model_table, threshold = _part(spark, folder, _DECISION_TABLE).first()
-        preparation = Preparation.from_table(_part(spark, folder, _PREPARATION_TABLE))
+            decision = read_model_table(spark, folder, _DECISION_TABLE).first().asDict()
+        preparation = Preparation.from_table(read_model_table(spark, folder, _PREPARATION_TABLE))
         if not preparation.rules:
             raise ModelNotFoundError(f"The model in {folder} is incomplete: it has no features")
-        kind = _MODELS_BY_TABLE[model_table]
-        model = kind.from_table(_part(spark, folder, model_table), preparation.features)
-        return cls(preparation, model, threshold)
+        model = _MODELS_BY_TABLE[decision["model_table"]].load(spark, folder, preparation.features)
+        background = np.array(decision["background"]) if decision.get("background") else None
+        return cls(preparation, model, decision["threshold"], background)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Publish this bundle in ``folder``, where it takes the place of any earlier one."""
-        decision = [(self.model.TABLE, self.threshold)]
+        """Publish this bundle in ``folder``, where it takes the place of any earlier one.
+
+        Earlier versions stay where they are, since a running scorer may still be reading one.
+        """
+        background = None if self.background is None else self.background.tolist()
         tables = {
             _PREPARATION_TABLE: self.preparation.to_table(spark).coalesce(1),
-            _DECISION_TABLE: local_table(spark, decision, "model_table string, threshold double"),
-            self.model.TABLE: self.model.to_table(spark),
+            _DECISION_TABLE: local_table(
+                spark,
+                [(self.model.TABLE, self.threshold, background)],
+                "model_table string, threshold double, background array<array<double>>",
+            ),
         }
-        publish_tables(folder, **tables)
+        with storage.new_version(spark, folder, retire_earlier=False) as version:
+            writes = [partial(write_table, rows, version, name) for name, rows in tables.items()]
+            run_together(spark, [*writes, partial(self.model.save, spark, version)])
 
-    def score(self, payments: DataFrame) -> DataFrame:
-        """Add the prepared ``features`` and the ``score`` to raw payments."""
-        return self.model.score(self.preparation.apply(payments))
+    def score(self, payments: DataFrame, wanted: Column | None = None) -> DataFrame:
+        """Add the prepared ``features`` and the ``score`` to raw payments, or to ``wanted`` ones."""
+        prepared = self.preparation.apply(payments)
+        if wanted is not None:
+            prepared = prepared.withColumn("features", F.when(wanted, F.col("features")))
+        return self.model.score(prepared)
 
     def decide(self, payments: DataFrame) -> DataFrame:
         """Score raw payments and add their ``prediction`` at the bundle's threshold."""
         return self.score(payments).withColumn("prediction", reaches("score", self.threshold))
-
-
-def _part(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    path = table_path(folder, name)
-    if not storage.exists(spark, path):
-        raise ModelNotFoundError(f"The model in {folder} is absent or incomplete: no table {name}")
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        raise ModelNotFoundError(f"The model in {folder} is incomplete: {name} is empty") from error

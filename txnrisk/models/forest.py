@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import ClassVar
 
 import numpy as np
@@ -18,6 +18,7 @@ from txnrisk.functions.arrays import map_features, to_lists
 from txnrisk.functions.metrics import ratio
 from txnrisk.models.trees import LEAF, Trees
 from txnrisk.schema import FEATURES
+from txnrisk.sources.tables import read_model_table, write_table
 
 # The most nodes that are collected and broadcast at a time: about 100 MB.
 SHARD_NODES = 2_000_000
@@ -36,13 +37,13 @@ class Forest:
     shard_nodes: int = SHARD_NODES
 
     @classmethod
-    def from_table(cls, table: DataFrame, features: Sequence[str]) -> Forest:
-        """The forest whose nodes are the rows of ``table``."""
-        return cls(table, tuple(features))
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> Forest:
+        """The forest whose table of nodes lies in ``folder``."""
+        return cls(read_model_table(spark, folder, cls.TABLE), tuple(features))
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per node."""
-        return self.nodes
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write one row per node."""
+        write_table(self.nodes, folder, self.TABLE)
 
     @cached_property
     def tree_sizes(self) -> dict[int, int]:
@@ -53,30 +54,37 @@ class Forest:
         return sizes
 
     def score(self, prepared: DataFrame) -> DataFrame:
-        """Add ``score`` to a table or a stream, without a shuffle."""
+        """Add ``score``, without a shuffle if the forest fits into one broadcast."""
         summed = self.sum_over_trees(prepared, Trees.score_sums, "score")
         return summed.withColumn("score", F.col("score")[0] / len(self.tree_sizes))
 
     def sum_over_trees(self, prepared: DataFrame, kernel: TreeKernel, name: str) -> DataFrame:
         """Add the array ``name``: whatever ``kernel`` adds up over trees for each row.
 
-        A forest too large for one broadcast is applied a shard of whole trees at a time. The sums
-        so far are stored in between, so that executors hold one shard at a time.
+        A forest too large for one broadcast is applied a shard of whole trees at a time, and
+        executors hold only that shard. The rows are stored once, and each shard stores just a row
+        number and its sums. A stream must therefore be scored batch by batch.
         """
-        shards = self._broadcast_shards()
-        shard = next(shards)
-        summed = prepared.withColumn(name, _apply(kernel, shard))
-        for following in shards:
-            if not summed.isStreaming:
-                summed = materialize(summed)
-                shard.unpersist()
-            shard = following
-            summed = (
-                summed.withColumn("_more", _apply(kernel, shard))
-                .withColumn(name, F.zip_with(name, "_more", lambda so_far, more: so_far + more))
-                .drop("_more")
-            )
-        return summed
+        shards = self._shards()
+        if len(shards) == 1:
+            return prepared.withColumn(name, _apply(kernel, self._whole))
+
+        # Storing the rows fixes their numbers, so every shard sees the same ones.
+        numbered = materialize(prepared.withColumn("_row", F.monotonically_increasing_id()))
+        parts = []
+        for shard_no, ids in enumerate(shards):
+            trees = self._broadcast(self.nodes.where(F.col("tree_id").between(ids[0], ids[-1])))
+            part = F.struct(F.lit(shard_no), _apply(kernel, trees).alias("sums"))
+            parts.append(materialize(numbered.select("_row", part.alias("part"))))
+            trees.destroy()
+        in_order = F.sort_array(F.collect_list("part"))["sums"]
+        total = F.reduce(
+            F.slice(in_order, 2, len(shards)),
+            in_order[0],
+            lambda so_far, more: F.zip_with(so_far, more, lambda left, right: left + right),
+        )
+        totals = reduce(DataFrame.union, parts).groupBy("_row").agg(total.alias(name))
+        return numbered.drop(name).join(totals, "_row").drop("_row")
 
     def importances(self) -> DataFrame:
         """``feature, importance``: its mean share of the trees' weighted Gini decrease."""
@@ -128,10 +136,8 @@ class Forest:
     def _whole(self) -> Broadcast:
         return self._broadcast(self.nodes)
 
-    def _broadcast_shards(self) -> Iterator[Broadcast]:
-        if sum(self.tree_sizes.values()) <= self.shard_nodes:
-            yield self._whole
-            return
+    def _shards(self) -> list[list[int]]:
+        """The ids of the trees, in runs that each fit into one broadcast."""
         shards, room = [], 0
         for tree_id, size in self.tree_sizes.items():
             if size > room:
@@ -139,8 +145,7 @@ class Forest:
                 room = self.shard_nodes
             shards[-1].append(tree_id)
             room -= size
-        for shard in shards:
-            yield self._broadcast(self.nodes.where(F.col("tree_id").between(shard[0], shard[-1])))
+        return shards
 
     def _broadcast(self, nodes: DataFrame) -> Broadcast:
         trees = Trees.from_nodes(nodes.toArrow(), self.features)

@@ -7,6 +7,8 @@ distributed linear SVM can stand in for a solver that needs all pairs of rows.
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,8 +16,6 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +24,15 @@ from txnrisk.frames import local_table, materialize
 from txnrisk.functions.arrays import map_features, to_lists, to_matrix
 from txnrisk.functions.distances import squared_distances
 from txnrisk.functions.draws import DEFAULT_SEED
+from txnrisk.models.spark_classifier import SVM_ITERATION_LIMIT, fit_linear_svm
 from txnrisk.operators.calibration import fit_sigmoids, sigmoid
 from txnrisk.operators.lottery import draw_rows
-from txnrisk.operators.sampling import BALANCED, class_weight, count_classes, with_folds
+from txnrisk.operators.sampling import count_classes, with_folds
 from txnrisk.schema import FRAUD, ID, LABEL, LEGIT
 from txnrisk.session import run_together
+from txnrisk.sources.tables import read_model_table, write_table
+
+log = logging.getLogger(__name__)
 
 _FOLDS = 3
 
@@ -73,21 +77,22 @@ class KernelSvm:
     intercept: float
 
     @classmethod
-    def from_table(cls, table: DataFrame, features: Sequence[str]) -> KernelSvm:
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> KernelSvm:
         """Restore the machine from its one row."""
-        row = table.first()
+        row = read_model_table(spark, folder, cls.TABLE).first()
         kernel = KernelMap(row.gamma, np.array(row.landmarks), np.array(row.projection))
         return cls(kernel, np.array(row.plane), row.slope, row.intercept)
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """All fitted numbers in one row, whose size does not depend on the training data."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write all fitted numbers as one row, whose size does not depend on the training data."""
         arrays = map(np.ndarray.tolist, (self.kernel.landmarks, self.kernel.projection, self.plane))
-        return local_table(
+        table = local_table(
             spark,
             [(self.kernel.gamma, *arrays, self.slope, self.intercept)],
             "gamma double, landmarks array<array<double>>, projection array<array<double>>, "
             "plane array<double>, slope double, intercept double",
         )
+        write_table(table, folder, self.TABLE)
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add the signed ``margin``, positive towards fraud, and its probability ``score``."""
@@ -104,13 +109,15 @@ def fit_kernel_svm(
     cost: float = 1.0,
     landmarks: int = 256,
     dimensions: int = 128,
-    iterations: int = 30,
+    iteration_limit: int = SVM_ITERATION_LIMIT,
     seed: int = DEFAULT_SEED,
+    calibrate: bool = True,
 ) -> KernelSvm:
     """Fit with hinge loss, the penalty ``cost`` and balanced class weights on all training rows.
 
     The sigmoid is fitted, without weights, to margins from three further fits that each leave out
-    the rows that they score.
+    the rows that they score. Without ``calibrate`` those are saved, and only the margin and the
+    order of the scores have a meaning.
     """
     if not all(count_classes(training).values()):
         raise TrainingDataError("A support vector machine needs training rows of both classes")
@@ -120,10 +127,14 @@ def fit_kernel_svm(
     coordinates = map_features(lambda points: to_lists(kernel.coordinates(points)), "array<double>")
     mapped = materialize(folded.select(LABEL, "fold_no", coordinates.alias("features")))
 
-    subsets = [mapped, *[mapped.where(F.col("fold_no") != fold) for fold in range(_FOLDS)]]
-    plane, *fold_planes = run_together(
-        training.sparkSession, [partial(_fit_plane, rows, cost, iterations) for rows in subsets]
+    others = [mapped.where(F.col("fold_no") != fold) for fold in range(_FOLDS if calibrate else 0)]
+    fits = [partial(fit_linear_svm, rows, cost, iteration_limit) for rows in (mapped, *others)]
+    plane, *fold_planes = (
+        np.append(model.coefficients.toArray(), model.intercept)
+        for model in run_together(training.sparkSession, fits)
     )
+    if not calibrate:
+        return KernelSvm(kernel, plane, slope=1.0, intercept=0.0)
 
     def held_out_margins(points: np.ndarray, folds: np.ndarray) -> pa.Array:
         margins = kernel.margins(points, np.column_stack(fold_planes))
@@ -134,9 +145,17 @@ def fit_kernel_svm(
         LABEL,
         map_features(held_out_margins, "double", "fold_no").alias("margin"),
     )
+    return KernelSvm(kernel, plane, *_rising_sigmoid(held_out))
+
+
+def _rising_sigmoid(held_out: DataFrame) -> tuple[float, float]:
+    """The best slope and intercept, or else an almost flat sigmoid through the share of frauds."""
     fitted = fit_sigmoids(held_out, "model_name").first()
-    slope, intercept = (fitted.slope, fitted.intercept) if fitted else (1.0, 0.0)
-    return KernelSvm(kernel, plane, max(slope, _FLATTEST_SLOPE), intercept)
+    if fitted and fitted.slope > 0:
+        return fitted.slope, fitted.intercept
+    log.warning("Held-out margins do not rise with fraud, so all scores stay near its share")
+    share, center = held_out.agg(F.avg(LABEL), F.avg("margin")).first()
+    return _FLATTEST_SLOPE, math.log(share / (1 - share)) - _FLATTEST_SLOPE * center
 
 
 def _similarity(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -157,18 +176,3 @@ def _draw_landmarks(training: DataFrame, count: int, seed: int) -> np.ndarray:
         for label in (LEGIT, FRAUD)
     )
     return to_matrix(legit.union(frauds).toArrow()["features"])
-
-
-def _fit_plane(mapped: DataFrame, cost: float, iterations: int) -> np.ndarray:
-    counts = count_classes(mapped)
-    examples = mapped.select(
-        F.col(LABEL).alias("label"),
-        array_to_vector(F.col("features")).alias("features"),
-        class_weight(BALANCED, counts).alias("weight"),
-    )
-    # Spark ML averages the loss over the weights, which add up to the number of rows.
-    penalty = 1 / (cost * sum(counts.values()))
-    model = LinearSVC(
-        weightCol="weight", regParam=penalty, standardization=False, maxIter=iterations
-    ).fit(examples)
-    return np.append(model.coefficients.toArray(), model.intercept)

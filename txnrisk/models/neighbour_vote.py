@@ -13,6 +13,7 @@ from txnrisk.frames import materialize
 from txnrisk.operators.joins import lookup_join
 from txnrisk.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from txnrisk.schema import ID, LABEL
+from txnrisk.sources.tables import read_model_table, write_table
 
 
 @dataclass(frozen=True)
@@ -26,14 +27,15 @@ class NeighbourVote:
     recall: float | None = None
 
     @classmethod
-    def from_table(cls, table: DataFrame, features: Sequence[str]) -> NeighbourVote:
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> NeighbourVote:
         """Restore the corpus and the settings that were stored with it."""
+        table = read_model_table(spark, folder, cls.TABLE)
         return cls(table.drop("k", "recall"), *table.select("k", "recall").first())
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The corpus, with the settings as constant columns."""
-        settings = {"k": F.lit(self.k), "recall": F.lit(self.recall).cast("double")}
-        return self.corpus.select(ID, LABEL, "features").withColumns(settings)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the corpus, with the settings as constant columns."""
+        settings = F.lit(self.k).alias("k"), F.lit(self.recall).cast("double").alias("recall")
+        write_table(self.corpus.select(ID, LABEL, "features", *settings), folder, self.TABLE)
 
     def neighbours(self, prepared: DataFrame, key: str) -> DataFrame:
         """Each row's ``k`` nearest corpus rows, with their label as ``neighbour_is_fraud``."""
@@ -58,4 +60,5 @@ class NeighbourVote:
         """Add ``score`` to rows at rest, which need no key of their own."""
         # Storing the rows fixes their numbers, so both sides of the join see the same ones.
         numbered = materialize(prepared.withColumn("_row", F.monotonically_increasing_id()))
-        return numbered.join(self.votes(numbered, "_row"), "_row").drop("_row", "fraud_votes")
+        votes = self.votes(numbered.where("features IS NOT NULL"), "_row")
+        return numbered.drop("score").join(votes, "_row", "left").drop("_row", "fraud_votes")

@@ -8,18 +8,19 @@ fit because each task keeps fewer histograms.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from threading import BoundedSemaphore
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import TrainingDataError
+from txnrisk.frames import materialize
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.models.forest import Forest
 from txnrisk.operators.sampling import BALANCED, class_weight, count_classes
@@ -30,16 +31,11 @@ from txnrisk.sources import storage
 # The deepest tree that Spark ML grows; it stands in for unlimited depth.
 DEPTH_LIMIT = 30
 
-# A tree has to fit in memory whatever the size of its training data. Beyond this many rows,
-# leaves must hold proportionally more than one row. All rows still enter the fit.
-MOST_LEAVES = 500_000
-
-# A batch has this many trees, or more if it would otherwise be too little work to pay for a fit.
 _BATCH_TREES = 25
-_BATCH_ROW_VISITS = 2_000_000
 
 # However many forests are being grown side by side, only this many batches are at once.
-_batch_slots = BoundedSemaphore(8)
+_BATCHES_AT_ONCE = 8
+_batch_slots = BoundedSemaphore(_BATCHES_AT_ONCE)
 
 
 @dataclass(frozen=True)
@@ -65,49 +61,23 @@ def fit_forest(
     settings: ForestSettings = DEFAULT_FOREST,
     seed: int = DEFAULT_SEED,
     features: Sequence[str] = FEATURES,
-    bootstrap: bool = True,
-    features_per_split: int | None = None,
+    **options,
 ) -> Forest:
     """Grow Gini trees on rows with ``is_fraud`` and ``features``.
 
-    By default each tree has its own bootstrap sample, and each split tries as many random
-    features as the square root of their number.
+    Each tree has its own bootstrap sample, unless ``options`` tell Spark ML's learner otherwise.
     """
-    spark = training.sparkSession
     counts = count_classes(training)
-    rows = sum(counts.values())
-    if not rows:
+    if not sum(counts.values()):
         raise TrainingDataError("There are no training rows")
-    # Declaring the classes and the features saves Spark ML a pass over the rows to find them.
-    examples = training.select(
-        F.col(LABEL).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-        array_to_vector(F.col("features")).alias(
-            "features", metadata={"ml_attr": {"num_attrs": len(features)}}
-        ),
-        class_weight(settings.class_weight, counts).alias("weight"),
-    )
-    folder = storage.run_folder(spark, "forest")
-
-    def grow(first_tree: int, trees: int) -> DataFrame:
-        classifier = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=trees,
-            maxDepth=settings.depth_limit,
-            minInstancesPerNode=math.ceil(rows / MOST_LEAVES),
-            featureSubsetStrategy=str(features_per_split or math.isqrt(len(features))),
-            bootstrap=bootstrap,
-            cacheNodeIds=True,
-            # Spark ML adds the partition number to its seed, so neighbouring seeds would overlap.
-            seed=int(np.random.default_rng([abs(seed), first_tree]).integers(2**62)),
-        )
-        with _batch_slots:
-            classifier.fit(examples).write().save(f"{folder}/{first_tree}")
-        return _read_nodes(spark, f"{folder}/{first_tree}", first_tree, features)
-
-    batch_count = math.ceil(settings.n_trees / max(_BATCH_ROW_VISITS / rows, _BATCH_TREES))
-    batches = np.array_split(range(settings.n_trees), batch_count)
-    steps = [partial(grow, int(batch[0]), len(batch)) for batch in batches]
-    forest = Forest(reduce(DataFrame.union, run_together(spark, steps)), tuple(features))
+    examples = tree_examples(training, class_weight(settings.class_weight, counts), features)
+    options = {"maxDepth": settings.depth_limit, "cacheNodeIds": True, **options}
+    fits = {}
+    for first in range(0, settings.n_trees, _BATCH_TREES):
+        trees = min(settings.n_trees - first, _BATCH_TREES)
+        learner = tree_learner(features, seed, first, numTrees=trees, **options)
+        fits[first] = partial(learner.fit, examples)
+    forest = grow_in_batches(training.sparkSession, fits, features)
     return forest.without_splits_below(settings.min_split) if settings.min_split > 2 else forest
 
 
@@ -120,21 +90,60 @@ def fit_tree(
     """Grow one tree with balanced weights on all rows, trying all features at each split."""
     settings = ForestSettings(n_trees=1, max_depth=max_depth)
     return fit_forest(
-        training, settings, seed, features, bootstrap=False, features_per_split=len(features)
+        training, settings, seed, features, bootstrap=False, featureSubsetStrategy="all"
+    )
+
+
+def tree_examples(rows: DataFrame, weight: Column, features: Sequence[str]) -> DataFrame:
+    """The input of ``tree_learner``. Declaring its classes and features saves a pass over it."""
+    return rows.select(
+        F.col(LABEL).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+        array_to_vector(F.col("features")).alias(
+            "features", metadata={"ml_attr": {"num_attrs": len(features)}}
+        ),
+        weight.alias("weight"),
     )
 
 
-def _read_nodes(
-    spark: SparkSession, saved_model: str, first_tree: int, features: Sequence[str]
-) -> DataFrame:
-    """A Spark ML forest's nodes, read from its saved form, the only one open to Python."""
-    names = ", ".join(f"'{name}'" for name in features)
-    return spark.read.parquet(f"{saved_model}/data").selectExpr(
-        f"bigint(treeID) + {first_tree} AS tree_id",
+def tree_learner(
+    features: Sequence[str], seed: int, first_tree: int, **options
+) -> RandomForestClassifier:
+    """A learner whose splits try the square root of the features, down to leaves of one row."""
+    return RandomForestClassifier(
+        weightCol="weight",
+        maxDepth=DEPTH_LIMIT,
+        minInstancesPerNode=1,
+        featureSubsetStrategy=str(math.isqrt(len(features))),
+        # Spark ML adds the partition number to its seed, so neighbouring seeds would overlap.
+        seed=int(np.random.default_rng([abs(seed), first_tree]).integers(2**62)),
+    ).setParams(**options)
+
+
+def grow_in_batches(
+    spark: SparkSession,
+    fits: Mapping[int, Callable[[], RandomForestClassificationModel]],
+    features: Sequence[str],
+) -> Forest:
+    """Run fits side by side, each listed under the id of its first tree, and unite their trees."""
+    with storage.scratch_folder(spark, "forest") as folder:
+
+        def grow(first_tree: int) -> None:
+            with _batch_slots:
+                fits[first_tree]().save(f"{folder}/{first_tree}")
+
+        run_together(spark, [partial(grow, first_tree) for first_tree in fits], _BATCHES_AT_ONCE)
+        return Forest(materialize(_read_nodes(spark, folder, features)), tuple(features))
+
+
+def _read_nodes(spark: SparkSession, folder: str, features: Sequence[str]) -> DataFrame:
+    """The nodes of Spark ML forests, read from their saved form, the only one open to Python."""
+    saved = spark.read.parquet(f"{folder}/*/data").withColumn("names", F.lit(list(features)))
+    return saved.selectExpr(
+        "bigint(split_part(_metadata.file_path, '/', -3)) + treeID AS tree_id",
         "bigint(nodeData.id) AS node_no",
         "bigint(nodeData.leftChild) AS left_no",
         "bigint(nodeData.rightChild) AS right_no",
-        f"coalesce(get(array({names}), nodeData.split.featureIndex), '') AS feature",
+        "coalesce(get(names, nodeData.split.featureIndex), '') AS feature",
         "zeroifnull(get(nodeData.split.leftCategoriesOrThreshold, 0)) AS cut",
         "nodeData.impurityStats[0] AS legit_weight",
         "nodeData.impurityStats[1] AS fraud_weight",

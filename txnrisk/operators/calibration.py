@@ -1,19 +1,16 @@
 """Turning a model's signed margins into scores from 0 to 1."""
 
-import logging
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.errors import NotConvergedError
 from txnrisk.frames import materialize
 from txnrisk.functions.metrics import EPSILON, class_counts
 from txnrisk.operators.joins import lookup_join
 from txnrisk.schema import LABEL
 
-log = logging.getLogger(__name__)
-
 # Margins are binned this finely per deviation near their mean, and ever more coarsely far out.
 _BINS_PER_DEVIATION = 2_000
 
@@ -26,12 +23,13 @@ def rescale_margins(rows: DataFrame, key: str) -> DataFrame:
     """Add ``score``: where each finite ``margin`` lies between its group's lowest and highest."""
     extremes = rows.groupBy(key).agg(F.min("margin").alias("low"), F.max("margin").alias("high"))
     joined = lookup_join(rows, materialize(extremes), key)
-    return joined.withColumn("score", margin_position()).drop("low", "high")
+    position = margin_position(F.col("margin"), F.col("low"), F.col("high"))
+    return joined.withColumn("score", position).drop("low", "high")
 
 
-def margin_position() -> Column:
-    """Where ``margin`` lies between the columns ``low`` and ``high``; 0 if they are equal."""
-    return (F.col("margin") - F.col("low")) / (F.col("high") - F.col("low") + EPSILON)
+def margin_position(margin: Column, low: Column, high: Column) -> Column:
+    """Where a margin lies between two bounds; 0 if all three are equal."""
+    return (margin - low) / (high - low + EPSILON)
 
 
 def sigmoid(slope: float | Column, intercept: float | Column) -> Column:
@@ -68,7 +66,7 @@ def fit_sigmoids(labelled: DataFrame, key: str) -> DataFrame:
         if fits.where(F.col("step") > _LAST_STEP).isEmpty():
             break
     else:
-        log.warning("Some sigmoids were still moving after %d steps", _MOST_STEPS)
+        raise NotConvergedError(f"Some sigmoids were still moving after {_MOST_STEPS} steps")
     return fits.join(groups, key).selectExpr(
         key, "a / spread AS slope", "b - a * center / spread AS intercept"
     )

@@ -13,7 +13,7 @@ from txnrisk.errors import TrainingDataError
 from txnrisk.frames import local_table
 from txnrisk.functions.features import raw_feature
 from txnrisk.operators.medians import FeatureSummary, summarise_features
-from txnrisk.schema import FEATURES, HOUR, SCALED_FEATURES, require_columns
+from txnrisk.schema import FEATURES, HOUR, SCALED_FEATURES, require_numbers
 from txnrisk.sources.tables import publish_tables, read_published
 
 
@@ -48,7 +48,7 @@ class Preparation:
         scaled: Sequence[str] = SCALED_FEATURES,
     ) -> Preparation:
         """Fit exact medians for all features, and a mean and deviation for the scaled ones."""
-        require_columns(training, _source_columns(features))
+        require_numbers(training, _source_columns(features))
         summaries = summarise_features(training, features)
         empty = [name for name in features if name not in summaries]
         if empty:
@@ -99,7 +99,7 @@ class Preparation:
 
     def apply(self, payments: DataFrame) -> DataFrame:
         """Add the array ``features`` to raw payments, whose columns are bound by name."""
-        require_columns(payments, _source_columns(self.features))
+        require_numbers(payments, _source_columns(self.features))
         return payments.withColumn("features", F.array(*[rule.prepared() for rule in self.rules]))
 
 

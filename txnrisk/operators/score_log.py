@@ -31,6 +31,17 @@ def with_labels(logged: DataFrame, payments: DataFrame, *details: str) -> DataFr
     return lookup_join(logged, payments.where(is_labelled()).select(ID, LABEL, *details), ID)
 
 
+def labels_for(batch: DataFrame, payments: DataFrame) -> DataFrame:
+    """The ids and labels of just those payments that a stored batch of attempts refers to.
+
+    The range of the batch's ids is pushed down to the scan, and its ids filter the payments where
+    they are read. Only a batch too large to broadcast has the payments in that range shuffled.
+    """
+    lowest, highest, count = batch.agg(F.min(ID), F.max(ID), F.count("*")).first()
+    in_range = payments.where(F.col(ID).between(lowest, highest)).select(ID, LABEL)
+    return lookup_join(in_range, batch.select(ID).distinct(), ID, lookup_rows=count)
+
+
 def with_own_decision(logged: DataFrame) -> DataFrame:
     """Add the ``prediction`` that the model itself made, and drop failed attempts."""
     decision = F.coalesce(majority(), positive_margin())
@@ -45,7 +56,8 @@ def with_fallback_scores(logged: DataFrame) -> DataFrame:
         F.min("margin").alias("low"),
         F.max("margin").alias("high"),
     )
-    score = F.when(F.col("has_probabilities"), F.col("score")).otherwise(margin_position())
+    position = margin_position(F.col("margin"), F.col("low"), F.col("high"))
+    score = F.when(F.col("has_probabilities"), F.col("score")).otherwise(position)
     return (
         lookup_join(logged, materialize(models), "model_name")
         .withColumn("score", score)

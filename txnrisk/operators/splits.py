@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,26 +12,39 @@ from pyspark.sql import functions as F
 from txnrisk.frames import materialize
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.operators.preparation import Preparation
-from txnrisk.operators.sampling import TEST, TRAIN, VALIDATION, with_split
+from txnrisk.operators.sampling import TEST, TRAIN, VALIDATION, with_split, with_subsample
 from txnrisk.schema import ID, LABEL
+from txnrisk.settings import DEFAULT_SETTINGS, TrainingSettings
 
 # Rows per partition for iterative fits: enough to pay for a task, few enough to cache.
 _FEWEST_ROWS, _MOST_ROWS = 16_000, 400_000
+_MOST_SMALL_PARTITIONS = 32
 
 
 @dataclass(frozen=True)
 class Splits:
-    """``rows`` holds the payments with their ``split_name`` and prepared ``features``."""
+    """``rows`` holds the payments with their ``split_name`` and prepared ``features``.
+
+    The ``seed`` and the ``settings`` hold for everything that is trained on them.
+    """
 
     rows: DataFrame
     preparation: Preparation
+    seed: int
+    settings: TrainingSettings
 
     @classmethod
-    def prepare(cls, labelled: DataFrame, seed: int = DEFAULT_SEED) -> Splits:
-        """Split 64 : 16 : 20, fit the preparation on the first part and apply it to all."""
-        split = with_split(labelled, seed=seed)
-        preparation = Preparation.fit(only(split, TRAIN))
-        return cls(preparation.apply(split), preparation)
+    def prepare(
+        cls,
+        labelled: DataFrame,
+        seed: int = DEFAULT_SEED,
+        settings: TrainingSettings = DEFAULT_SETTINGS,
+    ) -> Splits:
+        """Split three ways, fit the preparation on the training rows and apply it to all."""
+        split = with_split(labelled, settings.test_share, settings.validation_share, seed)
+        scaled = [name for name in settings.scaled if name in settings.features]
+        preparation = Preparation.fit(only(split, TRAIN), settings.features, scaled)
+        return cls(preparation.apply(split), preparation, seed, settings)
 
     def stored(self) -> Splits:
         """The same splits without the raw columns, stored for the many passes of training."""
@@ -38,9 +52,18 @@ class Splits:
         return replace(self, rows=store_for_fitting(essentials))
 
     @property
+    def features(self) -> tuple[str, ...]:
+        """The feature names, in order."""
+        return self.preparation.features
+
+    @cached_property
     def training(self) -> DataFrame:
-        """The rows that models are fitted on."""
-        return only(self.rows, TRAIN)
+        """The rows that models are fitted on: all of their split, unless the settings bound them."""
+        rows, bound = only(self.rows, TRAIN), self.settings.max_fit_rows
+        if bound is None:
+            return rows
+        drawn = with_subsample(rows, bound / rows.count(), stratify=True, seed=self.seed)
+        return store_for_fitting(drawn.where("sampled").drop("sampled"))
 
     @property
     def validation(self) -> DataFrame:
@@ -62,9 +85,13 @@ def store_for_fitting(rows: DataFrame, keys: tuple[str, ...] = (ID,)) -> DataFra
     """Store rows in partitions and in an order that follow from their keys.
 
     Spark ML draws its bootstrap samples by position, so this makes a seeded fit repeatable
-    however the input files happen to be laid out.
+    however the input files happen to be laid out, on a cluster of any size.
     """
-    count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(count / _FEWEST_ROWS), cores), math.ceil(count / _MOST_ROWS), 1)
+    partitions = fitting_partitions(rows.count())
     return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
+
+
+def fitting_partitions(count: int) -> int:
+    """The number of tasks among which an iterative fit shares so many rows."""
+    small = min(math.ceil(count / _FEWEST_ROWS), _MOST_SMALL_PARTITIONS)
+    return max(small, math.ceil(count / _MOST_ROWS), 1)

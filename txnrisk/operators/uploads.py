@@ -27,8 +27,9 @@ LINES_PER_FILE = 100_000
 _BROADCAST_UPLOADS = 200_000
 
 
-def describe_uploads(uploads: DataFrame) -> DataFrame:
+def describe_uploads(uploads: DataFrame, check_thresholds: bool = True) -> DataFrame:
     """Each upload's layout, its ``threshold`` with the default applied, and its result header."""
+    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     label_places = F.expr(
         f"filter(sequence(0, width - 1), place -> header_cells[place] = '{CSV_NAMES[LABEL]}')"
     )
@@ -39,7 +40,8 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
         .select(
             "upload_id",
             "file_name",
-            F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
+            threshold.alias("threshold"),
+            (~is_selectable(threshold) & check_thresholds).alias("bad_threshold"),
             "width",
             "positions",
             "label_places",
@@ -67,16 +69,38 @@ def parse_lines(
         "upload_id",
         "line_no",
         "threshold",
+        "bad_threshold",
         F.expr("bad_fields OR bad_number").alias("bad"),
         F.concat_ws(",", _own_fields("fields")).alias("own_text"),
         *unpack_numbers(PAYMENT_COLUMNS),
     )
 
 
+def parse_files(files: DataFrame, lines: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Treat files and their numbered lines as uploads: return their layouts and parsed lines."""
+    files, lines = (rows.withColumnRenamed("file_id", "upload_id") for rows in (files, lines))
+    headers = lines.where("line_no = 0").selectExpr("upload_id", "line_text AS header_text")
+    headed = files.join(headers, "upload_id", "left").withColumn("threshold", F.lit(threshold))
+    described = describe_uploads(headed, check_thresholds=False)
+    body = lines.where((F.col("line_no") > 0) & ~is_blank(F.col("line_text")))
+    return described, parse_lines(body, described)
+
+
+def score_and_judge(
+    described: DataFrame, parsed: DataFrame, bundle: Bundle
+) -> tuple[DataFrame, DataFrame]:
+    """The scored lines and the uploads with their statuses, both stored for repeated use."""
+    scored = materialize(score_lines(parsed, bundle))
+    return scored, materialize(with_status(described, tally_lines(scored)))
+
+
 def score_lines(parsed: DataFrame, bundle: Bundle) -> DataFrame:
-    """Add each line's probability, and its decision at its upload's threshold."""
+    """Add each line's probability, and its decision at its upload's threshold.
+
+    A line that is bad, or whose upload has a bad header or threshold, is spared the model.
+    """
     return (
-        bundle.score(parsed)
+        bundle.score(parsed, wanted=F.expr("NOT (bad OR bad_threshold)"))
         .drop("features")
         .withColumnRenamed("score", "fraud_probability")
         .withColumn("prediction", reaches("fraud_probability", F.col("threshold")))
@@ -100,7 +124,7 @@ def with_status(described: DataFrame, tallies: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("data_lines").isNull(), "empty")
         .when(F.col("positions").isNull(), "missing_columns")
-        .when(~is_selectable(F.col("threshold")), "bad_threshold")
+        .when(F.col("bad_threshold"), "bad_threshold")
         .when(F.col("first_bad_line").isNotNull(), "bad_line")
         .otherwise(OK)
     )
@@ -129,10 +153,15 @@ def summary_columns() -> list[Column]:
     ]
 
 
-def accepted_lines(lines: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The lines of the uploads that have no fault anywhere."""
-    accepted = statuses.where(F.col("status") == OK).select("upload_id")
-    return lookup_join(lines, accepted, "upload_id")
+def report(statuses: DataFrame) -> DataFrame:
+    """All that a sender is told about each scored upload."""
+    return statuses.select("file_name", *validation_columns(), *summary_columns())
+
+
+def accepted_lines(lines: DataFrame, statuses: DataFrame, *details: str) -> DataFrame:
+    """The lines of the uploads that have no fault anywhere, with some of those uploads' columns."""
+    accepted = statuses.where(F.col("status") == OK).select("upload_id", *details)
+    return lookup_join(lines, accepted, "upload_id", "inner", _BROADCAST_UPLOADS)
 
 
 def write_scored_files(
@@ -141,19 +170,18 @@ def write_scored_files(
     """Write each accepted upload under ``path/upload_id=<id>/part=<n>`` as headed CSV text.
 
     A file has the upload's own columns as they were sent, without the label, then the results.
+    Part ``n`` holds the ``n``-th range of ``lines_per_file`` line numbers, counted from 0.
     """
-    accepted = statuses.where(F.col("status") == OK)
-    is_long = F.col("data_lines") > lines_per_file
-    body = lookup_join(scored, accepted.select("upload_id", "data_lines"), "upload_id").select(
+    body = accepted_lines(scored, statuses).select(
         "upload_id",
-        F.when(is_long, F.expr(f"line_no DIV {lines_per_file}")).otherwise(0).alias("part"),
+        F.expr(f"(line_no - 1) DIV {lines_per_file}").alias("part"),
         "line_no",
         F.concat_ws(",", "own_text", *RESULT_COLUMNS).alias("text"),
     )
     headers = (
         body.select("upload_id", "part")
         .distinct()
-        .join(accepted.select("upload_id", F.col("result_header").alias("text")), "upload_id")
+        .join(statuses.select("upload_id", F.col("result_header").alias("text")), "upload_id")
     )
     (
         body.unionByName(headers, allowMissingColumns=True)

@@ -1,25 +1,34 @@
-"""Jobs that train one model on the training rows and score all labelled payments with it."""
+"""Jobs that train one model on the training rows and score all payments with it."""
 
 import logging
 
+import numpy as np
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.frames import materialize, spread
 from txnrisk.functions.draws import DEFAULT_SEED
+from txnrisk.functions.verdicts import reaches
 from txnrisk.models import Model
 from txnrisk.models.balanced_forest import fit_balanced_forest
 from txnrisk.models.bundle import Bundle
-from txnrisk.models.comparison import fit_oversampled_forest
+from txnrisk.models.comparison import oversampled_training
+from txnrisk.models.forest import Forest
 from txnrisk.models.kernel_svm import fit_kernel_svm
+from txnrisk.models.spark_classifier import SparkClassifier, fit_linear_svm
+from txnrisk.models.tree_shapley import collect_background
 from txnrisk.models.tuning import cross_validate
 from txnrisk.models.weighted_trees import DEFAULT_FOREST, ForestSettings, fit_forest, fit_tree
+from txnrisk.operators.calibration import margin_position
 from txnrisk.operators.curves import best_threshold_of, threshold_curve
 from txnrisk.operators.evaluation import decision_measures, with_own_prediction
+from txnrisk.operators.lottery import draw_rows
 from txnrisk.operators.preparation import Preparation
-from txnrisk.operators.sampling import TEST
+from txnrisk.operators.sampling import TEST, count_classes
 from txnrisk.operators.splits import Splits, only
 from txnrisk.schema import FRAUD, ID, LABEL, LEGIT
+from txnrisk.settings import DEFAULT_SETTINGS, TrainingSettings
 from txnrisk.sources.storage import run_folder
 from txnrisk.sources.tables import publish_tables, read_labelled, read_table
 
@@ -28,21 +37,36 @@ log = logging.getLogger(__name__)
 ROW_COLUMNS = (ID, LABEL, "split_name")
 
 
-def decision_tree(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def decision_tree(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Score with one class-weighted tree of depth 10."""
-    splits = read_splits(spark, data_dir, seed)
-    return _score_all(fit_tree(splits.training, seed=seed), splits)
+    splits = read_splits(spark, data_dir, seed, settings)
+    return _score_all(fit_tree(splits.training, seed=seed, features=splits.features), splits)
 
 
-def random_forest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def random_forest(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Score with a class-weighted forest of 100 fully grown trees."""
-    splits = read_splits(spark, data_dir, seed)
-    return _score_all(fit_forest(splits.training, seed=seed), splits)
+    splits = read_splits(spark, data_dir, seed, settings)
+    return _score_all(train_forest(splits), splits)
 
 
-def rbf_svm(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def rbf_svm(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Score with a class-weighted radial support vector machine and its calibrating sigmoid."""
-    splits = read_splits(spark, data_dir, seed)
+    splits = read_splits(spark, data_dir, seed, settings)
     svm = fit_kernel_svm(splits.training, seed=seed)
     return with_own_prediction(svm.score(splits.rows)).select(
         *ROW_COLUMNS, F.lit(svm.kernel.gamma).alias("gamma"), "margin", "score", "prediction"
@@ -50,18 +74,27 @@ def rbf_svm(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Dat
 
 
 def balanced_random_forest(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Score with 100 trees that each saw as many frauds as legitimate payments."""
-    splits = read_splits(spark, data_dir, seed)
-    forest = fit_balanced_forest(splits.training, seed=seed)
+    splits = read_splits(spark, data_dir, seed, settings)
+    forest = fit_balanced_forest(splits.training, seed=seed, features=splits.features)
     return _report_test_quality("Balanced forest", _score_all(forest, splits))
 
 
-def smote_retrain(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def smote_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Score the real payments with a forest that was also shown synthetic training frauds."""
-    splits = read_splits(spark, data_dir, seed)
-    forest, counts = fit_oversampled_forest(splits.training, seed=seed)
+    splits = read_splits(spark, data_dir, seed, settings)
+    rows = oversampled_training(splits)
+    forest, counts = train_forest(splits, rows=rows), count_classes(rows)
     return _report_test_quality("Oversampled forest", _score_all(forest, splits)).select(
         "*",
         F.lit(counts[LEGIT]).cast("bigint").alias("fit_legit"),
@@ -85,46 +118,102 @@ def cross_validated_scores(
 
 
 def bundle_save_and_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train and save a bundle, then score all raw payments before saving and after loading."""
     output_dir = run_folder(spark, "bundle", output_dir)
-    splits = read_splits(spark, data_dir, seed)
-    trained = train_bundle(splits)
+    splits = read_splits(spark, data_dir, seed, settings)
+    trained = bundle_up(train_forest(splits), splits)
     trained.save(spark, output_dir)
     loaded = Bundle.load(spark, output_dir)
 
     before = trained.score(spread(read_table(spark, data_dir, "card_txns")))
-    after = loaded.decide(before.withColumnRenamed("score", "score_before").drop("features"))
-    return (
-        after.join(splits.rows.select(ID, "split_name"), ID, "left")
-        .withColumn("threshold", F.lit(loaded.threshold))
-        .select(*ROW_COLUMNS, "score_before", "score", "threshold", "prediction")
+    before = before.withColumnRenamed("score", "score_before").drop("features")
+    return decide_all(loaded, before, splits).select(
+        *ROW_COLUMNS, "score_before", "score", "threshold", "prediction"
     )
 
 
-def read_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Splits:
-    """The labelled payments of a data folder, split, prepared and stored for training."""
-    return Splits.prepare(read_labelled(spark, data_dir), seed).stored()
+def serve_margin_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Publish a linear support vector machine, and decide all raw payments from its bundle.
 
+    ``score`` places a margin between the extreme validation margins, which the bundle keeps.
+    ``batch_score`` places it between the extremes of these payments, and so depends on them.
+    """
+    output_dir = run_folder(spark, "serve_margin_model", output_dir)
+    splits = read_splits(spark, data_dir, seed, settings)
+    bundle_up(fit_linear_svm(splits.training), splits).save(spark, output_dir)
+    loaded = Bundle.load(spark, output_dir)
+
+    decided = decide_all(loaded, read_table(spark, data_dir, "card_txns"), splits).select(
+        *ROW_COLUMNS,
+        "margin",
+        F.lit(loaded.model.margin_low).alias("margin_low"),
+        F.lit(loaded.model.margin_high).alias("margin_high"),
+        *("score", "threshold", "prediction"),
+    )
+    decided = materialize(decided)
+    extremes = decided.agg(F.min("margin"), F.max("margin")).first()
+    return decided.withColumn(
+        "batch_score", margin_position(F.col("margin"), *map(F.lit, extremes))
+    ).withColumn("batch_prediction", reaches("batch_score", loaded.threshold))
 
-def train_bundle(
-    splits: Splits,
-    settings: ForestSettings = DEFAULT_FOREST,
+
+def read_splits(
+    spark: SparkSession,
+    data_dir: str,
     seed: int = DEFAULT_SEED,
-    curve_dir: str | None = None,
-) -> Bundle:
-    """Fit a forest and pair it with the threshold that has the best F1 on the validation rows.
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> Splits:
+    """The labelled payments of a data folder, split, prepared and stored for training."""
+    return Splits.prepare(read_labelled(spark, data_dir), seed, settings).stored()
+
 
-    The curve behind that choice is published in ``curve_dir``, if one is given.
+def train_forest(
+    splits: Splits, shape: ForestSettings = DEFAULT_FOREST, rows: DataFrame | None = None
+) -> Forest:
+    """Fit a forest with the splits' seed and features, on their training rows or on ``rows``."""
+    return fit_forest(splits.training if rows is None else rows, shape, splits.seed, splits.features)
+
+
+def bundle_up(model: Model | Transformer, splits: Splits, curve_dir: str | None = None) -> Bundle:
+    """Give a model its preparation, a background, and the threshold with the best validation F1.
+
+    A fitted Spark ML classifier is taken too. The curve behind the threshold is published in
+    ``curve_dir``, if one is given.
     """
-    forest = fit_forest(splits.training, settings, seed)
-    curve = threshold_curve(forest.score(splits.validation))
+    if isinstance(model, Transformer):
+        model = SparkClassifier(model)
+    if isinstance(model, SparkClassifier):
+        model = model.bounded_on(splits.validation)
+    curve = threshold_curve(model.score(splits.validation))
     if curve_dir:
         curve = publish_tables(curve_dir, threshold_curve=curve)["threshold_curve"]
     threshold = best_threshold_of(curve)
     log.info("Best validation threshold: %.4f", threshold)
-    return Bundle(splits.preparation, forest, threshold)
+    return Bundle(splits.preparation, model, threshold, training_background(splits))
+
+
+def training_background(splits: Splits) -> np.ndarray:
+    """Random training rows for explanations to compare against."""
+    size = splits.settings.background_rows
+    return collect_background(draw_rows(splits.training, size, splits.seed, "background"))
+
+
+def decide_all(bundle: Bundle, payments: DataFrame, splits: Splits) -> DataFrame:
+    """Decide raw payments, and add the ``threshold`` and the ``split_name`` of labelled ones."""
+    decided = bundle.decide(payments).withColumn("threshold", F.lit(bundle.threshold))
+    return decided.join(splits.rows.select(ID, "split_name"), ID, "left")
 
 
 def _score_all(model: Model, splits: Splits) -> DataFrame:

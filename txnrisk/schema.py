@@ -1,10 +1,11 @@
 """Column names and table layouts shared by every job."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NullType, NumericType
 
-from txnrisk.errors import MissingColumnsError
+from txnrisk.errors import ColumnTypeError, MissingColumnsError
 
 ID = "txn_id"
 MERCHANT = "merchant_id"
@@ -53,3 +54,12 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     absent = [name for name in names if name not in present]
     if absent:
         raise MissingColumnsError(f"The input lacks these columns: {', '.join(absent)}")
+
+
+def require_numbers(rows: DataFrame, names: Sequence[str]) -> None:
+    """Fail before any work starts unless all the named columns are there and numeric."""
+    require_columns(rows, names)
+    types = {field.name: field.dataType for field in rows.schema}
+    others = [name for name in names if not isinstance(types[name], (NumericType, NullType))]
+    if others:
+        raise ColumnTypeError(f"These feature columns are not numeric: {', '.join(others)}")

@@ -82,18 +82,33 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield the path of the next version of ``folder``, and publish it if the block succeeds."""
-    path = _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
+def new_version(spark: SparkSession, folder: str, retire_earlier: bool = True) -> Iterator[str]:
+    """Yield the path of the next version of ``folder``, and publish it if the block succeeds.
+
+    Retired versions keep their content under a name with a leading underscore, which Spark and
+    most other readers skip. Reading the whole folder then gives each row once.
+    """
+    earlier = _version_numbers(spark, folder)
+    path = f"{folder}/{_version_name(max(earlier, default=0) + 1)}"
     yield path
     file_system, marker = _locate(spark, f"{path}/{_PUBLISHED}")
     file_system.create(marker).close()
+    for name in map(_version_name, earlier if retire_earlier else ()):
+        _rename(spark, f"{folder}/{name}", f"{folder}/_{name}")
+
+
+@contextmanager
+def whole_or_absent(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden path beside the new ``path``, which gets that name if the block succeeds."""
+    attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    yield attempt
+    _rename(spark, attempt, path)
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest published version of ``folder``, if there is one."""
     for number in sorted(_version_numbers(spark, folder), reverse=True):
-        path = _version_path(folder, number)
+        path = f"{folder}/{_version_name(number)}"
         if exists(spark, f"{path}/{_PUBLISHED}"):
             return path
     return None
@@ -104,8 +119,14 @@ def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
     return [int(match.group(1)) for match in matches if match]
 
 
-def _version_path(folder: str, number: int) -> str:
-    return f"{folder}/version-{number:06d}"
+def _version_name(number: int) -> str:
+    return f"version-{number:06d}"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 def _locate(spark: SparkSession, location: str):

@@ -2,9 +2,10 @@
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.errors import InputNotFoundError
+from txnrisk.errors import InputNotFoundError, ModelNotFoundError
 from txnrisk.functions.features import is_labelled
 from txnrisk.session import run_together
 from txnrisk.sources import storage
@@ -27,6 +28,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(require_path(spark, table_path(data_dir, name)))
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write one new table of a folder."""
+    rows.write.parquet(table_path(folder, name))
+
+
+def read_model_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table of a stored model."""
+    path = table_path(folder, name)
+    if not storage.exists(spark, path):
+        raise ModelNotFoundError(f"The model in {folder} is absent or incomplete: no table {name}")
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        raise ModelNotFoundError(f"The model in {folder} is incomplete: {name} is empty") from error
+
+
 def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the payments whose label is settled."""
     return read_table(spark, data_dir, "card_txns").where(is_labelled())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.frames import materialize
 from txnrisk.functions.features import SECONDS_PER_DAY
 from txnrisk.functions.metrics import COUNTS, class_measures, confusion_counts, percentage
 from txnrisk.functions.verdicts import reaches
@@ -21,17 +22,18 @@ from txnrisk.streaming.runner import (
 
 
 def stream_fraud_by_hour(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the counts and the fraud share of each hour of the day current as payments load."""
     hours = profiling.fraud_by_hour(read_stream(spark, data_dir, "card_txns")).withColumn(
         "fraud_pct", percentage(F.col("fraud"), F.col("fraud") + F.col("legit"))
     )
-    return upsert_results(hours, (HOUR,), run_folder(spark, "stream_fraud_by_hour", output_dir))
+    output_dir = run_folder(spark, "stream_fraud_by_hour", output_dir)
+    return upsert_results(hours, (HOUR,), output_dir, every)
 
 
 def stream_model_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each model's confusion counts and measures per UTC date as its scores are logged."""
     output_dir = run_folder(spark, "stream_model_metrics", output_dir)
@@ -47,8 +49,9 @@ def stream_model_metrics(
 
     def store(logged: DataFrame, batch_id: int) -> None:
         utc_day = F.floor(F.unix_seconds("scored_at") / SECONDS_PER_DAY).cast("int")
+        logged = materialize(logged)
         tallies = (
-            score_log.with_labels(logged, payments)
+            score_log.with_labels(logged, materialize(score_log.labels_for(logged, payments)))
             .withColumn("prediction", reaches("score"))
             .groupBy("model_name", F.date_from_unix_date(utc_day).alias("score_date"))
             .agg(*confusion_counts())
@@ -57,12 +60,12 @@ def stream_model_metrics(
         days.upsert(totals.withColumns(class_measures("tp", "fp", "fn")))
 
     logged = score_log.attempts(read_stream(spark, data_dir, "score_log"))
-    for_each_batch(logged.where("score IS NOT NULL"), output_dir, store)
+    for_each_batch(logged.where("score IS NOT NULL"), output_dir, store, every)
     return days.read().drop("batch_id")
 
 
 def latest_scores_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Merge arriving attempts into a table of each model's newest result for each payment.
 
@@ -80,5 +83,5 @@ def latest_scores_upsert(
     )
     logged = score_log.attempts(read_stream(spark, data_dir, "score_log"))
     successful = logged.where("score IS NOT NULL OR margin IS NOT NULL")
-    for_each_batch(successful, output_dir, lambda batch, _: latest.upsert(batch))
+    for_each_batch(successful, output_dir, lambda batch, _: latest.upsert(batch), every)
     return latest.read()

@@ -1,19 +1,23 @@
 """Reading tables as streams, and sinks that neither lose nor double rows across restarts.
 
-No stream has a watermark, because rows must count however late they are.
+No stream has a watermark, because rows must count however late they are. By default a job works off
+what has arrived and returns. Given ``every``, such as ``"5 seconds"``, it stays up and looks for
+new files that often, until its query is stopped.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from txnrisk.frames import materialize
+from txnrisk.frames import local_table, materialize
 from txnrisk.schema import STREAM_SCHEMAS
+from txnrisk.session import overridden
+from txnrisk.sources import storage
 from txnrisk.sources.keyed_table import KeyedTable
-from txnrisk.sources.tables import require_path, table_path
+from txnrisk.sources.tables import require_path, table_path, write_table
 
 # A backlog is worked off in batches of this many bytes per core, so that a stop loses little.
 _BATCH_BYTES_PER_CORE = 512 << 20
@@ -30,28 +34,49 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchSink = Callable[[DataFrame, int], None]
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema as a stream of the files that arrive in it."""
     require_path(spark, table_path(data_dir, name))
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # A file stream takes a folder or a pattern. As a pattern, a single file is accepted too.
-    return (
-        spark.readStream.schema(STREAM_SCHEMAS[name])
-        .option("maxBytesPerTrigger", batch_bytes)
-        .option("maxFileAge", _OLDEST_FILE)
-        .parquet(table_path(data_dir, f"{{{name}}}"))
-    )
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return file_stream(spark).schema(STREAM_SCHEMAS[name]).parquet(pattern)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age, in batches of bounded size."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_OLDEST_FILE)
+
 
+@dataclass(frozen=True)
+class BatchLog:
+    """Result tables to which each batch adds its rows exactly once, and to all of them together."""
 
-def append_results(stream: DataFrame, output_dir: str) -> DataFrame:
-    """Append all rows that have arrived to the job's result table, exactly once, and return it."""
-    path = results_path(output_dir)
-    _drain(stream, stream.writeStream.format("parquet").option("path", path), output_dir)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    spark: SparkSession
+    output_dir: str
 
+    def append(self, batch_id: int, **tables: DataFrame) -> None:
+        """Add a batch's rows, unless they were added before a restart."""
+        folder = f"{results_path(self.output_dir)}/batch-{batch_id:012d}"
+        if not storage.exists(self.spark, folder):
+            with storage.whole_or_absent(self.spark, folder) as attempt:
+                for name, rows in tables.items():
+                    write_table(rows, attempt, name)
 
-def upsert_results(aggregated: DataFrame, keys: tuple[str, ...], output_dir: str) -> DataFrame:
+    def read(self, name: str, schema: str) -> DataFrame:
+        """One table's rows of all finished batches."""
+        pattern = table_path(f"{results_path(self.output_dir)}/batch-*", name)
+        if not storage.exists(self.spark, pattern):
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(pattern)
+
+
+def upsert_results(
+    aggregated: DataFrame, keys: tuple[str, ...], output_dir: str, every: str | None = None
+) -> DataFrame:
     """Keep the latest row per key of a streaming aggregation in a result table, and return it."""
     spark, schema = aggregated.sparkSession, f"{aggregated.schema.toDDL()}, batch_id bigint"
     table = KeyedTable(spark, results_path(output_dir), schema, keys, ("batch_id",))
@@ -59,15 +84,40 @@ def upsert_results(aggregated: DataFrame, keys: tuple[str, ...], output_dir: str
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    for_each_batch(aggregated, output_dir, store)
+    for_each_batch(aggregated, output_dir, store, every)
     return table.read().drop("batch_id")
 
 
 def for_each_batch(
-    stream: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None]
+    stream: DataFrame, output_dir: str, store: BatchSink, every: str | None = None
 ) -> None:
+    """Start the stream and wait until it ends or is stopped."""
+    query = start_batches(stream, output_dir, store, every)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def start_batches(
+    stream: DataFrame, output_dir: str, store: BatchSink, every: str | None = None
+) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``store``, which must tolerate a replay."""
-    _drain(stream, stream.writeStream.outputMode("update").foreachBatch(store), output_dir)
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode("update").foreachBatch(store)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    left_open = {
+        name: value for name, value in _STATE_DEFAULTS.items() if not spark.conf.get(name, None)
+    }
+    with overridden(spark, left_open):
+        return writer.start(checkpointLocation=f"{output_dir}/progress")
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has stored the results of all files that have arrived."""
+    # The first wait can be ended by a look at the folder that began before the last file came.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
 def results_path(output_dir: str) -> str:
@@ -100,26 +150,3 @@ def add_to_totals(
         .where("batch_id > coalesce(last_batch, -1)")
         .drop("last_batch")
     )
-
-
-def _drain(stream: DataFrame, writer: DataStreamWriter, output_dir: str) -> None:
-    writer = writer.option("checkpointLocation", f"{output_dir}/progress")
-    with _state_defaults(stream.sparkSession):
-        query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query starts."""
-    left_open = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)

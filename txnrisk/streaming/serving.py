@@ -1,59 +1,93 @@
-"""Streams that score records and uploads as they arrive."""
+"""Streams that score records and uploads as they arrive.
+
+Each batch is scored as a table at rest, so any model will do, and a forest of any size.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.frames import materialize
+from txnrisk.frames import local_table, materialize
 from txnrisk.functions.features import SECONDS_PER_HOUR
 from txnrisk.functions.metrics import percentage
 from txnrisk.models.bundle import Bundle
 from txnrisk.operators import requests, uploads
-from txnrisk.plans.training import read_splits, train_bundle
+from txnrisk.plans.training import bundle_up, read_splits, train_forest
 from txnrisk.sources.keyed_table import KeyedTable
 from txnrisk.sources.storage import current_version, run_folder
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming.runner import (
+    BatchLog,
     add_to_totals,
-    append_results,
     for_each_batch,
     read_stream,
     results_path,
-    upsert_results,
 )
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Complete, validate and score arriving records, giving each request one verdict."""
-    verdicts = _verdict_stream(spark, data_dir, model_dir).select(
-        "request_id", "threshold", "fraud_probability", "prediction", "verdict"
-    )
-    return append_results(verdicts, run_folder(spark, "stream_score_requests", output_dir))
+    bundle = Bundle.load(spark, model_dir or data_dir)
+
+    def decide(records: DataFrame) -> DataFrame:
+        return requests.with_verdicts(records, bundle).select(
+            "request_id", "threshold", "fraud_probability", "prediction", "verdict"
+        )
+
+    output_dir = run_folder(spark, "stream_score_requests", output_dir)
+    return _append_verdicts(spark, data_dir, decide, output_dir, every)
 
 
 def stream_flag_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Count the requests scored, flagged and rejected in each UTC hour in which they were sent."""
     output_dir = run_folder(spark, "stream_flag_rate", output_dir)
     sent = F.unix_micros(F.coalesce("sent_at", "received_at"))
     hour_start = F.timestamp_micros(sent - F.pmod(sent, F.lit(SECONDS_PER_HOUR * 10**6)))
-    hours = (
-        _verdict_stream(spark, data_dir, model_dir)
-        .groupBy(hour_start.alias("hour_start"))
-        .agg(
-            F.count("prediction").alias("scored_rows"),
-            F.count_if(F.col("prediction") == 1).alias("flagged"),
-            F.count_if(F.col("verdict") == requests.REJECTED).alias("rejected"),
-        )
-        .withColumn("flagged_pct", percentage(F.col("flagged"), F.col("scored_rows")))
+    bundle = Bundle.load(spark, model_dir or data_dir)
+    counts = {
+        "scored_rows": F.count("prediction"),
+        "flagged": F.count_if(F.col("prediction") == 1),
+        "rejected": F.count_if(F.col("verdict") == requests.REJECTED),
+    }
+    hours = KeyedTable(
+        spark,
+        results_path(output_dir),
+        "hour_start timestamp, scored_rows bigint, flagged bigint, rejected bigint, "
+        "flagged_pct double, batch_id bigint",
+        keys=("hour_start",),
+        precedence=("batch_id",),
     )
-    return upsert_results(hours, ("hour_start",), output_dir)
+
+    def store(records: DataFrame, batch_id: int) -> None:
+        by_hour = requests.with_verdicts(records, bundle).groupBy(hour_start.alias("hour_start"))
+        tallies = by_hour.agg(*[count.alias(name) for name, count in counts.items()])
+        totals = add_to_totals(hours, tallies, batch_id, dict.fromkeys(counts, F.sum))
+        share = percentage(F.col("flagged"), F.col("scored_rows"))
+        hours.upsert(totals.withColumn("flagged_pct", share))
+
+    for_each_batch(_arriving(spark, data_dir), output_dir, store, every)
+    return hours.read().drop("batch_id")
 
 
 def stream_upload_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each upload's status and flagged share current; a late bad line withdraws its counts."""
     output_dir = run_folder(spark, "stream_upload_summary", output_dir)
@@ -78,20 +112,22 @@ def stream_upload_summary(
         )
 
     lines = uploads.data_lines(read_stream(spark, data_dir, "upload_lines"))
-    for_each_batch(lines, output_dir, store)
+    for_each_batch(lines, output_dir, store, every)
     return summaries.read().drop(*combine, "batch_id")
 
 
 def stream_with_bundle(
-    spark: SparkSession, data_dir: str, bundle_dir: str, output_dir: str
+    spark: SparkSession, data_dir: str, bundle_dir: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Decide accepted requests as they arrive with nothing but a saved bundle."""
-    arriving = requests.once_each(read_stream(spark, data_dir, "score_requests"))
     bundle = Bundle.load(spark, bundle_dir)
-    decided = bundle.decide(requests.accepted(arriving)).select(
-        "request_id", "score", F.lit(bundle.threshold).alias("threshold"), "prediction"
-    )
-    return append_results(decided, output_dir)
+
+    def decide(records: DataFrame) -> DataFrame:
+        return bundle.decide(requests.accepted(records)).select(
+            "request_id", "score", F.lit(bundle.threshold).alias("threshold"), "prediction"
+        )
+
+    return _append_verdicts(spark, data_dir, decide, output_dir, every)
 
 
 def stream_score_new_bundle(
@@ -104,7 +140,8 @@ def stream_score_new_bundle(
     output_dir = run_folder(spark, "stream_score_new_bundle", output_dir)
     bundle_dir = f"{output_dir}/bundle"
     if current_version(spark, bundle_dir) is None:
-        train_bundle(read_splits(spark, data_dir)).save(spark, bundle_dir)
+        splits = read_splits(spark, data_dir)
+        bundle_up(train_forest(splits), splits).save(spark, bundle_dir)
     streamed = stream_with_bundle(spark, data_dir, bundle_dir, output_dir)
 
     at_rest = requests.accepted(requests.once_each(read_table(spark, data_dir, "score_requests")))
@@ -114,7 +151,23 @@ def stream_score_new_bundle(
     ).select("request_id", "score", "batch_score", "threshold", "prediction")
 
 
-def _verdict_stream(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    bundle = Bundle.load(spark, model_dir or data_dir)
-    arriving = requests.once_each(read_stream(spark, data_dir, "score_requests"))
-    return requests.with_verdicts(arriving, bundle)
+def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.once_each(read_stream(spark, data_dir, "score_requests"))
+
+
+def _append_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    decide: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    every: str | None,
+) -> DataFrame:
+    arriving, log = _arriving(spark, data_dir), BatchLog(spark, output_dir)
+
+    def store(records: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch must be read in full, or the ids in it would be forgotten.
+        log.append(batch_id, verdicts=decide(materialize(records)))
+
+    for_each_batch(arriving, output_dir, store, every)
+    layout = decide(local_table(spark, [], arriving.schema.toDDL())).schema
+    return log.read("verdicts", layout.toDDL())
