@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.errors import TrainingDataError
-from txnrisk.frames import local_table, spread
+from txnrisk.frames import spread
 from txnrisk.functions.draws import DEFAULT_SEED, lottery_number
 from txnrisk.llm.documents import Kernel, document_id, map_batches, whole_text
 from txnrisk.llm.ragged import offsets_of
@@ -33,29 +33,24 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """Build one raw-content dictionary for each ``lang`` of the examples.
 
-    A dictionary strings together one excerpt of ``excerpt_chars`` from each of ``sample_texts``
-    distinct texts, drawn by their hashes. Rows without a language or a letter teach nothing.
+    A language's texts are dealt by their hashes into ``sample_texts`` lots. The dictionary strings
+    together an excerpt of ``excerpt_chars`` from one text of each lot. Rows without a language or a
+    letter teach nothing.
     """
-    text = whole_text()
-    drawn = examples.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"),
-        text.alias("text"),
-        lottery_number(seed, "dictionary", "text").alias("draw"),
+    text, draw = whole_text(), lottery_number(seed, "dictionary", "text")
+    start = F.pmod(draw, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))) + 1
+    entry = F.struct(draw, F.substring(text, start.cast("int"), excerpt_chars))
+    winners = (
+        examples.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
+        .groupBy(F.col("lang").cast("string").alias("lang"), F.pmod(draw, F.lit(sample_texts)))
+        .agg(F.min(entry).alias("entry"))
     )
-    draws = drawn.select("lang", "draw").distinct()
-    sample = first_per_group(draws, ["lang"], ["draw"], sample_texts, "place")
-    last_draws = sample.groupBy("lang").agg(F.max("draw")).limit(MOST_LANGUAGES + 1).collect()
-    if len(last_draws) > MOST_LANGUAGES:
+    samples = winners.groupBy("lang").agg(F.sort_array(F.collect_list("entry")))
+    samples = samples.limit(MOST_LANGUAGES + 1).collect()
+    if len(samples) > MOST_LANGUAGES:
         raise TrainingDataError(f"The examples name more than {MOST_LANGUAGES} languages")
-
-    limits = local_table(examples.sparkSession, last_draws, "lang string, last_draw long")
-    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), excerpt_chars)
-    chosen = drawn.join(F.broadcast(limits), "lang").where("draw <= last_draw")
-    excerpts = chosen.groupBy("lang").agg(F.sort_array(F.collect_set(F.struct("draw", excerpt))))
     return {
-        lang: b"".join(_normalised([passage for _, passage in passages]))
-        for lang, passages in excerpts.collect()
+        lang: b"".join(_normalised([excerpt for _, excerpt in entries])) for lang, entries in samples
     }
 
 
