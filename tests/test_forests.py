@@ -109,12 +109,13 @@ def test_leaves_of_one_row_grow_however_many_rows_there_are(spark):
 
 
 def test_shards_store_the_wide_rows_only_once(spark, training, monkeypatch):
-    stored, materialize = [], forests.materialize
-    monkeypatch.setattr(forests, "materialize", lambda r: stored.append(r.columns) or materialize(r))
+    stored, store = [], forests.materialize
+    monkeypatch.setattr(forests, "materialize", lambda rows: stored.append(rows) or store(rows))
     stumps = [("a", float(cut), (1, 0), (0, 1)) for cut in range(4)]
     scored = forest_of(spark, NAMES, *stumps, shard_nodes=3).score(training)
-    assert ["features" in columns for columns in stored] == [True] + [False] * 4
-    assert sorted(scored.collect()) == sorted(forest_of(spark, NAMES, *stumps).score(training).collect())
+    assert ["features" in rows.columns for rows in stored] == [True] + [False] * 4
+    whole = forest_of(spark, NAMES, *stumps).score(training)
+    assert sorted(scored.collect()) == sorted(whole.collect())
 
 
 def test_every_balanced_tree_sees_equally_many_of_each_class(training, examples):

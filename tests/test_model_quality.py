@@ -71,7 +71,10 @@ def test_every_fold_ranks_well_but_not_suspiciously_well(spark, large_dir):
 
 @pytest.mark.parametrize(
     "job, folder, candidates",
-    [(selection.grid_search_recall, "large_dir", 12), (selection.grid_search_wide, "small_dir", 108)],
+    [
+        (selection.grid_search_recall, "large_dir", 12),
+        (selection.grid_search_wide, "small_dir", 108),
+    ],
 )
 def test_the_grid_searches(spark, request, job, folder, candidates):
     rows = job(spark, request.getfixturevalue(folder)).toPandas().sort_values("candidate_no")

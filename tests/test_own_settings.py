@@ -37,9 +37,11 @@ def splits(payments):
 
 def test_an_extra_feature_is_trained_on_saved_and_bound_by_name(spark, payments, tmp_path):
     table = payments.withColumn("owner's risk", F.expr("int(10 * is_fraud + txn_id % 7)"))
-    settings = TrainingSettings.for_columns_of(table, test_share=0.3, fraud_ratio=0.5, top_features=4)
+    settings = TrainingSettings.for_columns_of(
+        table, test_share=0.3, fraud_ratio=0.5, top_features=4
+    )
     rows = train_and_score(table, str(tmp_path), settings).toPandas()
-    assert rows.split_name.value_counts().to_dict() == {"train": 560, "test": 300, "validation": 140}
+    assert dict(rows.split_name.value_counts()) == {"train": 560, "test": 300, "validation": 140}
     assert set(rows.fit_frauds) == {len(rows.query("split_name == 'train' and is_fraud == 0")) // 2}
     top = pd.read_csv(tmp_path / "feature_importances.csv").feature
     assert len(top) == 4 and "owner's risk" in top[:2].tolist()
@@ -47,7 +49,8 @@ def test_an_extra_feature_is_trained_on_saved_and_bound_by_name(spark, payments,
     bundle = Bundle.load(spark, str(tmp_path / "bundle"))
     assert set(bundle.preparation.features) == {*FEATURES, "owner's risk"}
     other = table.select(*table.columns[::-1]).withColumn("note", F.lit("ignored"))
-    assert dict(bundle.score(other)["txn_id", "score"].collect()) == dict(zip(rows.txn_id, rows.score))
+    rescored = bundle.score(other).select("txn_id", "score").collect()
+    assert dict(rescored) == dict(zip(rows.txn_id, rows.score))
     with pytest.raises(MissingColumnsError, match="owner's risk"):
         bundle.score(payments)
     with pytest.raises(ColumnTypeError, match="note"):
@@ -100,7 +103,8 @@ def test_a_margin_model_scores_a_payment_alike_alone_and_in_a_batch(spark, mediu
     np.testing.assert_allclose(rows.score, ((rows.margin - low) / (high - low + 1e-9)).clip(0, 1))
     in_batch = (rows.margin - rows.margin.min()) / (np.ptp(rows.margin) + 1e-9)
     np.testing.assert_allclose(rows.batch_score, in_batch)
-    assert set(rows.threshold) == {brute_force.best_threshold(validation.is_fraud, validation.score)}
+    best = brute_force.best_threshold(validation.is_fraud, validation.score)
+    assert set(rows.threshold) == {best}
     assert (rows.batch_prediction == (rows.batch_score >= rows.threshold)).all()
 
     payments = read_table(spark, medium_dir, "card_txns")

@@ -136,7 +136,7 @@ def test_a_stream_with_an_interval_stays_up_until_it_is_stopped(spark, hostile_d
     arrivals = deliveries(hostile_dir, data, "score_requests")
     next(arrivals)
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(serving.stream_score_requests, spark, str(data), output, every="0 seconds")
+        job = pool.submit(serving.stream_score_requests, spark, str(data), output, every="1 second")
         while not spark.streams.active and not job.done():
             time.sleep(0.1)
         (query,) = spark.streams.active

@@ -60,7 +60,9 @@ def search_cells(
         visitors, inside = np.flatnonzero(is_visitor), np.flatnonzero(cells == cell)
         if not len(visitors) or not len(inside):
             return
-        point, member, distance = closest_pairs(points[visitors], radii[visitors], members[inside], k)
+        point, member, distance = closest_pairs(
+            points[visitors], radii[visitors], members[inside], k
+        )
         lucky, row = np.unique(visitors[point], return_inverse=True)
         place = k + np.arange(len(point)) - np.searchsorted(point, point)
         all_distances = np.hstack([distances[lucky], np.full((len(lucky), k), np.inf)])

@@ -14,7 +14,7 @@ class Model(Protocol):
     TABLE: ClassVar[str]
 
     def score(self, prepared: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1, to rows with a ``features`` array; null where that is null."""
+        """Add ``score``, from 0 to 1, to rows with a ``features`` array, and null to others."""
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything that was fitted to ``folder``, which includes the table ``TABLE``."""

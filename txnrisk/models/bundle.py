@@ -78,7 +78,7 @@ class Bundle:
             run_together(spark, [*writes, partial(self.model.save, spark, version)])
 
     def score(self, payments: DataFrame, wanted: Column | None = None) -> DataFrame:
-        """Add the prepared ``features`` and the ``score`` to raw payments, or to ``wanted`` ones."""
+        """Add the prepared ``features`` and the ``score`` to all or the ``wanted`` raw payments."""
         prepared = self.preparation.apply(payments)
         if wanted is not None:
             prepared = prepared.withColumn("features", F.when(wanted, F.col("features")))

@@ -93,7 +93,7 @@ class SparkClassifier:
 def fit_linear_svm(
     training: DataFrame, cost: float = 1.0, iteration_limit: int = SVM_ITERATION_LIMIT
 ) -> LinearSVCModel:
-    """Minimise the hinge loss with an intercept, the penalty ``cost`` and balanced class weights."""
+    """Minimise the hinge loss with an intercept, the penalty ``cost`` and balanced weights."""
     counts = count_classes(training)
     # Spark ML averages the loss over the weights, which add up to the number of rows.
     model = LinearSVC(

@@ -9,7 +9,7 @@ only its best few matches leave the task. There are two such joins:
 
 The same rule picks the cells within a region. No other can hold a nearer row, so the result is
 exact. An approximate search visits only what lies within some share of the radius. That share is
-measured on a pilot sample of the queries, so the recall does not rest on assumptions about the data.
+measured on a pilot sample of the queries, so the recall rests on no assumption about the data.
 """
 
 from __future__ import annotations
@@ -210,7 +210,11 @@ class _Regions:
 
 
 def _named_pairs(
-    queries: pa.Table, members: pa.Table, query: np.ndarray, member: np.ndarray, distance: np.ndarray
+    queries: pa.Table,
+    members: pa.Table,
+    query: np.ndarray,
+    member: np.ndarray,
+    distance: np.ndarray,
 ) -> pa.Table:
     return pa.table(
         {

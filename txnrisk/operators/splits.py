@@ -58,7 +58,7 @@ class Splits:
 
     @cached_property
     def training(self) -> DataFrame:
-        """The rows that models are fitted on: all of their split, unless the settings bound them."""
+        """The rows that models are fitted on: their whole split, unless the settings bound it."""
         rows, bound = only(self.rows, TRAIN), self.settings.max_fit_rows
         if bound is None:
             return rows

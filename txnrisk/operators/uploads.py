@@ -76,7 +76,9 @@ def parse_lines(
     )
 
 
-def parse_files(files: DataFrame, lines: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def parse_files(
+    files: DataFrame, lines: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
     """Treat files and their numbered lines as uploads: return their layouts and parsed lines."""
     files, lines = (rows.withColumnRenamed("file_id", "upload_id") for rows in (files, lines))
     headers = lines.where("line_no = 0").selectExpr("upload_id", "line_text AS header_text")

@@ -183,7 +183,8 @@ def train_forest(
     splits: Splits, shape: ForestSettings = DEFAULT_FOREST, rows: DataFrame | None = None
 ) -> Forest:
     """Fit a forest with the splits' seed and features, on their training rows or on ``rows``."""
-    return fit_forest(splits.training if rows is None else rows, shape, splits.seed, splits.features)
+    rows = splits.training if rows is None else rows
+    return fit_forest(rows, shape, splits.seed, splits.features)
 
 
 def bundle_up(model: Model | Transformer, splits: Splits, curve_dir: str | None = None) -> Bundle:

@@ -37,7 +37,7 @@ class TrainingSettings:
 
     @classmethod
     def for_columns_of(cls, payments: DataFrame, **others) -> TrainingSettings:
-        """Make every column but the ids and the label a feature, and the hour if there is a time."""
+        """Make a feature of every column but the ids and the label, and of a time's hour."""
         own = [name for name in payments.columns if name not in (ID, MERCHANT, LABEL, HOUR)]
         return cls(features=(*own, HOUR) if "time_s" in own else tuple(own), **others)
 
