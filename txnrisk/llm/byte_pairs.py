@@ -22,7 +22,7 @@ from txnrisk.llm.documents import (
     map_batches,
     whole_text,
 )
-from txnrisk.llm.pieces import PieceEncoder
+from txnrisk.llm.pieces import ID_LISTS, PieceEncoder
 from txnrisk.llm.pretokens import PreTokeniser
 from txnrisk.session import shuffle_width
 
@@ -115,7 +115,9 @@ def _with_chunk_scans(texts: DataFrame, splitter: PreTokeniser) -> DataFrame:
 
 def _encoder(ranks: dict[bytes, int], splitter: PreTokeniser) -> Kernel:
     merger = _tiktoken_encoding("(?s).+", ranks)
-    pieces = PieceEncoder(partial(map, merger.encode_ordinary))
+    pieces = PieceEncoder(
+        lambda new: pa.array(map(merger.encode_ordinary, new.to_pylist()), ID_LISTS)
+    )
 
     def encode_batch(rows: pa.StructArray) -> pa.Array:
         lengths = [

@@ -6,7 +6,6 @@ survives a substitution there (Burkhardt and Kärkkäinen, "Better Filtering wit
 compared. Words are compared by their 64-bit hashes, without regard to case or punctuation.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 from txnrisk.frames import materialize, spread
 from txnrisk.functions.arrays import to_lists
 from txnrisk.llm.documents import (
-    bound_batches,
+    Batches,
     document_id,
+    map_tasks,
     row_key,
     whole_text,
     without_rows,
@@ -97,19 +97,19 @@ def drop_contaminated(
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """One row per ``key`` of contaminated documents."""
-    bound_batches(documents.sparkSession)
     columns = "seed long, position long, context array<long>"
     items = benchmark.select(F.col("item_id").cast("long").alias("key"), whole_text().alias("text"))
     # Items that share a passage meet each document once, not once per item.
     item_seeds = materialize(
-        items.mapInArrow(partial(_seeds, rule, _BENCHMARK_FILLER, None), f"key long, {columns}")
+        map_tasks(items, partial(_seeds, rule, _BENCHMARK_FILLER, None), f"key long, {columns}")
         .groupBy("seed", F.col("context").alias("item_context"))
         .agg(F.min("key").alias("item_id"))
     )
     n_seeds = item_seeds.count()
     screen = documents.sparkSession.sparkContext.broadcast(_screen(item_seeds, n_seeds))
     texts = spread(documents.select(row_key(), whole_text().alias("text")))
-    hits = texts.mapInArrow(
+    hits = map_tasks(
+        texts,
         lambda batches: _seeds(rule, _DOCUMENT_FILLER, screen.value, batches),
         f"key string, {columns}",
     )
@@ -163,9 +163,7 @@ def _passes(screen: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return (screen[addresses >> 6] >> (addresses & 63) & 1).astype(bool)
 
 
-def _seeds(
-    rule: OverlapRule, filler: int, screen: np.ndarray | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _seeds(rule: OverlapRule, filler: int, screen: np.ndarray | None, batches: Batches) -> Batches:
     """Every seed that passes the screen, with its word position and the words around it."""
     around = np.arange(-rule.words_before, rule.window)
     for batch in batches:

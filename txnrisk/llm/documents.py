@@ -1,6 +1,7 @@
 """How operators read a table of documents, run kernels on its texts and pick out its rows."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], pa.Array]
+Batches = Iterator[pa.RecordBatch]
 
 
 def whole_text(column: str = "text") -> Column:
@@ -30,22 +32,13 @@ def row_key(*others: str) -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text", *others)).alias("key")
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python in small batches, unless the session has chosen a size.
-
-    A kernel needs a few dozen bytes of working memory for each byte of its batch.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-
-
 def map_batches(make_kernel: Callable[[], Kernel], result_type: str, column: Column) -> Column:
     """Map each Arrow batch of ``column`` through a kernel that is set up once per task."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(make_kernel(), batches)
+        yield from _then_release_memory(map(make_kernel(), batches))
 
-    bound_batches(SparkSession.active())
+    _bound_batches(SparkSession.active())
     # Declared non-deterministic only so that a later filter does not run the kernel again.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
@@ -54,8 +47,13 @@ def flat_map_batches(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Turn each Arrow batch of ``rows`` into any number of new rows."""
-    bound_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(kernel, batches), schema)
+    return map_tasks(rows, partial(map, kernel), schema)
+
+
+def map_tasks(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Turn each task's stream of Arrow batches into a stream of new rows."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release_memory(task(batches)), schema)
 
 
 def keyed_rows(documents: DataFrame, key: Column) -> DataFrame:
@@ -68,3 +66,19 @@ def without_rows(documents: DataFrame, key: Column, unwanted: DataFrame) -> Data
     marks = materialize(unwanted.select("key", F.lit(True).alias("unwanted")).distinct())
     marked = lookup_join(keyed_rows(documents, key), marks, "key", "left")
     return marked.where(F.col("unwanted").isNull()).select("row.*")
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has chosen a size.
+
+    A kernel needs a few dozen bytes of working memory for each byte of its batch.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _then_release_memory(results: Iterator) -> Iterator:
+    """Python workers outlive their tasks, and idle ones would keep all that Arrow has pooled."""
+    yield from results
+    del results
+    pa.default_memory_pool().release_unused()

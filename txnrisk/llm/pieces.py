@@ -1,13 +1,14 @@
 """Encoding pre-tokens so that a tokenizer sees each distinct one only once per task."""
 
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from txnrisk.llm.ragged import as_lists, offsets_of
+from txnrisk.llm.ragged import as_lists
+
+ID_LISTS = pa.list_(pa.int32())
 
 _MEMORY_BYTES = 24 << 20
 
@@ -15,10 +16,10 @@ _MEMORY_BYTES = 24 << 20
 class PieceEncoder:
     """Remembers the ids of the pieces of text it has met, within a fixed amount of memory."""
 
-    def __init__(self, encode_each: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        self._encode_each = encode_each
+    def __init__(self, encode_new: Callable[[pa.StringArray], pa.ListArray]) -> None:
+        self._encode_new = encode_new
         self._pieces = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)
 
     def encode(self, pieces: pa.BinaryArray, text_offsets: np.ndarray) -> pa.ListArray:
         """The ids of each text, whose pieces run from its offset up to the next text's."""
@@ -39,8 +40,6 @@ class PieceEncoder:
         places[is_new] = len(self._pieces) + np.arange(is_new.sum())
 
         new = distinct.filter(is_new)
-        encoded = list(self._encode_each(new.cast(pa.string()).to_pylist()))
-        flat = np.fromiter(chain.from_iterable(encoded), np.int32)
         self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, as_lists(offsets_of([*map(len, encoded)]), flat)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new.cast(pa.string()))])
         return self._ids.take(places)

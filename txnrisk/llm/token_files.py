@@ -15,7 +15,6 @@ Executors write and read the binary files through PyArrow, which must know the f
 import math
 import uuid
 import zlib
-from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from pathlib import Path
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from txnrisk.errors import InputNotFoundError
 from txnrisk.frames import materialize
 from txnrisk.llm import ragged, varbyte
-from txnrisk.llm.documents import bound_batches, document_id, whole_text
+from txnrisk.llm.documents import Batches, document_id, map_tasks, whole_text
 from txnrisk.llm.tokenising import tokenising_kernel
 from txnrisk.operators.ordering import running_totals
 from txnrisk.session import overridden, shuffle_width
@@ -74,8 +73,9 @@ def write_token_files(
 
         with storage.new_version(spark, folder) as version:
             spark.createDataFrame(ranks).coalesce(1).write.parquet(table_path(version, "ranks"))
-            write = partial(_write_frames, storage.uri(spark, version), ranks["token_id"].to_numpy())
-            written = materialize(frames.select("frame_no", "n_ids", "ids").mapInArrow(write, _WRITTEN))
+            ids_by_rank = ranks["token_id"].to_numpy()
+            write = partial(_write_frames, storage.uri(spark, version), ids_by_rank)
+            written = materialize(map_tasks(frames["frame_no", "n_ids", "ids"], write, _WRITTEN))
             totals = running_totals(frames.select("frame_no", "n_ids"), [], "frame_no", ["n_ids"])
             starts = totals.selectExpr("frame_no", "n_ids_so_far - n_ids AS start")
             index = frames.select("frame_no", "doc_ids", "lengths").join(written, "frame_no")
@@ -92,9 +92,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         raise InputNotFoundError(f"No token files have been published in {folder}")
     ranks = read_table(spark, version, "ranks").toArrow().sort_by("rank")
     read = partial(_read_frames, storage.uri(spark, version), ranks["token_id"].to_numpy())
-    bound_batches(spark)
     index = read_table(spark, version, "index").repartitionByRange(shuffle_width(spark), "frame_no")
-    return index.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return map_tasks(index, read, "doc_id long, start long, ids array<int>")
 
 
 def _tokenised_frames(
@@ -110,7 +109,7 @@ def _tokenised_frames(
     shards = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenise(batches: Batches) -> Batches:
         kernel = tokenising_kernel(definition.value)
         for batch_no, batch in enumerate(batches):
             offsets, ids = ragged.flat_lists(kernel(batch["text"]))
@@ -129,8 +128,7 @@ def _tokenised_frames(
                 }
             )
 
-    bound_batches(spark)
-    return shards.withColumn("shard", F.spark_partition_id()).mapInArrow(tokenise, _TOKENISED)
+    return map_tasks(shards.withColumn("shard", F.spark_partition_id()), tokenise, _TOKENISED)
 
 
 def _rank_by_frequency(frames: DataFrame) -> pa.Table:
@@ -141,9 +139,7 @@ def _rank_by_frequency(frames: DataFrame) -> pa.Table:
     return ranked.append_column("rank", pa.array(np.arange(len(ranked))))
 
 
-def _write_frames(
-    folder: str, ids_by_rank: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _write_frames(folder: str, ids_by_rank: np.ndarray, batches: Batches) -> Batches:
     """Write each run of consecutive frames to one file, which gets its name once it is whole.
 
     A repeated task writes the same bytes under the same names.
@@ -167,9 +163,7 @@ def _write_frames(
         yield pa.record_batch([numbers, [name] * len(numbers), *places], names)
 
 
-def _read_frames(
-    folder: str, ids_by_rank: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _read_frames(folder: str, ids_by_rank: np.ndarray, batches: Batches) -> Batches:
     file_system, path = fs.FileSystem.from_uri(folder)
     for frame in (frame for batch in batches for frame in batch.to_pylist()):
         with file_system.open_input_file(f"{path}/{frame['file']}") as source:

@@ -1,17 +1,19 @@
 """Running a tokenizer of the ``tokenizers`` library on batches of texts."""
 
 import json
+import os
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from txnrisk.llm import ragged
 from txnrisk.llm.documents import Kernel
-from txnrisk.llm.pieces import PieceEncoder
+from txnrisk.llm.pieces import ID_LISTS, PieceEncoder
 
-_TEXTS_AT_ONCE = 256
+_WORDS_PER_CALL = 256
 
 
 def tokenising_kernel(definition: str) -> Kernel:
@@ -20,20 +22,38 @@ def tokenising_kernel(definition: str) -> Kernel:
     No special token is added, and their spellings within a text are ordinary text. A plain
     byte-level tokenizer works on distinct words, which gives the same ids several times faster.
     """
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if not _encodes_words_alone(tokenizer):
+        return partial(_encode_whole, tokenizer)
 
-    def encode_each(texts: list[str]):
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[first : first + _TEXTS_AT_ONCE]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    # A byte-level vocabulary spells each byte as one character.
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
+    return partial(_encode_by_word, PieceEncoder(partial(_encode_pieces, tokenizer, token_bytes)))
 
-    if _encodes_words_alone(tokenizer):
-        return partial(_encode_by_word, PieceEncoder(encode_each))
-    return lambda texts: pa.array(encode_each(texts.to_pylist()), pa.list_(pa.int32()))
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.StringArray) -> pa.ListArray:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return pa.array([encode([text])[0].ids for text in texts.to_pylist()], ID_LISTS)
+
+
+def _encode_pieces(
+    tokenizer: Tokenizer, token_bytes: np.ndarray, pieces: pa.StringArray
+) -> pa.ListArray:
+    """The ids of each piece. Words that open with a space never merge, so many share one call."""
+    is_word = pc.match_substring_regex(pieces, r"^ [\pL\pN]").to_numpy(zero_copy_only=False)
+    order, n_words = np.argsort(~is_word, kind="stable"), is_word.sum()
+    offsets, data = ragged.flat_bytes(pieces.take(order))
+    calls = ragged.as_binary(offsets[np.r_[:n_words:_WORDS_PER_CALL, n_words : len(offsets)]], data)
+    ids = _encode_whole(tokenizer, calls.cast(pa.string())).flatten().to_numpy()
+    first_ids = np.searchsorted(ragged.offsets_of(token_bytes[ids]), offsets)
+    return ragged.as_lists(first_ids, ids).take(np.argsort(order, kind="stable"))
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
@@ -42,6 +62,9 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
         {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         <= splitter.items()
         and tokenizer.normalizer is None
+        and isinstance(model := tokenizer.model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
         and all(added.special for added in tokenizer.get_added_tokens_decoder().values())
     )
 
