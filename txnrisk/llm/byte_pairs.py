@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +55,16 @@ def encode(
     vocabulary: Vocabulary,
     chunk_chars: int = 16_384,
     overlap_chars: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Return ``doc_id`` and the token ``ids`` of each whole text, without special tokens.
 
     A text longer than ``chunk_chars`` is cut into overlapping chunks that are pre-tokenised all
     over the cluster, and their boundaries are stitched together before the pieces are encoded.
     A shorter text is its own only chunk and is not shuffled. The sizes do not affect the ids.
+
+    ``round_trip`` adds the column ``decoded``, without the second Python worker per task that a
+    call of that function would need.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("Chunks need a positive size and an overlap that is not negative")
@@ -70,10 +75,13 @@ def encode(
         _with_chunk_scans(texts.where(is_long), splitter), allowMissingColumns=True
     )
     ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    ids = map_batches(
-        lambda: _encoder(ranks.value, splitter), "array<int>", F.struct("text", "scans")
+    tokens = _shared_tokens(vocabulary) if round_trip else None
+    result = map_batches(
+        lambda: _encoder(ranks.value, splitter, tokens and tokens.value),
+        "ids array<int>, decoded binary" if round_trip else "ids array<int>",
+        F.struct("text", "scans"),
     )
-    return scanned.select("doc_id", ids.alias("ids"))
+    return scanned.withColumn("result", result).select("doc_id", "result.*")
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -81,10 +89,15 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
 
     A null array gives no bytes. An id that is null or not in the vocabulary is an error.
     """
+    tokens = _shared_tokens(vocabulary)
+    return map_batches(lambda: partial(_concatenate, tokens.value), "binary", ids)
+
+
+def _shared_tokens(vocabulary: Vocabulary) -> Broadcast:
+    """Each rank's bytes, and null for a rank that is not in use."""
     by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-    shared = SparkSession.active().sparkContext.broadcast(tokens)
-    return map_batches(lambda: partial(_concatenate, shared.value), "binary", ids)
+    return SparkSession.active().sparkContext.broadcast(tokens)
 
 
 def _with_chunk_scans(texts: DataFrame, splitter: PreTokeniser) -> DataFrame:
@@ -113,7 +126,7 @@ def _with_chunk_scans(texts: DataFrame, splitter: PreTokeniser) -> DataFrame:
     return keyed.join(scans.hint("merge"), "key").drop("key")
 
 
-def _encoder(ranks: dict[bytes, int], splitter: PreTokeniser) -> Kernel:
+def _encoder(ranks: dict[bytes, int], splitter: PreTokeniser, tokens: pa.Array | None) -> Kernel:
     merger = _tiktoken_encoding("(?s).+", ranks)
     pieces = PieceEncoder(
         lambda new: pa.array(map(merger.encode_ordinary, new.to_pylist()), ID_LISTS)
@@ -127,7 +140,10 @@ def _encoder(ranks: dict[bytes, int], splitter: PreTokeniser) -> Kernel:
         _, data = ragged.flat_bytes(rows.field("text"))
         character_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
         cuts = character_starts[ragged.offsets_of(np.concatenate(lengths))]
-        return pieces.encode(ragged.as_binary(cuts, data), ragged.offsets_of([*map(len, lengths)]))
+        ids = pieces.encode(ragged.as_binary(cuts, data), ragged.offsets_of([*map(len, lengths)]))
+        if tokens is None:
+            return pa.StructArray.from_arrays([ids], ["ids"])
+        return pa.StructArray.from_arrays([ids, _concatenate(tokens, ids)], ["ids", "decoded"])
 
     return encode_batch
 

@@ -51,11 +51,11 @@ def byte_bpe_round_trip(
 def encode_and_digest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The result of ``byte_bpe_round_trip`` for any documents, followed by their ``ids``."""
     vocabulary = byte_pairs.Vocabulary.load(_tokenizer_path(tokenizer_dir, RANK_FILE))
-    return byte_pairs.encode(documents, vocabulary).select(
+    return byte_pairs.encode(documents, vocabulary, round_trip=True).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
