@@ -73,7 +73,8 @@ def test_an_empty_table(no_documents, vocabulary):
     st.integers(0, 20),
 )
 def test_stitched_chunks_equal_one_scan(parts, chunk_chars, overlap_chars):
-    text, splitter = "".join(parts), PreTokeniser(SPLIT_PATTERN, "\ufffd", chunk_chars, overlap_chars)
+    text = "".join(parts)
+    splitter = PreTokeniser(SPLIT_PATTERN, "\0", chunk_chars, overlap_chars)
     scans = [(start, splitter.scan_chunk(chunk)) for start, chunk in splitter.chunks(text)]
     assert splitter.stitch(text, scans).tolist() == [*map(len, regex.findall(SPLIT_PATTERN, text))]
 

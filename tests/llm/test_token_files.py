@@ -18,6 +18,8 @@ from txnrisk.llm import queries, varbyte
 from txnrisk.llm.token_files import read_token_files, write_token_files
 from txnrisk.llm.tokenising import tokenising_kernel
 
+TRICKY_CHARACTERS = " \n\t\x1c\u00a0\u2003\u0085'sreLZ@[`{1.é東"
+
 
 @pytest.fixture(scope="module")
 def tokenizer_file(tokenizer_dir):
@@ -89,7 +91,7 @@ def test_an_empty_table_and_an_absent_folder(spark, no_documents, tokenizer_file
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.text("   \n\t\x1c\u00a0\u2003\u0085'sreLZ@[`{1.é東", max_size=25), min_size=1, max_size=4))
+@given(st.lists(st.text(TRICKY_CHARACTERS, max_size=25), min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(kernel, library_ids, texts):
     assert kernel(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
 

@@ -145,7 +145,8 @@ def _overlapping(rule: OverlapRule) -> Column:
 
 def _screen(item_seeds: DataFrame, n_seeds: int) -> np.ndarray:
     """A bitmap of bounded size that keeps nearly all of the corpus's seeds out of the join."""
-    address_bits = min(((n_seeds + 1) * _SCREEN_BITS_PER_SEED).bit_length(), _MOST_SCREEN_ADDRESS_BITS)
+    wanted_bits = (n_seeds + 1) * _SCREEN_BITS_PER_SEED
+    address_bits = min(wanted_bits.bit_length(), _MOST_SCREEN_ADDRESS_BITS)
     cells = (
         item_seeds.select(F.shiftrightunsigned("seed", 64 - address_bits).alias("address"))
         .groupBy(F.shiftright("address", 6).alias("cell"))

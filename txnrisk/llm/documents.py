@@ -62,7 +62,7 @@ def keyed_rows(documents: DataFrame, key: Column) -> DataFrame:
 
 
 def without_rows(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``key`` is not in that column of ``unwanted``."""
+    """The documents, with all their columns, whose ``key`` is not among those of ``unwanted``."""
     marks = materialize(unwanted.select("key", F.lit(True).alias("unwanted")).distinct())
     marked = lookup_join(keyed_rows(documents, key), marks, "key", "left")
     return marked.where(F.col("unwanted").isNull()).select("row.*")

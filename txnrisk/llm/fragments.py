@@ -61,7 +61,8 @@ def single_windows(data: np.ndarray, fragments: Fragments, window: int) -> Fragm
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=1) << np.uint64(max(64 - 8 * length, 0))
+    surplus_bits = np.uint64(max(64 - 8 * length, 0))
+    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=1) << surplus_bits
     hashes = np.zeros(max(len(data) - length + 1, 0), np.uint64)
     for shift in [*range(0, length - 8, 8), max(length - 8, 0)]:
         hashes = _mixed(hashes ^ eight_bytes[shift : shift + len(hashes)])

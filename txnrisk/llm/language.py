@@ -1,4 +1,4 @@
-"""Language identification by compression: a text shrinks most beside a sample of its own language."""
+"""Language identification by compression: a text shrinks most beside a sample of its language."""
 
 import re
 from collections.abc import Mapping
@@ -17,7 +17,6 @@ from txnrisk.functions.draws import DEFAULT_SEED, lottery_number
 from txnrisk.llm.documents import Kernel, document_id, map_batches, whole_text
 from txnrisk.llm.ragged import offsets_of
 from txnrisk.llm.words import fold
-from txnrisk.operators.ordering import first_per_group
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 500
@@ -50,7 +49,8 @@ def fit_dictionaries(
     if len(samples) > MOST_LANGUAGES:
         raise TrainingDataError(f"The examples name more than {MOST_LANGUAGES} languages")
     return {
-        lang: b"".join(_normalised([excerpt for _, excerpt in entries])) for lang, entries in samples
+        lang: b"".join(_normalised([excerpt for _, excerpt in entries]))
+        for lang, entries in samples
     }
 
 

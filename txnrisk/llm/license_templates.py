@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. A match must include all ``key_words``, which tell it from others."""
+    """One wording of a licence. A match must include all ``key_words``, which set it apart."""
 
     license: str
     wording: str

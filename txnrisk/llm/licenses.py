@@ -71,8 +71,9 @@ def scan_licenses(
     ]
     if not all(pattern.needed > 0 for pattern in patterns):
         raise ValueError("Each template needs words, and min_coverage must be positive")
-    notices = map_batches(lambda: partial(_scan, lexicon.vocabulary, patterns), _NOTICES, whole_text())
-    return spread(documents.select(document_id(), "text")).select("doc_id", notices.alias("notices"))
+    kernel = partial(_scan, lexicon.vocabulary, patterns)
+    notices = map_batches(lambda: kernel, _NOTICES, whole_text()).alias("notices")
+    return spread(documents.select(document_id(), "text")).select("doc_id", notices)
 
 
 def _scan(lexicon: pa.StringArray, patterns: list[_Pattern], texts: pa.Array) -> pa.Array:

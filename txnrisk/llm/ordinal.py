@@ -97,7 +97,7 @@ def _loss_and_gradient(
     losses = np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(-np.expm1(-gap))
     by_upper, by_lower = -_sigmoid(-upper) - 1 / np.expm1(gap), _sigmoid(lower) + 1 / np.expm1(gap)
 
-    by_edge = np.bincount(levels + 1, by_upper, len(edges)) + np.bincount(levels, by_lower, len(edges))
+    by_edge = np.bincount(np.r_[levels + 1, levels], np.r_[by_upper, by_lower])
     by_spacing = by_edge[-2:0:-1].cumsum()[::-1] * np.concatenate([[1], np.exp(spacing[1:])])
     by_weight = features.transposed().times(-by_upper - by_lower)
     return losses.mean(), np.concatenate([by_weight, by_spacing]) / len(levels)

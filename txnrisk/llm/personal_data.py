@@ -77,7 +77,9 @@ def find_personal_data(
     return judged.select("row.doc_id", "outcome.spans", _sanitised().alias("sanitised"))
 
 
-def sanitise(documents: DataFrame, settings: DisclosureSettings = DisclosureSettings()) -> DataFrame:
+def sanitise(
+    documents: DataFrame, settings: DisclosureSettings = DisclosureSettings()
+) -> DataFrame:
     """All documents with all their columns, and ``text`` as ``find_personal_data`` rewrites it."""
     judged = _with_outcome(documents, settings)
     return judged.select(F.col("row").withField("text", _sanitised()).alias("row")).select("row.*")
@@ -89,7 +91,8 @@ def _sanitised() -> Column:
 
 def _with_outcome(documents: DataFrame, settings: DisclosureSettings) -> DataFrame:
     edits = materialize(_term_edits(documents, settings))
-    by_document = edits.groupBy("key").agg(F.collect_list(F.struct("term", "stand_in")).alias("edits"))
+    edit = F.struct("term", "stand_in")
+    by_document = edits.groupBy("key").agg(F.collect_list(edit).alias("edits"))
     # A broadcast is bounded by the edits' size, here in rows of 32 bytes, not by their documents.
     size = edits.agg(F.sum(F.octet_length("term") / 32 + 2)).first()[0] or 0
     rows = spread(keyed_rows(documents, row_key()))
@@ -103,7 +106,8 @@ def _term_edits(documents: DataFrame, settings: DisclosureSettings) -> DataFrame
     texts = spread(documents.select(row_key(), whole_text().alias("text")))
     meetings = _meetings(texts, settings)
     pairs = materialize(_recurring(meetings, ["pair", "n_entity", "term_id"], "n_both", settings))
-    counts = flat_map_batches(texts.drop("key"), partial(_term_counts, settings), "term string, n long")
+    count_terms = partial(_term_counts, settings)
+    counts = flat_map_batches(texts.drop("key"), count_terms, "term string, n long")
     frequencies = materialize(
         counts.groupBy(F.xxhash64("term").alias("term_id"))
         .agg(F.sum("n").alias("n_term"))
@@ -147,7 +151,9 @@ def _meetings(texts: DataFrame, settings: DisclosureSettings) -> DataFrame:
     )
 
 
-def _recurring(rows: DataFrame, keys: list[str], count: str, settings: DisclosureSettings) -> DataFrame:
+def _recurring(
+    rows: DataFrame, keys: list[str], count: str, settings: DisclosureSettings
+) -> DataFrame:
     """Count the rows of each group that spans enough different texts."""
     return (
         rows.groupBy(*keys)
@@ -190,7 +196,8 @@ def _term_counts(settings: DisclosureSettings, batch: pa.RecordBatch) -> pa.Reco
 
 
 def _stems(terms: pa.StringArray, settings: DisclosureSettings) -> pa.StringArray:
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, settings.stem_chars), "*", "")
+    beginnings = pc.utf8_slice_codeunits(terms, 0, settings.stem_chars)
+    return pc.binary_join_element_wise(beginnings, "*", "")
 
 
 def _sanitise_batch(rows: pa.StructArray) -> pa.StructArray:

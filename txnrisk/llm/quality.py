@@ -59,7 +59,7 @@ def assess_quality(
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values and ids with
     both are ignored. Returns ``doc_id``, the row's ``key``, its ``stratum``, the counts of
-    ``text_counts``, ``base_failed``, the ``failed_rules`` and ``kept``. A null stratum is one of its
+    ``text_counts``, ``base_failed``, the ``failed_rules`` and ``kept``. Null is a stratum of its
     own. Where too few labels certify no cutoff, only the base rules apply. A share that equals
     its cutoff passes.
     """

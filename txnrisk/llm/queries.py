@@ -44,7 +44,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's token count, a digest of its ids, and one of the bytes that they decode to."""
+    """Each document's token count, a digest of its ids, and one of the bytes they decode to."""
     return encode_and_digest(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
@@ -72,7 +72,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected severity by the grades in ``labels.toxic``, and whether it is toxic."""
+    """Each document's expected severity by the grades in ``labels.toxic``, and a verdict."""
     documents = read_table(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels"))
     scores = toxicity.score_toxicity(documents, model)
@@ -150,8 +150,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document overlaps a benchmark item, in how many words, and with which."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.benchmark_overlaps(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    return decontamination.benchmark_overlaps(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def _tokenizer_path(folder: str | None, name: str) -> str:

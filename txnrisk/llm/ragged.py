@@ -39,7 +39,7 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def portions(sizes: np.ndarray, portion: int) -> list[slice]:
-    """Cut a sequence of items into slices whose sizes add up to ``portion`` and one item at most."""
+    """Cut a sequence of items into slices whose sizes exceed ``portion`` by one item at most."""
     firsts = np.flatnonzero(starts_run(offsets_of(sizes)[:-1] // portion)).tolist()
     return list(map(slice, firsts, [*firsts[1:], len(sizes)]))
 

@@ -115,7 +115,8 @@ class _Block:
         return cut_fragments(self.data, self.starts[has_id], self.ends[has_id], window)
 
     def contents(self, fragments: Fragments) -> pa.BinaryArray:
-        data, spans = self.data.tobytes(), zip(fragments.starts.tolist(), fragments.lengths.tolist())
+        data = self.data.tobytes()
+        spans = zip(fragments.starts.tolist(), fragments.lengths.tolist())
         return pa.array([data[start : start + length] for start, length in spans], pa.binary())
 
 
@@ -278,7 +279,8 @@ def _records(parcels: pa.Table) -> pa.Table:
     """The records of all parcels, each after its ``sender``."""
     lists = parcels.drop_columns(["receiver", "sender"])
     senders = parcels["sender"].take(pc.list_parent_indices(lists[0]))
-    return pa.table([senders, *map(pc.list_flatten, lists.columns)], ["sender", *lists.column_names])
+    flat = {name: pc.list_flatten(lists[name]) for name in lists.column_names}
+    return pa.table({"sender": senders, **flat})
 
 
 def _int32(values: np.ndarray) -> np.ndarray:

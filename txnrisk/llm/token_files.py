@@ -171,10 +171,11 @@ def _read_frames(folder: str, ids_by_rank: np.ndarray, batches: Batches) -> Batc
         if zlib.crc32(coded) != frame["checksum"]:
             raise OSError(f"{frame['file']} is damaged after byte {frame['offset']}")
         offsets = ragged.offsets_of(frame["lengths"])
+        ranks = varbyte.decode(coded, offsets[-1])
         yield pa.record_batch(
             {
                 "doc_id": pa.array(frame["doc_ids"], pa.int64()),
                 "start": frame["start"] + offsets[:-1],
-                "ids": ragged.as_lists(offsets, ids_by_rank.take(varbyte.decode(coded, offsets[-1]))),
+                "ids": ragged.as_lists(offsets, ids_by_rank.take(ranks)),
             }
         )

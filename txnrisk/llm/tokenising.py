@@ -80,7 +80,8 @@ def _encode_by_word(pieces: PieceEncoder, texts: pa.Array) -> pa.ListArray:
     is_letter = (data | 0x20) - ord("a") < 26
     is_space = data == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & is_visible[:-1] | is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+    is_cut[1:-1] |= is_visible[:-1] & is_space[1:]
     is_cut[:-2] |= is_space[:-1] & is_visible[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

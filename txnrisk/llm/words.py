@@ -53,7 +53,7 @@ class Words:
 
 
 def count_pairs(texts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a text number and a term number, in order, and how often each occurs."""
+    """The distinct pairs of a text number and a term number, in order, with their counts."""
     pairs, counts = np.unique((texts << 32) | terms, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
