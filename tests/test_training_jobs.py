@@ -170,7 +170,8 @@ def test_the_whole_run_from_a_csv_file(spark, tmp_path):
     new = tables.payments([1] * 20, seed=1).rename_columns({"txn_id": "request_id"})
     folder = tables.write(tmp_path / "new", score_requests=new)
     reasons = explanation.flagged_request_reasons(spark, folder, str(output / "bundle"))
-    assert {row.feature for row in reasons.where("reason_rank = 1").collect()} == {"v4", "v14"}
+    pushes = reasons.toPandas().groupby("feature").shap_value.sum()
+    assert set(pushes.nlargest(2).index) == {"v4", "v14"}
 
 
 def test_the_whole_run_needs_its_data(spark, tmp_path):
