@@ -79,14 +79,18 @@ def test_stitched_chunks_equal_one_scan(parts, chunk_chars, overlap_chars):
     assert splitter.stitch(text, scans).tolist() == [*map(len, regex.findall(SPLIT_PATTERN, text))]
 
 
-def test_stitching_prose_scans_only_its_end_again(monkeypatch):
-    text = "some plain words, and more. " * 500
+@pytest.mark.parametrize(
+    ("text", "most_chars"),
+    [("some plain words, and more. " * 500, 20), ("a" * 100_000, 500_000)],
+    ids=["prose", "one word"],
+)
+def test_stitching_scans_little_of_the_text_again(monkeypatch, text, most_chars):
     splitter = PreTokeniser(SPLIT_PATTERN, "\0", chunk_chars=999, overlap_chars=64)
     scans = [(start, splitter.scan_chunk(chunk)) for start, chunk in splitter.chunks(text)]
     scanned, findall = [], regex.findall
     monkeypatch.setattr(regex, "findall", lambda p, s, **_: scanned.append(s) or findall(p, s))
     splitter.stitch(text, scans)
-    assert sum(map(len, scanned)) < 20
+    assert sum(map(len, scanned)) < most_chars
 
 
 def test_forgetting_pieces_changes_no_ids(monkeypatch):

@@ -45,18 +45,18 @@ class PreTokeniser:
         scanned on from the last sure boundary. So is the end of the text, and all of a text that
         was too short to be cut.
         """
-        sure, position = [], 0
+        usual_reach = self.overlap_chars + _LOOKAHEAD
+        sure, position, reach = [], 0, usual_reach
         for start, lengths in scans:
             boundaries = start + np.concatenate([[0], lengths.cumsum()])
-            reach = self.overlap_chars + _LOOKAHEAD
             while position < boundaries[-1] and position + reach // 2 < len(text):
                 place = np.searchsorted(boundaries, position)
                 if boundaries[place] == position:
                     sure.append(lengths[place:])
                 else:
                     sure.append(self.scan_chunk(text[position : position + reach]))
-                    reach *= 2
                 position += int(sure[-1].sum())
+                reach = usual_reach if len(sure[-1]) else 2 * reach
         return np.concatenate([*sure, self._lengths(text[position:])])
 
     def _lengths(self, text: str) -> np.ndarray:
