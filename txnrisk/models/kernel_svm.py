@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
@@ -35,6 +35,7 @@ from txnrisk.sources.tables import read_model_table, write_table
 log = logging.getLogger(__name__)
 
 _FOLDS = 3
+_ROTATION_ROWS = 10_000
 
 # Keeps the sigmoid rising where held-out margins carry no signal.
 _FLATTEST_SLOPE = 1e-3
@@ -55,6 +56,14 @@ class KernelMap:
         kept = np.flatnonzero(strengths > 1e-10 * strengths[-1])[-dimensions:]
         return cls(gamma, landmarks, directions[:, kept] / np.sqrt(strengths[kept]))
 
+    def decorrelated_on(self, points: np.ndarray) -> KernelMap:
+        """Rotate the coordinates so that they are uncorrelated among some points.
+
+        That changes no product, and so no fitted machine, but the solver needs half the steps.
+        """
+        covariance = np.atleast_2d(np.cov(self.coordinates(points).T))
+        return replace(self, projection=self.projection @ np.linalg.eigh(covariance)[1])
+
     def coordinates(self, points: np.ndarray) -> np.ndarray:
         """One row of coordinates for each point."""
         return _similarity(points, self.landmarks, self.gamma) @ self.projection
@@ -122,7 +131,8 @@ def fit_kernel_svm(
     if not all(count_classes(training).values()):
         raise TrainingDataError("A support vector machine needs training rows of both classes")
     chosen = _draw_landmarks(training, landmarks, seed)
-    kernel = KernelMap.around(chosen, _gamma(training), dimensions)
+    sample = to_matrix(draw_rows(training, _ROTATION_ROWS, seed, "rotation").toArrow()["features"])
+    kernel = KernelMap.around(chosen, _gamma(training), dimensions).decorrelated_on(sample)
     folded = with_folds(training.select(ID, LABEL, "features"), _FOLDS, seed)
     coordinates = map_features(lambda points: to_lists(kernel.coordinates(points)), "array<double>")
     mapped = materialize(folded.select(LABEL, "fold_no", coordinates.alias("features")))
