@@ -33,11 +33,9 @@ def lookup_join(
     each of them. Those keys are looked for in a sample of the facts, or of ``keyed_like`` if they
     come from a table with the same keys that is cheaper to scan.
     """
-    if facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
-        if lookup_rows is None:
-            lookup_rows = lookup.limit(broadcast_rows + 1).count()
-        if lookup_rows <= broadcast_rows:
-            return facts.join(F.broadcast(lookup), key, how)
+    may_broadcast = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if may_broadcast and _has_at_most(broadcast_rows, lookup, lookup_rows):
+        return facts.join(F.broadcast(lookup), key, how)
 
     tasks = shuffle_width(facts.sparkSession)
     sample = (facts if keyed_like is None else keyed_like).select(key).sample(_SAMPLED_SHARE, 0)
@@ -48,3 +46,10 @@ def lookup_join(
     salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
+def _has_at_most(limit: int, rows: DataFrame, known_bound: int | None) -> bool:
+    if known_bound is not None:
+        return known_bound <= limit
+    # Unlike a count, looking for the first row too many reads only as many partitions as it needs.
+    return not rows.select().offset(limit).head(1)
