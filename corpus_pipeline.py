@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
 where it finds the labels or the benchmark. All but the last return the columns of ``documents``.
+
+Extra columns pass through the first four stages, whatever their names. Every stage takes texts of
+any length whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +16,34 @@ from txnrisk.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules, or the cutoffs certified on these documents' labels."""
+    """Drop what fails the base rules, or the cutoffs certified on these documents' labels.
+
+    Null and empty texts fail. Repeated rows share their fate, and a null ``lang`` is a stratum.
+    """
     return quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each group of near duplicates."""
+    """Keep the document with the least id from each group of near duplicates.
+
+    Of repeated rows one stays, and a null id loses to any other. Texts without words are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts stay. Rows with null or repeated ids are each decided by their own text.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them, and bring ``n_chars`` up to date."""
+    """Replace identifiers and the terms that disclose them, and bring ``n_chars`` up to date.
+
+    All rows stay. A text without identifiers is unchanged, and a null one stays null.
+    """
     sanitised = personal_data.sanitise(docs)
     if "n_chars" not in docs.columns:
         return sanitised
@@ -36,7 +51,10 @@ def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ids, their count, and digests of them and of their decoding."""
+    """Give each document's token ids, their count, and digests of them and of their decoding.
+
+    Every row gives one row. A null or empty text has no ids.
+    """
     return queries.encode_and_digest(docs)
 
 
