@@ -63,6 +63,9 @@ def encode(
     over the cluster, and their boundaries are stitched together before the pieces are encoded.
     A shorter text is its own only chunk and is not shuffled. The sizes do not affect the ids.
 
+    A null or empty text has no ids. Every input row gives one row, whatever its id, and other
+    columns are ignored.
+
     ``round_trip`` adds the column ``decoded``, without the second Python worker per task that a
     call of that function would need.
     """

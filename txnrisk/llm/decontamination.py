@@ -77,7 +77,8 @@ def benchmark_overlaps(
     Returns ``doc_id``, ``contaminated``, ``n_overlap_words`` (its words that agree within some
     overlap) and the least ``item_id`` that it overlaps, or null. A place beyond the end of either
     text counts as a substitution, so a text shorter than the window less its substitutions
-    overlaps nothing.
+    overlaps nothing; nor does a null one. Every input row gives one row, repeated items count
+    once, and other columns are ignored.
     """
     found = materialize(_overlaps(documents, benchmark, rule))
     return lookup_join(documents.select(document_id(), row_key()), found, "key", "left").select(

@@ -68,7 +68,8 @@ def identify_languages(
     dictionary stands in for the next best if there is only one. ``language`` is the closest one,
     or ``und`` if the score or the margin is below its minimum. A tie goes to the first name in
     alphabetical order. Without a letter in the text, or without dictionaries, both are ``und``
-    and the score is 0.
+    and the score is 0; so it is for a null text. Every input row gives one row, and other columns
+    are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(dictionaries))
     verdict = map_batches(lambda: _comparer(shared.value, level), _VERDICT, whole_text())

@@ -55,7 +55,8 @@ def scan_licenses(
     ``coverage`` the share of the template's words that align, whatever their case and punctuation.
     They must lie within ``max_stretch`` times the template's length. Of overlapping notices the
     one with the most aligned words less missing and inserted ones wins, then the first by name.
-    A text without a notice has an empty list.
+    A text without a notice, such as a null one, has an empty list. Every input row gives one row,
+    and other columns are ignored.
     """
     lexicon = Words.of([text for one in templates for text in (one.wording, one.key_words)])
     coded = [codes.tolist() for codes in np.split(lexicon.codes, lexicon.offsets[1:-1])]

@@ -71,7 +71,8 @@ def find_personal_data(
 
     An identifier is replaced by its kind, as in ``[EMAIL]``. A term is cut to its stem, as in
     ``spr*``, unless the words with that stem disclose too much as well; then it is removed. A
-    document without identifiers is never changed, and a null text stays null.
+    document without identifiers is never changed, and a null text stays null. Every input row
+    counts as a document and gives one row, and other columns are ignored.
     """
     judged = _with_outcome(documents.select(document_id(), "text"), settings)
     return judged.select("row.doc_id", "outcome.spans", _sanitised().alias("sanitised"))

@@ -61,7 +61,8 @@ def assess_quality(
     both are ignored. Returns ``doc_id``, the row's ``key``, its ``stratum``, the counts of
     ``text_counts``, ``base_failed``, the ``failed_rules`` and ``kept``. Null is a stratum of its
     own. Where too few labels certify no cutoff, only the base rules apply. A share that equals
-    its cutoff passes.
+    its cutoff passes. A null or empty text has counts of 0 and fails. Every input row gives one
+    row, and other columns are ignored.
     """
     measured = materialize(measure(documents, settings))
     cutoffs = materialize(certify_cutoffs(measured, labels, settings))

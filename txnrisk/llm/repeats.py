@@ -57,7 +57,8 @@ def remove_repeats(
     Returns ``doc_id``, ``n_bytes``, the maximal ``removed`` spans in UTF-8 bytes, ends exclusive,
     and the ``kept`` bytes, which may split a character. Strings are judged on the input and never
     cross documents. Repeats within a document stay, as do those between rows of the same id. A row
-    with a null id neither loses bytes nor takes them from others.
+    with a null id neither loses bytes nor takes them from others. A null text is empty. Every
+    input row gives one row, and other columns are ignored.
 
     ``block_bytes`` is the text per task, and ``crowded_bytes`` the most that one anchor may gather
     before it is split up. Neither affects the result. Raise the former with the corpus, as far as

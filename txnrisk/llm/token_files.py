@@ -55,8 +55,11 @@ def write_token_files(
     """Tokenise each whole text, append ``end_id``, and publish the ids as a version of ``folder``.
 
     Null ids come first, and rows with the same id follow each other in the order of their texts'
-    hashes. An empty text is just the end id. Each task tokenises about ``shard_bytes`` of text.
-    Only the submitting process needs ``tokenizer_file``.
+    hashes. A null or empty text is just the end id, an empty table gives an empty index, and other
+    columns are ignored.
+
+    Each task tokenises about ``shard_bytes`` of text. Only the submitting process needs
+    ``tokenizer_file``.
     """
     if not 0 <= end_id < 1 << 24:
         raise ValueError(f"The end id {end_id} is out of range")

@@ -80,7 +80,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id``, the ``expected_severity`` and the ``toxic_probability`` of each text.
 
     The latter is the probability of any grade above the lowest. A text without known terms, such
-    as an empty one, is scored by the thresholds alone.
+    as a null or empty one, is scored by the thresholds alone. Terms count by their rate, so length
+    alone makes no text toxic. Every input row gives one row, and other columns are ignored.
     """
 
     def score(texts: pa.Array) -> pa.Array:
