@@ -21,11 +21,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly row work; leave a large one alone."""
+    """Deal a small input in few files out to all cores ahead of costly row work.
+
+    Its size is that of its sources, since Spark takes a long text for as narrow as any string.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    tasks = min(estimated_bytes // _FEWEST_BYTES, cores)
-    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _AMPLE_BYTES else rows
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(sources.apply(no).stats().sizeInBytes() for no in range(sources.size()))
+    tasks = min(n_bytes // _FEWEST_BYTES, cores)
+    if tasks > 1 and n_bytes < cores * _AMPLE_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(tasks)
+    return rows
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
