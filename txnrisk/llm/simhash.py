@@ -21,8 +21,10 @@ from txnrisk.llm.components import component_roots, spanning_links
 from txnrisk.llm.documents import document_id, keyed_rows, map_batches, row_key, whole_text
 from txnrisk.llm.ragged import flat_lists, portions, ranges
 from txnrisk.operators.joins import lookup_join
+from txnrisk.session import shuffle_width
 
 _BITS = 64
+_HASHES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
 # Longer keys need many more choices of blocks, so a few unrelated fingerprints may share a key.
 _CHANCE_BUCKET_SIZE = 16
@@ -92,7 +94,10 @@ def _members(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     fingerprint = map_batches(lambda: fingerprints, "long", whole_text().cast("binary"))
     rows = spread(documents.select(document_id(), "text"))
     rows = materialize(rows.select("doc_id", row_key(), fingerprint.alias("fingerprint")))
-    distinct = materialize(rows.select("fingerprint").distinct())
+    # Each fingerprint will become many rows, so Spark must not gather them in a few tasks.
+    tasks = shuffle_width(documents.sparkSession)
+    distinct = rows.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
+    distinct = materialize(distinct)
     links = _tiles(distinct, settings).mapInArrow(
         partial(_close_links, settings.max_distance), "node long, parent long"
     )
@@ -106,7 +111,10 @@ def _fingerprint(text: bytes, settings: SimHashSettings) -> int:
     width = min(settings.shingle_words, len(words))
     shingles = map(b" ".join, zip(*(islice(words, first, None) for first in range(width))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(settings.seed)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(_BITS, np.uint32)
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "big", signed=True)
 
 
