@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 _FOLDS = 3
 _ROTATION_ROWS = 10_000
 
+# Directions weaker than this share of the strongest add nothing but steps for the solver.
+_WEAKEST_DIRECTION = 1e-5
+
 # Keeps the sigmoid rising where held-out margins carry no signal.
 _FLATTEST_SLOPE = 1e-3
 
@@ -53,7 +56,7 @@ class KernelMap:
     def around(cls, landmarks: np.ndarray, gamma: float, dimensions: int) -> KernelMap:
         """Keep the strongest directions of the landmarks' own kernel matrix."""
         strengths, directions = np.linalg.eigh(_similarity(landmarks, landmarks, gamma))
-        kept = np.flatnonzero(strengths > 1e-10 * strengths[-1])[-dimensions:]
+        kept = np.flatnonzero(strengths > _WEAKEST_DIRECTION * strengths[-1])[-dimensions:]
         return cls(gamma, landmarks, directions[:, kept] / np.sqrt(strengths[kept]))
 
     def decorrelated_on(self, points: np.ndarray) -> KernelMap:
