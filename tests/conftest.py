@@ -14,10 +14,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Tiny jobs end before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
