@@ -15,7 +15,9 @@ from txnrisk.llm.components import component_roots, spanning_links
 from txnrisk.llm.simhash import (
     SimHashSettings,
     block_masks,
+    candidate_tiles,
     drop_near_duplicates,
+    fingerprint_roots,
     near_duplicate_groups,
 )
 
@@ -71,6 +73,35 @@ def test_a_crowd_of_near_copies_is_compared_in_full_without_broadcasts(spark, co
     assert unsigned(groups) == bag(expected)
 
 
+def crowd(seed, count, noise):
+    """Made-up fingerprints of near copies: the votes of one text, each disturbed a little."""
+    draw = np.random.default_rng(seed)
+    votes = draw.normal(size=64) + noise * draw.normal(size=(count, 64))
+    return np.unique(np.packbits(votes > 0, axis=1).view(np.int64))
+
+
+def fingerprint_table(spark, values):
+    return local_table(spark, zip(values.tolist()), "fingerprint long")
+
+
+def test_tight_and_loose_crowds_lose_no_link(spark):
+    values = np.concatenate([crowd(1, 1_000, 0.15), crowd(2, 3_000, 0.3), crowd(3, 2_000, 0.5)])
+    close = np.argwhere(np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= 4)
+    groups = plain_components(values.tolist(), values[close].tolist())
+    expected = [(node, root) for node, group in groups.items() if node != (root := min(group))]
+    rows, settings = fingerprint_table(spark, values), SimHashSettings(tile_size=16)
+    assert 0 < candidate_tiles(rows, settings)[0].count() < len(expected)
+    assert bag(fingerprint_roots(rows, settings)) == bag(expected)
+
+
+def test_connected_near_copies_are_not_compared_pair_by_pair(spark):
+    values = crowd(4, 50_000, 0.2)
+    sizes = [np.unique_counts(values & mask).counts for mask in block_masks(len(values), 4)]
+    all_pairs = (np.concatenate(sizes) ** 2).sum() / 2
+    _, tiles = candidate_tiles(fingerprint_table(spark, values), SimHashSettings(tile_size=64))
+    assert tiles.selectExpr("sum(size(ours) * size(theirs))").first()[0] < all_pairs / 20
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second = prose(1, 200), prose(2, 200)
     staying = [(4, first), (4, second), (None, "x"), (7, None)]

@@ -30,11 +30,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Neighbours are only
     ever aggregated and looked up, so no task gathers a component.
     """
-    links = materialize(links.select("node", "parent").distinct())
-    while True:
+    links = _stored_once(links.withColumn("moved", F.lit(True)))
+    while not links.where("moved").isEmpty():
         links = _attach_to_grandparents(_unite_parents(links))
-        if links.where("moved").isEmpty():
-            return links.select("node", F.col("parent").alias("root"))
+    return links.select("node", F.col("parent").alias("root"))
 
 
 def _unite_parents(links: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 If 64 bits are split into ``b`` blocks, two fingerprints that differ in at most ``d`` bits agree on
 at least ``b - d`` whole blocks. Joining on every such choice of blocks therefore finds every close
 pair, and counting the differing bits removes the rest (Manku, Jain and Das Sarma, 2007).
+
+Near copies of one text crowd the same buckets. Most of them are connected first, through their
+neighbours in sorted order, and those in a bucket's largest group are not compared with each other.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,14 @@ from pyspark.sql import functions as F
 
 from txnrisk.frames import materialize, spread
 from txnrisk.llm.components import component_roots, spanning_links
-from txnrisk.llm.documents import document_id, keyed_rows, map_batches, row_key, whole_text
+from txnrisk.llm.documents import (
+    Batches,
+    document_id,
+    keyed_rows,
+    map_batches,
+    row_key,
+    whole_text,
+)
 from txnrisk.llm.ragged import flat_lists, portions, ranges
 from txnrisk.operators.joins import lookup_join
 from txnrisk.session import shuffle_width
@@ -28,6 +38,10 @@ _HASHES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
 # Longer keys need many more choices of blocks, so a few unrelated fingerprints may share a key.
 _CHANCE_BUCKET_SIZE = 16
+_SORTED_NEIGHBOURS = 256
+_LINKS = "node long, parent long"
+
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -72,6 +86,37 @@ def drop_near_duplicates(
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
+def fingerprint_roots(rows: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+    """Each ``fingerprint`` as a ``node``, with the least that it reaches as its ``root``.
+
+    A fingerprint that reaches no smaller one has no row.
+    """
+    known, tiles = candidate_tiles(rows, settings)
+    links = tiles.mapInArrow(partial(_tile_links, settings.max_distance), _LINKS)
+    return component_roots(links.union(known))
+
+
+def candidate_tiles(rows: DataFrame, settings: SimHashSettings) -> tuple[DataFrame, DataFrame]:
+    """The roots already known within crowded buckets, and the tiles that hold all other links.
+
+    A tile is two lists of fingerprints, ``ours`` and ``theirs``, that are still to be compared.
+    """
+    # Each fingerprint will become many rows, so Spark must not gather them in a few tasks.
+    tasks = shuffle_width(rows.sparkSession)
+    distinct = rows.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
+    distinct = materialize(distinct)
+    masks = block_masks(distinct.count(), settings.max_distance)
+    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    bucket = F.explode(F.array(*buckets))
+
+    entries = distinct.withColumn("bucket", bucket)
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_members"))
+    crowded = materialize(sizes.where(F.col("n_members") > settings.tile_size))
+    known = _connect_neighbours(lookup_join(entries, crowded, "bucket"), settings.max_distance)
+    rooted = _with_roots(distinct, known).withColumn("bucket", bucket)
+    return known, _tiles(rooted, _layouts(rooted, crowded, settings.tile_size))
+
+
 def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     """Signed bit masks, under at least one of which any two close fingerprints are equal.
 
@@ -94,16 +139,7 @@ def _members(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     fingerprint = map_batches(lambda: fingerprints, "long", whole_text().cast("binary"))
     rows = spread(documents.select(document_id(), "text"))
     rows = materialize(rows.select("doc_id", row_key(), fingerprint.alias("fingerprint")))
-    # Each fingerprint will become many rows, so Spark must not gather them in a few tasks.
-    tasks = shuffle_width(documents.sparkSession)
-    distinct = rows.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
-    distinct = materialize(distinct)
-    links = _tiles(distinct, settings).mapInArrow(
-        partial(_close_links, settings.max_distance), "node long, parent long"
-    )
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    rooted = lookup_join(rows, roots, "fingerprint", "left")
-    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    return _with_roots(rows, fingerprint_roots(rows, settings))
 
 
 def _fingerprint(text: bytes, settings: SimHashSettings) -> int:
@@ -118,42 +154,91 @@ def _fingerprint(text: bytes, settings: SimHashSettings) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "big", signed=True)
 
 
-def _tiles(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Pairs of lists, ``ours`` and ``theirs``, in which all fingerprints that share blocks meet.
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = lookup_join(rows, roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
 
-    A crowded bucket is cut into parts of about ``tile_size``. Each pair of parts has its own join
-    key, so the bucket is compared in full, but never in one task.
+def _connect_neighbours(crowds: DataFrame, max_distance: int) -> DataFrame:
+    """The components that a fixed number of comparisons per bucket entry already reveals.
+
+    Each bucket is sorted from a different bit on, so a fingerprint has other neighbours in each.
     """
-    masks = block_masks(distinct.count(), settings.max_distance)
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = distinct.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    n_parts = F.ceil(F.count("*") / settings.tile_size).alias("n_parts")
-    crowded = materialize(entries.groupBy("bucket").agg(n_parts).where("n_parts > 1"))
+    turn = "int(bucket & 63)"
+    rotated = F.expr(f"shiftleft(fingerprint, {turn}) | shiftrightunsigned(fingerprint, -{turn})")
+    ordered = crowds.repartitionByRange(shuffle_width(crowds.sparkSession), "bucket", rotated)
+    ordered = ordered.sortWithinPartitions("bucket", rotated).select("fingerprint")
+    return component_roots(ordered.mapInArrow(partial(_neighbour_links, max_distance), _LINKS))
+
+
+def _layouts(entries: DataFrame, crowded: DataFrame, tile_size: int) -> DataFrame:
+    """How each crowded bucket is cut into ``n_parts`` of about ``tile_size`` fingerprints.
+
+    Its largest group has the ``main_root``. All other members fill the first ``n_open`` parts.
+    """
+    n_open = F.ceil((F.col("n_members") - F.col("main.count")) / tile_size)
+    return materialize(
+        lookup_join(entries, crowded, "bucket")
+        .groupBy("bucket", "n_members", "root")
+        .count()
+        .groupBy("bucket", "n_members")
+        .agg(F.max(F.struct("count", "root")).alias("main"))
+        .select(
+            "bucket",
+            F.col("main.root").alias("main_root"),
+            n_open.alias("n_open"),
+            (n_open + F.ceil(F.col("main.count") / tile_size)).alias("n_parts"),
+        )
+    )
+
+
+def _tiles(entries: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Pair each open part of a bucket with itself and all later parts, each under its own key."""
+    n_open, lot = F.col("n_open"), F.xxhash64("fingerprint")
+    main_part = n_open + F.pmod(lot, F.col("n_parts") - n_open)
+    part = F.when(F.col("root") == F.col("main_root"), main_part).otherwise(F.pmod(lot, n_open))
     parts = (
-        lookup_join(entries, crowded, "bucket", "left")
-        .fillna({"n_parts": 1})
-        .groupBy("bucket", "n_parts", F.pmod(F.xxhash64("fingerprint"), "n_parts").alias("part"))
+        lookup_join(entries, layouts, "bucket", "left")
+        .fillna({"n_open": 1, "n_parts": 1})
+        .where(n_open > 0)
+        .groupBy("bucket", "n_open", "n_parts", part.alias("part"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .where((F.size("members") > 1) | (F.col("n_parts") > 1))
     )
-    later = F.explode(F.sequence("part", F.col("n_parts") - 1))
-    earlier = F.explode(F.sequence(F.lit(0), "part"))
+    later = F.explode(F.when(F.col("part") < n_open, F.sequence("part", F.col("n_parts") - 1)))
+    earlier = F.explode(F.sequence(F.lit(0), F.least("part", n_open - 1)))
     ours = parts.select("bucket", "part", later, "members").toDF("bucket", "i", "j", "ours")
     theirs = parts.select("bucket", earlier, "part", "members").toDF("bucket", "i", "j", "theirs")
     return ours.join(theirs.hint("merge"), ["bucket", "i", "j"]).select("ours", "theirs")
 
 
-def _close_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Verify the distances within each tile, and emit only as many links as keep groups whole."""
+def _neighbour_links(max_distance: int, batches: Batches) -> Batches:
+    for batch in batches:
+        values, steps = batch["fingerprint"].to_numpy(), range(1, _SORTED_NEIGHBOURS + 1)
+        yield _verified(((values[:-step], values[step:]) for step in steps), max_distance)
+
+
+def _tile_links(max_distance: int, batches: Batches) -> Batches:
     for tiles in batches:
-        our_offsets, ours = flat_lists(tiles["ours"])
-        their_offsets, theirs = flat_lists(tiles["theirs"])
-        first_partner = np.repeat(their_offsets[:-1], np.diff(our_offsets))
-        n_partners = np.repeat(np.diff(their_offsets), np.diff(our_offsets))
-        links = []
-        for some in portions(n_partners, _PAIRS_AT_ONCE):
-            left = np.repeat(ours[some], n_partners[some])
-            right = theirs[ranges(first_partner[some], n_partners[some])]
-            is_close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-            links.append(spanning_links(left[is_close], right[is_close]))
-        yield pa.record_batch(list(spanning_links(*np.hstack(links))), ["node", "parent"])
+        yield _verified(_tile_pairs(tiles), max_distance)
+
+
+def _tile_pairs(tiles: pa.RecordBatch) -> _Pairs:
+    our_offsets, ours = flat_lists(tiles["ours"])
+    their_offsets, theirs = flat_lists(tiles["theirs"])
+    first_partner = np.repeat(their_offsets[:-1], np.diff(our_offsets))
+    n_partners = np.repeat(np.diff(their_offsets), np.diff(our_offsets))
+    for some in portions(n_partners, _PAIRS_AT_ONCE):
+        partners = ranges(first_partner[some], n_partners[some])
+        yield np.repeat(ours[some], n_partners[some]), theirs[partners]
+
+
+def _verified(candidates: _Pairs, max_distance: int) -> pa.RecordBatch:
+    """Check the pairs' distances, and keep only as many links as keep groups whole."""
+    links = []
+    for left, right in candidates:
+        is_close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
+        links.append((left[is_close], right[is_close]))
+        if sum(len(ends) for ends, _ in links[1:]) > _PAIRS_AT_ONCE:
+            links = [spanning_links(*np.hstack(links))]
+    return pa.record_batch(list(spanning_links(*np.hstack(links))), ["node", "parent"])
