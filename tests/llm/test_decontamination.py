@@ -7,7 +7,12 @@ import pytest
 from tests.llm.corpus import bag, odd_rows, prose, stored_rows, table_of, with_words_replaced
 from txnrisk.frames import local_table
 from txnrisk.llm import queries
-from txnrisk.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated
+from txnrisk.llm.decontamination import (
+    OverlapRule,
+    benchmark_overlaps,
+    cut_overlaps,
+    drop_contaminated,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -65,11 +70,26 @@ def test_odd_rows_and_items(spark, odd_documents):
     assert kept.dtypes == odd_documents.dtypes
     clean = [row for row, verdict in zip(odd_rows(), expected) if not verdict[1]]
     assert bag(kept.select("doc_id", "text")) == bag(clean)
+    cut = cut_overlaps(odd_documents, benchmark).collect()
+    assert len(cut) == len(expected)
+    assert bag((row.doc_id, row.kept) for row in cut if not row.passages) == bag(clean)
+
+
+def test_passages_are_cut_out_with_their_substituted_words(spark):
+    item = prose("item", 30)
+    edited = with_words_replaced(item, [14, 15]).upper()
+    before, between = f"\U0001f600 {prose(1, 20)} (", f") {prose(2, 20)}: "
+    text = before + edited + between + item
+    documents = table_of(spark, [(1, text), (2, item), (3, before)])
+    rows = sorted(cut_overlaps(documents, local_table(spark, [(7, item)], ITEMS)).collect())
+    assert [text[start:end] for start, end in rows[0].passages] == [edited, item]
+    assert [row.kept for row in rows] == [before + between, "", before]
 
 
 def test_empty_tables(spark, odd_documents, no_documents):
     benchmark = local_table(spark, [(1, prose(1, 20))], ITEMS)
     assert benchmark_overlaps(no_documents, benchmark).isEmpty()
+    assert cut_overlaps(no_documents, benchmark).isEmpty()
     assert drop_contaminated(odd_documents, benchmark.limit(0)).count() == len(odd_rows())
 
 

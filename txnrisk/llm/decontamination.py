@@ -20,11 +20,13 @@ from txnrisk.functions.arrays import to_lists
 from txnrisk.llm.documents import (
     Batches,
     document_id,
+    map_batches,
     map_tasks,
     row_key,
     whole_text,
     without_rows,
 )
+from txnrisk.llm.ragged import merge_spans
 from txnrisk.llm.words import Words, hash_terms
 from txnrisk.operators.joins import lookup_join
 
@@ -35,6 +37,8 @@ _BROADCAST_SEEDS = 100_000
 _SCREEN_BITS_PER_SEED, _MOST_SCREEN_ADDRESS_BITS = 1024, 28
 # Places beyond the ends of a text are filled differently on each side, so they never agree.
 _DOCUMENT_FILLER, _BENCHMARK_FILLER = 0, 1
+_PASSAGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_CUT = "passages array<struct<start: long, end: long>>, rest string"
 
 
 @dataclass(frozen=True)
@@ -96,8 +100,52 @@ def drop_contaminated(
     return without_rows(documents, row_key(), _overlaps(documents, benchmark, rule))
 
 
+def cut_overlaps(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """Cut the benchmark's passages out of the texts, where dropping whole ones loses too much.
+
+    Returns ``doc_id``, the ``passages`` in code points, ends exclusive, and the ``kept`` text. A
+    passage runs from its first agreeing word to its last, substituted words included. Passages are
+    judged on the input, not on what is left. A text without one is unchanged, and a null one stays
+    null. Every input row gives one row, and other columns are ignored.
+    """
+    agreeing = _agreeing_words(documents, benchmark, rule)
+    marks = materialize(agreeing.groupBy("key").agg(F.collect_set("word_no").alias("word_nos")))
+    # A broadcast is bounded by the marks' size, here in rows of 32 bytes, not by their documents.
+    size = marks.agg(F.sum(F.size("word_nos") / 4 + 2)).first()[0] or 0
+    rows = spread(documents.select(document_id(), row_key(), "text"))
+    marked = lookup_join(rows, marks, "key", "left", lookup_rows=int(size))
+    text = F.when(F.col("word_nos").isNotNull(), whole_text()).alias("text")
+    cut = map_batches(lambda: partial(_cut_batch, rule), _CUT, F.struct(text, "word_nos"))
+    return marked.withColumn("cut", cut).select(
+        "doc_id", "cut.passages", F.coalesce("cut.rest", "text").alias("kept")
+    )
+
+
+def _cut_batch(rule: OverlapRule, rows: pa.StructArray) -> pa.StructArray:
+    cuts = [_cut(rule, **row) if row["word_nos"] else ([], None) for row in rows.to_pylist()]
+    return pa.array(cuts, pa.struct({"passages": _PASSAGES, "rest": pa.string()}))
+
+
+def _cut(rule: OverlapRule, text: str, word_nos: list[int]) -> tuple[list[tuple[int, int]], str]:
+    words, reach = Words.of([text]), rule.substitutions + 1
+    firsts, limits = merge_spans(np.array(word_nos), np.array(word_nos) + reach)
+    starts = words.starts[firsts].tolist()
+    ends = (words.starts + words.lengths)[limits - reach].tolist()
+    gaps = map(slice, [0, *ends], [*starts, len(text)])
+    return list(zip(starts, ends)), "".join(text[gap] for gap in gaps)
+
+
 def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """One row per ``key`` of contaminated documents."""
+    n_words = F.count_distinct("word_no").alias("n_overlap_words")
+    agreeing = _agreeing_words(documents, benchmark, rule)
+    return agreeing.groupBy("key").agg(n_words, F.min("item_id").alias("item_id"))
+
+
+def _agreeing_words(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The ``key``, ``word_no`` and ``item_id`` of each word in an overlap, once per seed hit."""
     columns = "seed long, position long, context array<long>"
     items = benchmark.select(F.col("item_id").cast("long").alias("key"), whole_text().alias("text"))
     # Items that share a passage meet each document once, not once per item.
@@ -129,11 +177,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
         .where("places != 0")
         .withColumn("place", F.explode(F.lit(list(range(width)))))
         .where(F.bit_get("places", "place") == 1)
-        .groupBy("key")
-        .agg(
-            F.count_distinct(F.col("position") + F.col("place")).alias("n_overlap_words"),
-            F.min("item_id").alias("item_id"),
-        )
+        .selectExpr("key", f"position + place - {rule.words_before} AS word_no", "item_id")
     )
 
 
