@@ -15,6 +15,7 @@ from txnrisk.llm.identifiers import find_identifiers
 from txnrisk.llm.personal_data import DisclosureSettings, find_personal_data, sanitise
 
 CARD = "4111111111111111"
+FILLER = " ".join(["please write to us"] * 50)
 SCRAPS = [*"@.. -+(a_é٣", "b.c", "1", "255", "256", "007", "1.2.", "5550100", CARD]
 SHAPES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -44,17 +45,17 @@ def plain_spans(texts):
     """The spans of each text under the default settings, from plain counters."""
     n_term, n_entity, n_both, parsed = Counter(), Counter(), Counter(), []
     for text in texts:
-        n_term.update(set(re.findall(r"[^\W_]+", text.lower())))
-        spans, rest, pairs, entities = plain_identifiers(text), text.lower(), set(), set()
+        spans, rest, entities = plain_identifiers(text), text.lower(), set()
         for _, start, end in spans:
             rest = rest[:start] + " " * (end - start) + rest[end:]
         words = list(re.finditer(r"[^\W_]+", rest)) if spans else []
         for kind, start, end in spans:
             value = text[start:end].lower()
             entity = (kind, re.sub(r"\D", "", value) if kind in ("card", "phone") else value)
-            place = sum(word.start() < start for word in words)
-            pairs |= {(entity, word[0]) for word in words[max(place - 10, 0) : place + 10]}
             entities.add(entity)
+        terms = {*re.findall(r"[^\W_]+", text.lower()), *(word[0] for word in words)}
+        pairs = {(entity, term) for entity in entities for term in terms}
+        n_term.update(terms)
         n_entity.update(entities)
         n_both.update(pairs)
         parsed.append((spans, words, pairs))
@@ -73,6 +74,14 @@ def listed(spans):
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
+def rewritten_among_fillers(spark, texts, n_documents=1000):
+    """What becomes of ``texts`` in a corpus whose other documents are all ``FILLER``."""
+    rows = list(enumerate(texts + [FILLER] * (n_documents - len(texts))))
+    result = [row.sanitised for row in sorted(find_personal_data(table_of(spark, rows)).collect())]
+    assert set(result[len(texts) :]) == {FILLER}
+    return result[: len(texts)]
+
+
 def test_the_query_equals_plain_counting(spark, medium_dir):
     ids, texts = zip(*stored_rows(medium_dir))
     expected = [
@@ -103,6 +112,40 @@ def test_revealing_terms_are_generalised_or_removed(spark, configured):
     }
 
 
+def test_a_term_is_scored_however_far_from_the_identifier(spark):
+    letter = f"Quimby {FILLER} q@example.org"
+    assert rewritten_among_fillers(spark, [letter]) == [f"[REMOVED] {FILLER} [EMAIL]"]
+
+
+def test_a_revealing_term_goes_from_every_document_with_its_entity(spark):
+    texts = ["Quimby q@example.org"] * 8 + [f"Quimby {FILLER} q@example.org", "Quimby"]
+    expected = ["[REMOVED] [EMAIL]"] * 8 + [f"[REMOVED] {FILLER} [EMAIL]", "Quimby"]
+    assert rewritten_among_fillers(spark, texts) == expected
+
+
+def test_near_and_far_uses_add_up(spark):
+    texts = ["Quimby q@example.org"] * 3 + [f"Quimby {FILLER} q@example.org"] * 7
+    expected = ["[REMOVED] [EMAIL]"] * 3 + [f"[REMOVED] {FILLER} [EMAIL]"] * 7
+    assert rewritten_among_fillers(spark, texts) == expected
+
+
+def test_a_name_inside_its_address_does_not_make_the_name_common(spark):
+    texts = ["Quimby quimby@example.org"] * 3 + ["quimby@example.org"] * 7
+    assert rewritten_among_fillers(spark, texts) == ["[REMOVED] [EMAIL]"] * 3 + ["[EMAIL]"] * 7
+
+
+def test_the_most_frequent_term_that_can_disclose_is_still_scored(spark):
+    # For an entity in 10 of 1,000 documents, the threshold lies between 15 and 16 documents.
+    others = ["Quimby"] * 5 + ["Springdale"] * 6
+    result = rewritten_among_fillers(spark, ["Quimby Springdale q@example.org"] * 10 + others)
+    assert result == ["[REMOVED] Springdale [EMAIL]"] * 10 + others
+
+
+def test_a_long_address_list_loses_all_its_names(spark):
+    entries = " ".join(f"name{n} box{n}@example.org" for n in range(20_000))
+    assert rewritten_among_fillers(spark, [entries]) == [" ".join(["[REMOVED] [EMAIL]"] * 20_000)]
+
+
 def test_overlapping_and_adjoining_identifiers_leave_nothing_behind(spark):
     rows = [(1, f"\U0001f600 {CARD}@10.0.0.1"), (2, f"192.0.2.7 {CARD}")]
     first, second = sorted(find_personal_data(table_of(spark, rows)).collect())

@@ -31,11 +31,11 @@ from txnrisk.operators.joins import lookup_join
 TERM = "term"
 
 _REMOVED = "[REMOVED]"
-_MENTIONS = pa.schema(
+_CONTENTS = pa.schema(
     {
         "key": pa.string(),
         "text_hash": pa.int64(),
-        "entity": pa.string(),
+        "entities": pa.list_(pa.string()),
         "terms": pa.list_(pa.string()),
     }
 )
@@ -48,14 +48,13 @@ class DisclosureSettings:
     """When a term says too much about an entity.
 
     It must disclose at least the share ``max_disclosure`` of the entity's information. It counts
-    as occurring with the entity within ``context_words`` of it, and must do so in at least
-    ``min_texts`` different texts. One text is enough to catch a rare surname beside an address;
+    as occurring with the entity anywhere in the same document, and must do so in at least
+    ``min_texts`` different texts. One text is enough to catch a rare surname in a single letter;
     more spare the rare words that stand there by chance. A term is generalised to its first
     ``stem_chars`` characters.
     """
 
     max_disclosure: float = 0.9
-    context_words: int = 10
     min_texts: int = 1
     stem_chars: int = 3
 
@@ -67,7 +66,7 @@ def find_personal_data(
 
     Spans have a ``kind``, a ``start`` and an exclusive ``end`` in code points, and are ordered by
     start. Besides the direct identifiers they cover, as kind ``term``, every use of a term that
-    stands near an identifier of the same document and discloses it.
+    discloses an identifier of the same document, however far apart they stand.
 
     An identifier is replaced by its kind, as in ``[EMAIL]``. A term is cut to its stem, as in
     ``spr*``, unless the words with that stem disclose too much as well; then it is removed. A
@@ -105,23 +104,14 @@ def _with_outcome(documents: DataFrame, settings: DisclosureSettings) -> DataFra
 def _term_edits(documents: DataFrame, settings: DisclosureSettings) -> DataFrame:
     """For each document's ``key``, every ``term`` that must go and its ``stand_in``."""
     texts = spread(documents.select(row_key(), whole_text().alias("text")))
-    meetings = _meetings(texts, settings)
-    pairs = materialize(_recurring(meetings, ["pair", "n_entity", "term_id"], "n_both", settings))
-    count_terms = partial(_term_counts, settings)
-    counts = flat_map_batches(texts.drop("key"), count_terms, "term string, n long")
-    frequencies = materialize(
-        counts.groupBy(F.xxhash64("term").alias("term_id"))
-        .agg(F.sum("n").alias("n_term"))
-        .join(pairs.select("term_id").distinct(), "term_id")
-    )
+    n_documents = documents.count()
+    meetings = materialize(_meetings(texts, n_documents, settings))
+    pairs = _recurring(meetings, ["pair", "n_entity", "n_term"], "n_both", settings)
 
-    information = F.log(documents.count() / F.col("n_entity"))
+    information = F.log(n_documents / F.col("n_entity"))
     disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
-    revealing = materialize(
-        lookup_join(pairs, frequencies, "term_id")
-        .where((disclosed > 0) & (disclosed >= settings.max_disclosure * information))
-        .select("pair")
-    )
+    reveals = (disclosed > 0) & (disclosed >= settings.max_disclosure * information)
+    revealing = materialize(pairs.where(reveals).select("pair"))
     risky = materialize(lookup_join(meetings, revealing, "pair").select("key", "term").distinct())
 
     is_stem = F.col("term").endswith("*")
@@ -136,55 +126,87 @@ def _term_edits(documents: DataFrame, settings: DisclosureSettings) -> DataFrame
     )
 
 
-def _meetings(texts: DataFrame, settings: DisclosureSettings) -> DataFrame:
-    """One row per document, entity and nearby term. Terms and pairs are counted by their hashes."""
-    mentions = flat_map_batches(
+def _meetings(texts: DataFrame, n_documents: int, settings: DisclosureSettings) -> DataFrame:
+    """One row per document, entity and term that is rare enough to disclose the entity.
+
+    Entities, terms and pairs are counted by their hashes.
+    """
+    contents = flat_map_batches(
         texts.withColumn("text_hash", F.xxhash64("text")),
-        partial(_mentions, settings),
-        "key string, text_hash long, entity string, terms array<string>",
+        partial(_contents, settings),
+        "key string, text_hash long, entities array<string>, terms array<string>",
+    )
+    hashed = F.transform("entities", lambda entity: F.xxhash64(entity))
+    contents = materialize(contents.withColumn("entities", hashed))
+    mentions = contents.select("key", "text_hash", F.explode("entities").alias("entity"))
+    entities = materialize(_entities(mentions, n_documents, settings))
+    # Repeated rows share a key. They are counted through their terms, so only once here.
+    held = materialize(lookup_join(mentions.drop("text_hash"), entities, "entity").distinct())
+
+    uses = contents.select("key", "text_hash", F.explode("terms").alias("term"))
+    uses = uses.withColumn("term_id", F.xxhash64("term"))
+    count_terms = partial(_term_counts, settings)
+    counts = flat_map_batches(texts.drop("key"), count_terms, "term string, n long")
+    frequencies = materialize(
+        counts.groupBy(F.xxhash64("term").alias("term_id"))
+        .agg(F.sum("n").alias("n_term"))
+        .where(F.col("n_term") <= (entities.agg(F.max("max_n_term")).first()[0] or 0))
+        .join(uses.select("term_id").distinct(), "term_id")
     )
-    mentions = materialize(mentions.withColumn("entity", F.xxhash64("entity")))
-    entities = materialize(_recurring(mentions, ["entity"], "n_entity", settings))
     return (
-        lookup_join(mentions, entities, "entity")
-        .select("key", "text_hash", "entity", "n_entity", F.explode("terms").alias("term"))
-        .withColumns({"term_id": F.xxhash64("term"), "pair": F.xxhash64("entity", "term")})
+        lookup_join(lookup_join(uses, frequencies, "term_id"), held, "key")
+        .where(F.col("n_term") <= F.col("max_n_term"))
+        .withColumn("pair", F.xxhash64("entity", "term"))
+        .select("key", "text_hash", "term", "pair", "n_entity", "n_term")
+    )
+
+
+def _entities(mentions: DataFrame, n_documents: int, settings: DisclosureSettings) -> DataFrame:
+    """The entities to score, with ``n_entity`` and the ``max_n_term`` of a disclosing term.
+
+    A term meets an entity in ``n_entity`` documents at most, so a more frequent one than that bound
+    cannot reach the threshold. Entities in just the same documents are disclosed by the same terms.
+    One stands for them all, so that an address list does not pair each address with each name.
+    """
+    holders = F.sum(F.xxhash64("key").cast("decimal(38, 0)")).alias("holders")
+    share = F.pow(F.col("n_entity") / n_documents, settings.max_disclosure)
+    return (
+        _recurring(mentions, ["entity"], "n_entity", settings, holders)
+        .groupBy("holders", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "n_entity", F.ceil(n_documents * share).alias("max_n_term"))
     )
 
 
 def _recurring(
-    rows: DataFrame, keys: list[str], count: str, settings: DisclosureSettings
+    rows: DataFrame, keys: list[str], count: str, settings: DisclosureSettings, *others: Column
 ) -> DataFrame:
-    """Count the rows of each group that spans enough different texts."""
+    """Count the rows, and aggregate ``others``, of each group that spans enough different texts."""
     return (
         rows.groupBy(*keys)
-        .agg(F.count("*").alias(count), F.count_distinct("text_hash").alias("n_texts"))
+        .agg(F.count("*").alias(count), F.count_distinct("text_hash").alias("n_texts"), *others)
         .where(F.col("n_texts") >= settings.min_texts)
         .drop("n_texts")
     )
 
 
-def _mentions(settings: DisclosureSettings, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per document and entity, with the distinct terms and stems near the entity."""
+def _contents(settings: DisclosureSettings, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per document with identifiers: its distinct entities, and its terms and stems."""
     found = [(row, spans) for row in batch.to_pylist() if (spans := find_identifiers(row["text"]))]
-    words = Words.of([_blanked(row["text"], spans) for row, spans in found])
+    words = Words.of([_counted(row["text"], spans) for row, spans in found])
     terms, stems = words.vocabulary.to_pylist(), _stems(words.vocabulary, settings).to_pylist()
-    mentions = []
+    contents = []
     for (row, spans), own in zip(found, map(slice, words.offsets, words.offsets[1:])):
-        nearby: dict[str, set[int]] = {}
-        for span, place in zip(spans, np.searchsorted(words.starts[own], [s.start for s in spans])):
-            context = slice(max(place - settings.context_words, 0), place + settings.context_words)
-            codes = nearby.setdefault(entity_of(row["text"], span), set())
-            codes.update(words.codes[own][context].tolist())
-        for entity, codes in nearby.items():
-            named = {names[code] for code in codes for names in (terms, stems)}
-            mentions.append(row | {"entity": entity, "terms": sorted(named)})
-    return pa.RecordBatch.from_pylist(mentions, _MENTIONS)
+        entities = {entity_of(row["text"], span) for span in spans}
+        codes = np.unique(words.codes[own]).tolist()
+        named = {names[code] for code in codes for names in (terms, stems)}
+        contents.append(row | {"entities": sorted(entities), "terms": sorted(named)})
+    return pa.RecordBatch.from_pylist(contents, _CONTENTS)
 
 
 def _term_counts(settings: DisclosureSettings, batch: pa.RecordBatch) -> pa.RecordBatch:
     """In how many of the batch's documents each term and each stem occurs."""
-    words = Words.of(batch["text"].to_pylist())
+    words = Words.of([_counted(text, find_identifiers(text)) for text in batch["text"].to_pylist()])
     stems = _stems(words.vocabulary, settings).dictionary_encode()
     texts, term_codes, _ = count_pairs(words.text_numbers(), words.codes)
     _, stem_codes, _ = count_pairs(texts, stems.indices.to_numpy()[term_codes])
@@ -196,6 +218,11 @@ def _term_counts(settings: DisclosureSettings, batch: pa.RecordBatch) -> pa.Reco
     )
 
 
+def _counted(text: str, identifiers: list[Span]) -> str:
+    """What every count reads: the whole text, and the words left beside its identifiers."""
+    return f"{text} {_blanked(text, identifiers)}" if identifiers else text
+
+
 def _stems(terms: pa.StringArray, settings: DisclosureSettings) -> pa.StringArray:
     beginnings = pc.utf8_slice_codeunits(terms, 0, settings.stem_chars)
     return pc.binary_join_element_wise(beginnings, "*", "")
