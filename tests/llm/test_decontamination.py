@@ -61,6 +61,41 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark, configured, t
     )
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_short_items_are_matched_whole_with_fewer_substitutions(spark, configured, threshold):
+    configured({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    needed = {4: 4, 5: 5, 6: 6, 7: 6, 8: 7, 9: 8, 10: 9, 11: 10, 12: 11, 13: 11}
+    items = [(size, " ".join(f"item{size}word{i}" for i in range(size))) for size in needed]
+    rows, expected = [], []
+    for size, item in items:
+        for places in (places for count in range(4) for places in combinations(range(size), count)):
+            n, agreeing = len(rows), size - len(places)
+            edited = with_words_replaced(item, places)
+            rows.append((n, f"{prose(n, n % 9)} {edited} {prose(n, n % 2)}"))
+            is_found = agreeing >= needed[size]
+            expected.append((n, True, agreeing, size) if is_found else (n, False, 0, None))
+    found = benchmark_overlaps(table_of(spark, rows), local_table(spark, items, ITEMS))
+    assert bag(found) == bag(expected)
+
+
+def test_short_items_are_dropped_and_cut(spark):
+    item, before = prose("item", 8), f"{prose(1, 20)}: "
+    words = item.split()
+    rows = [(1, before + item), (2, " ".join(words[1:])), (3, " ".join(words[:6]))]
+    documents, benchmark = table_of(spark, rows), local_table(spark, [(7, item)], ITEMS)
+    assert [row.doc_id for row in drop_contaminated(documents, benchmark).collect()] == [3]
+    cut = sorted(cut_overlaps(documents, benchmark).collect())
+    assert [row.kept for row in cut] == [before, "", rows[2][1]]
+
+
+@pytest.mark.parametrize(("options", "found"), [({}, {4}), ({"min_item_words": 1}, {1, 2, 3, 4})])
+def test_the_rule_sets_the_shortest_item_that_counts(spark, options, found):
+    texts = [(size, prose(size, size)) for size in (1, 2, 3, 4)]
+    documents, benchmark = table_of(spark, texts), local_table(spark, texts, ITEMS)
+    verdicts = benchmark_overlaps(documents, benchmark, OverlapRule(**options)).collect()
+    assert {row.doc_id for row in verdicts if row.contaminated} == found
+
+
 def test_odd_rows_and_items(spark, odd_documents):
     passage = " ".join(prose("shared", 120).split()[50:75])
     items = [(1, None), (2, ""), (3, "Word"), (4, passage), (4, passage), (None, "again and " * 9)]

@@ -46,11 +46,15 @@ class OverlapRule:
     """An overlap is ``window`` aligned places of which at most ``substitutions`` differ.
 
     The masks must leave no such overlap without a seed, and are refused otherwise.
+
+    An item shorter than the window is matched whole, with its share of the substitutions, rounded
+    down. It needs ``min_item_words`` words, since fewer occur in unrelated texts by chance.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1011111", "1110001101")
+    min_item_words: int = 4
 
     def __post_init__(self) -> None:
         if not 0 <= self.substitutions < self.window <= 32:
@@ -70,7 +74,29 @@ class OverlapRule:
     @property
     def words_before(self) -> int:
         """How far before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return max(size - len(mask) for size in self.sizes for mask in self.masks_for(size))
+
+    @property
+    def sizes(self) -> range:
+        """The lengths of an overlap: those of the short items that count, and the window."""
+        shortest = min(self.min_item_words, self.window - self.substitutions)
+        return range(max(shortest, 1), self.window + 1)
+
+    def substitutions_for(self, size: int) -> int:
+        """How many places may differ in an overlap of ``size`` words."""
+        return size * self.substitutions // self.window
+
+    def masks_for(self, size: int) -> set[str]:
+        """Masks that leave no overlap of ``size`` words without a seed."""
+        if size == self.window:
+            return set(self.masks)
+        # Of two more blocks than substitutions, some two are intact.
+        n_blocks = self.substitutions_for(size) + 2
+        blocks = [place * n_blocks // size for place in range(size)]
+        return {
+            "".join("1" if block in intact else "0" for block in blocks).strip("0")
+            for intact in combinations(range(n_blocks), 2)
+        }
 
 
 def benchmark_overlaps(
@@ -80,9 +106,9 @@ def benchmark_overlaps(
 
     Returns ``doc_id``, ``contaminated``, ``n_overlap_words`` (its words that agree within some
     overlap) and the least ``item_id`` that it overlaps, or null. A place beyond the end of either
-    text counts as a substitution, so a text shorter than the window less its substitutions
-    overlaps nothing; nor does a null one. Every input row gives one row, repeated items count
-    once, and other columns are ignored.
+    text counts as a substitution. An item shorter than the window is matched whole, down to the
+    rule's least length, and a null text overlaps nothing. Every input row gives one row, repeated
+    items count once, and other columns are ignored.
     """
     found = materialize(_overlaps(documents, benchmark, rule))
     return lookup_join(documents.select(document_id(), row_key()), found, "key", "left").select(
@@ -148,18 +174,23 @@ def _agreeing_words(documents: DataFrame, benchmark: DataFrame, rule: OverlapRul
     """The ``key``, ``word_no`` and ``item_id`` of each word in an overlap, once per seed hit."""
     columns = "seed long, position long, context array<long>"
     items = benchmark.select(F.col("item_id").cast("long").alias("key"), whole_text().alias("text"))
+    seeds_of_items = partial(_seeds, rule, list(rule.sizes), _BENCHMARK_FILLER, None)
+    # A seed's context holds all of a short item, and at least a window of any other.
+    n_words = F.size(F.array_remove("item_context", _BENCHMARK_FILLER))
     # Items that share a passage meet each document once, not once per item.
     item_seeds = materialize(
-        map_tasks(items, partial(_seeds, rule, _BENCHMARK_FILLER, None), f"key long, {columns}")
+        map_tasks(items, seeds_of_items, f"key long, {columns}")
         .groupBy("seed", F.col("context").alias("item_context"))
         .agg(F.min("key").alias("item_id"))
+        .withColumn("size", F.least(n_words, F.lit(rule.window)))
     )
-    n_seeds = item_seeds.count()
+    seeds_by_size = dict(item_seeds.groupBy("size").count().collect())
+    sizes, n_seeds = list(seeds_by_size), sum(seeds_by_size.values())
     screen = documents.sparkSession.sparkContext.broadcast(_screen(item_seeds, n_seeds))
     texts = spread(documents.select(row_key(), whole_text().alias("text")))
     hits = map_tasks(
         texts,
-        lambda batches: _seeds(rule, _DOCUMENT_FILLER, screen.value, batches),
+        lambda batches: _seeds(rule, sizes, _DOCUMENT_FILLER, screen.value, batches),
         f"key string, {columns}",
     )
     joined = lookup_join(
@@ -167,8 +198,10 @@ def _agreeing_words(documents: DataFrame, benchmark: DataFrame, rule: OverlapRul
     )
     width = rule.words_before + rule.window
     agreeing = [f"if(context[{i}] = item_context[{i}], {1 << i}L, 0L)" for i in range(width)]
+    needed = F.lit([size - rule.substitutions_for(size) for size in range(rule.window + 1)])
     return (
         joined.withColumn("agreeing", F.expr(" | ".join(agreeing)))
+        .withColumn("needed", F.get(needed, "size"))
         .groupBy("key", "position")
         .agg(
             F.bit_or(_overlapping(rule)).alias("places"),
@@ -182,10 +215,9 @@ def _agreeing_words(documents: DataFrame, benchmark: DataFrame, rule: OverlapRul
 
 
 def _overlapping(rule: OverlapRule) -> Column:
-    """Of the bits in ``agreeing``, those that lie in a window where enough of them are set."""
-    needed = rule.window - rule.substitutions
+    """Of the bits in ``agreeing``, those that lie in a window where ``needed`` of them are set."""
     windows = [f"agreeing & {(2**rule.window - 1) << i}L" for i in range(rule.words_before + 1)]
-    return F.expr(" | ".join(f"if(bit_count({bits}) >= {needed}, {bits}, 0L)" for bits in windows))
+    return F.expr(" | ".join(f"if(bit_count({bits}) >= needed, {bits}, 0L)" for bits in windows))
 
 
 def _screen(item_seeds: DataFrame, n_seeds: int) -> np.ndarray:
@@ -209,19 +241,33 @@ def _passes(screen: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return (screen[addresses >> 6] >> (addresses & 63) & 1).astype(bool)
 
 
-def _seeds(rule: OverlapRule, filler: int, screen: np.ndarray | None, batches: Batches) -> Batches:
-    """Every seed that passes the screen, with its word position and the words around it."""
+def _seeds(
+    rule: OverlapRule, sizes: list[int], filler: int, screen: np.ndarray | None, batches: Batches
+) -> Batches:
+    """The seeds for overlaps of ``sizes``, each with its word position and the words around it.
+
+    Documents give all that pass the screen. Items, which have none, give those for their own size.
+    """
+    sizes_by_mask: dict[str, list[int]] = {}
+    for size in sizes:
+        for mask in rule.masks_for(size):
+            sizes_by_mask.setdefault(mask, []).append(size)
     around = np.arange(-rule.words_before, rule.window)
     for batch in batches:
         words = Words.of(batch["text"].to_pylist())
         hashes, owners = hash_terms(words.vocabulary)[words.codes], words.text_numbers()
-        for mask in rule.masks:
+        own_sizes = np.minimum(np.diff(words.offsets), rule.window)
+        for mask, mask_sizes in sorted(sizes_by_mask.items()):
             count = max(len(hashes) - len(mask) + 1, 0)
             seeds = np.full(count, int(mask, 2), np.uint64)
             for shift in (place for place, digit in enumerate(mask) if digit == "1"):
                 seeds = (seeds ^ hashes[shift : shift + count]) * _ODD_MULTIPLIER
             is_hit = owners[:count] == owners[len(mask) - 1 :]
-            hits = np.flatnonzero(is_hit if screen is None else is_hit & _passes(screen, seeds))
+            if screen is None:
+                is_hit &= np.isin(own_sizes, mask_sizes)[owners[:count]]
+            else:
+                is_hit &= _passes(screen, seeds)
+            hits = np.flatnonzero(is_hit)
 
             for some in np.split(hits, range(_HITS_AT_ONCE, len(hits), _HITS_AT_ONCE)):
                 first, end = words.offsets[owners[some]], words.offsets[owners[some] + 1]
