@@ -138,3 +138,20 @@ def test_rows_that_cannot_be_told_apart_stay_in_one_leaf(spark):
     alike = prepared_rows(spark, np.ones((20, 4)), [0, 0, 0, 1] * 5)
     for fit in (fit_tree, partial(fit_balanced_forest, n_trees=8)):
         assert fit(alike, features=NAMES).score(alike).first().score == pytest.approx(0.5)
+
+
+@pytest.mark.parametrize("shard_nodes", [10_000, 600], ids=["one broadcast", "in shards"])
+def test_a_large_forest_is_collected_packed_and_scores_alike(spark, shard_nodes, monkeypatch):
+    random = np.random.default_rng(1)
+    trees = [random_tree(random, NAMES, depth) for depth in (0, 3, 5, 6, 10, 10, 13)]
+    rows = prepared_rows(spark, random.integers(-3, 4, size=(200, 4))).coalesce(2)
+    rows = rows.selectExpr("txn_id", "if(txn_id > 40, features, NULL) AS features")
+    expected = forest_of(spark, NAMES, *trees, shard_nodes=shard_nodes).score(rows).collect()
+
+    monkeypatch.setattr(forests, "PLAIN_NODES", 100)
+    monkeypatch.setattr(forests, "_ROWS_PER_UNPACKING", 30)
+    forest = forest_of(spark, NAMES, *trees, shard_nodes=shard_nodes)
+    assert sorted(forest.score(rows).collect()) == sorted(expected)
+    assert max(map(len, forest._whole.value)) < 4 * max(forest.tree_sizes.values())
+    with pytest.raises(ModelNotFoundError):
+        Forest(forest.nodes.where("node_no <> 2"), NAMES).score(rows)
