@@ -7,6 +7,7 @@ from tests.support import brute_force, tables
 from tests.support.comparing import run_sql
 from tests.support.frames import plan_of, prepared_rows
 from txnrisk.errors import TrainingDataError
+from txnrisk.functions import distances as kernels
 from txnrisk.models.neighbour_vote import NeighbourVote
 from txnrisk.operators.neighbours import SearchSizes, nearest_neighbours, nearest_others
 from txnrisk.operators.oversampling import synthetic_frauds
@@ -133,3 +134,19 @@ def test_oversampling_refuses_too_few_or_enough_frauds(spark, frauds, message):
     rows = prepared_rows(spark, np.ones((frauds + 100, 2)), [1] * frauds + [0] * 100)
     with pytest.raises(TrainingDataError, match=message):
         synthetic_frauds(rows)
+
+
+def test_ten_times_the_corpus_copies_a_query_to_no_more_regions():
+    small, large, huge = map(SearchSizes.for_exact_search, (500_000, 5_000_000, 10**12))
+    assert large.region_rows == 10 * small.region_rows
+    assert huge.region_rows < huge.block_rows < 400_000
+
+
+@pytest.mark.parametrize("name", clouds())
+def test_a_large_block_is_searched_exactly_in_parts(name, monkeypatch):
+    monkeypatch.setattr(kernels, "_BORDERS_AT_ONCE", 128 * 150)
+    queries, corpus = np.split(clouds()[name], [400])
+    point, member, _ = kernels.search_cells(queries, np.full(400, np.inf), corpus, 5, 200, 1.0)
+    expected = brute_force.distances(queries, corpus).argsort(axis=1, kind="stable")[:, :5]
+    np.testing.assert_array_equal(point, np.arange(400).repeat(5))
+    np.testing.assert_array_equal(member, expected.ravel())
