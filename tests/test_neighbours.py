@@ -9,6 +9,7 @@ from tests.support.frames import plan_of, prepared_rows
 from txnrisk.errors import TrainingDataError
 from txnrisk.functions import distances as kernels
 from txnrisk.models.neighbour_vote import NeighbourVote
+from txnrisk.operators import neighbours
 from txnrisk.operators.neighbours import SearchSizes, nearest_neighbours, nearest_others
 from txnrisk.operators.oversampling import synthetic_frauds
 from txnrisk.plans import similarity, similarity_sql
@@ -150,3 +151,27 @@ def test_a_large_block_is_searched_exactly_in_parts(name, monkeypatch):
     expected = brute_force.distances(queries, corpus).argsort(axis=1, kind="stable")[:, :5]
     np.testing.assert_array_equal(point, np.arange(400).repeat(5))
     np.testing.assert_array_equal(member, expected.ravel())
+
+
+def test_regions_are_searched_in_waves_that_leave_no_shuffle_behind(spark, monkeypatch):
+    disk = spark._jvm.SparkEnv.get().blockManager().diskBlockManager()
+    left_behind, write = [], neighbours.write_and_release
+
+    def shuffle_files() -> set[str]:
+        return {name for name in disk.getAllFiles().mkString(",").split(",") if "shuffle_" in name}
+
+    def watched(matches, path):
+        assert "Cartesian" not in plan_of(matches) and "NestedLoop" not in plan_of(matches)
+        before = shuffle_files()
+        write(matches, path)
+        left_behind.append(shuffle_files() - before)
+
+    monkeypatch.setattr(neighbours, "write_and_release", watched)
+    queries, corpus = np.split(np.random.default_rng(3).normal(size=(1_000, 6)), [100])
+    sizes = SearchSizes(region_rows=150, wave_rows=300)
+    found = nearest_neighbours(
+        prepared_rows(spark, queries), prepared_rows(spark, corpus), "txn_id", sizes=sizes
+    )
+    expected = brute_force.distances(queries, corpus).argsort(axis=1)[:, :5]
+    np.testing.assert_array_equal(as_matrices(found, 5)[0], expected)
+    assert left_behind == [set()] * 3
