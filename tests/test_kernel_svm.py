@@ -1,5 +1,7 @@
 """The kernel machine approximates its kernel, bends around the data and is calibrated."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from tests.support.frames import prepared_rows
 from txnrisk.errors import NotConvergedError, TrainingDataError
 from txnrisk.models.kernel_svm import KernelMap, fit_kernel_svm
 from txnrisk.models.spark_classifier import SVM_ITERATION_LIMIT
+from txnrisk.sources.storage import shared_folder
 
 
 def test_products_of_coordinates_approximate_the_kernel():
@@ -51,3 +54,13 @@ def test_without_a_signal_all_scores_are_the_share_of_frauds(spark):
 def test_both_classes_are_needed(spark):
     with pytest.raises(TrainingDataError, match="both classes"):
         fit_kernel_svm(prepared_rows(spark, np.eye(3)))
+
+
+def test_the_wide_coordinates_do_not_outlast_the_fit(spark):
+    random = np.random.default_rng(3)
+    labels = np.arange(2_000) % 2
+    rows = prepared_rows(spark, random.normal(size=(2_000, 8)) + 9 * labels[:, None], labels)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.rglob("part-*"))
+    fit_kernel_svm(rows.coalesce(1), calibrate=False)
+    assert sum(file.stat().st_size for file in set(folder.rglob("part-*")) - earlier) < 100_000
