@@ -1,13 +1,16 @@
 """The kernel machine approximates its kernel, bends around the data and is calibrated."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from tests.support import brute_force
 from tests.support.frames import prepared_rows
 from txnrisk.errors import NotConvergedError, TrainingDataError
+from txnrisk.models import kernel_svm
 from txnrisk.models.kernel_svm import KernelMap, fit_kernel_svm
 from txnrisk.models.spark_classifier import SVM_ITERATION_LIMIT
 from txnrisk.sources.storage import shared_folder
@@ -56,11 +59,16 @@ def test_both_classes_are_needed(spark):
         fit_kernel_svm(prepared_rows(spark, np.eye(3)))
 
 
-def test_the_wide_coordinates_do_not_outlast_the_fit(spark):
-    random = np.random.default_rng(3)
-    labels = np.arange(2_000) % 2
-    rows = prepared_rows(spark, random.normal(size=(2_000, 8)) + 9 * labels[:, None], labels)
+def test_the_wide_coordinates_do_not_outlast_the_fit(spark, monkeypatch):
+    rows = prepared_rows(spark, np.random.default_rng(3).normal(size=(2_000, 8)), [0, 1] * 1_000)
     folder = Path(shared_folder(spark).removeprefix("file:"))
-    earlier = set(folder.rglob("part-*"))
+    earlier, sizes = set(folder.rglob("part-*")), {}
+
+    def measuring_fit(mapped, *_):
+        sizes.update({file: file.stat().st_size for file in set(folder.rglob("part-*")) - earlier})
+        return SimpleNamespace(coefficients=Vectors.dense(mapped.first().features), intercept=0.0)
+
+    monkeypatch.setattr(kernel_svm, "fit_linear_svm", measuring_fit)
     fit_kernel_svm(rows.coalesce(1), calibrate=False)
-    assert sum(file.stat().st_size for file in set(folder.rglob("part-*")) - earlier) < 100_000
+    assert sum(sizes.values()) > 1_000_000
+    assert sum(size for file, size in sizes.items() if file.exists()) < 100_000
