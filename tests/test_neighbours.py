@@ -154,7 +154,7 @@ def test_a_large_block_is_searched_exactly_in_parts(name, monkeypatch):
 
 
 def test_regions_are_searched_in_waves_that_leave_no_shuffle_behind(spark, monkeypatch):
-    disk = spark._jvm.SparkEnv.get().blockManager().diskBlockManager()
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     left_behind, write = [], neighbours.write_and_release
 
     def shuffle_files() -> set[str]:
