@@ -8,6 +8,7 @@ from tests.support import brute_force
 from tests.support.frames import prepared_rows
 from txnrisk.functions.gini import SplitRule
 from txnrisk.models import weighted_trees
+from txnrisk.models.balanced_forest import fit_balanced_forest
 from txnrisk.models.branches import grow_by_branches
 from txnrisk.models.weighted_trees import ForestSettings, fit_forest, fit_tree
 
@@ -78,3 +79,11 @@ def test_rows_that_no_split_helps_stay_in_the_root(spark, labels):
     rows = prepared_rows(spark, np.ones((100, 4)), labels * 50).coalesce(1)
     forest = grow_by_branches(rows, 2, SplitRule(4, 2, (1, 1), 30, 2, 0), NAMES)
     assert forest.tree_sizes == {0: 1, 1: 1}
+
+
+def test_balanced_trees_on_many_rows_each_get_their_own_exact_bag(many_rows):
+    forest = fit_balanced_forest(many_rows, n_trees=5, features=NAMES)
+    roots = node_table(forest).query("node_no == 0")
+    frauds = many_rows.where("is_fraud = 1").count()
+    assert set(roots.legit_weight) == set(roots.fraud_weight) == {frauds}
+    assert len(roots) == 5 and len(set(forest.tree_sizes.values())) > 1
