@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.frames import prepared_rows
+from txnrisk.functions import gini
 from txnrisk.functions.gini import SplitRule
 from txnrisk.models import weighted_trees
 from txnrisk.models.balanced_forest import fit_balanced_forest
@@ -87,3 +88,30 @@ def test_balanced_trees_on_many_rows_each_get_their_own_exact_bag(many_rows):
     frauds = many_rows.where("is_fraud = 1").count()
     assert set(roots.legit_weight) == set(roots.fraud_weight) == {frauds}
     assert len(roots) == 5 and len(set(forest.tree_sizes.values())) > 1
+
+
+def test_splitting_large_nodes_alone_counts_fewer_cells_for_the_same_tree(monkeypatch):
+    points, labels = examples(60_000)
+    codes = 2 * np.clip(4 * points + 16, 0, 31).astype(int) + labels[:, None]
+    draws = np.random.default_rng(1).integers(1, 4, len(labels), np.uint8)
+    rows, bincount = np.column_stack([codes, draws]).astype(np.uint8), np.bincount
+
+    def grow() -> tuple[np.ndarray, int]:
+        counted = []
+
+        def counting(cells, *others):
+            counted.append(len(cells))
+            return bincount(cells, *others)
+
+        monkeypatch.setattr(np, "bincount", counting)
+        parts = SplitRule(4, 3, (1, 9), 30, 2, 7).grow(0, 0, rows)
+        nodes = np.vstack([np.column_stack(part) for part in parts])
+        return nodes[nodes[:, 0].argsort()], sum(counted)
+
+    nodes, cells = grow()
+    assert nodes[0, 1:3].tolist() == bincount(labels, draws).tolist()
+    monkeypatch.setattr(gini, "_LARGE_NODE_ROWS", np.inf)
+    monkeypatch.setattr(gini, "_PAIRING_ROWS", np.inf)
+    plain_nodes, plain_cells = grow()
+    np.testing.assert_array_equal(nodes, plain_nodes)
+    assert len(nodes) > 1_000 and cells < 0.95 * plain_cells
