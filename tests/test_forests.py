@@ -14,6 +14,7 @@ from txnrisk.models import forest as forests
 from txnrisk.models import weighted_trees
 from txnrisk.models.balanced_forest import fit_balanced_forest
 from txnrisk.models.forest import Forest
+from txnrisk.models.trees import Trees
 from txnrisk.models.weighted_trees import ForestSettings, fit_forest, fit_tree
 
 NAMES = ("a", "b", "c", "d")
@@ -155,3 +156,22 @@ def test_a_large_forest_is_collected_packed_and_scores_alike(spark, shard_nodes,
     assert max(map(len, forest._whole.value)) < 4 * max(forest.tree_sizes.values())
     with pytest.raises(ModelNotFoundError):
         Forest(forest.nodes.where("node_no <> 2"), NAMES).score(rows)
+
+
+def test_many_rows_share_the_look_up_of_a_split_and_get_their_own_scores(spark):
+    random, looked_up = np.random.default_rng(3), []
+    tree = ("a", 0.0, *[("b", 0.0, *[random_tree(random, NAMES, 10) for _ in "lr"]) for _ in "lr"])
+    nodes = forest_of(spark, NAMES, tree).nodes.toArrow()
+
+    class Watched(np.ndarray):
+        def take(self, places):
+            looked_up.append(len(places))
+            return np.asarray(self).take(places)
+
+    trees = Trees.from_nodes(nodes, NAMES)
+    points = random.integers(-3, 4, (100, 4)).astype(float)
+    scores = trees._replace(cut=trees.cut.view(Watched)).score_sums(np.tile(points, (1_000, 1)))
+    expected = brute_force.forest_scores(nodes.to_pandas(), points, NAMES)
+    np.testing.assert_array_equal(scores.ravel(), np.tile(expected, 1_000))
+    steps = 1_000 * trees.depth[next(trees.leaves(points))].sum()
+    assert len(nodes) > 256 and 0 < sum(looked_up) < steps / 2
