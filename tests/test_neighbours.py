@@ -175,3 +175,23 @@ def test_regions_are_searched_in_waves_that_leave_no_shuffle_behind(spark, monke
     expected = brute_force.distances(queries, corpus).argsort(axis=1)[:, :5]
     np.testing.assert_array_equal(as_matrices(found, 5)[0], expected)
     assert left_behind == [set()] * 3
+
+
+def test_many_queries_to_a_small_corpus_are_copied_a_bounded_number_at_a_time(spark, monkeypatch):
+    visits, match = [], neighbours._Regions._match
+
+    def watched(regions, rows, visitors, reach):
+        visits.append(sum(visitors.values()))
+        matches = match(regions, rows, visitors, reach)
+        assert plan_of(matches).count("shufflepartitionidpassthrough") == 2
+        return matches
+
+    monkeypatch.setattr(neighbours._Regions, "_match", watched)
+    queries, corpus = np.split(np.random.default_rng(4).normal(size=(1_600, 12)), [1_000])
+    sizes = SearchSizes(region_rows=100, wave_copies=2_500)
+    found = nearest_neighbours(
+        prepared_rows(spark, queries), prepared_rows(spark, corpus), "txn_id", sizes=sizes
+    )
+    expected = brute_force.distances(queries, corpus).argsort(axis=1)[:, :5]
+    np.testing.assert_array_equal(as_matrices(found, 5)[0], expected)
+    assert sum(visits) > 5_000 and max(visits) <= 2_500
