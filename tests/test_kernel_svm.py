@@ -1,5 +1,6 @@
 """The kernel machine approximates its kernel, bends around the data and is calibrated."""
 
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -72,3 +73,27 @@ def test_the_wide_coordinates_do_not_outlast_the_fit(spark, monkeypatch):
     fit_kernel_svm(rows.coalesce(1), calibrate=False)
     assert sum(sizes.values()) > 1_000_000
     assert sum(size for file, size in sizes.items() if file.exists()) < 100_000
+
+
+def test_many_coordinates_are_never_stored_and_every_fit_gets_the_same_rows(spark, monkeypatch):
+    rows = prepared_rows(spark, np.random.default_rng(3).normal(size=(2_000, 8)), [0, 1] * 1_000)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    stored, seen, threads = [], [], []
+
+    def measuring_fit(mapped, *_):
+        stored.append(set(folder.rglob("part-*")) - earlier)
+        seen.append(mapped.selectExpr("count(*)", "bit_xor(xxhash64(is_fraud, fold_no))").first())
+        threads.append(threading.get_ident())
+        mean = np.stack(mapped.toPandas().features).mean(axis=0)
+        return SimpleNamespace(coefficients=Vectors.dense(mean), intercept=0.0)
+
+    monkeypatch.setattr(kernel_svm, "fit_linear_svm", measuring_fit)
+    machines = []
+    for limit in (100_000, 1_000_000):
+        monkeypatch.setattr(kernel_svm, "_STORED_COORDINATES", limit)
+        earlier = set(folder.rglob("part-*"))
+        machines.append(fit_kernel_svm(rows.coalesce(1)))
+    assert not any(stored[:4]) and all(stored[4:]) and len(set(threads[:4])) == 1
+    assert sorted(seen[:4]) == sorted(seen[4:]) and seen[0][0] == 2_000
+    np.testing.assert_allclose(machines[0].plane, machines[1].plane, atol=1e-12)
+    assert machines[0].intercept == pytest.approx(machines[1].intercept)
