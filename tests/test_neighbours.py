@@ -1,5 +1,7 @@
 """Neighbour search against brute force, and the synthetic frauds that are built on it."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -14,6 +16,7 @@ from txnrisk.operators.neighbours import SearchSizes, nearest_neighbours, neares
 from txnrisk.operators.oversampling import synthetic_frauds
 from txnrisk.plans import similarity, similarity_sql
 from txnrisk.schema import FEATURES
+from txnrisk.sources.storage import shared_folder
 
 
 def as_matrices(found, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,3 +198,22 @@ def test_many_queries_to_a_small_corpus_are_copied_a_bounded_number_at_a_time(sp
     expected = brute_force.distances(queries, corpus).argsort(axis=1)[:, :5]
     np.testing.assert_array_equal(as_matrices(found, 5)[0], expected)
     assert sum(visits) > 5_000 and max(visits) <= 2_500
+
+
+def test_a_search_leaves_its_matches_but_no_shuffle_and_no_copy_of_the_features(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+
+    def files() -> set[Path]:
+        blocks = disk.getAllFiles().mkString(",").split(",")
+        return {*folder.rglob("part-*"), *[Path(name) for name in blocks if "shuffle_" in name]}
+
+    queries, corpus = np.split(np.random.default_rng(5).normal(size=(1_200, 200)), [200])
+    earlier, sizes = files(), SearchSizes(region_rows=300)
+    found = nearest_neighbours(
+        prepared_rows(spark, queries), prepared_rows(spark, corpus), "txn_id", sizes=sizes
+    )
+    left = sum(file.stat().st_size for file in files() - earlier if file.exists())
+    assert left < corpus.nbytes / 2
+    expected = brute_force.distances(queries, corpus).argsort(axis=1)[:, :5]
+    np.testing.assert_array_equal(as_matrices(found, 5)[0], expected)
