@@ -8,7 +8,7 @@ from tests.support import brute_force
 from tests.support.frames import prepared_rows
 from txnrisk.functions import gini
 from txnrisk.functions.gini import SplitRule
-from txnrisk.models import weighted_trees
+from txnrisk.models import branches, weighted_trees
 from txnrisk.models.balanced_forest import fit_balanced_forest
 from txnrisk.models.branches import grow_by_branches
 from txnrisk.models.weighted_trees import ForestSettings, fit_forest, fit_tree
@@ -115,3 +115,15 @@ def test_splitting_large_nodes_alone_counts_fewer_cells_for_the_same_tree(monkey
     plain_nodes, plain_cells = grow()
     np.testing.assert_array_equal(nodes, plain_nodes)
     assert len(nodes) > 1_000 and cells < 0.95 * plain_cells
+
+
+def test_shallow_trees_move_small_branches_and_a_bounded_number_of_draws(many_rows, monkeypatch):
+    batches = []
+    monkeypatch.setattr(branches, "_SMALLEST_BRANCH", 8_000)
+    monkeypatch.setattr(branches, "_BATCH_DRAWS", 40_000)
+    monkeypatch.setattr(branches._Growth, "write_branches", lambda *given: batches.append(given[2]))
+    fit_forest(many_rows, ForestSettings(n_trees=8, max_depth=4), features=NAMES)
+    assert len(batches) > 1 and sorted(no for batch in batches for no in batch) == list(range(8))
+    for batch in batches:
+        sizes = [size for trunk in batch.values() for size in trunk.ends.values()]
+        assert max(sizes) <= 8_000 and sum(sizes) <= 40_000
