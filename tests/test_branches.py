@@ -1,5 +1,7 @@
 """Forests on many rows are grown by branches, on the executors."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,6 +14,7 @@ from txnrisk.models import branches, weighted_trees
 from txnrisk.models.balanced_forest import fit_balanced_forest
 from txnrisk.models.branches import grow_by_branches
 from txnrisk.models.weighted_trees import ForestSettings, fit_forest, fit_tree
+from txnrisk.sources.storage import shared_folder
 
 NAMES = ("a", "b", "c", "d")
 
@@ -127,3 +130,21 @@ def test_shallow_trees_move_small_branches_and_a_bounded_number_of_draws(many_ro
     for batch in batches:
         sizes = [size for trunk in batch.values() for size in trunk.ends.values()]
         assert max(sizes) <= 8_000 and sum(sizes) <= 40_000
+
+
+def test_thin_partitions_are_walked_together_and_their_codes_are_freed(spark, monkeypatch):
+    cores, split = spark.sparkContext.defaultParallelism, branches._Growth._split_crowded
+    rows = prepared_rows(spark, *examples(2_000)).selectExpr("*", "map(0, txn_id % 3) AS draws")
+    rule = SplitRule(4, 2, (1, 9), 30, 2, 7)
+    expected = node_table(grow_by_branches(rows.coalesce(1), 1, rule, NAMES))
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier, tasks = set(folder.rglob("rdd-*")), []
+
+    def watched(growth, blocks, *others):
+        tasks.append(blocks.rdd.getNumPartitions())
+        return split(growth, blocks, *others)
+
+    monkeypatch.setattr(branches._Growth, "_split_crowded", watched)
+    forest = grow_by_branches(rows.repartition(3 * cores), 1, rule, NAMES)
+    assert tasks == [cores] and set(folder.rglob("rdd-*")) <= earlier
+    pd.testing.assert_frame_equal(node_table(forest), expected)
