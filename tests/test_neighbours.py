@@ -217,3 +217,12 @@ def test_a_search_leaves_its_matches_but_no_shuffle_and_no_copy_of_the_features(
     assert left < corpus.nbytes / 2
     expected = brute_force.distances(queries, corpus).argsort(axis=1)[:, :5]
     np.testing.assert_array_equal(as_matrices(found, 5)[0], expected)
+
+
+def test_screening_by_the_widest_features_loses_no_neighbour():
+    points = np.random.default_rng(6).normal(size=(4_200, 8)) * [1, 3, 1, 3, 3, 1, 3, 3]
+    queries, corpus = np.split(points.round(), [200])
+    assert sorted(kernels._screening_features(corpus)[0]) == [1, 3, 4, 6, 7]
+    member = kernels.search_cells(queries, np.full(200, np.inf), corpus, 5, 50, 1.0)[1]
+    expected = brute_force.distances(queries, corpus).argsort(axis=1, kind="stable")[:, :5]
+    np.testing.assert_array_equal(member, expected.ravel())
