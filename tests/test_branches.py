@@ -1,5 +1,6 @@
 """Forests on many rows are grown by branches, on the executors."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -148,3 +149,28 @@ def test_thin_partitions_are_walked_together_and_their_codes_are_freed(spark, mo
     forest = grow_by_branches(rows.repartition(3 * cores), 1, rule, NAMES)
     assert tasks == [cores] and set(folder.rglob("rdd-*")) <= earlier
     pd.testing.assert_frame_equal(node_table(forest), expected)
+
+
+def test_a_branch_is_grown_without_copies_of_its_rows_or_tallies_of_a_whole_level():
+    random = np.random.default_rng(2)
+    labels = random.integers(0, 2, (150_000, 1), np.uint8)
+    rows = 2 * random.integers(0, 32, (len(labels), 32), np.uint8) + labels
+    rows[:, -1] = 1
+    tracemalloc.start()
+    try:
+        parts = SplitRule(31, 5, (1, 1), 30, 2, 7).grow(0, 0, rows)
+        in_leaves = sum(part.counts[part.feature == gini.UNSPLIT].sum(axis=0) for part in parts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert in_leaves.tolist() == np.bincount(labels.ravel()).tolist()
+    assert peak < 5 * rows.nbytes
+
+
+def test_branches_are_shared_out_evenly_among_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(branches, "_TASK_DRAWS", 500)
+    rows = prepared_rows(spark, *examples(500)).coalesce(1)
+    rows = rows.selectExpr("*", "map_from_arrays(sequence(0, 11), array_repeat(1, 12)) AS draws")
+    forest = grow_by_branches(rows, 12, SplitRule(4, 4, (1, 1), 30, 2, 7), NAMES)
+    tops = forest.nodes.where("node_no IN (1, 2)").selectExpr("input_file_name() AS task", "*")
+    assert tops.toPandas().groupby("task").row_count.sum().max() <= 500
